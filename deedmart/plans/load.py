@@ -21,7 +21,7 @@ from deedmart.storage.database import Database
 from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize
 from deedmart.storage.zones import WORKING
-from deedmart.warehouse.calendar import date_dimension, is_calendar_day
+from deedmart.warehouse.calendar import covering_calendar, date_dimension, is_calendar_day
 from deedmart.warehouse.cleaning import accepted, first_records, has_bad_code
 from deedmart.warehouse.declared import STAR, STAR_TABLES
 from deedmart.warehouse.dimensions import (
@@ -65,7 +65,7 @@ def read_calendar_file(spark: SparkSession, path: str) -> DataFrame:
 def load_star(
     lake: Lake,
     read_feed: Callable[[Feed], DataFrame],
-    calendar_rows: DataFrame,
+    calendar_rows: DataFrame | None,
     run_date: date,
     database: Database | None = None,
 ) -> None:
@@ -74,6 +74,8 @@ def load_star(
     All inputs are read and screened first, so unreadable input leaves the earlier load in place. Then every
     table is emptied, and the five dimensions and the fact are loaded in order. A stopped load thus never
     leaves an old fact beside new dimensions, and running it again gives the same tables.
+
+    Without ``calendar_rows``, a calendar that covers all sales is generated.
     """
     database = database or lake.staging
 
@@ -85,11 +87,11 @@ def load_star(
         [
             *[partial(screen, feed) for feed in PARCEL_FEEDS],
             lambda: materialize(class_dimension(read_feed(CLASSES))),
-            lambda: screen_calendar(lake, calendar_rows, run_date),
+            lambda: None if calendar_rows is None else screen_calendar(lake, calendar_rows, run_date),
         ],
     )
     database.truncate_all()
-    dates = database.replace("dim_sale_date", dates)
+    dates = database.replace("dim_sale_date", covering_calendar(sales) if dates is None else dates)
     types = database.replace("dim_sales_type", sales_type_dimension(sales))
     database.replace("dim_dwellings_interior", interior_dimension(interiors, run_date))
     database.replace("dim_property_class", classes)
@@ -97,9 +99,9 @@ def load_star(
     database.replace("fact_sales", sales_fact(sales, types, dates, run_date))
 
 
-def load_from_working_zone(lake: Lake, calendar_file: str, run_date: date) -> None:
-    """Load the staging tables from the run date's pull in the working zone and the calendar file."""
-    calendar_rows = read_calendar_file(lake.spark, calendar_file)
+def load_from_working_zone(lake: Lake, calendar_file: str | None, run_date: date) -> None:
+    """Load the staging tables from the run date's pull in the working zone and, if there is one, a calendar file."""
+    calendar_rows = read_calendar_file(lake.spark, calendar_file) if calendar_file else None
     load_star(lake, lambda feed: lake.working.read(feed, run_date), calendar_rows, run_date)
 
 

@@ -10,19 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deedmart.jobs import Job, defining_sql, with_shared_steps
-
-TABLES = (
-    "sales_history",
-    "property_records",
-    "dwelling_interiors",
-    "property_classes",
-    "sale_calendar",
-    "sales_updates",
-    "property_updates",
-    "interior_updates",
-    "feed_pages",
-    "zone_objects",
-)
+from tests.extracts import TABLES
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
