@@ -37,9 +37,15 @@ def record_count(body: Column) -> Column:
 
 
 def raw_records(body: Column, fields: Mapping[str, str]) -> Column:
-    """The records of a sound body, with each declared field still in its JSON type."""
-    members = ", ".join(f"{source_name(name)}: variant" for name in fields)
-    return F.from_json(body, f"array<struct<{members}>>", STRICT_JSON)
+    """The records of a sound body, with each declared field still in its JSON type.
+
+    An array or object in a declared field is first moved to an unnamed one. It fits no declared type, and
+    Spark could fail to read it as a variant, which would leave an earlier value of the field standing.
+    """
+    names = [source_name(name) for name in fields]
+    before_nested = rf':(?=\s*[\[{{])(?<="(?:{"|".join(names)})"\s{{0,99}}:)'
+    members = ", ".join(f"{name}: variant" for name in names)
+    return F.from_json(F.regexp_replace(body, before_nested, ':null,"":'), f"array<struct<{members}>>", STRICT_JSON)
 
 
 def typed_field(record: Column, name: str, kind: str) -> Column:

@@ -63,6 +63,7 @@ def equal_tiles(rows: DataFrame, group: Sequence[str], value: str, tiles: int) -
         _ranked_values(rows, group, value, F.lit(True))
         .withColumn("tile", F.explode(spanned))
         .select(*group, value, "tile", (end - begin).alias("copies"))
+        .where(F.col("copies") > 0)
     )
 
 

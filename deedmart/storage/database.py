@@ -65,7 +65,8 @@ class Database:
 
     def truncate_all(self) -> None:
         """Empty every table, keeping its schema."""
-        run_together(self.spark, [partial(self.refill, table, self.read(table).limit(0)) for table in self.tables()])
+        empty = {table: local_frame(self.spark, [], self.read(table).schema) for table in self.tables()}
+        run_together(self.spark, [partial(self.refill, table, rows) for table, rows in empty.items()])
 
     def copy_to(self, target: Database, tables: Iterable[str]) -> None:
         """Replace the given tables of ``target`` with this database's."""

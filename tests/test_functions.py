@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -110,6 +111,12 @@ def test_values_of_the_wrong_json_type_or_range_are_null(spark, kind, expected):
     assert {row.after for row in decoded} == {5}
 
 
+def test_text_that_looks_like_a_nested_field_stays_as_it_is(spark):
+    text = 'a:[1] b: {"myField": {"myField":[]}}'
+    frame = local_frame(spark, [(json.dumps([{"myField": text, 'x"myField': [1]}]),)], "body string")
+    assert decode_bodies(frame, {"my_field": "string"}, keep=[]).first().my_field == text
+
+
 def test_field_kinds_tell_text_from_numbers_and_take_the_last_of_a_name(spark):
     body = r'[{"a": "12", "b": -1.5, "c": null, "d": {"x": "y", "x": 2}, "e": 1, "e": true, "q\"\\": "\\", "": "s"}]'
     (kinds,) = results(spark, lambda value: field_kinds(tagged_records(value)[0]), [body]).values()
