@@ -14,9 +14,10 @@ from deedmart.warehouse.dimensions import finished_areas
 from deedmart.warehouse.market import Market
 
 _MARKET = ("sale_year", "property_zip_code", "property_class_type_dsc")
+_SIZE = (*_MARKET, "area")
 
-# A market's distinct areas are sequenced in runs of at most 2**16.
-RUN_BITS = 16
+# A market's distinct areas are sequenced in runs of at most 2**20.
+RUN_BITS = 20
 
 
 def sold_dwellings(sales: DataFrame, properties: DataFrame, areas: DataFrame) -> DataFrame:
@@ -35,14 +36,29 @@ def nearest_by_area(subjects: DataFrame, count: int = 3) -> DataFrame:
     is drawn up once per distinct area and then handed to all subjects that have the area.
     """
     subjects = materialize(subjects)
-    size = [*_MARKET, "area"]
+    listed = lookup(subjects, _short_lists(subjects, count), _SIZE, spread_by="property_key")
+    # A subject may be on its own list; those behind it then move up one place.
+    own_place = F.array_position("short_list.comp_property_key", F.col("property_key"))
+    is_behind = F.col("own_place").between(1, F.col("index"))
+    return (
+        listed.withColumn("own_place", own_place)
+        .select("property_key", "sale_year", "own_place", F.posexplode("short_list").alias("index", "comp"))
+        .withColumn("comp_rank", F.col("index") + 1 - is_behind.cast("int"))
+        .where((F.col("index") + 1 != F.col("own_place")) & (F.col("comp_rank") <= count))
+        .select("property_key", "sale_year", "comp_rank", "comp.comp_property_key", "comp.area_gap", "comp.comp_amt")
+    )
+
+
+def _short_lists(subjects: DataFrame, count: int) -> DataFrame:
+    """Per market and distinct area, the ``count + 1`` subjects nearest to it, best first."""
     sizes = (
-        top_per_key(subjects, size, ["property_key"], count + 1, "place")
-        .groupBy(*size)
+        top_per_key(subjects, _SIZE, ["property_key"], count + 1, "place")
+        .groupBy(*_SIZE)
         .agg(F.collect_list(F.struct("area", "property_key", "price")).alias("own"))
     )
+    largest = subjects.agg(F.max("area")).first()[0] or 0
+    runs = [F.shiftright("area", RUN_BITS)] if largest >= 2**RUN_BITS else []
     nearby = {f"near_{index}": offset for index, offset in enumerate(range(-count, count + 1)) if offset}
-    sizes = with_neighbours(sizes, _MARKET, ["area"], F.col("own"), nearby, [F.shiftright("area", RUN_BITS)])
 
     def with_gap(other: Column) -> Column:
         return F.struct(
@@ -51,14 +67,9 @@ def nearest_by_area(subjects: DataFrame, count: int = 3) -> DataFrame:
             other["price"].alias("comp_amt"),
         )
 
-    candidates = F.transform(F.flatten(F.array_compact(F.array("own", *nearby))), with_gap)
-    short_lists = sizes.select(*size, F.slice(F.sort_array(candidates), 1, count + 1).alias("short_list"))
-    others = F.filter("short_list", lambda other: other["comp_property_key"] != F.col("property_key"))
-    return (
-        lookup(subjects, short_lists, size, spread_by="property_key")
-        .select("property_key", "sale_year", F.posexplode(F.slice(others, 1, count)).alias("index", "comp"))
-        .withColumn("comp_rank", F.col("index") + 1)
-        .select("property_key", "sale_year", "comp_rank", "comp.comp_property_key", "comp.area_gap", "comp.comp_amt")
+    candidates = F.transform(F.concat("own", *[F.coalesce(name, F.array()) for name in nearby]), with_gap)
+    return with_neighbours(sizes, _MARKET, ["area"], F.col("own"), nearby, runs).select(
+        *_SIZE, F.slice(F.sort_array(candidates), 1, count + 1).alias("short_list")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deedmart.feeds import POSITION
 from deedmart.functions.amounts import ratio, total
 from deedmart.operators.dedupe import top_per_key
-from deedmart.operators.quantiles import equal_tiles, exact_quantiles
+from deedmart.operators.quantiles import Distribution
 from deedmart.operators.skew import join_matching_nulls, lookup
 from deedmart.storage.scratch import materialize
 from deedmart.warehouse.dimensions import finished_areas, room_totals
@@ -20,7 +20,7 @@ CLASS = "property_class_type_dsc"
 
 def median_growth(sales: DataFrame) -> DataFrame:
     """The exact median amount per zip code and year, and its ratio to that of the calendar year before."""
-    medians = exact_quantiles(sales, [ZIP, "sale_year"], "sale_amt", {"median": 0.5})
+    medians = Distribution(sales, [ZIP, "sale_year"], "sale_amt").quantiles({"median": 0.5})
     median = F.col("median").cast("double")
     year_before = Window.partitionBy(ZIP).orderBy("sale_year").rangeBetween(-1, -1)
     return medians.select(
@@ -35,11 +35,11 @@ def median_growth(sales: DataFrame) -> DataFrame:
 def rates_per_square_foot(sales: DataFrame) -> DataFrame:
     """Per class and year, the exact median of amount over ``area``, and total amount over total area."""
     group = [CLASS, "sale_year"]
-    sales = materialize(sales.select(*group, "sale_amt", "area"))
     rated = sales.withColumn("rate", ratio(F.col("sale_amt"), F.col("area")))
-    medians = exact_quantiles(rated, group, "rate", {"median_rate": 0.5})
-    pooled = sales.groupBy(*group).agg(ratio(F.sum("sale_amt"), F.sum("area")).alias("pooled_rate"))
-    return join_matching_nulls(medians.withColumnRenamed("value_count", "sale_count"), pooled, group, "inner")
+    rates = Distribution(rated, group, "rate", summed=["sale_amt", "area"])
+    medians = rates.quantiles({"median_rate": 0.5}).withColumnRenamed("value_count", "sale_count")
+    pooled = rates.counts.groupBy(*group).agg(ratio(F.sum("sale_amt"), F.sum("area")).alias("pooled_rate"))
+    return join_matching_nulls(medians, pooled, group, "inner")
 
 
 def prices_by_rooms(sales: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def yearly_deciles(sales: DataFrame) -> DataFrame:
     """Each year's sales in ten equally large price tiers, with each tier's share of the year's money."""
     year_total = F.sum("amount_sum").over(Window.partitionBy("sale_year"))
     return (
-        equal_tiles(sales, ["sale_year"], "sale_amt", 10)
+        Distribution(sales, ["sale_year"], "sale_amt")
+        .tiles(10)
         .groupBy("sale_year", F.col("tile").alias("decile"))
         .agg(
             F.sum("copies").alias("sale_count"),
@@ -84,7 +85,8 @@ def outliers(sales: DataFrame) -> DataFrame:
     sales = materialize(sales.select("sales_history_key", *group, "sale_amt"))
     q1, q3 = F.col("q1").cast("decimal(22,5)"), F.col("q3").cast("decimal(22,5)")
     reach = (q3 - q1) * F.expr("1.5")
-    limits = exact_quantiles(sales, group, "sale_amt", {"q1": 0.25, "q3": 0.75}).withColumns(
+    quartiles = Distribution(sales, group, "sale_amt").quantiles({"q1": 0.25, "q3": 0.75})
+    limits = quartiles.withColumns(
         {"q1": q1.cast("double"), "q3": q3.cast("double"), "low": q1 - reach, "high": q3 + reach}
     )
     direction = F.when(F.col("sale_amt") < F.col("low"), "low").when(F.col("sale_amt") > F.col("high"), "high")

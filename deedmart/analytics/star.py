@@ -68,26 +68,41 @@ def type_mix_by_quarter(fact: DataFrame, dates: DataFrame, types: DataFrame) ->
     )
 
 
-def cube_by_year_city_and_type(sales: DataFrame) -> DataFrame:
+def cube_by_year_city_and_type(sales: DataFrame, properties: DataFrame) -> DataFrame:
     """Sales, distinct properties and amounts for all eight subsets of year, city and sale type.
 
-    ``total_level`` adds 4 if the year is left out, 2 for the city and 1 for the type. A property lies in one
-    city, so distinct counts add up over cities: only the four subsets with the city are counted on the sales.
+    ``total_level`` adds 4 if the year is left out, 2 for the city and 1 for the type. The sales are not
+    multiplied by eight for this. Each property is marked once per year, once per type and once overall, and it
+    lies in one city, so exact distinct counts become sums of marks and only the finest totals are cubed.
     """
     year, city, kind = "sale_year", "property_city_name", "sales_type_code"
-    by_city = sales.groupingSets([[year, city, kind], [year, city], [city, kind], [city]], year, city, kind).agg(
-        F.grouping_id().alias("level"),
-        F.count("*").alias("sales"),
-        F.count_distinct("property_key").alias("properties"),
-        F.sum("sale_amt").alias("amount"),
+    earlier_year = F.lag(year).over(Window.partitionBy("property_key").orderBy(year))
+    earlier_kind = F.lag(kind).over(Window.partitionBy("property_key").orderBy(kind))
+    marks = {
+        "in_both": F.lit(True),
+        "in_year": ~earlier_year.eqNullSafe(F.col(year)),
+        "in_kind": ~earlier_kind.eqNullSafe(F.col(kind)),
+        "overall": earlier_year.isNull(),
+    }
+    finest = (
+        sales.groupBy("property_key", year, kind)
+        .agg(F.count("*").alias("sales"), F.sum("sale_amt").alias("amount"))
+        .join(properties.select("property_key", city), "property_key", "left")
+        .withColumns(marks)
+        .groupBy(year, city, kind)
+        .agg(
+            F.sum("sales").alias("sales"),
+            F.sum("amount").alias("amount"),
+            *[F.count_if(F.col(mark) & F.col("property_key").isNotNull()).alias(mark) for mark in marks],
+        )
     )
-    others = ["level", year, kind]
+    distinct_properties = F.array(*map(F.sum, marks))[2 * F.grouping(year) + F.grouping(kind)]
     return (
-        by_city.groupingSets([[*others, city], others], *others, city)
+        finest.cube(year, city, kind)
         .agg(
-            (F.col("level") + 2 * F.grouping(city)).cast("int").alias("total_level"),
+            F.grouping_id().cast("int").alias("total_level"),
             F.sum("sales").alias("sale_count"),
-            F.sum("properties").alias("property_count"),
+            distinct_properties.alias("property_count"),
             total("amount").alias("amount_sum"),
         )
         .select("total_level", year, city, kind, "sale_count", "property_count", "amount_sum")
@@ -140,5 +155,5 @@ def sales_wide_mart(spark: SparkSession, data_dir: str, root: str | None = None)
 def sales_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish totals and subtotals by year, city and sale type for dashboards."""
     market = Market(spark, data_dir)
-    cube = cube_by_year_city_and_type(market.with_property(market.sales, "property_city_name"))
+    cube = cube_by_year_city_and_type(market.sales, market.properties)
     return Lake(spark, root).analytics.replace("sales_cube", cube)

@@ -9,8 +9,9 @@ from deedmart.feeds import SALES
 from deedmart.functions.amounts import add_up
 from deedmart.functions.json_records import field_kinds, tagged_records
 from deedmart.operators.dedupe import first_per_key
+from deedmart.operators.skew import over_all_cores
 from deedmart.sources.extract import Extract
-from deedmart.sources.objects import RECORD_ORDER, object_records, readable, zone_objects
+from deedmart.sources.objects import RECORD_ORDER, object_records, readable_body, zone_objects
 from deedmart.storage.scratch import materialize
 from deedmart.storage.zones import LANDING
 
@@ -26,9 +27,9 @@ def schema_drift(objects: DataFrame) -> DataFrame:
     pull = ("dataset", "process_date")
     present = [f"{kind}_count" for kind in _KINDS]
     fields = (
-        zone_objects(objects, LANDING)
-        .where(F.col("record_count") > 0)
-        .select(*pull, F.explode_outer(tagged_records(F.col("body"))).alias("record"))
+        zone_objects(over_all_cores(objects, "object_key"), LANDING)
+        .select(*pull, F.explode_outer(tagged_records(readable_body())).alias("record"))
+        .where(F.col("record").isNotNull())
         .select(*pull, F.posexplode_outer(field_kinds(F.col("record"))).alias("place", "field"))
     )
     # A record is counted with its first field, or under the null name if it has no fields.
@@ -58,12 +59,12 @@ def snapshot_changes(objects: DataFrame) -> DataFrame:
     All dates are compared in one pass over each key's records, of which there is at most one per date.
     The list of pulls, one row per day at most, is broadcast.
     """
-    chunks = zone_objects(objects, LANDING, SALES)
+    chunks = zone_objects(over_all_cores(objects, "object_key"), LANDING, SALES)
     by_date = Window.orderBy("process_date")
     pulls = (
-        readable(chunks)
-        .select("process_date")
-        .distinct()
+        chunks.groupBy("process_date")
+        .agg(F.count("record_count").alias("readable_objects"))
+        .where(F.col("readable_objects") > 0)
         .withColumn("previous_pull", F.lag("process_date").over(by_date))
         .withColumn("next_pull", F.lead("process_date").over(by_date))
     )

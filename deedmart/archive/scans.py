@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from deedmart.feeds import SALES, Feed
 from deedmart.functions.text import endpoint_name
-from deedmart.operators.skew import lookup
+from deedmart.operators.skew import lookup, over_all_cores
 from deedmart.session import run_together
 from deedmart.sources.extract import Extract
-from deedmart.sources.objects import decode_bodies, describe_responses
+from deedmart.sources.objects import decode_bodies, describe_responses, failed_responses
 from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize
 
@@ -27,7 +27,7 @@ def page_ledger(responses: DataFrame) -> DataFrame:
     """
     good_id = F.when(F.col("record_count").isNotNull(), F.col("response_id"))
     pages = materialize(
-        describe_responses(responses)
+        describe_responses(over_all_cores(responses, "response_id"))
         .groupBy("scan_id", "page_skip")
         .agg(
             F.count("*").alias("attempts"),
@@ -88,13 +88,14 @@ def decode_scans(responses: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of one feed's counted pages, up to the end of each scan."""
     within_scan = F.col("end_skip").isNull() | (F.col("page_skip") <= F.col("end_skip"))
     counted = page_ledger(responses).where(within_scan & (F.col("record_count") > 0))
-    return decode_bodies(responses.join(counted, "response_id", "semi"), feed.fields, keep=["scan_id", "page_skip"])
+    bodies = over_all_cores(responses, "response_id").join(counted, "response_id", "semi")
+    return decode_bodies(bodies, feed.fields, keep=["scan_id", "page_skip"])
 
 
 def feed_pages_decode(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn captured responses of the sales feed into typed records, using each page once despite retries."""
     responses = responses_of(Extract(spark, data_dir).responses(), SALES)
-    failed = describe_responses(responses).where(F.col("record_count").isNull()).drop("record_count")
+    failed = failed_responses(describe_responses(responses))
     lake = Lake(spark, root)
     records, _ = run_together(
         spark, [lambda: decode_scans(responses, SALES), lambda: lake.quarantine("responses", SALES.dataset, failed)]

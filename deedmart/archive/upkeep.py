@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from deedmart.feeds import FEEDS, Feed
 from deedmart.functions.json_records import record_count
 from deedmart.operators.frames import union_all
-from deedmart.quality.measures import row_measures
+from deedmart.operators.skew import over_all_cores
+from deedmart.quality.measures import row_measures, total_measures
 from deedmart.session import run_together
 from deedmart.sources.extract import Extract
 from deedmart.sources.objects import describe_objects, object_records, unreadable, zone_objects
 from deedmart.storage.lake import Lake
 from deedmart.storage.zones import LANDING, WORKING
 
+WORKING_OBJECTS = "working_objects"
+
 
 def list_zones(objects: DataFrame) -> DataFrame:
     """Objects, records and bytes per zone, process date and dataset. Stray keys share one row of nulls."""
@@ -29,7 +32,7 @@ def list_zones(objects: DataFrame) -> DataFrame:
     )
     place = [F.when(is_regular, F.col(name)).alias(name) for name in ("zone", "process_date", "dataset")]
     return (
-        describe_objects(objects)
+        describe_objects(over_all_cores(objects, "object_key"))
         .groupBy(*place)
         .agg(
             F.count("*").alias("object_count"),
@@ -49,27 +52,42 @@ def repair_working_zone(objects: DataFrame) -> DataFrame:
     """
 
     def copies(zone: str, name: str) -> DataFrame:
-        copy = F.struct("modified_at", "body", record_count(F.col("body")).alias("record_count"))
         return objects.where(F.col("object_key").startswith(f"{zone}/")).select(
-            F.substr("object_key", F.lit(len(zone) + 2)).alias("object_path"), copy.alias(name)
+            F.substr("object_key", F.lit(len(zone) + 2)).alias("object_path"),
+            F.struct("modified_at", "body").alias(name),
         )
 
-    is_archived = F.col("landing.record_count").isNotNull()
+    is_archived = F.col("archived_records").isNotNull()
     outcome = (
         F.when(is_archived & (F.col("landing.body") == F.col("working.body")), "ok")
         .when(is_archived, "restored")
-        .when(F.col("working.record_count").isNotNull(), "unarchived")
+        .when(F.col("record_count").isNotNull(), "unarchived")
         .otherwise("lost")
     )
+    # A working copy is only parsed where the archive has no sound one.
     return (
         copies(LANDING, "landing")
         .join(copies(WORKING, "working"), "object_path", "full")
+        .withColumn("archived_records", record_count(F.col("landing.body")))
+        .withColumn("record_count", F.coalesce("archived_records", record_count(F.col("working.body"))))
         .withColumn("outcome", outcome)
         .withColumn("kept", F.when(F.col("outcome") == "restored", F.col("landing")).otherwise(F.col("working")))
-        .select(F.concat(F.lit(f"{WORKING}/"), "object_path").alias("object_key"), "kept.*", "object_path", "outcome")
+        .withColumn("object_key", F.concat(F.lit(f"{WORKING}/"), "object_path"))
+        .select("object_key", "kept.*", "object_path", "outcome", "record_count")
     )
 
 
+def recover_working_zone(lake: Lake, objects: DataFrame) -> DataFrame:
+    """Store the repaired working zone in the lake and return it. The landing zone is only read.
+
+    What an earlier run has restored stands in for the damaged originals, so a second run restores nothing.
+    """
+    if lake.recovered.has(WORKING_OBJECTS):
+        sound = lake.recovered.read(WORKING_OBJECTS).where(F.col("outcome").isin("ok", "restored"))
+        objects = objects.join(sound, "object_key", "anti").unionByName(sound.select(*objects.columns))
+    return lake.recovered.replace(WORKING_OBJECTS, repair_working_zone(objects))
+
+
 def convert_archive(lake: Lake, objects: DataFrame) -> dict[Feed, DataFrame]:
     """Rewrite the landing zone's objects as one typed table per feed, partitioned by process date.
 
@@ -77,7 +95,7 @@ def convert_archive(lake: Lake, objects: DataFrame) -> dict[Feed, DataFrame]:
     """
 
     def convert(feed: Feed) -> DataFrame:
-        records = object_records(zone_objects(objects, LANDING, feed), feed)
+        records = object_records(zone_objects(over_all_cores(objects, "object_key"), LANDING, feed), feed)
         return lake.store(f"archive/{feed.dataset}", records, partition_by="process_date")
 
     of_feeds = zone_objects(objects, LANDING).where(F.col("dataset").isin([feed.dataset for feed in FEEDS]))
@@ -93,7 +111,7 @@ def zone_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_recover_working(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write a working zone repaired from the landing archive, and report what became of each object."""
-    repaired = Lake(spark, root).store("repaired_objects", repair_working_zone(Extract(spark, data_dir).objects()))
+    repaired = recover_working_zone(Lake(spark, root), Extract(spark, data_dir).objects())
     body_chars = F.when(F.col("outcome") != "lost", F.length("body")).cast("bigint")
     return repaired.select("object_path", "outcome", "record_count", body_chars.alias("body_chars"))
 
@@ -105,9 +123,6 @@ def zone_archive_convert(spark: SparkSession, data_dir: str, root: str | None =
         rows.select(F.lit(feed.dataset).alias("dataset"), "process_date", *row_measures(feed.fields, feed.key))
         for feed, rows in tables.items()
     )
-    return measured.groupBy("dataset", "process_date").agg(
-        F.count("*").alias("record_count"),
-        F.count_distinct("key").alias("key_count"),
-        F.sum("nulls").alias("null_values"),
-        F.sum("chars").alias("text_chars"),
+    return total_measures(measured, "dataset", "process_date").selectExpr(
+        "dataset", "process_date", "row_count as record_count", "key_count", "null_values", "text_chars"
     )

@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame
 
 from deedmart.jobs import all_jobs
 from deedmart.plans.ingest import pull_feeds, zone_report
-from deedmart.plans.load import load_from_working_zone, load_report
+from deedmart.plans.load import load_from_objects, load_from_working_zone, load_report, read_calendar_file
 from deedmart.plans.publish import Publication, copy_to_analytics, refresh_models
 from deedmart.plans.tables import export_table
 from deedmart.quality.gate import gate_report
 from deedmart.session import build_session
 from deedmart.sources.extract import Extract
+from deedmart.sources.objects import read_objects
 from deedmart.sources.paged import HttpEndpoint, StoredEndpoint
 from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize
+from deedmart.storage.zones import WORKING
 
 SHOWN_ROWS = 30
+DATABASES = ("staging", "warehouse", "analytics", "conformed")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -42,13 +45,10 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one job on an extract and show or save its result."""
     job = all_jobs()[options.job]
-    given = {"root": options.lake, "run_date": options.run_date}
-    extras = {name: value for name, value in given.items() if value and name in inspect.signature(job).parameters}
-    result = job(build_session(), options.extract, **extras)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    given = {name: value for name, value in (("root", options.lake), ("run_date", options.run_date)) if value}
+    if unused := sorted(given.keys() - inspect.signature(job).parameters.keys()):
+        raise SystemExit(f"the job {options.job} takes no {' and no '.join(unused)}")
+    _deliver(job(build_session(), options.extract, **given), options.output)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -65,7 +65,7 @@ def _ingest(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Reload the staging tables from the working zone."""
     lake = _lake(options)
-    load_from_working_zone(lake, options.calendar, options.run_date)
+    _load_staging(lake, options)
     _show(load_report(lake.staging).orderBy("load_order"))
 
 
@@ -88,8 +88,8 @@ def _copy(options: argparse.Namespace) -> None:
 
 def _publish(options: argparse.Namespace) -> int:
     """Load, rebuild the models, test and copy, stopping at the first failure."""
-    lake, run_date = _lake(options), options.run_date
-    publication = Publication(lake, run_date, lambda: load_from_working_zone(lake, options.calendar, run_date))
+    lake = _lake(options)
+    publication = Publication(lake, options.run_date, lambda: _load_staging(lake, options))
     if options.set_aside:
         publication.set_failing_sales_aside()
     succeeded = publication.resume() if options.resume or options.set_aside else publication.run()
@@ -102,10 +102,40 @@ def _export(options: argparse.Namespace) -> None:
     export_table(getattr(_lake(options), options.database), options.table, options.folder)
 
 
+def _tables(options: argparse.Namespace) -> None:
+    """List the tables of a database with the folders that hold their Parquet files."""
+    for table, location in getattr(_lake(options), options.database).locations().items():
+        print(f"{table:28} {location}")
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the tables of a database and show or save its result."""
+    database = getattr(_lake(options), options.database)
+    session = database.spark.newSession()
+    session.catalog.setCurrentDatabase(database.name)
+    _deliver(session.sql(options.query), options.output)
+
+
 def _lake(options: argparse.Namespace) -> Lake:
     return Lake(build_session(), options.lake, options.prefix)
 
 
+def _load_staging(lake: Lake, options: argparse.Namespace) -> None:
+    calendar_rows = read_calendar_file(lake.spark, options.calendar) if options.calendar else None
+    if options.objects:
+        objects = read_objects(lake.spark, options.objects, f"{WORKING}/{options.run_date}")
+        load_from_objects(lake, objects, calendar_rows, options.run_date)
+    else:
+        load_from_working_zone(lake, calendar_rows, options.run_date)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=40)
 
@@ -121,6 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     loading = argparse.ArgumentParser(add_help=False, parents=[dated])
     loading.add_argument("--calendar", help="calendar CSV file; without it, a calendar is generated")
+    loading.add_argument("--objects", help="folder or bucket of JSON array files to load instead of the working zone")
+    with_result = argparse.ArgumentParser(add_help=False)
+    with_result.add_argument("--output", help="new folder to save the result in, as Parquet")
 
     def command(function, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = function.__name__.lstrip("_"), function.__doc__
@@ -129,12 +162,11 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(_list)
-    run = command(_run)
+    run = command(_run, with_result)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="one of the names that the list command prints")
     run.add_argument("extract", help="folder with the Parquet tables")
     run.add_argument("--lake", help="where a job that stores tables puts them; default: a new scratch folder")
     run.add_argument("--run-date", type=date.fromisoformat, help="date of the extract's full pull")
-    run.add_argument("--output", help="new folder to save the result in, as Parquet")
 
     source = command(_ingest, dated).add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="base URL of the live feeds")
@@ -149,5 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     export = command(_export, on_lake)
     export.add_argument("table")
     export.add_argument("folder")
-    export.add_argument("--database", choices=("staging", "warehouse", "analytics", "conformed"), default="warehouse")
+    sql = command(_sql, on_lake, with_result)
+    sql.add_argument("query")
+    for subparser, default in ((export, "warehouse"), (sql, "analytics"), (command(_tables, on_lake), "analytics")):
+        subparser.add_argument("--database", choices=DATABASES, default=default, help=f"default: {default}")
     return parser

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.learning.features import SIZE_COLUMNS, described_sales, is_held_out
+from deedmart.session import local_frame
 from deedmart.storage.scratch import materialize
 from deedmart.warehouse.market import Market
 
@@ -21,55 +22,94 @@ MEASURES = ("lot_size_qty", *SIZE_COLUMNS)
 # The most category values that get an effect of their own, which bounds the size of the model.
 MAX_EFFECTS = 2**16
 
+# Each effect is pulled towards zero as if by this many extra sales.
+PRIOR_SALES = 0.3
+
 # A sale whose log price is this far from the first fit counts half in the second.
 OUTLIER_SCALE = 0.3
 
 # Estimates stay within the amounts that the warehouse can store.
 _LOG_RANGE = (math.log(0.01), math.log(1e16))
 
+_TRAITS = [f"trait_{name}" for name in CATEGORIES]
+_FLAGS = [f"has_{name}" for name in MEASURES]
+_LOGS = [f"log_{name}" for name in MEASURES]
+
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A ridge regression of log price on year, sale type, zip code, class and log sizes."""
+    """A ridge regression of log price on year, sale type, zip code, class and log sizes.
+
+    Attributes:
+        effects: What each trait, such as ``sale_year=2020``, adds to the log price.
+        slopes: The same for knowing a measure, and per unit of its log.
+    """
 
-    encoder: PipelineModel
-    regression: LinearRegressionModel
+    intercept: float
+    effects: Mapping[str, float]
+    slopes: Mapping[str, float]
 
     @classmethod
-    def fit(cls, sales: DataFrame) -> PriceModel | None:
-        """Fit the model on priced sales, which are read several times; None if there are none.
+    def fit(cls, sales: DataFrame) -> PriceModel:
+        """Fit the model in two passes over priced sales. Without any, all its terms are zero.
 
-        It is fitted twice. The second fit discounts the nominal and mistyped prices that the first shows up.
+        The second pass discounts the nominal and mistyped prices that the first shows up.
         """
-        count = sales.count()
-        if not count:
-            return None
-        indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=MAX_EFFECTS)
-        logs = [f"log_{name}" for name in MEASURES]
-        features = VectorAssembler(inputCols=["indicators", *logs], outputCol="features")
-        inputs = _model_inputs(sales)
-        encoder = Pipeline(stages=[indicators, features]).fit(inputs)
-        examples = encoder.transform(inputs).select("features", F.log("sale_amt").alias("label"))
-
-        ridge = LinearRegression(regParam=0.3 / count, standardization=False)
-        miss = (F.col("label") - F.col("prediction")) / OUTLIER_SCALE
-        weighted = ridge.fit(examples).transform(examples).withColumn("weight", 1 / (1 + miss * miss))
-        return cls(encoder, ridge.setWeightCol("weight").fit(weighted.drop("prediction")))
+        inputs = _model_inputs(sales).withColumn("label", F.log("sale_amt"))
+        miss = (F.col("label") - F.col("estimate")) / OUTLIER_SCALE
+        return _regress(_with_estimate(inputs, _regress(inputs, F.lit(1.0))), 1 / (1 + miss * miss))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add a finite, positive ``predicted_amt``, also where inputs are missing or new."""
-        scored = self.regression.transform(self.encoder.transform(_model_inputs(sales)))
         low, high = map(F.lit, _LOG_RANGE)
-        return scored.select(*sales.columns, F.exp(F.least(F.greatest("prediction", low), high)).alias("predicted_amt"))
+        amount = F.exp(F.least(F.greatest("estimate", low), high))
+        return _with_estimate(_model_inputs(sales), self).select(*sales.columns, amount.alias("predicted_amt"))
 
 
 def _model_inputs(sales: DataFrame) -> DataFrame:
-    """Add the log of each measure, and ``traits``: one token per category and per measure's presence."""
-    values = {name: F.upper(F.trim(F.col(name).cast("string"))) for name in CATEGORIES}
-    values |= {name: (F.coalesce(name, F.lit(0)) > 0).cast("string") for name in MEASURES}
-    traits = F.array(*[F.concat_ws("=", F.lit(name), value) for name, value in values.items()])
-    logs = {f"log_{name}": F.log(F.greatest(name, F.lit(1))) for name in MEASURES}
-    return sales.withColumns({"traits": traits, **logs})
+    """Add a trait per category and, per measure, whether it is known and its log."""
+    traits = [F.concat_ws("=", F.lit(name), F.upper(F.trim(F.col(name).cast("string")))) for name in CATEGORIES]
+    flags = [(F.coalesce(name, F.lit(0)) > 0).cast("int") for name in MEASURES]
+    logs = [F.log(F.greatest(name, F.lit(1))) for name in MEASURES]
+    return sales.withColumns(dict(zip(_TRAITS + _FLAGS + _LOGS, traits + flags + logs, strict=True)))
+
+
+def _regress(inputs: DataFrame, weight: Column) -> PriceModel:
+    """One weighted fit. Sales that agree in their traits and roughly in area enter it as a single mean.
+
+    So the regression's cost depends on the number of such combinations, not on the number of sales.
+    """
+    cells = materialize(
+        inputs.withColumn("weight", weight)
+        .groupBy(*_TRAITS, *_FLAGS, F.floor("log_finished_area").alias("area_band"))
+        .agg(
+            F.sum("weight").alias("sales"),
+            *[(F.sum(F.col("weight") * F.col(name)) / F.sum("weight")).alias(name) for name in [*_LOGS, "label"]],
+        )
+    ).withColumn("traits", F.array(*_TRAITS))
+    support = cells.select(F.explode("traits").alias("trait"), "sales").groupBy("trait").sum("sales")
+    commonest = dict(support.orderBy(F.desc("sum(sales)"), "trait").take(MAX_EFFECTS))
+    if not commonest:
+        return PriceModel(0.0, {}, {})
+
+    traits, numbers = sorted(commonest), _FLAGS + _LOGS
+    encoded = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="indicators").transform(cells)
+    examples = VectorAssembler(inputCols=["indicators", *numbers], outputCol="features").transform(encoded)
+    penalty = PRIOR_SALES * len(CATEGORIES) / sum(commonest.values())
+    fit = LinearRegression(weightCol="sales", regParam=penalty, standardization=False).fit(examples)
+    terms = dict(zip(traits + numbers, fit.coefficients.toArray().tolist(), strict=True))
+    return PriceModel(fit.intercept, {name: terms[name] for name in traits}, {name: terms[name] for name in numbers})
+
+
+def _with_estimate(inputs: DataFrame, model: PriceModel) -> DataFrame:
+    """Add the estimated log price. The effects number :data:`MAX_EFFECTS` at most, so they are broadcast."""
+    effects = local_frame(inputs.sparkSession, model.effects.items(), "trait string, effect double")
+    sized = sum((slope * F.col(name) for name, slope in model.slopes.items()), F.lit(model.intercept))
+    estimated = inputs.withColumn("estimate", sized)
+    for trait in _TRAITS:
+        matched = estimated.join(F.broadcast(effects.toDF(trait, "effect")), trait, "left")
+        estimated = matched.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
+    return estimated
 
 
 def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +117,5 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     described = described_sales(market, market.priced_sales)
     sales = materialize(described.select("sales_history_key", "sale_amt", *CATEGORIES, *MEASURES))
-    model, held_out = PriceModel.fit(sales.where(~is_held_out())), sales.where(is_held_out())
-    # With nothing to learn from, all effects are 0 on the log scale.
-    scored = model.predict(held_out) if model else held_out.withColumn("predicted_amt", F.lit(1.0))
-    return scored.select("sales_history_key", "sale_amt", "predicted_amt")
+    model = PriceModel.fit(sales.where(~is_held_out()))
+    return model.predict(sales.where(is_held_out())).select("sales_history_key", "sale_amt", "predicted_amt")

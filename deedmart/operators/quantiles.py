@@ -1,8 +1,8 @@
 """Exact order statistics of groups of any size.
 
-Spark's exact ``percentile`` holds a whole group in one task. Here equal values are counted first, and the
-distinct values are laid out in narrow bands on a logarithmic scale. The band totals, a bounded list per
-group, tell where each band's ranks begin, and every band is then sorted on its own.
+Spark's exact ``percentile`` holds a whole group in the memory of one task. Here equal values are counted
+first, and a running sum of the counts gives each distinct value its ranks. A group with too many distinct
+values for one task is cut into ranges, whose totals tell where the ranks of each range begin.
 """
 
 from __future__ import annotations
@@ -15,90 +15,108 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bands per factor e: a band spans 0.4% of its values, and amounts fill fewer than 20,000 bands.
-BAND_RESOLUTION = 256
+from deedmart.storage.scratch import materialize
 
+# About the most distinct values of one group that a task sorts.
+VALUES_PER_TASK = 2_000_000
 
-def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, points: Mapping[str, float]) -> DataFrame:
-    """Per group, ``value_count`` and one column for each of ``points``, such as ``{"median": 0.5}``.
 
-    Quantiles are interpolated linearly at position ``p * (n - 1)``. Decimal values give exact decimals for
-    points of up to six decimal places. Null values are ignored; nulls in ``group`` form groups of their own.
-    """
-    first, after = F.col("first_rank"), F.col("first_rank") + F.col("copies")
-    positions = {name: (F.col("value_count") - 1) * F.lit(Decimal(str(p))) for name, p in points.items()}
+class Distribution:
+    """The non-null values of a column within each group. Nulls in ``group`` form groups of their own.
 
-    def holds(rank: Column) -> Column:
-        return (first <= rank) & (rank < after)
+    The rows are read once, right away.
 
-    def interpolate(position: Column) -> Column:
-        below, above = (F.max(F.when(holds(end(position)), F.col(value))) for end in (F.floor, F.ceil))
-        return below + (above - below) * (position % 1).cast("decimal(7,6)")
+    Attributes:
+        counts: One stored row per group and distinct value, with its ``copies`` and the totals of ``summed``.
+    """
 
-    wanted = reduce(or_, (holds(end(position)) for position in positions.values() for end in (F.floor, F.ceil)))
-    return (
-        _ranked_values(rows, group, value, wanted)
-        .groupBy(*group, "value_count")
-        .agg(*[interpolate(position).alias(name) for name, position in positions.items()])
-    )
+    def __init__(self, rows: DataFrame, group: Sequence[str], value: str, summed: Sequence[str] = ()) -> None:
+        self.group = list(group)
+        self.value = value
+        by_value = rows.where(F.col(value).isNotNull()).groupBy(*group, value)
+        self.counts = materialize(by_value.agg(F.count("*").alias("copies"), *[F.sum(n).alias(n) for n in summed]))
+
+    def quantiles(self, points: Mapping[str, float]) -> DataFrame:
+        """Per group, ``value_count`` and one column for each of ``points``, such as ``{"median": 0.5}``.
+
+        Quantiles are interpolated linearly at position ``p * (n - 1)``. Decimal values give exact decimals
+        for points of up to six decimal places.
+        """
+        value = F.col(self.value)
+        positions = {name: _position(point) for name, point in points.items()}
+
+        def interpolate(below: Column, above: Column, fraction: Column) -> Column:
+            low, high = (F.max(F.when(_holds(rank), value)) for rank in (below, above))
+            return low + (high - low) * fraction
+
+        wanted = reduce(or_, (_holds(below) | _holds(above) for below, above, _ in positions.values()))
+        return (
+            self._ranked(wanted)
+            .groupBy(*self.group, "value_count")
+            .agg(*[interpolate(*position).alias(name) for name, position in positions.items()])
+        )
 
+    def tiles(self, count: int) -> DataFrame:
+        """Split each group's sorted values into ``count`` parts: position r of n lies in ``count * r // n + 1``.
 
-def equal_tiles(rows: DataFrame, group: Sequence[str], value: str, tiles: int) -> DataFrame:
-    """Split each group's sorted values into ``tiles`` parts: position r of n lies in ``tiles * r // n + 1``.
+        Returns the group, each distinct value, its ``tile`` and its ``copies`` there. A value that straddles
+        a border appears once on each side.
+        """
 
-    Returns the group, each distinct ``value``, its ``tile`` and its ``copies`` there. A value that
-    straddles a border appears once on each side.
-    """
+        def tile_of(rank: str) -> Column:
+            return F.expr(f"cast({count} * ({rank}) div value_count + 1 as int)")
 
-    def tile_of(rank: str) -> Column:
-        return F.expr(f"cast({tiles} * ({rank}) div value_count + 1 as int)")
+        def start_of(tile: str) -> Column:
+            return F.expr(f"((({tile}) - 1) * value_count + {count - 1}) div {count}")
 
-    def start_of(tile: str) -> Column:
-        return F.expr(f"((({tile}) - 1) * value_count + {tiles - 1}) div {tiles}")
+        spanned = F.sequence(tile_of("first_rank"), tile_of("first_rank + copies - 1"))
+        begin = F.greatest("first_rank", start_of("tile"))
+        end = F.least(F.col("first_rank") + F.col("copies"), start_of("tile + 1"))
+        return (
+            self._ranked(F.lit(True))
+            .withColumn("tile", F.explode(spanned))
+            .select(*self.group, self.value, "tile", (end - begin).alias("copies"))
+            .where(F.col("copies") > 0)
+        )
 
-    spanned = F.sequence(tile_of("first_rank"), tile_of("first_rank + copies - 1"))
-    begin = F.greatest("first_rank", start_of("tile"))
-    end = F.least(F.col("first_rank") + F.col("copies"), start_of("tile + 1"))
+    def _ranked(self, wanted: Column) -> DataFrame:
+        """The ``wanted`` distinct values with their zero-based ``first_rank`` and the group's ``value_count``.
+
+        ``wanted`` is a condition on these two and ``copies``. It is tried on whole ranges first, and the
+        values of the ranges that fail it are never sorted.
+        """
+        largest, distinct = self.counts.groupBy(*self.group).count().agg(F.max("count"), F.sum("count")).first()
+        if (largest or 0) <= VALUES_PER_TASK:
+            return _with_ranks(self.counts, self.group, self.value).where(wanted)
+
+        # The borders of the ranges come from a sample, so the ranges are stored before anything relies on them.
+        ranged = self.counts.repartitionByRange(distinct // VALUES_PER_TASK + 1, *self.group, self.value)
+        ranged = materialize(ranged.select(*self.group, self.value, "copies", F.spark_partition_id().alias("_range")))
+        piece = F.struct(*self.group, "_range").alias("_piece")
+        totals = ranged.groupBy(*self.group, "_range").agg(F.sum("copies").alias("copies"))
+        starts = _with_ranks(totals, self.group, "_range").where(wanted).select(piece, "first_rank", "value_count")
+        within_piece = F.sum("copies").over(Window.partitionBy("_piece").orderBy(self.value)) - F.col("copies")
+        placed = ranged.select("*", piece).join(materialize(starts), "_piece")
+        return placed.withColumn("first_rank", F.col("first_rank") + within_piece).where(wanted)
+
+
+def _with_ranks(counts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy(order)
+    so_far = F.sum("copies").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    overall = F.sum("copies").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return counts.withColumns({"first_rank": so_far - F.col("copies"), "value_count": overall})
+
+
+def _position(point: float) -> tuple[Column, Column, Column]:
+    """The ranks on either side of ``point * (n - 1)``, and how far that position lies beyond the lower one."""
+    numerator, denominator = Decimal(str(point)).as_integer_ratio()
+    scaled = f"(value_count - 1) * {numerator}"
     return (
-        _ranked_values(rows, group, value, F.lit(True))
-        .withColumn("tile", F.explode(spanned))
-        .select(*group, value, "tile", (end - begin).alias("copies"))
-        .where(F.col("copies") > 0)
+        F.expr(f"{scaled} div {denominator}"),
+        F.expr(f"({scaled} + {denominator - 1}) div {denominator}"),
+        F.expr(f"cast({scaled} % {denominator} / {denominator} as decimal(7,6))"),
     )
 
 
-def _ranked_values(rows: DataFrame, group: Sequence[str], value: str, wanted: Column) -> DataFrame:
-    """Distinct values with their ``copies``, zero-based ``first_rank`` and the group's ``value_count``.
-
-    ``wanted`` is a condition on these three columns. It is tried on whole bands, and the values of
-    bands that fail it are never sorted.
-    """
-    number = F.col(value).cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BAND_RESOLUTION)
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*group, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("_band", band)
-    )
-    cell = F.struct(*group, "_band").alias("_cell")
-    whole_group = Window.partitionBy(*group)
-    bands = (
-        counts.groupBy(*group, "_band")
-        .agg(F.sum("copies").alias("copies"))
-        .withColumns(
-            {
-                "first_rank": F.sum("copies").over(whole_group.orderBy("_band")) - F.col("copies"),
-                "value_count": F.sum("copies").over(whole_group),
-            }
-        )
-        .where(wanted)
-        .select(cell, "first_rank", "value_count")
-    )
-    within_band = F.sum("copies").over(Window.partitionBy("_cell").orderBy(value)) - F.col("copies")
-    return (
-        counts.select(cell, value, "copies")
-        .join(bands, "_cell")
-        .withColumn("first_rank", F.col("first_rank") + within_band)
-        .select(*[F.col("_cell")[name].alias(name) for name in group], value, "copies", "first_rank", "value_count")
-    )
+def _holds(rank: Column) -> Column:
+    return (F.col("first_rank") <= rank) & (rank < F.col("first_rank") + F.col("copies"))

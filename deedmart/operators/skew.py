@@ -1,4 +1,4 @@
-"""Finding hot keys, and a lookup join that spreads them over many tasks."""
+"""Evening out work: finding hot keys, a lookup join that spreads them, and dealing out costly rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ MIN_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 SLICES_PER_PARTITION = 4
 
+# Spark cuts files into splits of at least 4 MB, so with less than this per core most cores stay idle.
+MIN_BYTES_PER_CORE = 2 * 2**20
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the hot keys of ``rows``, or None if it has none.
@@ -44,8 +47,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
-    A table within the session's broadcast threshold is left for Spark to broadcast. Otherwise the rows of
-    each hot key are dealt out to many slices and only that key's table rows are repeated for each slice.
+    The table is broadcast if its size is within the session's broadcast threshold. Otherwise the rows of each
+    hot key are dealt out to many slices, and only that key's table rows are repeated for each slice. Spark's
+    own skew handling isn't enough here: it skips joins whose one side is aggregated by the join key.
 
     Args:
         how: ``left`` or ``inner``.
@@ -56,8 +60,12 @@ def lookup(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or inner join, not {how!r}")
-    is_hot = None if _is_broadcastable(table) else hot_key_test(rows if key_source is None else key_source, keys)
-    if is_hot is not None:
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides of a lookup")
+    if _is_broadcastable(table):
+        # Without the hint, adaptive execution may fall back to an unsalted shuffle join.
+        table = F.broadcast(table)
+    elif (is_hot := hot_key_test(rows if key_source is None else key_source, keys)) is not None:
         slices = F.when(is_hot, _shuffle_partitions(rows) * SLICES_PER_PARTITION).otherwise(1)
         rows = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
         table = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -73,11 +81,23 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out, by a unique ``key``, a table that is small on disk but costly per row, such as compressed JSON.
+
+    A table whose own splits keep the cores busy is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if _estimated_bytes(rows) < cores * MIN_BYTES_PER_CORE else rows
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _is_broadcastable(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, the one ``explain("cost")`` prints, is within its broadcast threshold."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate, the one that ``explain("cost")`` prints. PySpark has no public way to get it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -13,6 +13,7 @@ from deedmart.feeds import SALES
 from deedmart.functions.amounts import total
 from deedmart.functions.dates import literal_day
 from deedmart.operators.dedupe import first_per_key
+from deedmart.operators.skew import over_all_cores
 from deedmart.sources.extract import Extract
 from deedmart.sources.objects import RECORD_ORDER, object_records, zone_objects
 from deedmart.storage.commits import CommittedTable
@@ -48,9 +49,9 @@ class Backfill:
 
     def run(self, objects: DataFrame) -> list[date]:
         """Replay the unfinished dates among the stored ``objects``, publish, and return the replayed dates."""
-        chunks = zone_objects(objects, WORKING, SALES)
-        unfinished = chunks.select("process_date").distinct().join(self._verdicts.read(), "process_date", "anti")
-        pending = sorted(day for (day,) in unfinished.collect())
+        stored_dates = zone_objects(objects, WORKING, SALES).select("process_date").distinct()
+        pending = sorted(day for (day,) in stored_dates.join(self._verdicts.read(), "process_date", "anti").collect())
+        chunks = zone_objects(over_all_cores(objects, "object_key"), WORKING, SALES)
         for days in batched(pending, DATES_PER_STEP):
             self._replay(chunks, days)
         self._publish()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -15,7 +16,7 @@ from deedmart.quality.measures import summarise_tables
 from deedmart.session import run_together
 from deedmart.sources.csv_files import read_csv, write_csv
 from deedmart.sources.extract import CALENDAR_SCHEMA, PULL_DATE, Extract
-from deedmart.sources.objects import object_records, unreadable, zone_objects
+from deedmart.sources.objects import describe_objects, object_records, unreadable, zone_objects
 from deedmart.sources.paged import requested_records
 from deedmart.storage.database import Database
 from deedmart.storage.lake import Lake
@@ -24,13 +25,9 @@ from deedmart.storage.zones import WORKING
 from deedmart.warehouse.calendar import covering_calendar, date_dimension, is_calendar_day
 from deedmart.warehouse.cleaning import accepted, first_records, has_bad_code
 from deedmart.warehouse.declared import STAR, STAR_TABLES
-from deedmart.warehouse.dimensions import (
-    class_dimension,
-    interior_dimension,
-    property_dimension,
-    sales_type_dimension,
-)
-from deedmart.warehouse.fact import sales_fact
+from deedmart.warehouse.star import build_star
+
+log = logging.getLogger(__name__)
 
 # The stored pull that a load from the object store reads, unless the caller names another.
 STORED_PULL_DATE = date(2024, 12, 1)
@@ -72,7 +69,7 @@ def load_star(
     """Replace the six tables of ``database``, by default the staging database.
 
     All inputs are read and screened first, so unreadable input leaves the earlier load in place. Then every
-    table is emptied, and the five dimensions and the fact are loaded in order. A stopped load thus never
+    table is emptied, the five dimensions are loaded, and the fact comes last. A stopped load thus never
     leaves an old fact beside new dimensions, and running it again gives the same tables.
 
     Without ``calendar_rows``, a calendar that covers all sales is generated.
@@ -86,39 +83,43 @@ def load_star(
         lake.spark,
         [
             *[partial(screen, feed) for feed in PARCEL_FEEDS],
-            lambda: materialize(class_dimension(read_feed(CLASSES))),
+            lambda: materialize(read_feed(CLASSES)),
             lambda: None if calendar_rows is None else screen_calendar(lake, calendar_rows, run_date),
         ],
     )
+    dates = covering_calendar(sales) if dates is None else dates
+    dimensions = build_star(sales, interiors, properties, classes, dates, run_date)
+    fact = dimensions.pop("fact_sales")
+
     database.truncate_all()
-    dates = database.replace("dim_sale_date", covering_calendar(sales) if dates is None else dates)
-    types = database.replace("dim_sales_type", sales_type_dimension(sales))
-    database.replace("dim_dwellings_interior", interior_dimension(interiors, run_date))
-    database.replace("dim_property_class", classes)
-    database.replace("dim_property", property_dimension(properties, classes))
-    database.replace("fact_sales", sales_fact(sales, types, dates, run_date))
+    database.replace_all(dimensions)
+    database.replace("fact_sales", fact)
+    log.info("loaded %s for %s", database.name, run_date)
 
 
-def load_from_working_zone(lake: Lake, calendar_file: str | None, run_date: date) -> None:
-    """Load the staging tables from the run date's pull in the working zone and, if there is one, a calendar file."""
-    calendar_rows = read_calendar_file(lake.spark, calendar_file) if calendar_file else None
+def load_from_working_zone(lake: Lake, calendar_rows: DataFrame | None, run_date: date) -> None:
+    """Load the staging tables from the run date's pull in the lake's working zone."""
     load_star(lake, lambda feed: lake.working.read(feed, run_date), calendar_rows, run_date)
 
 
-def load_from_objects(lake: Lake, objects: DataFrame, calendar_rows: DataFrame, run_date: date) -> None:
+def load_from_objects(lake: Lake, objects: DataFrame, calendar_rows: DataFrame | None, run_date: date) -> None:
     """Load the staging tables from the run date's JSON array objects. Unreadable objects are quarantined."""
 
-    def read_feed(feed: Feed) -> DataFrame:
+    def decode(feed: Feed) -> DataFrame:
         chunks = zone_objects(objects, WORKING, feed, run_date)
         # Decoding keeps the sorted order, so these ids rise with object key and array position. They also
         # depend on where the sort cut its partitions, which is why they are stored before anything uses them.
-        records = object_records(chunks.orderBy("object_key"), feed)
+        records = object_records(describe_objects(chunks.select(*objects.columns).orderBy("object_key")), feed)
         return materialize(records.select(F.monotonically_increasing_id().alias(POSITION), *feed.fields))
 
-    pulled = zone_objects(objects, WORKING, process_date=run_date)
-    damaged = unreadable(pulled.where(F.col("dataset").isin([feed.dataset for feed in FEEDS])))
-    lake.quarantine("unreadable_objects", run_date, damaged)
-    load_star(lake, read_feed, calendar_rows, run_date)
+    def set_damaged_aside() -> None:
+        pulled = zone_objects(objects, WORKING, process_date=run_date)
+        damaged = unreadable(pulled.where(F.col("dataset").isin([feed.dataset for feed in FEEDS])))
+        if count := lake.quarantine("unreadable_objects", run_date, damaged).count():
+            log.warning("skipped %d unreadable objects of %s; they are in the quarantine", count, run_date)
+
+    *records, _ = run_together(lake.spark, [*[partial(decode, feed) for feed in FEEDS], set_damaged_aside])
+    load_star(lake, dict(zip(FEEDS, records, strict=True)).get, calendar_rows, run_date)
 
 
 def load_report(database: Database) -> DataFrame:
@@ -137,7 +138,7 @@ def elt_full_refresh(
     extract, lake = Extract(spark, data_dir), Lake(spark, root)
     pulls = [partial(lake.working.write, feed, run_date, requested_records(extract.feed(feed), feed)) for feed in FEEDS]
     *_, calendar_file = run_together(spark, [*pulls, partial(store_calendar_file, lake, extract)])
-    load_from_working_zone(lake, calendar_file, run_date)
+    load_from_working_zone(lake, read_calendar_file(spark, calendar_file), run_date)
     return load_report(lake.staging)
 
 

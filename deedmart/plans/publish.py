@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass
@@ -17,10 +16,9 @@ from deedmart.quality.gate import FACT_TESTS, GateClosedError, enforce_gate, fai
 from deedmart.quality.measures import summarise_columns, summarise_tables
 from deedmart.session import local_frame
 from deedmart.sources.extract import PULL_DATE, Extract
-from deedmart.storage import files
 from deedmart.storage.database import Database
+from deedmart.storage.files import Journal
 from deedmart.storage.lake import Lake
-from deedmart.storage.scratch import materialize
 from deedmart.warehouse.declared import STAR_TABLES
 
 log = logging.getLogger(__name__)
@@ -36,7 +34,10 @@ def refresh_models(lake: Lake) -> None:
 
 
 def copy_to_analytics(lake: Lake) -> list[str]:
-    """Copy every table that the warehouse's catalog lists to the analytics database, and return their names."""
+    """Copy every table that the warehouse's catalog lists to the analytics database, and return their names.
+
+    Analysts keep the earlier tables until all copies are written.
+    """
     tables = lake.warehouse.tables()
     lake.warehouse.copy_to(lake.analytics, tables)
     return tables
@@ -61,7 +62,7 @@ class Publication:
         self.lake = lake
         self.run_date = run_date
         self._load_staging = load
-        self._ledger = lake.path("runs", run_date.isoformat())
+        self._journal = Journal(lake.spark, lake.path("runs", run_date.isoformat()))
 
     def run(self, until: str = "copy") -> bool:
         """Start from the load and go as far as the task ``until``. Returns whether all of them succeeded."""
@@ -80,15 +81,11 @@ class Publication:
         fails = fails_row_test(FACT_TESTS)
         if not fact.where(fails).isEmpty():
             self.lake.quarantine("fact_sales", self.run_date, fact.where(fails))
-            self.lake.warehouse.replace("fact_sales", materialize(fact.where(~fails)))
+            self.lake.warehouse.replace("fact_sales", fact.where(~fails))
 
     def results(self) -> dict[str, TaskResult]:
         """The stored results of the tasks that have run."""
-        entries = files.find(self.lake.spark, self._ledger, "*.json")
-        if not entries:
-            return {}
-        stored = json.loads(files.read_text(self.lake.spark, f"{self._ledger}/{entries[-1]}"))
-        return {task: TaskResult(**result) for task, result in stored.items()}
+        return {task: TaskResult(**result) for task, result in self._journal.read().items()}
 
     def report(self) -> DataFrame:
         """One row per task with its stored state."""
@@ -104,6 +101,7 @@ class Publication:
         for task in pending:
             results[task] = self._attempt(task)
             self._record(results)
+            log.info("task %s of %s ended: %s", task, self.run_date, results[task])
             if results[task].state != SUCCESS:
                 return False
         return True
@@ -136,9 +134,7 @@ class Publication:
         return TaskResult(SUCCESS, _star_rows(self.lake.analytics))
 
     def _record(self, results: dict[str, TaskResult]) -> None:
-        number = len(files.find(self.lake.spark, self._ledger, "*.json"))
-        text = json.dumps({task: asdict(result) for task, result in results.items()})
-        files.create_text(self.lake.spark, f"{self._ledger}/{number:06d}.json", text)
+        self._journal.write({task: asdict(result) for task, result in results.items()})
 
 
 def _star_rows(database: Database) -> int:

@@ -5,13 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deedmart.feeds import CLASSES, INTERIORS, PROPERTIES, SALES
-from deedmart.operators.dedupe import first_per_key
-from deedmart.operators.frames import conform
 from deedmart.plans.load import read_calendar_file, screen_calendar, screen_feed, store_calendar_file
-from deedmart.session import run_together
 from deedmart.sources.csv_files import read_csv, write_csv
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.storage.database import Database
@@ -19,7 +15,6 @@ from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize
 from deedmart.warehouse.calendar import date_dimension
 from deedmart.warehouse.cleaning import clean
-from deedmart.warehouse.declared import DIM_PROPERTY, DeclaredTable, refusal
 from deedmart.warehouse.dimensions import (
     class_dimension,
     interior_dimension,
@@ -29,22 +24,6 @@ from deedmart.warehouse.dimensions import (
 from deedmart.warehouse.fact import sales_fact
 
 
-def load_declared(lake: Lake, table: DeclaredTable, rows: DataFrame, run_date: date) -> DataFrame:
-    """Load ``rows`` into a declared table of the conformed database, which is created if it is missing.
-
-    Columns that nothing supplies are null. Rows with a null key or overlong text are quarantined, never cut.
-    """
-    shaped = conform(rows, table.fields)
-    judged = shaped.withColumn("reason", refusal(shaped, table))
-
-    def load() -> DataFrame:
-        lake.conformed.create_if_missing(table.name, table.fields)
-        return lake.conformed.refill(table.name, judged.where(F.col("reason").isNull()))
-
-    refused = judged.where(F.col("reason").isNotNull())
-    return run_together(lake.spark, [load, lambda: lake.quarantine(f"{table.name}_conformed", run_date, refused)])[0]
-
-
 def export_table(database: Database, table: str, folder: str) -> DataFrame:
     """Write a table as CSV to ``<folder>/<table>``, replacing its earlier export, and read the files back."""
     rows = database.read(table)
@@ -87,16 +66,6 @@ def dim_property(spark: SparkSession, data_dir: str, root: str | None = None, ru
     return lake.staging.replace("dim_property", property_dimension(properties, extract.feed(CLASSES)))
 
 
-def dim_property_conformed(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = PULL_DATE
-) -> DataFrame:
-    """Load the properties into their declared schema, one row per key, with the lowest matching class key."""
-    extract, lake = Extract(spark, data_dir), Lake(spark, root)
-    properties = screen_feed(lake, PROPERTIES, extract.feed(PROPERTIES), run_date)
-    classes = first_per_key(extract.feed(CLASSES), ["property_class_type_dsc"], [CLASSES.key])
-    return load_declared(lake, DIM_PROPERTY, property_dimension(properties, classes), run_date)
-
-
 def fact_sales(spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = PULL_DATE) -> DataFrame:
     """Load the sales fact, one row per sale, together with the sales types that its keys stand for."""
     extract, lake = Extract(spark, data_dir), Lake(spark, root)

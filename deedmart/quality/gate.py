@@ -90,13 +90,18 @@ def enforce_gate(report: DataFrame) -> None:
         raise GateClosedError(details, sum(result.failures for result in failed))
 
 
-def failing_keys(fact: DataFrame) -> DataFrame:
-    """One row per declared test and sale that fails it, with the sale's number of fact rows and its amount."""
-    failed = F.array_compact(F.array(*[F.when(test.failures_in_group() > 0, test.name) for test in FACT_TESTS]))
+def failing_sales(sales: DataFrame) -> DataFrame:
+    """One row per declared test and sale that fails it. ``sales`` has one row per key, with its ``fact_rows``."""
+
+    def fails(test: ColumnTest) -> Column:
+        is_repeated = F.col(test.column).isNotNull() & (F.col("fact_rows") > 1)
+        return is_repeated if test.name == UNIQUE else fails_row_test([test])
+
+    outcomes = F.array(*[F.when(fails(test), test.name) for test in FACT_TESTS])
     return (
-        fact.groupBy("sales_history_key")
-        .agg(failed.alias("failed"), F.count("*").alias("failing_rows"), F.min("sale_amt").alias("sale_amt"))
-        .select(F.explode("failed").alias("test_name"), "sales_history_key", "failing_rows", "sale_amt")
+        sales.withColumn("test_name", F.explode(outcomes))
+        .where(F.col("test_name").isNotNull())
+        .select("test_name", "sales_history_key", F.col("fact_rows").alias("failing_rows"), "sale_amt")
     )
 
 
@@ -122,7 +127,10 @@ def fact_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sales fail the declared tests when the fact matches sale types on their code alone."""
+    """Show which sales fail the declared tests when the fact matches sale types on their code alone.
+
+    That fact has a row for each description of a sale's code. The rows are only counted, never produced.
+    """
     sales = materialize(Market(spark, data_dir).sales.select(POSITION, "sales_history_key", "sale_amt", *TYPE_COLUMNS))
-    types = materialize(sales.select(*TYPE_COLUMNS).distinct())
-    return failing_keys(lookup(sales.drop("sales_type_dsc"), types, ["sales_type_code"], spread_by=POSITION))
+    descriptions = sales.groupBy("sales_type_code").agg(F.count_distinct("sales_type_dsc").alias("fact_rows"))
+    return failing_sales(lookup(sales, materialize(descriptions), ["sales_type_code"], spread_by=POSITION))

@@ -80,7 +80,10 @@ def _declarations() -> dict[str, tuple[list[Source], dict[str, list[Source]]]]:
                 "sale_date": [Source(CALENDAR, "sale_date", "parse day")],
             },
         ),
-        "dim_sales_type": (_cleaning(SALES), {**_cleaned(SALES, TYPE_COLUMNS), "sales_type_key": type_key}),
+        "dim_sales_type": (
+            [*_cleaning(SALES), *_uses(SALES.table, TYPE_COLUMNS, "keep distinct pairs")],
+            {**_cleaned(SALES, TYPE_COLUMNS), "sales_type_key": type_key},
+        ),
         "dim_dwellings_interior": (
             _cleaning(INTERIORS),
             {

@@ -19,27 +19,16 @@ def summarise_tables(tables: Mapping[str, tuple[DataFrame, str | None]]) -> Data
     ``key_sum``, ``null_values``, ``text_chars`` and ``amount_sum`` (of ``sale_amt``, where there is one).
     All tables share one aggregation, and Spark leaves out the totals that the caller doesn't select.
     """
-    frames = [rows for rows, _ in tables.values()]
-    widths = [(name, len(rows.columns)) for name, rows in zip(tables, frames, strict=True)]
-    # One entry per table, so that an empty table is listed too.
-    listing = local_frame(frames[0].sparkSession, widths, "table_name string, column_count int")
     measured = union_all(
-        rows.select(F.lit(name).alias("table_name"), *row_measures(dict(rows.dtypes), key))
-        for name, (rows, key) in tables.items()
-    )
-    return (
-        measured.unionByName(listing, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(
-            F.max("column_count").alias("column_count"),
-            F.count("nulls").alias("row_count"),
-            F.count_distinct("key").alias("key_count"),
-            F.coalesce(F.sum(F.col("key").cast("decimal(28,0)")), F.lit(0)).alias("key_sum"),
-            F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_values"),
-            F.coalesce(F.sum("chars"), F.lit(0)).alias("text_chars"),
-            total("amount").alias("amount_sum"),
-        )
+        rows.select(F.lit(index).alias("table_index"), *row_measures(dict(rows.dtypes), key))
+        for index, (rows, key) in enumerate(tables.values())
     )
+    # One entry without measures per table, so that an empty table is listed too.
+    listing = local_frame(measured.sparkSession, zip(range(len(tables))), "table_index int")
+    totals = total_measures(measured.unionByName(listing, allowMissingColumns=True), "table_index")
+    labels = {"table_name": list(tables), "column_count": [len(rows.columns) for rows, _ in tables.values()]}
+    labelled = totals.withColumns({name: F.lit(values)[F.col("table_index")] for name, values in labels.items()})
+    return labelled.drop("table_index")
 
 
 def summarise_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,6 +47,26 @@ def row_measures(fields: Mapping[str, str], key: str | None) -> list[Column]:
     ]
 
 
+def total_measures(measured: DataFrame, *group: str) -> DataFrame:
+    """Add up :func:`row_measures` per group.
+
+    Distinct keys are counted exactly, as the bits set in words that each stand for 64 neighbouring keys.
+    Where keys lie close together, that shuffles up to 64 times fewer rows than a plain distinct count.
+    """
+    words = measured.groupBy(*group, F.shiftright("key", 6)).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(key & 63))))").alias("key_count"),
+        F.count("nulls").alias("row_count"),
+        F.sum(F.col("key").cast("decimal(19,0)")).alias("key_sum"),
+        F.sum("nulls").alias("null_values"),
+        F.sum("chars").alias("text_chars"),
+        F.sum("amount").alias("amount"),
+    )
+    counts = ("row_count", "key_count", "key_sum", "null_values", "text_chars")
+    return words.groupBy(*group).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts], total("amount").alias("amount_sum")
+    )
+
+
 def _column_measures(table: str, rows: DataFrame) -> DataFrame:
     entries = [
         F.struct(

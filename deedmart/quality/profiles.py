@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedmart.feeds import BATHROOM_COLUMNS, FEEDS, INTERIORS, PARCEL, POSITION, PROPERTIES, SALES
 from deedmart.operators.frames import named, non_null_counts, union_all
-from deedmart.operators.quantiles import exact_quantiles
+from deedmart.operators.quantiles import Distribution
 from deedmart.session import local_frame
 from deedmart.sources.extract import Extract
 from deedmart.storage.lake import Lake
@@ -28,14 +28,28 @@ FREQUENT_SKETCH_SIZE = 3_000
 
 
 def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of every column of every table."""
+    """Count, mean, sample standard deviation, extremes and exact quartiles of every column of every table.
+
+    Each table is read once. The spread is summed around the median, so large values don't cancel it out.
+    """
     listing, cells = _unpivot(tables, "double")
-    cells = cells.where(F.col("value").isNotNull())
-    moments = cells.groupBy("column_id").agg(F.avg("value").alias("mean_value"), F.std("value").alias("std_value"))
+    values = Distribution(cells, ["column_id"], "value")
     points = {"min_value": 0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_value": 1}
+    quartiles = values.quantiles(points)
+
+    copies, count, deviation = F.col("copies"), F.col("value_count"), F.col("value") - F.col("p50")
+    squares = F.sum(copies * deviation * deviation) - F.sum(copies * deviation) ** 2 / count
+    # The quartiles have one row per column, whatever the size of the tables.
+    described = (
+        values.counts.join(F.broadcast(quartiles), "column_id")
+        .groupBy(*quartiles.columns)
+        .agg(
+            (F.sum(copies * F.col("value")) / count).alias("mean_value"),
+            F.sqrt(F.try_divide(squares, count - 1)).alias("std_value"),
+        )
+    )
     return (
-        listing.join(moments, "column_id", "left")
-        .join(exact_quantiles(cells, ["column_id"], "value", points), "column_id", "left")
+        listing.join(described, "column_id", "left")
         .fillna(0, ["value_count"])
         .select("table_name", "column_name", "value_count", "mean_value", "std_value", *points)
     )
@@ -59,7 +73,8 @@ def describe_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     for_all = ["row_count", "null_count", "distinct_count", "duplicate_count"]
-    for_text = [F.when(F.col("data_type") == "string", F.col(name)).alias(name) for name in ("blank_count", "max_length")]
+    is_text = F.col("data_type") == "string"
+    for_text = [F.when(is_text, F.col(name)).alias(name) for name in ("blank_count", "max_length")]
     return (
         listing.join(counts, "column_id", "left")
         .fillna(0, [*for_all, "blank_count"])
@@ -127,7 +142,8 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dominant keys and placeholder values in the raw sales feed without counting every value."""
-    return dominant_values(Extract(spark, data_dir).feed(SALES), ["property_key", PARCEL, "sales_type_code", "sale_amt"])
+    sales = Extract(spark, data_dir).feed(SALES)
+    return dominant_values(sales, ["property_key", PARCEL, "sales_type_code", "sale_amt"])
 
 
 def drop_empty_columns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

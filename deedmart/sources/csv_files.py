@@ -6,11 +6,17 @@ doubled, and backslashes and outer spaces are ordinary characters.
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deedmart.storage import files
+
+# What Spark leaves in an export: the parts, its committer's files, and the checksums of both.
+_EXPORT_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -23,7 +29,14 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as a folder of CSV files, replacing an earlier export."""
+    """Write ``rows`` as a folder of CSV files, replacing an earlier export.
+
+    Raises:
+        FileExistsError: If the folder holds anything but an export, which replacing it would destroy.
+    """
+    spark = rows.sparkSession
+    if others := [name for name in files.find(spark, folder, "*") if not _EXPORT_FILE.fullmatch(name)]:
+        raise FileExistsError(f"{folder} is not an earlier export: it holds {others[0]}")
     rows.write.options(**_DIALECT).csv(folder, mode="overwrite", nullValue="", emptyValue='""', lineSep="\n")
 
 

@@ -5,17 +5,35 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.feeds import Feed
 from deedmart.functions.dates import exact_day
 from deedmart.functions.json_records import raw_records, record_count, typed_field
+from deedmart.storage import files
 
 # The order of a pull's records across its objects.
 RECORD_ORDER = ("object_key", "record_index")
 
 
+def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """The files of a folder or bucket as ``object_key``, ``modified_at`` (UTC) and ``body``.
+
+    Only the sub-folder ``prefix`` is listed. A dataset stored as the single file ``<zone>/<date>/<dataset>``
+    becomes its own chunk ``all``. A JSON array can't be split, so each file is one value of at most 2 GB.
+    """
+    root = files.qualified(spark, root)
+    key = F.substr("path", F.lit(len(root) + 2))
+    is_whole_dataset = F.size(F.split(key, "/")) == 3
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{prefix}")
+    return stored.select(
+        F.when(is_whole_dataset, F.concat(key, F.lit("/all"))).otherwise(key).alias("object_key"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def describe_objects(objects: DataFrame) -> DataFrame:
     """Add the parts of each key (null where it has none) and ``record_count`` (null if the body is unreadable)."""
     parts = F.split("object_key", "/", 4)
@@ -55,11 +73,24 @@ def readable(described: DataFrame) -> DataFrame:
     return described.where(F.col("record_count").isNotNull())
 
 
+def readable_body() -> Column:
+    """The ``body`` of a described row if it is readable, else null.
+
+    Unlike the filter :func:`readable`, which Spark pushes down to the scan, this is worked out where it is used.
+    """
+    return F.when(F.col("record_count").isNotNull(), F.col("body"))
+
+
 def unreadable(described: DataFrame) -> DataFrame:
     """The objects whose body is missing, cut short or anything but a JSON array of objects."""
     return described.where(F.col("record_count").isNull()).select("object_key", "modified_at", "body")
 
 
+def failed_responses(described: DataFrame) -> DataFrame:
+    """The responses with another status than 200 or an unreadable body, as they were captured."""
+    return described.where(F.col("record_count").isNull()).drop("record_count")
+
+
 def decode_bodies(bodies: DataFrame, fields: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """One row per record of each readable ``body``: the ``keep`` columns, ``record_index`` and the typed fields."""
     # The outer form keeps the optimizer from adding an emptiness filter that would parse each body again.
@@ -73,4 +104,4 @@ def decode_bodies(bodies: DataFrame, fields: Mapping[str, str], keep: Sequence[s
 
 def object_records(described: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of the readable objects, each with its process date, object key and position."""
-    return decode_bodies(readable(described), feed.fields, keep=["process_date", "object_key"])
+    return decode_bodies(described.withColumn("body", readable_body()), feed.fields, keep=["process_date", "object_key"])

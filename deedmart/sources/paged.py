@@ -1,8 +1,7 @@
-"""Reading a feed that answers offset-and-limit requests with pages of JSON.
+"""Reading a feed that answers offset-and-limit requests with pages of records.
 
-An endpoint turns a range of page numbers into a frame of responses. :func:`scan` asks for pages in
-growing waves until one comes back short, and decodes them. Executors fetch, store and decode the bodies;
-only three numbers per wave are collected.
+An endpoint turns a range of page numbers into those pages. :func:`scan` asks for pages in growing waves
+until one comes back short. Executors fetch and decode them; only three numbers per wave are collected.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -24,7 +23,7 @@ from deedmart.feeds import POSITION, SALES, SALES_AFTER, Feed, source_name
 from deedmart.functions.dates import starts_after
 from deedmart.operators.frames import union_all
 from deedmart.operators.numbering import Numbering
-from deedmart.sources.objects import decode_bodies, describe_responses
+from deedmart.sources.objects import decode_bodies, describe_responses, readable
 from deedmart.storage.scratch import checkpoint
 
 PAGE_SIZE = 10_000
@@ -35,6 +34,18 @@ class PageError(RuntimeError):
     """A page before the end of the feed could not be read, so the pull would be incomplete."""
 
 
+class Pages(NamedTuple):
+    """The answers to one wave of requests.
+
+    Attributes:
+        sizes: One row per request: ``page_skip`` and ``record_count``, which is null if the page failed.
+        records: ``feed_pos``, ``page_skip`` and the feed's fields, for every record of the good pages.
+    """
+
+    sizes: DataFrame
+    records: DataFrame
+
+
 class Endpoint(Protocol):
     """A source of pages that applies the feed's field list and date filter on its side."""
 
@@ -45,38 +56,34 @@ class Endpoint(Protocol):
     def first_wave(self) -> int:
         """How many pages to ask for before looking for the end."""
 
-    def fetch(self, pages: range) -> DataFrame:
-        """One row per page: ``page_skip``, ``http_status`` and ``body``."""
+    def fetch(self, pages: range) -> Pages:
+        """The pages with the given zero-based numbers."""
 
 
 def scan(endpoint: Endpoint) -> DataFrame:
     """Every record of the feed once: ``feed_pos``, ``page_skip`` and the feed's fields.
 
-    The feed ends at its first short or empty page. ``feed_pos`` is the record's own, if the source sends
-    one, and otherwise its offset. Each wave is checkpointed, so later work never asks the source again.
+    The feed ends at its first short or empty page.
 
     Raises:
-        PageError: If a page before the end failed or isn't a JSON array of records.
+        PageError: If a page before the end failed, isn't an array of records, or holds more than was asked for.
     """
+    name, size = endpoint.feed.endpoint, F.col("record_count")
     waves, pages, end = [], range(endpoint.first_wave), None
     while end is None:
-        wave = checkpoint(describe_responses(endpoint.fetch(pages)))
-        answered, failed, end = wave.agg(
+        wave = endpoint.fetch(pages)
+        answered, failed, end = wave.sizes.agg(
             F.count("*"),
-            F.min(F.when(F.col("record_count").isNull(), F.col("page_skip"))),
-            F.min(F.when(F.col("record_count") < endpoint.page_size, F.col("page_skip"))),
+            F.min(F.when(size.isNull() | (size > endpoint.page_size), F.col("page_skip"))),
+            F.min(F.when(size < endpoint.page_size, F.col("page_skip"))),
         ).first()
         if answered != len(pages):
-            raise PageError(f"{endpoint.feed.endpoint} gave {answered} answers to {len(pages)} requests")
+            raise PageError(f"{name} gave {answered} answers to {len(pages)} requests")
         if failed is not None and (end is None or failed < end):
-            raise PageError(f"the page of {endpoint.feed.endpoint} at offset {failed} could not be read")
-        waves.append(wave)
+            raise PageError(f"the page of {name} at offset {failed} could not be read")
+        waves.append(wave.records)
         pages = range(pages.stop, 2 * pages.stop)
-
-    feed = endpoint.feed
-    records = decode_bodies(union_all(waves).where(F.col("page_skip") <= end), feed.record_fields, ["page_skip"])
-    position = F.coalesce(POSITION, F.col("page_skip") + F.col("record_index"))
-    return records.select(position.alias(POSITION), "page_skip", *feed.fields)
+    return union_all(waves).where(F.col("page_skip") <= end).select(POSITION, "page_skip", *endpoint.feed.fields)
 
 
 def requested_records(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -86,14 +93,17 @@ def requested_records(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 class StoredEndpoint:
-    """Pages of a stored table in ``feed_pos`` order, to put an extract through the same intake as a live pull."""
+    """Pages of a stored table in ``feed_pos`` order, to put an extract through the same intake as a live pull.
+
+    The field list and date filter reach the table's scan. Its size is known, so one wave takes all pages.
+    A task that fails to read its pages is retried by Spark or fails the job.
+    """
 
     def __init__(self, rows: DataFrame, feed: Feed, page_size: int = PAGE_SIZE) -> None:
         self.feed = feed
         self.page_size = page_size
         self._records = requested_records(rows, feed)
         self._numbering = Numbering(self._records, POSITION)
-        self._filled_pages = (self._numbering.count + page_size - 1) // page_size
         self.first_wave = self._numbering.count // page_size + 1
 
     def records(self, skip: int, top: int) -> DataFrame:
@@ -101,17 +111,16 @@ class StoredEndpoint:
         page = self._numbering.slice(self._records, "row_offset", skip, top)
         return page.select("row_offset", *self.feed.record_fields)
 
-    def fetch(self, pages: range) -> DataFrame:
+    def fetch(self, pages: range) -> Pages:
+        """Cut the pages out of the table. Records keep their own ``feed_pos``."""
         size = self.page_size
-        record = F.struct(*[F.col(name).alias(source_name(name)) for name in self.feed.record_fields])
-        filled = (
-            self.records(pages.start * size, len(pages) * size)
-            .groupBy((F.col("row_offset") - F.col("row_offset") % size).alias("page_skip"))
-            .agg(F.to_json(F.sort_array(F.collect_list(record))).alias("body"))
+        requests = self._records.sparkSession.range(pages.start * size, pages.stop * size, size).toDF("page_skip")
+        remaining = F.greatest(self._numbering.count - F.col("page_skip"), F.lit(0))
+        records = self.records(pages.start * size, len(pages) * size)
+        return Pages(
+            requests.withColumn("record_count", F.least(remaining, F.lit(size))),
+            records.withColumn("page_skip", F.col("row_offset") - F.col("row_offset") % size),
         )
-        past_end = filled.sparkSession.range(max(pages.start, self._filled_pages) * size, pages.stop * size, size, 1)
-        empty = past_end.select(F.col("id").alias("page_skip"), F.lit("[]").alias("body"))
-        return filled.unionByName(empty).withColumn("http_status", F.lit(200))
 
 
 def http_get(url: str, timeout: float = 120.0) -> tuple[int | None, str | None]:
@@ -147,6 +156,7 @@ class HttpEndpoint:
 
     @property
     def first_wave(self) -> int:
+        """One page per connection."""
         return self.connections
 
     @property
@@ -157,17 +167,36 @@ class HttpEndpoint:
             options.append("$filter=" + quote(f"saleDate gt {SALES_AFTER.isoformat()}"))
         return f"{self.base_url.rstrip('/')}/{self.feed.endpoint}?{'&'.join(options)}&$top={self.page_size}"
 
-    def fetch(self, pages: range) -> DataFrame:
+    def fetch(self, pages: range) -> Pages:
+        """Request the pages and checkpoint the responses, so that later work never asks the source again.
+
+        A record's ``feed_pos`` is its offset in the feed.
+        """
+        responses = checkpoint(describe_responses(self._responses(pages)))
+        records = decode_bodies(readable(responses), self.feed.fields, keep=["page_skip"])
+        return Pages(
+            responses.select("page_skip", "record_count"),
+            records.withColumn(POSITION, F.col("page_skip") + F.col("record_index")),
+        )
+
+    def _responses(self, pages: range) -> DataFrame:
         query, get, attempts, pause = self.query, self.get, self.attempts, self.pause
         schema = pa.schema({"page_skip": pa.int64(), "http_status": pa.int32(), "body": pa.string()})
 
+        def ask(skip: int) -> tuple[int | None, str | None]:
+            for attempt in range(attempts):
+                time.sleep(pause if attempt else 0)
+                status, body = get(f"{query}&$skip={skip}")
+                if status == 200 and (body or "").rstrip().endswith("]"):
+                    return status, body.strip()
+            return status, body
+
         def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            status = body = None
             for skip in (skip for batch in batches for skip in batch["id"].to_pylist()):
-                for attempt in range(attempts):
-                    time.sleep(pause if attempt else 0)
-                    status, body = get(f"{query}&$skip={skip}")
-                    if status == 200 and (body or "").rstrip().endswith("]"):
-                        break
+                # A task's offsets rise, so all pages after an empty one lie past the end as well.
+                if (status, body) != (200, "[]"):
+                    status, body = ask(skip)
                 yield pa.record_batch([[skip], [status], [body]], schema=schema)
 
         size = self.page_size

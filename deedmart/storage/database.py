@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from deedmart.feeds import ddl
 from deedmart.session import local_frame, run_together
-from deedmart.storage import files
+from deedmart.storage.files import Journal
 
 
 class MissingTableError(LookupError):
@@ -17,26 +18,35 @@ class MissingTableError(LookupError):
 
 
 class Database:
-    """The catalog database ``name``, with one sub-folder of ``folder`` per table.
+    """The catalog database ``name``, whose tables lie below ``folder``. It takes one writer at a time.
 
-    Opening it registers the finished tables that an earlier session left in the folder, so it also works
-    with a catalog that forgets everything between runs.
+    A table has two folders, ``<table>/a`` and ``<table>/b``, which take turns: new rows go to the idle one,
+    and only then is the table pointed at it. So readers keep the old rows until the new ones are complete, a
+    failed write changes nothing, and a table can be replaced by a query on itself.
+
+    The live folders are also noted in ``_journal``, for catalogs that forget their tables between sessions.
     """
 
     def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
         self.spark = spark
         self.name = name
         self.folder = folder
+        self._journal = Journal(spark, f"{folder}/_journal")
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION '{location}'")
-        for marker in files.find(spark, folder, "*/_SUCCESS"):
-            self._register(marker.partition("/")[0])
+        for table, entry in self._journal.read().items():
+            if not self.has(table):
+                self._register(table, **entry)
 
     def tables(self) -> list[str]:
         """The names of the tables that the catalog lists."""
         listing = self.spark.sql(f"SHOW TABLES IN {self.name}").collect()
         return sorted(entry.tableName for entry in listing if not entry.isTemporary)
 
+    def has(self, table: str) -> bool:
+        """Whether the catalog lists the table."""
+        return self.spark.catalog.tableExists(self._qualified(table))
+
     def require(self, tables: Iterable[str]) -> None:
         """Raise :class:`MissingTableError` unless all ``tables`` exist."""
         if missing := sorted(set(tables) - set(self.tables())):
@@ -46,41 +56,52 @@ class Database:
         """All rows of a table."""
         return self.spark.table(self._qualified(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def locations(self) -> dict[str, str]:
+        """The folder that holds each table's Parquet files now, for tools that read them without the catalog."""
+        return {table: f"{self.folder}/{entry['path']}" for table, entry in self._journal.read().items()}
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and schema, and return the stored table."""
-        writer = rows.write.format("parquet").mode("overwrite").option("path", f"{self.folder}/{table}")
-        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(self._qualified(table))
+        self.replace_all({table: rows})
         return self.read(table)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several tables side by side and then switch them over in order. If a write fails, none changes."""
+        entries = self._journal.read()
+        live = {entry["path"] for entry in entries.values()}
+
+        def write(table: str) -> dict[str, str]:
+            path = f"{table}/b" if f"{_identifier(table)}/a" in live else f"{table}/a"
+            tables[table].write.parquet(f"{self.folder}/{path}", mode="overwrite")
+            return {"path": path, "schema": tables[table].schema.toNullable().toDDL()}
+
+        written = dict(zip(tables, run_together(self.spark, [partial(write, table) for table in tables]), strict=True))
+        self._journal.write(entries | written)
+        for table, entry in written.items():
+            if self.has(table):
+                self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+            self._register(table, **entry)
+
     def create_if_missing(self, table: str, fields: Mapping[str, str]) -> None:
         """Create an empty table with the given columns, unless the table exists."""
-        if not self.spark.catalog.tableExists(self._qualified(table)):
-            self.replace(table, local_frame(self.spark, [], ddl(fields)))
-
-    def refill(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of an existing table, which keeps its schema, and return the table."""
-        writer = rows.select(*self.read(table).columns).write.option("partitionOverwriteMode", "static")
-        writer.insertInto(self._qualified(table), overwrite=True)
-        return self.read(table)
+        if not self.has(table):
+            self.replace_all({table: local_frame(self.spark, [], ddl(fields))})
 
     def truncate_all(self) -> None:
         """Empty every table, keeping its schema."""
-        empty = {table: local_frame(self.spark, [], self.read(table).schema) for table in self.tables()}
-        run_together(self.spark, [partial(self.refill, table, rows) for table, rows in empty.items()])
+        if tables := self.tables():
+            self.replace_all({table: local_frame(self.spark, [], self.read(table).schema) for table in tables})
 
     def copy_to(self, target: Database, tables: Iterable[str]) -> None:
-        """Replace the given tables of ``target`` with this database's."""
-        run_together(self.spark, [partial(target.replace, table, self.read(table)) for table in tables])
+        """Replace the given tables of ``target`` with this database's: all of them or, on an error, none."""
+        target.replace_all({table: self.read(table) for table in tables})
 
     def _qualified(self, table: str) -> str:
         return f"{self.name}.{_identifier(table)}"
 
-    def _register(self, table: str) -> None:
-        catalog = self.spark.catalog
-        if not catalog.tableExists(self._qualified(table)):
-            catalog.createTable(self._qualified(table), f"{self.folder}/{table}", "parquet")
-            if files.find(self.spark, f"{self.folder}/{table}", "*=*"):
-                catalog.recoverPartitions(self._qualified(table))
+    def _register(self, table: str, path: str, schema: str) -> None:
+        location = f"{self.folder}/{path}"
+        self.spark.catalog.createTable(self._qualified(table), location, "parquet", StructType.fromDDL(schema))
 
 
 def _identifier(name: str) -> str:

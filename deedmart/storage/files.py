@@ -1,16 +1,22 @@
-"""Markers and small control files on any file system that the session can reach."""
+"""Markers and small control files on any file system that the session can reach.
+
+PySpark has no file API of its own, so this module calls Hadoop's.
+"""
 
 from __future__ import annotations
 
+import json
 import re
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its scheme and without a closing slash."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,17 +27,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder``, relative to it, that match a glob ``pattern``."""
-    literal_folder = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
-    system, location = _locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    paths = (status.getPath().toString() for status in _glob(spark, folder, pattern))
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a new file that readers see either whole or not at all."""
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
+    draft = _hadoop_path(spark, f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -49,3 +53,46 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A small JSON document, kept as numbered files of which the last one counts.
+
+    Each change is a new file, so nobody reads half of one and earlier states stay on record.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def read(self) -> dict:
+        """The latest state; empty if none has been written."""
+        last = self._last_number()
+        return json.loads(read_text(self.spark, self._path(last))) if last else {}
+
+    def write(self, state: dict) -> None:
+        """Make ``state`` the latest."""
+        create_text(self.spark, self._path(self._last_number() + 1), json.dumps(state, indent=2))
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:09d}.json"
+
+    def _last_number(self) -> int:
+        entries = _glob(self.spark, self.folder, "*.json")
+        return int(entries[-1].getPath().getName().removesuffix(".json")) if entries else 0
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _hadoop_path(spark, path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    """The statuses of the matches, sorted by path."""
+    literal_folder = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
+    system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    return system.globStatus(location) or ()

@@ -8,6 +8,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmart.operators.frames import named
+from deedmart.storage import files
 from deedmart.storage.database import Database
 from deedmart.storage.scratch import new_folder
 from deedmart.storage.zones import LANDING, WORKING, Zone
@@ -22,7 +23,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str | None = None) -> None:
         self.spark = spark
-        self.root = (root or new_folder(spark, "lake")).rstrip("/")
+        self.root = files.qualified(spark, root or new_folder(spark, "lake"))
         self.prefix = prefix or f"deedmart_{sha256(self.root.encode()).hexdigest()[:12]}"
         self.landing = Zone(spark, self.path(LANDING))
         self.working = Zone(spark, self.path(WORKING))
@@ -51,6 +52,11 @@ class Lake:
         """Tables in their declared schemas, for stores that enforce keys and lengths."""
         return self._database("conformed")
 
+    @cached_property
+    def recovered(self) -> Database:
+        """Raw objects as they were recovered from the landing zone."""
+        return self._database("recovered")
+
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the Parquet folder ``name`` below the root with ``rows``, and return them as stored."""
         writer = rows.write.option("partitionOverwriteMode", "static")

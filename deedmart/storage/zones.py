@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.feeds import Feed, ddl, source_name
+from deedmart.storage import files
 
 # The archive of everything pulled, and its copy that loads read.
 LANDING = "Landing_Zone"
 WORKING = "Working_Zone"
 
+# The file that is added to a pull once all its records are stored.
+COMPLETE = "_COMPLETE"
+
+
+class IncompletePullError(LookupError):
+    """A pull is missing from the zone, or its writing was cut off."""
+
 
 @dataclass(frozen=True)
 class Zone:
@@ -28,15 +36,26 @@ class Zone:
 
     def write(self, feed: Feed, process_date: date, records: DataFrame) -> None:
         """Store one pull, replacing only an earlier pull of the same feed and date."""
+        folder = self.path(feed, process_date)
         renamed = records.select(*[F.col(name).alias(source_name(name)) for name in feed.record_fields])
-        renamed.write.json(self.path(feed, process_date), mode="overwrite", ignoreNullFields=False)
+        renamed.write.json(folder, mode="overwrite", ignoreNullFields=False)
+        files.create_text(self.spark, f"{folder}/{COMPLETE}")
 
     def read(self, feed: Feed, process_date: date) -> DataFrame:
         """One stored pull. A damaged record fails the reading job instead of turning into nulls."""
         schema = ddl({source_name(name): kind for name, kind in feed.record_fields.items()})
-        return self.spark.read.json(self.path(feed, process_date), schema, mode="FAILFAST").toDF(*feed.record_fields)
+        records = self.spark.read.json(self._complete_path(feed, process_date), schema, mode="FAILFAST")
+        return records.toDF(*feed.record_fields)
 
     def copy_to(self, target: Zone, feed: Feed, process_date: date) -> None:
         """Copy one pull to another zone line by line, without decoding it."""
-        lines = self.spark.read.text(self.path(feed, process_date))
-        lines.write.mode("overwrite").text(target.path(feed, process_date))
+        folder = target.path(feed, process_date)
+        self.spark.read.text(self._complete_path(feed, process_date)).write.mode("overwrite").text(folder)
+        files.create_text(self.spark, f"{folder}/{COMPLETE}")
+
+    def _complete_path(self, feed: Feed, process_date: date) -> str:
+        """The folder of a pull that was stored in full. One that was cut off would read as an empty feed."""
+        folder = self.path(feed, process_date)
+        if not files.exists(self.spark, f"{folder}/{COMPLETE}"):
+            raise IncompletePullError(f"{folder} holds no complete pull")
+        return folder

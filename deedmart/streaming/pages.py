@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.functions.text import endpoint_name
 from deedmart.operators.dedupe import first_per_key
+from deedmart.session import run_together
 from deedmart.sources.extract import RESPONSE_SCHEMA, Extract
-from deedmart.sources.objects import describe_responses, readable
+from deedmart.sources.objects import describe_responses, failed_responses, readable
 from deedmart.storage.commits import CommittedTable
 from deedmart.storage.lake import Lake
 from deedmart.storage.zones import LANDING
@@ -32,14 +35,14 @@ class LandedPages:
 
     def follow(self, responses: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start landing the stream ``responses`` and quarantining those that aren't good."""
-        return [start(self.lake, self.NAME, describe_responses(responses).writeStream.foreachBatch(self._land), every)]
+        return [start(self.lake, self.NAME, responses.writeStream.foreachBatch(self._land), every)]
 
     def read(self) -> DataFrame:
         """The landed pages. A folder name can't tell an empty feed name from null, so it is restored here."""
         return self._table.read().fillna("", ["feed_name"])
 
     def _land(self, batch: DataFrame, number: int) -> None:
-        self.lake.quarantine(self.NAME, number, batch.where(F.col("record_count").isNull()).drop("record_count"))
+        batch = describe_responses(batch)
         landed = self._table.read(before=number).select(*_PAGE, F.col("response_id").alias("landed_id"))
         touched = landed.join(batch.select(*_PAGE).distinct(), list(_PAGE), "semi")
         improved = (
@@ -48,7 +51,8 @@ class LandedPages:
             .where(F.col("landed_id").isNull() | (F.col("response_id") < F.col("landed_id")))
             .withColumns({"process_date": F.to_date("fetched_at"), "feed_name": endpoint_name(F.col("request_url"))})
         )
-        self._table.commit(improved, number)
+        set_aside = partial(self.lake.quarantine, self.NAME, number, failed_responses(batch))
+        run_together(self.lake.spark, [partial(self._table.commit, improved, number), set_aside])
 
 
 def stream_pages_to_zone(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,7 +23,9 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def stream_table(extract: Extract, table: str, schema: str) -> DataFrame:
@@ -43,7 +46,7 @@ def start(lake: Lake, name: str, writer: DataStreamWriter, every: str | None) ->
     It stops once it has caught up, or with an interval such as ``"1 minute"`` keeps running.
     """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(lake.spark):
+    with _STARTING, _state_on_disk(lake.spark):
         return triggered.option("checkpointLocation", lake.path("checkpoints", name)).start()
 
 

@@ -8,17 +8,18 @@ from decimal import Decimal
 
 import pytest
 
-from deedmart.archive.upkeep import repair_working_zone
+from deedmart.archive.upkeep import zone_recover_working
 from deedmart.cli import main
 from deedmart.feeds import SALES
 from deedmart.plans import backfill
+from deedmart.plans.conform import dim_property_conformed
 from deedmart.plans.load import elt_full_refresh
 from deedmart.plans.publish import Publication, publish_flow, publish_flow_resume, refresh_models
-from deedmart.plans.tables import dim_property_conformed, fact_sales
+from deedmart.plans.tables import fact_sales
 from deedmart.quality.gate import ColumnTest, GateClosedError, enforce_gate, gate_report
 from deedmart.quality.profiles import drop_empty_columns
 from deedmart.session import local_frame
-from deedmart.sources.extract import OBJECT_SCHEMA, PULL_DATE, Extract
+from deedmart.sources.extract import OBJECT_SCHEMA, PULL_DATE
 from deedmart.storage.database import Database, MissingTableError
 from deedmart.warehouse.declared import DIM_PROPERTY, STAR_TABLES
 from tests.comparing import assert_matches_sql, rows_of
@@ -48,15 +49,15 @@ def test_the_fact_of_a_worked_example(spark, lake, tmp_path):
 def test_a_stopped_load_leaves_no_old_fact_and_its_rerun_no_old_row(spark, lake, tmp_path, awkward_dir, monkeypatch):
     elt_full_refresh(spark, awkward_dir, lake.root)
     newer = write_extract(tmp_path, sales_history=FAULTY_SALES)
-    replace = Database.replace
+    replace_all = Database.replace_all
 
-    def stop_at_properties(database, table, rows):
-        if table == "dim_property":
+    def stop_at_dimensions(database, tables):
+        if "fact_sales" not in tables:
             raise InterruptedError
-        return replace(database, table, rows)
+        replace_all(database, tables)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Database, "replace", stop_at_properties)
+        patch.setattr(Database, "replace_all", stop_at_dimensions)
         elt_full_refresh(spark, newer, lake.root)
     assert lake.staging.read("fact_sales").isEmpty()
     assert_matches_sql(elt_full_refresh, elt_full_refresh(spark, newer, lake.root), newer)
@@ -164,13 +165,31 @@ def test_a_backfill_serves_the_latest_passing_date_and_skips_finished_ones(spark
     assert [day.month for _, day in rows_of(restarted.report().select("process_date", "serving_date"))] == [1, 2, 2, 4]
 
 
-def test_a_repaired_working_zone_needs_no_second_repair(spark, awkward_dir):
-    objects = Extract(spark, awkward_dir).objects()
-    first = repair_working_zone(objects)
-    landing = objects.where("startswith(object_key, 'Landing_Zone/')")
-    second = repair_working_zone(landing.unionByName(first.select(*objects.columns)))
-    outcomes = [{row.outcome for row in run.collect()} for run in (first, second)]
-    assert outcomes == [{"ok", "restored", "unarchived", "lost"}, {"ok", "unarchived", "lost"}]
+def test_a_repaired_working_zone_needs_no_second_repair(spark, lake, awkward_dir):
+    first, second = (rows_of(zone_recover_working(spark, awkward_dir, lake.root)) for _ in range(2))
+    assert {outcome for _, outcome, *_ in first} == {"ok", "restored", "unarchived", "lost"}
+    assert second == [(path, outcome.replace("restored", "ok"), *sizes) for path, outcome, *sizes in first]
+
+
+def test_a_store_of_json_array_files_is_loaded_in_key_order(spark, lake, tmp_path):
+    def array(*keys: int) -> str:
+        record = {"realEstatePropertyCode": "007", "saleDate": "1980-05-04T00:00:00Z"}
+        return json.dumps([record | {"salesHistoryKey": key} for key in keys], indent=1)
+
+    pull = tmp_path / "object store" / "Working_Zone" / "2024-12-01"
+    (pull / "sales").mkdir(parents=True)
+    (pull / "sales" / "2").write_text(array(8, 7))
+    (pull / "sales" / "1").write_text(array(9, 8))
+    # Made up for the test: a chunk that is cut short.
+    (pull / "sales" / "3").write_text(array(6)[:-1])
+    (pull / "property_class").write_text('[{"propertyClassTypeKey": 4}]')
+
+    assert main(["load", lake.root, "--run-date", "2024-12-01", "--objects", str(tmp_path / "object store")]) == 0
+    keys = lake.staging.read("fact_sales").select("sales_history_sur_key", "sales_history_key")
+    assert rows_of(keys) == [(0, 9), (1, 8), (2, 7)]
+    assert rows_of(lake.staging.read("dim_property_class")) == [(4, None, None)]
+    damaged = lake.quarantined("unreadable_objects").select("object_key")
+    assert rows_of(damaged) == [("Working_Zone/2024-12-01/sales/3",)]
 
 
 def test_the_daily_flow_from_the_command_line(spark, lake, tmp_path, capsys):
@@ -187,6 +206,10 @@ def test_the_daily_flow_from_the_command_line(spark, lake, tmp_path, capsys):
     exported = spark.read.csv(str(tmp_path / "fact_sales"), header=True).select("etl_date", "sale_date_key")
     assert rows_of(exported) == [("2026-02-03", "20200504")] * 2
 
+    query = "SELECT cal_year, count(*) AS sales FROM fact_sales JOIN dim_sale_date USING (sale_date_key) GROUP BY 1"
+    assert main(["sql", lake.root, query, "--output", str(tmp_path / "answer")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(2020, 2)]
+
     assert main(["load", *dated]) == 0
     assert lake.staging.read("dim_sale_date").count() == (date(2021, 1, 1) - date(1980, 1, 1)).days
     assert main(["run", "sales_seasonality", extract]) == 0

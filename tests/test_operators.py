@@ -16,7 +16,7 @@ from deedmart.operators.components import connected_components
 from deedmart.operators.dedupe import first_per_key
 from deedmart.operators.frames import conform
 from deedmart.operators.numbering import Numbering, number_rows
-from deedmart.operators.quantiles import equal_tiles, exact_quantiles
+from deedmart.operators.quantiles import Distribution
 from deedmart.operators.sequences import as_of_day, with_neighbours
 from deedmart.operators.skew import hot_key_test, lookup
 from deedmart.session import local_frame
@@ -85,6 +85,11 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark):
     assert max(sizes) < 1.5 * 240_000 / len(sizes)
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) as id"), ["id"], spread_by="id")
+
+
 def test_even_keys_are_not_hot(spark):
     assert hot_key_test(spark.range(200_000), ["id"]) is None
 
@@ -130,14 +135,14 @@ def test_exact_quantiles_equal_those_of_numpy(spark, either_size):
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     points = {"low": 0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "high": 1}
     expected = [(name, len(values), *np.quantile(values, list(points.values()))) for name, values in groups.items()]
-    found = exact_quantiles(local_frame(spark, rows, "g string, v double"), ["g"], "v", points)
+    found = Distribution(local_frame(spark, rows, "g string, v double"), ["g"], "v").quantiles(points)
     assert_same_rows(rows_of(found), expected)
 
 
 def test_quantiles_of_decimals_lose_no_digit(spark):
     amounts = [Decimal("9999999999999999.98"), Decimal("9999999999999999.99")]
     rows = local_frame(spark, [(1, amount) for amount in amounts], "g int, v decimal(18,2)")
-    assert exact_quantiles(rows, ["g"], "v", {"q": 0.25}).first().q == Decimal("9999999999999999.9825")
+    assert Distribution(rows, ["g"], "v").quantiles({"q": 0.25}).first().q == Decimal("9999999999999999.9825")
 
 
 def test_tiles_split_equal_values_at_their_borders(spark, either_size):
@@ -148,7 +153,8 @@ def test_tiles_split_equal_values_at_their_borders(spark, either_size):
         for rank, value in enumerate(values)
     )
     rows = local_frame(spark, [(name, value) for name, values in groups.items() for value in values], "g int, v int")
-    assert_same_rows(rows_of(equal_tiles(rows, ["g"], "v", 10)), [(*key, count) for key, count in expected.items()])
+    tiles = Distribution(rows, ["g"], "v").tiles(10)
+    assert_same_rows(rows_of(tiles), [(*key, count) for key, count in expected.items()])
 
 
 def test_components_of_long_chains_stars_and_cycles(spark, either_size):

@@ -43,7 +43,7 @@ def test_failed_attempts_are_repeated(spark):
     assert scan(live_feed(spark, 6, {0: [(None, None), (503, "[]"), (200, '[{"cut')]})).count() == 6
 
 
-@pytest.mark.parametrize("answer", [(500, "[]"), (200, '{"error": "quota"}'), (200, "[1]")])
+@pytest.mark.parametrize("answer", [(500, "[]"), (200, '{"error": "quota"}'), (200, "[1]"), (200, str([{}] * 5))])
 def test_a_page_that_keeps_failing_is_never_skipped(spark, answer):
     with pytest.raises(PageError, match="offset 4"):
         scan(live_feed(spark, 10, {4: [answer] * 4}))

@@ -19,6 +19,7 @@ from deedmart.storage.commits import CommittedTable
 from deedmart.storage.database import MissingTableError
 from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize, shared_folder
+from deedmart.storage.zones import COMPLETE, IncompletePullError
 from tests.comparing import assert_same_rows, rows_of
 from tests.extracts import AWKWARD_TEXT
 
@@ -32,6 +33,23 @@ def test_replacing_a_table_replaces_rows_and_schema(spark, lake):
     assert (stored.dtypes, rows_of(stored)) == ([("other", "double")], [(2.5,)])
 
 
+def test_a_failed_write_leaves_every_table_as_it_was(spark, lake):
+    lake.analytics.replace_all({"a": spark.range(1), "b": spark.range(2)})
+    with pytest.raises(JOB_FAILURE):
+        lake.analytics.replace_all({"a": spark.range(5), "b": spark.range(5).where("raise_error('disk full') is null")})
+    reopened = Lake(spark, lake.root, prefix="after_the_failure").analytics
+    for database in (lake.analytics, reopened):
+        assert [database.read(table).count() for table in "ab"] == [1, 2]
+
+
+def test_a_table_can_be_replaced_from_itself_and_takes_two_folders_at_most(spark, lake):
+    lake.staging.replace("t", spark.range(1))
+    for _ in range(3):
+        lake.staging.replace("t", lake.staging.read("t").selectExpr("id + 1 as id"))
+    assert rows_of(spark.read.parquet(lake.staging.locations()["t"])) == rows_of(lake.staging.read("t")) == [(3,)]
+    assert files.find(spark, lake.path("staging", "t"), "*") == ["a", "b"]
+
+
 def test_truncating_keeps_every_schema_and_spares_other_databases(spark, lake):
     rows = local_frame(spark, [(1, "a")], PAIRS)
     for database, table in ((lake.staging, "a"), (lake.staging, "b"), (lake.warehouse, "a")):
@@ -103,10 +121,29 @@ def test_a_damaged_zone_file_fails_the_read(lake):
     folder.mkdir(parents=True)
     # Made up for the test: a record that is cut short.
     (folder / "part-0.json").write_text('{"feedPos": 1, "propertyClassTypeKey"')
+    (folder / COMPLETE).touch()
     with pytest.raises(JOB_FAILURE):
         lake.working.read(CLASSES, date(2025, 1, 1)).collect()
 
 
+def test_a_pull_that_was_cut_off_is_not_taken_for_an_empty_feed(spark, lake):
+    day = date(2025, 1, 1)
+    records = spark.range(1).selectExpr("id", "id", "string(raise_error('lost'))", "''").toDF(*CLASSES.record_fields)
+    with pytest.raises(JOB_FAILURE):
+        lake.landing.write(CLASSES, day, records)
+    with pytest.raises(IncompletePullError):
+        lake.landing.read(CLASSES, day)
+    with pytest.raises(IncompletePullError):
+        lake.landing.copy_to(lake.working, CLASSES, day)
+
+
+def test_an_export_refuses_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text("kept")
+    with pytest.raises(FileExistsError, match="prices.csv"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "prices.csv").read_text() == "kept"
+
+
 def test_csv_gives_back_every_value(spark, tmp_path):
     texts = [*AWKWARD_TEXT, "\r", "\n", "ends in return\r", "nul\0inside", "\N{ZERO WIDTH NO-BREAK SPACE}mark"]
     rows = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)]
