@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,3 +30,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def latest_per_key(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The most recently fetched delivery of each key; the higher ``update_id`` breaks ties."""
     return first_per_key(deliveries, keys, [F.desc("fetched_at"), F.desc("update_id")])
+
+
+def drop_stream_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, where rows with the same non-null ``key`` are copies.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would reach one
+    task. Dropping the copies within each Arrow batch first leaves one for every few thousand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates([key])

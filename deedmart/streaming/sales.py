@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.feeds import PROPERTIES, SALES, ddl
 from deedmart.incremental.totals import RunningTotals, with_sale_month
+from deedmart.operators.dedupe import drop_stream_copies, latest_per_key
 from deedmart.operators.skew import lookup
 from deedmart.sources.extract import Extract
 from deedmart.storage.commits import CommittedTable
@@ -41,7 +42,7 @@ class SalesChangeLog:
 
     def follow(self, updates: DataFrame, dates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start appending the stream ``updates`` and quarantining its invalid rows."""
-        entries = with_date_key(valid_updates(updates, SALES).dropDuplicates(["update_id"]), dates)
+        entries = with_date_key(drop_stream_copies(valid_updates(updates, SALES), "update_id"), dates)
         writer = entries.select(*_LOG_FIELDS).writeStream.format("parquet").option("path", self.lake.path(self.NAME))
         return [
             start(self.lake, self.NAME, writer, every),
@@ -66,8 +67,7 @@ class CurrentSales:
     def follow(self, updates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start upserting the stream ``updates`` and quarantining its invalid rows."""
         changed = (
-            valid_updates(updates, SALES)
-            .dropDuplicates(["update_id"])
+            drop_stream_copies(valid_updates(updates, SALES), "update_id")
             .groupBy(SALES.key)
             .agg(
                 F.max_by(F.struct(*_LATEST_FIELDS), F.struct("fetched_at", "update_id")).alias("latest"),
@@ -136,7 +136,8 @@ class ZipTotals:
         zips = materialize(properties.select("property_key", "property_zip_code"))
 
         def apply(batch: DataFrame, number: int) -> None:
-            self._totals.apply(lookup(batch, zips, ["property_key"], spread_by="update_id"), number)
+            latest = latest_per_key(batch, [SALES.key])
+            self._totals.apply(lookup(latest, zips, ["property_key"], spread_by=SALES.key, key_source=batch), number)
 
         writer = with_sale_month(valid_updates(updates, SALES)).writeStream.foreachBatch(apply)
         return [start(self.lake, self.NAME, writer, every)]

@@ -37,19 +37,19 @@ sales AS (
         coalesce(COLUMNS('^sales_type_'), 'Not Applicable'), sale_amt, sale_day, year(sale_day)::INT AS sale_year
     FROM raw_sales
     WHERE sale_day > DATE '1980-01-01'
-    QUALIFY feed_pos = min(feed_pos) OVER (PARTITION BY sales_history_key) AND parcel IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sales_history_key ORDER BY feed_pos) = 1 AND parcel IS NOT NULL
 ),
 properties AS (
     SELECT feed_pos, property_key, parcel AS real_estate_property_code, lot_size_qty,
         coalesce(COLUMNS('^legal_|^property_(class|street|unit|city|zip)_'), 'Not Applicable')
     FROM raw_properties
-    QUALIFY feed_pos = min(feed_pos) OVER (PARTITION BY property_key) AND parcel IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY property_key ORDER BY feed_pos) = 1 AND parcel IS NOT NULL
 ),
 interiors AS (
     SELECT * EXCLUDE (parcel)
         REPLACE (parcel AS real_estate_property_code, coalesce(floor_nbr, 'Not Applicable') AS floor_nbr)
     FROM raw_interiors
-    QUALIFY feed_pos = min(feed_pos) OVER (PARTITION BY improvement_interior_key) AND parcel IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY improvement_interior_key ORDER BY feed_pos) = 1 AND parcel IS NOT NULL
 ),
 
 -- Every raw row of the three large feeds with the reason why it is left out, or null if it is kept.
