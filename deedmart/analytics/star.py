@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedmart.feeds import CLASSES, PARCEL, POSITION
@@ -35,7 +35,7 @@ def sales_by_year_and_class(
     """
     class_key = "property_class_type_key"
     property_classes = properties.groupBy("property_key").agg(F.min(class_key).alias(class_key))
-    dated = _with_calendar(fact, dates, "cal_year")
+    dated = lookup(fact, _per_date_key(dates, "cal_year"), ["sale_date_key"], spread_by="sales_history_key")
     return (
         lookup(dated, property_classes, ["property_key"], spread_by="sales_history_key", key_source=key_source)
         .groupBy("cal_year", class_key)
@@ -50,16 +50,28 @@ def sales_by_year_and_class(
     )
 
 
-def type_mix_by_quarter(fact: DataFrame, dates: DataFrame, types: DataFrame) -> DataFrame:
-    """Each sale type's count, unpriced count, positive amounts and share of the sales in each calendar quarter."""
+def price_measures() -> list[Column]:
+    """The aggregates of sales or fact rows that :func:`type_mix_by_quarter` adds up."""
+    return [
+        F.count("*").alias("sale_count"),
+        F.count_if(positive("sale_amt").isNull()).alias("unpriced_count"),
+        F.sum(positive("sale_amt")).alias("amount_sum"),
+    ]
+
+
+def type_mix_by_quarter(daily: DataFrame, dates: DataFrame, types: DataFrame) -> DataFrame:
+    """Each sale type's count, unpriced count, positive amounts and share of the sales in each calendar quarter.
+
+    ``daily`` holds the :func:`price_measures` of the fact by ``sale_date_key`` and ``sales_type_key``.
+    """
     quarter = ("cal_year", "cal_quarter")
     cells = (
-        _with_calendar(fact, dates, *quarter)
+        daily.join(_per_date_key(dates, *quarter), "sale_date_key", "left")
         .groupBy(*quarter, "sales_type_key")
         .agg(
-            F.count("*").alias("sale_count"),
-            F.count_if(positive("sale_amt").isNull()).alias("unpriced_count"),
-            or_zero(F.sum(positive("sale_amt"))).alias("amount_sum"),
+            F.sum("sale_count").alias("sale_count"),
+            F.sum("unpriced_count").alias("unpriced_count"),
+            or_zero(F.sum("amount_sum")).alias("amount_sum"),
         )
         .withColumn("sale_share", F.col("sale_count") / F.sum("sale_count").over(Window.partitionBy(*quarter)))
     )
@@ -126,9 +138,8 @@ def wide_sales(market: Market) -> DataFrame:
     )
 
 
-def _with_calendar(fact: DataFrame, dates: DataFrame, *columns: str) -> DataFrame:
-    per_key = dates.groupBy("sale_date_key").agg(*[F.min(name).alias(name) for name in columns])
-    return lookup(fact, per_key, ["sale_date_key"], spread_by="sales_history_key")
+def _per_date_key(dates: DataFrame, *columns: str) -> DataFrame:
+    return dates.groupBy("sale_date_key").agg(*[F.min(name).alias(name) for name in columns])
 
 
 def star_sales_by_year_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +153,20 @@ def star_sales_by_year_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_sales_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each sale type's share of sales per calendar quarter, and how many of its sales carry no price."""
     market = Market(spark, data_dir)
-    sales = materialize(market.sales.select(POSITION, "sales_history_key", "sale_day", "sale_amt", *TYPE_COLUMNS))
-    dates, types = date_dimension(market.extract.calendar()), sales_type_dimension(sales)
-    return type_mix_by_quarter(with_date_key(with_type_key(sales, types), dates), dates, types)
+    # Both keys of the fact follow from a sale's day and type, so they are looked up for the daily totals alone.
+    by_day = market.sales.groupBy("sale_day", *TYPE_COLUMNS)
+    daily = materialize(by_day.agg(F.min(POSITION).alias(POSITION), *price_measures()))
+    dates, types = date_dimension(market.extract.calendar()), sales_type_dimension(daily)
+    return type_mix_by_quarter(with_date_key(with_type_key(daily, types), dates), dates, types)
 
 
 def sales_wide_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish one wide table of sales with type, address, class and room totals for reporting tools."""
-    return Lake(spark, root).analytics.replace("sales_wide_mart", wide_sales(Market(spark, data_dir)))
+    """Publish one wide table of sales with type, address, class and room totals for reporting tools.
+
+    Each file is sorted by day, so that queries on a period skip most of it. That takes no further shuffle.
+    """
+    mart = wide_sales(Market(spark, data_dir)).sortWithinPartitions("sale_day")
+    return Lake(spark, root).analytics.replace("sales_wide_mart", mart)
 
 
 def sales_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from deedmart.jobs import all_jobs
 from deedmart.plans.ingest import pull_feeds, zone_report
@@ -16,10 +17,12 @@ from deedmart.plans.load import load_from_objects, load_from_working_zone, load_
 from deedmart.plans.publish import Publication, copy_to_analytics, refresh_models
 from deedmart.plans.tables import export_table
 from deedmart.quality.gate import gate_report
+from deedmart.quality.profiles import describe_completeness, describe_numbers
 from deedmart.session import build_session
 from deedmart.sources.extract import Extract
 from deedmart.sources.objects import read_objects
 from deedmart.sources.paged import HttpEndpoint, StoredEndpoint
+from deedmart.storage.database import Database
 from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize
 from deedmart.storage.zones import WORKING
@@ -99,18 +102,26 @@ def _publish(options: argparse.Namespace) -> int:
 
 def _export(options: argparse.Namespace) -> None:
     """Write a table as CSV into a sub-folder named after it."""
-    export_table(getattr(_lake(options), options.database), options.table, options.folder)
+    export_table(_database(options), options.table, options.folder)
 
 
 def _tables(options: argparse.Namespace) -> None:
     """List the tables of a database with the folders that hold their Parquet files."""
-    for table, location in getattr(_lake(options), options.database).locations().items():
+    for table, location in _database(options).locations().items():
         print(f"{table:28} {location}")
 
 
+def _profile(options: argparse.Namespace) -> None:
+    """Describe a table: each column's type, missing values and duplicates, and the spread of its numbers."""
+    rows = _database(options).read(options.table)
+    _show(describe_completeness({options.table: rows}))
+    if numbers := [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]:
+        _show(describe_numbers({options.table: rows.select(*numbers)}))
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL query on the tables of a database and show or save its result."""
-    database = getattr(_lake(options), options.database)
+    database = _database(options)
     session = database.spark.newSession()
     session.catalog.setCurrentDatabase(database.name)
     _deliver(session.sql(options.query), options.output)
@@ -120,6 +131,10 @@ def _lake(options: argparse.Namespace) -> Lake:
     return Lake(build_session(), options.lake, options.prefix)
 
 
+def _database(options: argparse.Namespace) -> Database:
+    return getattr(_lake(options), options.database)
+
+
 def _load_staging(lake: Lake, options: argparse.Namespace) -> None:
     calendar_rows = read_calendar_file(lake.spark, options.calendar) if options.calendar else None
     if options.objects:
@@ -178,11 +193,15 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--resume", action="store_true", help="keep the load and models that have finished")
     publish.add_argument("--set-aside", action="store_true", help="quarantine the failing sales, then resume")
 
-    export = command(_export, on_lake)
+    def on_database(function, default: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = command(function, on_lake, *parents)
+        subparser.add_argument("--database", choices=DATABASES, default=default, help=f"default: {default}")
+        return subparser
+
+    on_database(_tables, "analytics")
+    on_database(_sql, "analytics", with_result).add_argument("query")
+    on_database(_profile, "warehouse").add_argument("table")
+    export = on_database(_export, "warehouse")
     export.add_argument("table")
     export.add_argument("folder")
-    sql = command(_sql, on_lake, with_result)
-    sql.add_argument("query")
-    for subparser, default in ((export, "warehouse"), (sql, "analytics"), (command(_tables, on_lake), "analytics")):
-        subparser.add_argument("--database", choices=DATABASES, default=default, help=f"default: {default}")
     return parser

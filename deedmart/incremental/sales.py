@@ -19,8 +19,8 @@ from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize
 from deedmart.warehouse.cleaning import clean, valid_updates
 from deedmart.warehouse.dimensions import TYPE_COLUMNS, sales_type_dimension
+from deedmart.warehouse.fact import SUR_KEY
 
-_SUR_KEY = "sales_history_sur_key"
 _VALUES = {
     "property_key": "bigint",
     "real_estate_property_code": "bigint",
@@ -29,7 +29,7 @@ _VALUES = {
     "sale_day": "date",
     "sale_amt": "decimal(18,2)",
 }
-_FIELDS = {SALES.key: "bigint", _SUR_KEY: "bigint", **_VALUES, "merge_action": "string", "etl_date": "date"}
+_FIELDS = {SALES.key: "bigint", SUR_KEY: "bigint", **_VALUES, "merge_action": "string", "etl_date": "date"}
 
 
 class MergedSales:
@@ -43,7 +43,7 @@ class MergedSales:
         """Store the cleaned sales of the full pull, unless the table has been loaded."""
         if self._table.commits():
             return
-        numbered = number_rows(materialize(sales), POSITION, _SUR_KEY)
+        numbered = number_rows(materialize(sales), POSITION, SUR_KEY)
         loaded = numbered.withColumns({"merge_action": F.lit("unchanged"), "etl_date": literal_day(run_date)})
         self._table.commit(conform(loaded, _FIELDS | STAMP_FIELDS), 0)
 
@@ -57,7 +57,7 @@ class MergedSales:
         action = F.when(F.col("stored").isNull(), "inserted").when(~is_same, "updated")
         changes = newer.select(
             SALES.key,
-            f"stored.{_SUR_KEY}",
+            f"stored.{SUR_KEY}",
             *_VALUES,
             F.coalesce(action, "stored.merge_action").alias("merge_action"),
             F.when(action.isNull(), F.col("stored.etl_date")).otherwise(F.to_date("fetched_at")).alias("etl_date"),
@@ -66,7 +66,7 @@ class MergedSales:
         run_together(
             self.lake.spark,
             [
-                lambda: commit_with_new_keys(self._table, changes, _SUR_KEY, F.col(_SUR_KEY).isNull()),
+                lambda: commit_with_new_keys(self._table, changes, SUR_KEY, F.col(SUR_KEY).isNull()),
                 lambda: quarantine_invalid(self.lake, SALES, updates),
             ],
         )

@@ -18,21 +18,13 @@ BLOCK_BITS = 14
 MAX_BROADCAST_BLOCKS = 100_000
 
 
-def number_rows(
-    rows: DataFrame,
-    position: str,
-    name: str,
-    start: int = 0,
-    ties: Sequence[str] = (),
-    counted_on: DataFrame | None = None,
-) -> DataFrame:
+def number_rows(rows: DataFrame, position: str, name: str, start: int = 0, ties: Sequence[str] = ()) -> DataFrame:
     """Add the column ``name``, which runs from ``start`` without gaps in order of ``position``.
 
     ``position`` is a non-null integer column. It may have gaps, and it may repeat a few times if the
-    columns in ``ties`` settle the order. The positions are counted right away: on ``rows``, or on
-    ``counted_on`` if there is a cheaper frame with exactly the same ones.
+    columns in ``ties`` settle the order. The positions are counted right away, in a pass of their own.
     """
-    return Numbering(rows if counted_on is None else counted_on, position).number(rows, name, start, ties)
+    return Numbering(rows, position).number(rows, name, start, ties)
 
 
 class Numbering:

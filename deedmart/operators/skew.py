@@ -12,6 +12,9 @@ MIN_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 SLICES_PER_PARTITION = 4
 
+# A table this small, such as the class list, is broadcast even if the session's threshold is lower or off.
+TINY_TABLE_BYTES = 2**20
+
 # Spark cuts files into splits of at least 4 MB, so with less than this per core most cores stay idle.
 MIN_BYTES_PER_CORE = 2 * 2**20
 
@@ -95,7 +98,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _is_broadcastable(table: DataFrame) -> bool:
-    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= max(TINY_TABLE_BYTES, table.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -21,7 +21,7 @@ from deedmart.warehouse.dimensions import (
     property_dimension,
     sales_type_dimension,
 )
-from deedmart.warehouse.fact import sales_fact
+from deedmart.warehouse.fact import sales_fact_by_code, sales_tables
 
 
 def export_table(database: Database, table: str, folder: str) -> DataFrame:
@@ -70,15 +70,15 @@ def fact_sales(spark: SparkSession, data_dir: str, root: str | None = None, run_
     """Load the sales fact, one row per sale, together with the sales types that its keys stand for."""
     extract, lake = Extract(spark, data_dir), Lake(spark, root)
     sales = screen_feed(lake, SALES, extract.feed(SALES), run_date)
-    types = lake.staging.replace("dim_sales_type", sales_type_dimension(sales))
-    return lake.staging.replace("fact_sales", sales_fact(sales, types, date_dimension(extract.calendar()), run_date))
+    lake.staging.replace_all(sales_tables(sales, date_dimension(extract.calendar()), run_date))
+    return lake.staging.read("fact_sales")
 
 
 def fact_sales_by_code(spark: SparkSession, data_dir: str, run_date: date = PULL_DATE) -> DataFrame:
     """Build the fact with types matched on code alone, which repeats sales whose code has several descriptions."""
     extract = Extract(spark, data_dir)
     sales = materialize(clean(extract.feed(SALES), SALES))
-    return sales_fact(sales, sales_type_dimension(sales), date_dimension(extract.calendar()), run_date, by_code=True)
+    return sales_fact_by_code(sales, date_dimension(extract.calendar()), run_date)
 
 
 def export_table_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

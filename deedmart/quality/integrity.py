@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from deedmart.feeds import CLASSES, INTERIORS, PARCEL, PARCEL_FEEDS, PROPERTIES, SALES
 from deedmart.functions.amounts import total
 from deedmart.operators.frames import union_all
-from deedmart.plans.load import load_star
-from deedmart.session import local_frame
+from deedmart.session import local_frame, run_together
 from deedmart.sources.extract import PULL_DATE, Extract
-from deedmart.storage.lake import Lake
+from deedmart.storage.scratch import materialize
 from deedmart.warehouse.calendar import date_dimension
 from deedmart.warehouse.cleaning import clean
 from deedmart.warehouse.declared import STAR, DeclaredTable, has_long_text, has_wide_integer
+from deedmart.warehouse.star import build_star
 
 
 @dataclass(frozen=True)
@@ -160,13 +160,14 @@ def find_calendar_gaps(sales: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def declared_schema_checks(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = PULL_DATE
-) -> DataFrame:
+def declared_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the six tables and check them against their declared keys, text lengths and integer ranges."""
-    extract, lake = Extract(spark, data_dir), Lake(spark, root)
-    load_star(lake, extract.feed, extract.calendar(), run_date)
-    return union_all(check_declared(lake.staging.read(table.name), table) for table in STAR)
+    extract = Extract(spark, data_dir)
+    sales, interiors, properties = (clean(extract.feed(feed), feed) for feed in PARCEL_FEEDS)
+    sales, interiors = run_together(spark, [partial(materialize, sales), partial(materialize, interiors)])
+    dates = date_dimension(extract.calendar())
+    tables = build_star(sales, interiors, properties, extract.feed(CLASSES), dates, PULL_DATE)
+    return union_all(check_declared(tables[table.name], table) for table in STAR)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ until one comes back short. Executors fetch and decode them; only three numbers
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from deedmart.operators.numbering import Numbering
 from deedmart.sources.objects import decode_bodies, describe_responses, readable
 from deedmart.storage.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 PAGE_SIZE = 10_000
 CONNECTIONS = 5
 
@@ -81,6 +84,7 @@ def scan(endpoint: Endpoint) -> DataFrame:
             raise PageError(f"{name} gave {answered} answers to {len(pages)} requests")
         if failed is not None and (end is None or failed < end):
             raise PageError(f"the page of {name} at offset {failed} could not be read")
+        log.info("%s has answered %d pages", name, pages.stop)
         waves.append(wave.records)
         pages = range(pages.stop, 2 * pages.stop)
     return union_all(waves).where(F.col("page_skip") <= end).select(POSITION, "page_skip", *endpoint.feed.fields)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,14 @@ class MissingTableError(LookupError):
 
 
 class Database:
-    """The catalog database ``name``, whose tables lie below ``folder``. It takes one writer at a time.
+    """The catalog database ``name``, whose tables lie below ``folder``. A table takes one writer at a time.
 
     A table has two folders, ``<table>/a`` and ``<table>/b``, which take turns: new rows go to the idle one,
     and only then is the table pointed at it. So readers keep the old rows until the new ones are complete, a
     failed write changes nothing, and a table can be replaced by a query on itself.
 
-    The live folders are also noted in ``_journal``, for catalogs that forget their tables between sessions.
+    The live folders are noted in ``_journal``, and opening the database brings the catalog in line with it. So
+    it also works with a catalog that is private to a session.
     """
 
     def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
@@ -35,7 +37,7 @@ class Database:
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION '{location}'")
         for table, entry in self._journal.read().items():
-            if not self.has(table):
+            if not self.has(table) or spark.catalog.getTable(self._qualified(table)).description != entry["note"]:
                 self._register(table, **entry)
 
     def tables(self) -> list[str]:
@@ -67,19 +69,17 @@ class Database:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side and then switch them over in order. If a write fails, none changes."""
-        entries = self._journal.read()
-        live = {entry["path"] for entry in entries.values()}
+        live = {entry["path"] for entry in self._journal.read().values()}
 
         def write(table: str) -> dict[str, str]:
             path = f"{table}/b" if f"{_identifier(table)}/a" in live else f"{table}/a"
             tables[table].write.parquet(f"{self.folder}/{path}", mode="overwrite")
-            return {"path": path, "schema": tables[table].schema.toNullable().toDDL()}
+            schema = tables[table].schema.toNullable().toDDL()
+            return {"path": path, "schema": schema, "note": f"Written at {datetime.now(UTC).isoformat()}"}
 
         written = dict(zip(tables, run_together(self.spark, [partial(write, table) for table in tables]), strict=True))
-        self._journal.write(entries | written)
+        self._journal.update(written)
         for table, entry in written.items():
-            if self.has(table):
-                self.spark.sql(f"DROP TABLE {self._qualified(table)}")
             self._register(table, **entry)
 
     def create_if_missing(self, table: str, fields: Mapping[str, str]) -> None:
@@ -99,9 +99,12 @@ class Database:
     def _qualified(self, table: str) -> str:
         return f"{self.name}.{_identifier(table)}"
 
-    def _register(self, table: str, path: str, schema: str) -> None:
-        location = f"{self.folder}/{path}"
-        self.spark.catalog.createTable(self._qualified(table), location, "parquet", StructType.fromDDL(schema))
+    def _register(self, table: str, path: str, schema: str, note: str) -> None:
+        """Point the catalog at a folder. The table is external, so dropping its entry touches no files."""
+        name = self._qualified(table)
+        if self.has(table):
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, f"{self.folder}/{path}", "parquet", StructType.fromDDL(schema), note)
 
 
 def _identifier(name: str) -> str:

@@ -67,12 +67,22 @@ class Journal:
 
     def read(self) -> dict:
         """The latest state; empty if none has been written."""
-        last = self._last_number()
-        return json.loads(read_text(self.spark, self._path(last))) if last else {}
+        return self._state(self._last_number())
 
     def write(self, state: dict) -> None:
         """Make ``state`` the latest."""
-        create_text(self.spark, self._path(self._last_number() + 1), json.dumps(state, indent=2))
+        self._add(self._last_number() + 1, state)
+
+    def update(self, changes: dict) -> None:
+        """Change some entries and keep the others as they are now, whoever wrote them."""
+        last = self._last_number()
+        self._add(last + 1, self._state(last) | changes)
+
+    def _state(self, number: int) -> dict:
+        return json.loads(read_text(self.spark, self._path(number))) if number else {}
+
+    def _add(self, number: int, state: dict) -> None:
+        create_text(self.spark, self._path(number), json.dumps(state, indent=2))
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:09d}.json"

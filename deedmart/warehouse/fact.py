@@ -1,43 +1,50 @@
-"""The sales fact."""
+"""The sales fact. Each function takes cleaned sales and reads them more than once, so store large ones first."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from deedmart.feeds import PARCEL, POSITION
 from deedmart.functions.dates import literal_day
-from deedmart.operators.numbering import number_rows
+from deedmart.operators.numbering import Numbering, number_rows
 from deedmart.operators.skew import lookup
+from deedmart.session import run_together
 from deedmart.warehouse.calendar import with_date_key
-from deedmart.warehouse.dimensions import TYPE_COLUMNS
+from deedmart.warehouse.dimensions import TYPE_COLUMNS, sales_type_dimension
 
+SUR_KEY = "sales_history_sur_key"
 
-def with_type_key(sales: DataFrame, types: DataFrame, by_code: bool = False) -> DataFrame:
-    """Add each sale's ``sales_type_key``.
 
-    With ``by_code`` the description is ignored, so a sale appears once for each description of its code.
-    """
-    keys = TYPE_COLUMNS[:1] if by_code else TYPE_COLUMNS
-    return lookup(sales, types.select(*keys, "sales_type_key"), keys, spread_by=POSITION)
+def with_type_key(sales: DataFrame, types: DataFrame, on: Sequence[str] = TYPE_COLUMNS) -> DataFrame:
+    """Add the ``sales_type_key`` of every type that agrees with the sale in the columns ``on``."""
+    return lookup(sales, types.select(*on, "sales_type_key"), on, spread_by=POSITION)
 
 
-def sales_fact(
-    sales: DataFrame, types: DataFrame, dates: DataFrame, run_date: date, by_code: bool = False
-) -> DataFrame:
-    """The fact rows of the cleaned ``sales``, with surrogate keys from 0 in feed order.
+def sales_tables(sales: DataFrame, dates: DataFrame, run_date: date) -> dict[str, DataFrame]:
+    """``dim_sales_type`` and ``fact_sales``, which has one row per sale and surrogate keys from 0 in feed order.
 
     A sale on a day that the calendar lacks keeps its row and gets a null date key.
     """
-    if by_code:
-        typed = with_type_key(sales, types, by_code=True)
-        keyed = number_rows(typed, POSITION, "sales_history_sur_key", ties=["sales_type_key"])
-    else:
-        keyed = number_rows(with_type_key(sales, types), POSITION, "sales_history_sur_key", counted_on=sales)
+    types, numbering = run_together(
+        sales.sparkSession, [lambda: sales_type_dimension(sales), lambda: Numbering(sales, POSITION)]
+    )
+    keyed = numbering.number(with_type_key(sales, types), SUR_KEY)
+    return {"dim_sales_type": types, "fact_sales": _fact_rows(keyed, dates, run_date)}
+
+
+def sales_fact_by_code(sales: DataFrame, dates: DataFrame, run_date: date) -> DataFrame:
+    """The fact with types matched on their code alone, so a sale appears once for each description of its code."""
+    typed = with_type_key(sales, sales_type_dimension(sales), on=["sales_type_code"])
+    return _fact_rows(number_rows(typed, POSITION, SUR_KEY, ties=["sales_type_key"]), dates, run_date)
+
+
+def _fact_rows(keyed: DataFrame, dates: DataFrame, run_date: date) -> DataFrame:
     return with_date_key(keyed, dates).select(
         literal_day(run_date).alias("etl_date"),
-        "sales_history_sur_key",
+        SUR_KEY,
         "sales_history_key",
         PARCEL,
         "property_key",

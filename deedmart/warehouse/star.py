@@ -7,13 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from deedmart.session import run_together
-from deedmart.warehouse.dimensions import (
-    class_dimension,
-    interior_dimension,
-    property_dimension,
-    sales_type_dimension,
-)
-from deedmart.warehouse.fact import sales_fact
+from deedmart.warehouse.dimensions import class_dimension, interior_dimension, property_dimension
+from deedmart.warehouse.fact import sales_tables
 
 
 def build_star(
@@ -23,19 +18,15 @@ def build_star(
 
     Sales and interiors are read more than once to settle their keys, so large ones should be stored frames.
     """
-
-    def types_and_fact() -> tuple[DataFrame, DataFrame]:
-        types = sales_type_dimension(sales)
-        return types, sales_fact(sales, types, dates, run_date)
-
-    (types, fact), dwellings = run_together(
-        sales.sparkSession, [types_and_fact, lambda: interior_dimension(interiors, run_date)]
+    of_sales, dwellings = run_together(
+        sales.sparkSession,
+        [lambda: sales_tables(sales, dates, run_date), lambda: interior_dimension(interiors, run_date)],
     )
     return {
         "dim_sale_date": dates,
-        "dim_sales_type": types,
+        "dim_sales_type": of_sales["dim_sales_type"],
         "dim_dwellings_interior": dwellings,
         "dim_property_class": class_dimension(classes),
         "dim_property": property_dimension(properties, classes),
-        "fact_sales": fact,
+        "fact_sales": of_sales["fact_sales"],
     }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -13,12 +14,18 @@ from deedmart.jobs import Job, defining_sql, with_shared_steps
 from tests.extracts import TABLES
 
 
+def connect(data_dir: str, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB that sees an extract's tables as views."""
+    connection = duckdb.connect(config={"memory_limit": "4GB"})
+    for table in tables:
+        path = Path(data_dir, f"{table}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    return connection
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in an in-process DuckDB that sees an extract's tables as views."""
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    """The result of a statement on an extract."""
+    with connect(data_dir) as connection:
         return connection.sql(statement).to_arrow_table()
 
 

@@ -214,3 +214,6 @@ def test_the_daily_flow_from_the_command_line(spark, lake, tmp_path, capsys):
     assert lake.staging.read("dim_sale_date").count() == (date(2021, 1, 1) - date(1980, 1, 1)).days
     assert main(["run", "sales_seasonality", extract]) == 0
     assert "seasonal_index" in capsys.readouterr().out
+    assert main(["profile", lake.root, "fact_sales"]) == main(["tables", lake.root]) == 0
+    shown = capsys.readouterr().out
+    assert "duplicate_count" in shown and "std_value" in shown and lake.analytics.locations()["fact_sales"] in shown

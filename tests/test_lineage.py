@@ -11,7 +11,7 @@ from deedmart.jobs import defining_sql, with_shared_steps
 from deedmart.plans.publish import warehouse_models_refresh
 from deedmart.quality.lineage import CALENDAR, column_lineage
 from deedmart.warehouse.declared import STAR_TABLES
-from tests.comparing import rows_of, run_sql
+from tests.comparing import connect, rows_of, run_sql
 from tests.extracts import awkward_tables, write_extract
 
 SOURCE_TABLES = (*(feed.table for feed in FEEDS), CALENDAR)
@@ -23,7 +23,8 @@ def edges(spark, awkward_dir) -> list:
 
 
 def star(data_dir: str) -> dict:
-    return {table: run_sql(with_shared_steps(f"FROM {table}"), data_dir) for table in STAR_TABLES}
+    with connect(data_dir, SOURCE_TABLES) as connection:
+        return {table: connection.sql(with_shared_steps(f"FROM {table}")).to_arrow_table() for table in STAR_TABLES}
 
 
 def disturbed(rows: list[dict], field: str) -> list[dict]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -18,8 +19,7 @@ from deedmart.sources.objects import zone_objects
 from deedmart.storage.scratch import materialize
 from deedmart.storage.zones import WORKING
 from deedmart.warehouse.calendar import date_dimension
-from deedmart.warehouse.dimensions import sales_type_dimension
-from deedmart.warehouse.fact import sales_fact
+from deedmart.warehouse.fact import sales_tables
 from deedmart.warehouse.market import Market
 from tests.scaling import with_settings
 
@@ -57,10 +57,10 @@ def test_the_key_prefix_of_a_pull_reaches_the_files(spark, small_dir, plan_of):
 
 def test_the_fact_shuffles_the_cleaned_sales_once_and_never_into_one_task(spark, small_dir, plan_of):
     market = Market(spark, small_dir)
-    sales = materialize(market.sales)
-    types, dates = materialize(sales_type_dimension(sales)), date_dimension(market.extract.calendar())
-    plan = plan_of(sales_fact(sales, types, dates, PULL_DATE))
-    assert sorted(re.findall(r"hashpartitioning\((\w+)", plan)) == ["_block", "sale_date"]
+    tables = sales_tables(materialize(market.sales), date_dimension(market.extract.calendar()), PULL_DATE)
+    plan, of_types = plan_of(tables["fact_sales"]), plan_of(tables["dim_sales_type"])
+    shuffles, shuffles_of_types = (Counter(re.findall(r"hashpartitioning\((\w+)", text)) for text in (plan, of_types))
+    assert shuffles - shuffles_of_types == {"_block": 1, "sale_date": 1}
     assert "SinglePartition" not in plan
 
 

@@ -68,6 +68,14 @@ def test_a_catalog_without_memory_finds_the_tables_again(spark, tmp_path):
     assert rows_of(reopened.replace("t", local_frame(spark, [(2, "b")], PAIRS))) == [(2, "b")]
 
 
+def test_opening_a_database_shows_what_was_written_through_another_catalog(spark, lake):
+    lake.staging.replace("t", spark.range(1))
+    elsewhere = Lake(spark, lake.root, prefix="another_session").staging
+    for size in (2, 3):
+        elsewhere.replace("t", spark.range(size))
+    assert Lake(spark, lake.root).staging.read("t").count() == 3
+
+
 def test_missing_tables_and_path_like_names_are_refused(spark, lake):
     with pytest.raises(MissingTableError, match="absent"):
         lake.staging.require(["absent"])
