@@ -96,7 +96,7 @@ def convert_archive(lake: Lake, objects: DataFrame) -> dict[Feed, DataFrame]:
 
     def convert(feed: Feed) -> DataFrame:
         records = object_records(zone_objects(over_all_cores(objects, "object_key"), LANDING, feed), feed)
-        return lake.store(f"archive/{feed.dataset}", records, partition_by="process_date")
+        return lake.store(f"archive/{feed.dataset}", records, partition_by=["process_date"])
 
     of_feeds = zone_objects(objects, LANDING).where(F.col("dataset").isin([feed.dataset for feed in FEEDS]))
     set_aside = partial(lake.quarantine, "unreadable_objects", "archive", unreadable(of_feeds))

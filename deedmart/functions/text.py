@@ -27,3 +27,14 @@ def street_address(text: Column) -> Column:
 def endpoint_name(url: Column) -> Column:
     """The last path segment of a URL, without its query."""
     return F.substring_index(F.substring_index(url, "?", 1), "/", -1)
+
+
+def reformatted_parcel_number(code: Column) -> Column:
+    """The number in a parcel code that gained hyphens, spaces or a closing ``.0``; null if there is none."""
+    return parcel_number(F.regexp_replace(code, r"\.0+ *\z|[ -]", ""))
+
+
+def five_digit_zip(text: Column) -> Column:
+    """A zip code with lost leading zeros restored and without its suffix; null if it doesn't look like one."""
+    digits = F.regexp_extract(text, r"\A *([0-9]{3,5})(-[0-9]{4})? *\z", 1)
+    return F.when(digits != "", F.lpad(digits, 5, "0"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ def latest_per_key(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def drop_stream_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Each row of a stream once, where rows with the same non-null ``key`` are copies.
+    """Each row of a stream once, where rows with the same ``key`` are copies.
 
     On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would reach one
     task. Dropping the copies within each Arrow batch first leaves one for every few thousand.
@@ -41,7 +41,7 @@ def drop_stream_copies(stream: DataFrame, key: str) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first_places = np.unique(batch[key].to_numpy(), return_index=True)
+            first_places = pc.index_in(pc.unique(batch[key]), value_set=batch[key])
             yield batch.take(first_places)
 
     return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates([key])

@@ -8,11 +8,14 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmart.session import local_frame
+from deedmart.session import local_frame, shuffle_partitions
 from deedmart.storage.scratch import materialize
 
 # Positions that agree in all but their lowest bits form a block, which one task numbers.
-BLOCK_BITS = 14
+MIN_BLOCK_BITS = 14
+
+# Blocks grow with the number of tasks, so that even a task with scattered positions counts about this many at once.
+POSITIONS_PER_TASK = 256
 
 # The most block sizes that are collected and broadcast: 16 bytes each.
 MAX_BROADCAST_BLOCKS = 100_000
@@ -36,7 +39,8 @@ class Numbering:
 
     def __init__(self, rows: DataFrame, position: str) -> None:
         self._position = position
-        self._block = F.shiftright(F.col(position).cast("bigint"), BLOCK_BITS)
+        bits = max(MIN_BLOCK_BITS, (POSITIONS_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length())
+        self._block = F.shiftright(F.col(position).cast("bigint"), bits)
         sizes = rows.groupBy(self._block.alias("_block")).agg(F.count("*").alias("_size"))
         self._blocks, self.count = _with_offsets(sizes)
 
@@ -66,7 +70,8 @@ def _with_offsets(sizes: DataFrame) -> tuple[DataFrame, int]:
         table = [(*block, offset) for block, offset in zip(few, offsets, strict=True)]
         return F.broadcast(local_frame(sizes.sparkSession, table, "_block bigint, _size bigint, _offset bigint")), count
 
-    members = materialize(sizes).withColumns({"_member": F.col("_block"), "_block": F.shiftright("_block", BLOCK_BITS)})
+    outer_block = F.shiftright("_block", MIN_BLOCK_BITS)
+    members = materialize(sizes).withColumns({"_member": F.col("_block"), "_block": outer_block})
     outer, count = _with_offsets(members.groupBy("_block").agg(F.sum("_size").alias("_size")))
     earlier = F.sum("_size").over(Window.partitionBy("_block").orderBy("_member")) - F.col("_size")
     placed = members.join(outer.drop("_size"), "_block").withColumn("_offset", F.col("_offset") + earlier)

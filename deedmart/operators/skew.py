@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedmart.session import shuffle_partitions
+
 # A key with fewer rows than this is cheaper to leave in one task than to split.
 MIN_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
@@ -25,7 +27,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     A key is hot if it alone would fill a quarter of an average shuffle partition. One pass with a
     fixed-size sketch finds them. The answer only steers how work is divided, never what comes out.
     """
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows.sparkSession)
     slots = min(partitions * SLICES_PER_PARTITION, MAX_HOT_KEYS)
     fingerprint = F.xxhash64(*keys)
     count, frequent = (
@@ -69,7 +71,7 @@ def lookup(
         # Without the hint, adaptive execution may fall back to an unsalted shuffle join.
         table = F.broadcast(table)
     elif (is_hot := hot_key_test(rows if key_source is None else key_source, keys)) is not None:
-        slices = F.when(is_hot, _shuffle_partitions(rows) * SLICES_PER_PARTITION).otherwise(1)
+        slices = F.when(is_hot, shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION).otherwise(1)
         rows = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
         table = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         keys = [*keys, "_slice"]
@@ -93,10 +95,6 @@ def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if _estimated_bytes(rows) < cores * MIN_BYTES_PER_CORE else rows
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _is_broadcastable(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= max(TINY_TABLE_BYTES, table.sparkSession._jconf.autoBroadcastJoinThreshold())
 

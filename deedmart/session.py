@@ -1,4 +1,4 @@
-"""Session set-up and two small helpers for running jobs."""
+"""Session set-up and small helpers for running jobs."""
 
 from __future__ import annotations
 
@@ -30,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds, which is the session's measure of how large its data is."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

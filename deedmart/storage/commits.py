@@ -12,6 +12,7 @@ from deedmart.operators.dedupe import first_per_key
 from deedmart.operators.skew import join_matching_nulls
 from deedmart.session import local_frame
 from deedmart.storage import files
+from deedmart.storage.parquet import write_parquet
 
 # A keyed table is written out in full once readers would have to combine this many commits.
 MAX_OPEN_COMMITS = 32
@@ -62,8 +63,7 @@ class CommittedTable:
         rows, marker = rows.to(self.schema.toNullable()), _CHANGES
         if self.keys and len(_open_commits(markers)) >= MAX_OPEN_COMMITS:
             rows, marker = self._overlay(self.read(), rows), _SNAPSHOT
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self._path(number), partitionBy=self.partition_by or None)
+        write_parquet(rows, self._path(number), self.partition_by)
         files.create_text(self.spark, f"{self._path(number)}/{marker}")
 
     def commit_batch(self, batch: DataFrame, number: int) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from deedmart.feeds import ddl
 from deedmart.session import local_frame, run_together
 from deedmart.storage.files import Journal
+from deedmart.storage.parquet import write_parquet
 
 
 class MissingTableError(LookupError):
@@ -73,7 +74,7 @@ class Database:
 
         def write(table: str) -> dict[str, str]:
             path = f"{table}/b" if f"{_identifier(table)}/a" in live else f"{table}/a"
-            tables[table].write.parquet(f"{self.folder}/{path}", mode="overwrite")
+            write_parquet(tables[table], f"{self.folder}/{path}")
             schema = tables[table].schema.toNullable().toDDL()
             return {"path": path, "schema": schema, "note": f"Written at {datetime.now(UTC).isoformat()}"}
 

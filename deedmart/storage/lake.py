@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 from hashlib import sha256
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedmart.operators.frames import named
 from deedmart.storage import files
 from deedmart.storage.database import Database
+from deedmart.storage.parquet import write_parquet
 from deedmart.storage.scratch import new_folder
 from deedmart.storage.zones import LANDING, WORKING, Zone
 
@@ -57,15 +59,17 @@ class Lake:
         """Raw objects as they were recovered from the landing zone."""
         return self._database("recovered")
 
-    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the Parquet folder ``name`` below the root with ``rows``, and return them as stored."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        write_parquet(rows, self.path(name), partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*map(named, rows.columns))
 
     def quarantine(self, name: str, run: object, rows: DataFrame) -> DataFrame:
-        """Set ``rows`` aside under ``name`` and return them as stored. Repeating a ``run`` replaces its rows."""
-        return self.store(f"quarantine/{name}/run={run}", rows)
+        """Set ``rows`` aside under ``name`` and return them as stored. Repeating a ``run`` replaces its rows.
+
+        They are a thin scatter over the input, so they are gathered first instead of filling a file per task.
+        """
+        return self.store(f"quarantine/{name}/run={run}", rows.hint("rebalance"))
 
     def quarantined(self, name: str) -> DataFrame:
         """Everything set aside under ``name``, with the ``run`` that did it."""

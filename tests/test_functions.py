@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from deedmart.functions.dates import epoch_micros, exact_day, leading_day
 from deedmart.functions.json_records import field_kinds, record_count, tagged_records
-from deedmart.functions.text import endpoint_name, grouped_integer, parcel_number, street_address
+from deedmart.functions.text import (
+    endpoint_name,
+    five_digit_zip,
+    grouped_integer,
+    parcel_number,
+    reformatted_parcel_number,
+    street_address,
+)
 from deedmart.session import local_frame
 from deedmart.sources.objects import decode_bodies
 from tests.scaling import with_settings
@@ -51,6 +58,16 @@ def test_parcel_codes(spark):
     assert results(spark, parcel_number, list(expected)) == expected
 
 
+def test_only_the_format_of_a_parcel_code_is_repaired(spark):
+    expected = {"01-000013": 1000013, " 013.00 ": 13, **dict.fromkeys([None, "", "-", "N/A", "13.5", "13A", "1.0.0"])}
+    assert results(spark, reformatted_parcel_number, list(expected)) == expected
+
+
+def test_zip_codes_get_their_zeros_back_and_lose_their_suffix(spark):
+    expected = {"101": "00101", " 00101-0001": "00101", **dict.fromkeys([None, "", "12", "123456", "00101-1", "A0101"])}
+    assert results(spark, five_digit_zip, list(expected)) == expected
+
+
 def test_keys_with_thousands_commas(spark):
     expected = {"19,800,102": 19800102, ",0,7,": 7, **dict.fromkeys([None, ",", "1,000,000,000", " 1", "1\n"])}
     assert results(spark, grouped_integer, list(expected)) == expected

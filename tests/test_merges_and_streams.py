@@ -14,11 +14,19 @@ from deedmart.incremental.sales import dim_sales_type_extend, fact_sales_upsert
 from deedmart.incremental.totals import RunningTotals, monthly_totals_restate
 from deedmart.jobs import defining_sql
 from deedmart.session import local_frame
+from deedmart.sources.extract import Extract
 from deedmart.streaming.matches import stream_sale_interior_match
 from deedmart.streaming.pages import stream_pages_to_zone
-from deedmart.streaming.sales import stream_intake_quality, stream_sales_append, stream_sales_upsert, stream_zip_totals
+from deedmart.streaming.runtime import stream_updates
+from deedmart.streaming.sales import (
+    CurrentSales,
+    stream_intake_quality,
+    stream_sales_append,
+    stream_sales_upsert,
+    stream_zip_totals,
+)
 from tests.comparing import assert_matches_sql, rows_of, run_sql, select
-from tests.extracts import add_rows, awkward_tables, write_extract
+from tests.extracts import add_rows, awkward_tables, sale, write_extract
 from tests.scaling import with_settings
 
 ARRIVING = (SALES.updates_table, PROPERTIES.updates_table, INTERIORS.updates_table, "feed_pages")
@@ -117,3 +125,24 @@ def test_streams_resume_without_losing_or_doubling_rows(spark, lake, tmp_path, j
     elif quarantine:
         invalid = select("SELECT update_id FROM sales_updates ANTI JOIN sale_deliveries USING (update_id)", data_dir)
         assert rows_of(lake.quarantined(quarantine).select("update_id")) == invalid
+
+
+def test_a_running_stream_takes_new_files_and_keeps_the_newer_delivery(spark, lake, tmp_path):
+    def deliver(update_id: int, day: int) -> None:
+        draft = tmp_path / f"draft-{update_id}"
+        add_rows(draft, SALES.updates_table, [sale(0, 1, update_id=update_id, fetched_at=datetime(2025, 1, day))] * 50)
+        (file,) = draft.glob("*/*.parquet")
+        file.rename(Path(extract.path(SALES.updates_table), f"delivery-{update_id}.parquet"))
+
+    extract, sales = Extract(spark, write_extract(tmp_path / "extract")), CurrentSales(lake)
+    queries = sales.follow(stream_updates(extract, SALES), every="100 milliseconds")
+    try:
+        for update_id, day in ((1, 9), (2, 3)):
+            deliver(update_id, day)
+            # The first call may return on a look at the folder that began before the file was there.
+            queries[0].processAllAvailable()
+            queries[0].processAllAvailable()
+            assert rows_of(sales.read().select("update_id", "update_count")) == [(1, update_id)]
+    finally:
+        for query in queries:
+            query.stop()
