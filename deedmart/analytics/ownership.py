@@ -97,7 +97,7 @@ def holding_survival(sales: DataFrame, as_of: date) -> DataFrame:
 def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each priced sale with its property's previous one to show holding time, gain and quick resales."""
     market = Market(spark, data_dir)
-    return resales(market.priced_sales, market.raw_sales)
+    return resales(market.priced_sales, market.sale_keys)
 
 
 def latest_sale_per_property(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ def star_sales_by_year_class(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     dates, classes = date_dimension(market.extract.calendar()), market.extract.feed(CLASSES)
     properties = property_dimension(market.properties, classes)
-    return sales_by_year_and_class(with_date_key(market.sales, dates), dates, properties, classes, market.raw_sales)
+    return sales_by_year_and_class(with_date_key(market.sales, dates), dates, properties, classes, market.sale_keys)
 
 
 def star_sales_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,4 +7,5 @@ until_end AS (
     FROM pages
     QUALIFY (page_skip > min(page_skip) FILTER (record_count < page_top) OVER (PARTITION BY scan_id)) IS NOT TRUE
 )
-SELECT scan_id, page_skip, body_sales.* EXCLUDE (body) FROM until_end JOIN body_sales ON until_end.body = body_sales.body
+SELECT scan_id, page_skip, body_sales.* EXCLUDE (body)
+FROM until_end JOIN body_sales ON until_end.body = body_sales.body

@@ -26,6 +26,7 @@ from deedmart.storage.database import Database
 from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize
 from deedmart.storage.zones import WORKING
+from deedmart.warehouse.market import Market
 
 SHOWN_ROWS = 30
 DATABASES = ("staging", "warehouse", "analytics", "conformed")
@@ -54,6 +55,11 @@ def _run(options: argparse.Namespace) -> None:
     _deliver(job(build_session(), options.extract, **given), options.output)
 
 
+def _clean(options: argparse.Namespace) -> None:
+    """Write a cleaned copy of an extract, on which reports and models run without cleaning it again."""
+    Market(build_session(), options.extract).save(options.folder)
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Pull the four feeds into the landing and working zones."""
     lake = _lake(options)
@@ -182,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("extract", help="folder with the Parquet tables")
     run.add_argument("--lake", help="where a job that stores tables puts them; default: a new scratch folder")
     run.add_argument("--run-date", type=date.fromisoformat, help="date of the extract's full pull")
+    clean = command(_clean)
+    clean.add_argument("extract", help="folder with the Parquet tables")
+    clean.add_argument("folder", help="new folder for the copy")
 
     source = command(_ingest, dated).add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="base URL of the live feeds")

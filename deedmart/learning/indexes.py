@@ -117,7 +117,7 @@ def _backfit_with_joins(cells: DataFrame, factors: Sequence[str], sweeps: int) -
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a yearly house price index from properties sold more than once."""
     market = Market(spark, data_dir)
-    return fit_repeat_sales(resales(market.priced_sales, market.raw_sales))
+    return fit_repeat_sales(resales(market.priced_sales, market.sale_keys))
 
 
 def mix_adjusted_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from deedmart.functions.amounts import positive
 from deedmart.learning.features import described_sales, is_held_out
 from deedmart.operators.skew import lookup
 from deedmart.storage.scratch import materialize
-from deedmart.warehouse.cleaning import clean
 from deedmart.warehouse.market import Market
 
 INPUTS = ("sale_year", "sale_amt", "property_class_type_dsc", "finished_area")
@@ -92,10 +91,7 @@ def _majorities(counts: DataFrame) -> DataFrame:
 def sales_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the kind of sale from price, date and property; propose one for unlabelled and held-out sales."""
     market = Market(spark, data_dir)
-    # Cleaning fills null text, so the code as given travels in a column of its own.
-    cleaned = clean(market.raw_sales.withColumn("given_code", F.col("sales_type_code")), SALES)
-    described = described_sales(market, cleaned.withColumn("sale_year", F.year("sale_day")))
-    sales = materialize(described.select(SALES.key, "given_code", *INPUTS))
-    is_scored = F.col("given_code").isNull() | is_held_out()
-    scored = SaleTypeModel.fit(sales.where(~is_scored), "given_code").predict(sales.where(is_scored))
-    return scored.select(SALES.key, F.col("given_code").alias("sales_type_code"), "predicted_code")
+    sales = materialize(described_sales(market, market.sales).select(SALES.key, "given_type_code", *INPUTS))
+    is_scored = F.col("given_type_code").isNull() | is_held_out()
+    scored = SaleTypeModel.fit(sales.where(~is_scored), "given_type_code").predict(sales.where(is_scored))
+    return scored.select(SALES.key, F.col("given_type_code").alias("sales_type_code"), "predicted_code")

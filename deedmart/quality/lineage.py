@@ -14,13 +14,11 @@ from deedmart.functions.dates import literal_day
 from deedmart.plans.load import load_star
 from deedmart.quality.measures import summarise_columns
 from deedmart.session import local_frame
-from deedmart.sources.extract import PULL_DATE, Extract
+from deedmart.sources.extract import CALENDAR, PULL_DATE, Extract
 from deedmart.storage.lake import Lake
 from deedmart.warehouse.declared import DIM_SALE_DATE, STAR_TABLES
 from deedmart.warehouse.dimensions import PROPERTY_COLUMNS, TYPE_COLUMNS
 
-CALENDAR = "sale_calendar"
-
 
 class Source(NamedTuple):
     """A source field and the step that uses it. Constants have a step but no field."""

@@ -13,6 +13,7 @@ from deedmart.feeds import CLASSES, POSITION, Feed, ddl
 # The day on which an extract's feeds were pulled in full, unless the caller names another.
 PULL_DATE = date(2025, 1, 1)
 
+CALENDAR = "sale_calendar"
 CALENDAR_SCHEMA = (
     "sale_date_key string, sale_date string, cal_year int, cal_month int, cal_day int, cal_weekday int, cal_quarter int"
 )
@@ -50,7 +51,7 @@ class Extract:
 
     def calendar(self) -> DataFrame:
         """The rows of the calendar file, still as text."""
-        return self.table("sale_calendar", CALENDAR_SCHEMA)
+        return self.table(CALENDAR, CALENDAR_SCHEMA)
 
     def responses(self) -> DataFrame:
         """The captured responses of earlier paging runs."""

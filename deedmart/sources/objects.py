@@ -104,4 +104,5 @@ def decode_bodies(bodies: DataFrame, fields: Mapping[str, str], keep: Sequence[s
 
 def object_records(described: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of the readable objects, each with its process date, object key and position."""
-    return decode_bodies(described.withColumn("body", readable_body()), feed.fields, keep=["process_date", "object_key"])
+    bodies = described.withColumn("body", readable_body())
+    return decode_bodies(bodies, feed.fields, keep=["process_date", "object_key"])

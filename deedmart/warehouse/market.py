@@ -2,54 +2,82 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmart.feeds import INTERIORS, PARCEL, POSITION, PROPERTIES, SALES
+from deedmart.feeds import CLASSES, INTERIORS, PARCEL, PARCEL_FEEDS, POSITION, PROPERTIES, SALES, Feed
 from deedmart.operators.skew import lookup
-from deedmart.sources.extract import Extract
+from deedmart.session import run_together
+from deedmart.sources.extract import CALENDAR, Extract
+from deedmart.storage import files
+from deedmart.storage.parquet import write_parquet
 from deedmart.warehouse.cleaning import clean
 
+# The file that marks a folder as a complete cleaned copy of an extract.
+CLEANED = "_CLEANED"
+
 
 class Market:
-    """Lazy frames over the extract in ``data_dir``. A report reads only the columns it uses."""
+    """Lazy frames over an extract. A report reads only the columns it uses.
+
+    ``data_dir`` is the extract itself or a copy that :meth:`save` has written. Cleaning shuffles every record
+    and is most of a report's work, so the copy pays off as soon as several reports run on one pull.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.extract = Extract(spark, data_dir)
-
-    @cached_property
-    def raw_sales(self) -> DataFrame:
-        """The sales feed as it was pulled."""
-        return self.extract.feed(SALES)
+        self._is_cleaned = files.exists(spark, f"{data_dir}/{CLEANED}")
 
     @cached_property
     def sales(self) -> DataFrame:
-        """One row per sale, with its ``sale_day`` and ``sale_year``."""
-        return clean(self.raw_sales, SALES).withColumn("sale_year", F.year("sale_day"))
+        """One row per sale, with its ``sale_day``, ``sale_year`` and, null if it has none, ``given_type_code``."""
+        return self._cleaned(SALES).withColumn("sale_year", F.year("sale_day"))
 
     @cached_property
     def priced_sales(self) -> DataFrame:
         """The sales for more than zero."""
         return self.sales.where(F.col("sale_amt") > 0)
 
+    @cached_property
+    def sale_keys(self) -> DataFrame:
+        """About the property keys and parcel numbers of :attr:`sales`, from a plain scan, to find hot ones in."""
+        stored = self.sales if self._is_cleaned else self.extract.feed(SALES)
+        return stored.select("property_key", F.col(PARCEL).try_cast("bigint").alias(PARCEL))
+
     @cached_property
     def properties(self) -> DataFrame:
         """One row per property that has a key."""
-        return clean(self.extract.feed(PROPERTIES), PROPERTIES).where(F.col("property_key").isNotNull())
+        return self._cleaned(PROPERTIES).where(F.col("property_key").isNotNull())
 
     @cached_property
     def interiors(self) -> DataFrame:
         """One row per floor of a dwelling."""
-        return clean(self.extract.feed(INTERIORS), INTERIORS)
+        return self._cleaned(INTERIORS)
 
     def with_property(self, sales: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Add ``columns`` of each sale's property."""
         table = self.properties.select("property_key", *columns)
-        return lookup(sales, table, ["property_key"], how, spread_by=POSITION, key_source=self.raw_sales)
+        return lookup(sales, table, ["property_key"], how, spread_by=POSITION, key_source=self.sale_keys)
 
     def with_parcel(self, sales: DataFrame, parcels: DataFrame, how: str = "left") -> DataFrame:
         """Add the columns of ``parcels``, which has one row per parcel number, by each sale's own number."""
-        numbers = self.raw_sales.select(F.col(PARCEL).try_cast("bigint").alias(PARCEL))
-        return lookup(sales, parcels, [PARCEL], how, spread_by=POSITION, key_source=numbers)
+        return lookup(sales, parcels, [PARCEL], how, spread_by=POSITION, key_source=self.sale_keys)
+
+    def save(self, folder: str) -> None:
+        """Write the cleaned feeds, the class list and the calendar to a new folder."""
+        spark = self.extract.spark
+        if files.exists(spark, folder):
+            raise FileExistsError(folder)
+        tables = {f"cleaned_{feed.table}": self._cleaned(feed) for feed in PARCEL_FEEDS}
+        tables |= {name: self.extract.table(name) for name in (CLASSES.table, CALENDAR)}
+        copy = Extract(spark, folder)
+        run_together(spark, [partial(write_parquet, rows, copy.path(name)) for name, rows in tables.items()])
+        files.create_text(spark, f"{folder}/{CLEANED}")
+
+    def _cleaned(self, feed: Feed) -> DataFrame:
+        if self._is_cleaned:
+            return self.extract.table(f"cleaned_{feed.table}")
+        raw = self.extract.feed(feed)
+        return clean(raw.withColumn("given_type_code", F.col("sales_type_code")) if feed is SALES else raw, feed)

@@ -68,7 +68,8 @@ _CODES = [f"{number:08d}" for number in range(1, 40)] * 3 + [
 ]
 _ODD_DATES = (
     *("1980-01-02", "2000-02-29T00:00:00Z", "2020-01-011", "2024-12-31T23:59:59-12:00", "2025-01-01", "2199-01-01"),
-    *(None, "", "unknown", "1980-01-01T23:00:00Z", "1900-01-01", "2001-02-29", "2020-1-01", " 2020-01-01", "03/08/1999"),
+    *(None, "", "unknown", "1980-01-01T23:00:00Z", "1900-01-01", "2001-02-29"),
+    *("2020-1-01", " 2020-01-01", "03/08/1999"),
 )
 _AMOUNTS = (None, "0", "-1", "0.01", "100", "100", "250.50", "1000", "1000", "9999999999999999.99")
 _TYPES = (

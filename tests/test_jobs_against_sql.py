@@ -7,6 +7,7 @@ from contextlib import ExitStack
 
 import pytest
 
+from deedmart.cli import main
 from deedmart.jobs import all_jobs, defining_sql
 from tests.comparing import assert_matches_sql
 from tests.scaling import as_if_large, with_settings
@@ -38,3 +39,12 @@ def comparisons(request, spark) -> dict[str, Future]:
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+def test_reports_on_a_cleaned_copy_match_the_sql_on_its_extract(spark, awkward_dir, tmp_path, large):
+    cleaned = str(tmp_path / "cleaned")
+    assert main(["clean", awkward_dir, cleaned]) == 0
+    for name in ("sales_wide_mart", "star_sales_by_year_class", "repeat_sale_pairs"):
+        assert_matches_sql(JOBS[name], JOBS[name](spark, cleaned), awkward_dir)
+    with pytest.raises(FileExistsError):
+        main(["clean", awkward_dir, cleaned])

@@ -9,7 +9,8 @@ import pytest
 from deedmart.feeds import CLASSES, FEEDS, POSITION
 from deedmart.jobs import defining_sql, with_shared_steps
 from deedmart.plans.publish import warehouse_models_refresh
-from deedmart.quality.lineage import CALENDAR, column_lineage
+from deedmart.quality.lineage import column_lineage
+from deedmart.sources.extract import CALENDAR
 from deedmart.warehouse.declared import STAR_TABLES
 from tests.comparing import connect, rows_of, run_sql
 from tests.extracts import awkward_tables, write_extract
