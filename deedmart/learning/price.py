@@ -68,7 +68,7 @@ class PriceModel:
 
 def _model_inputs(sales: DataFrame) -> DataFrame:
     """Add a trait per category and, per measure, whether it is known and its log."""
-    traits = [F.concat_ws("=", F.lit(name), F.upper(F.trim(F.col(name).cast("string")))) for name in CATEGORIES]
+    traits = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in CATEGORIES]
     flags = [(F.coalesce(name, F.lit(0)) > 0).cast("int") for name in MEASURES]
     logs = [F.log(F.greatest(name, F.lit(1))) for name in MEASURES]
     return sales.withColumns(dict(zip(_TRAITS + _FLAGS + _LOGS, traits + flags + logs, strict=True)))

@@ -77,7 +77,8 @@ def gate_report(read_model: Callable[[str], DataFrame], tests: Sequence[ColumnTe
         unique = [test for test in tests if test.model == model and test.name == UNIQUE]
         row_level = [test for test in tests if test.model == model and test.name != UNIQUE]
         rows = read_model(model)
-        passes += [_count_failures(rows, shared) for shared in ([*unique[:1], *row_level], *zip(unique[1:]))]
+        passes.append(_count_failures(rows, unique[:1] + row_level))
+        passes.extend(_count_failures(rows, [test]) for test in unique[1:])
     results = union_all(passes).withColumn("passed", F.col("failures") == 0)
     verdict = results.agg(F.collect_list(F.struct("*")).alias("results"), F.bool_and("passed").alias("gate_open"))
     return verdict.select(F.inline("results"), "gate_open")

@@ -35,6 +35,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         FileExistsError: If the folder holds anything but an export, which replacing it would destroy.
     """
     spark = rows.sparkSession
+    if files.is_file(spark, folder):
+        raise FileExistsError(f"{folder} is a file, not an earlier export")
     if others := [name for name in files.find(spark, folder, "*") if not _EXPORT_FILE.fullmatch(name)]:
         raise FileExistsError(f"{folder} is not an earlier export: it holds {others[0]}")
     rows.write.options(**_DIALECT).csv(folder, mode="overwrite", nullValue="", emptyValue='""', lineSep="\n")

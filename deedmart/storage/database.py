@@ -19,6 +19,10 @@ class MissingTableError(LookupError):
     """A table that a job depends on is not in the catalog."""
 
 
+class ForeignTableError(RuntimeError):
+    """A table in the catalog was made by someone else, so replacing it could destroy their data."""
+
+
 class Database:
     """The catalog database ``name``, whose tables lie below ``folder``. A table takes one writer at a time.
 
@@ -70,7 +74,10 @@ class Database:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side and then switch them over in order. If a write fails, none changes."""
-        live = {entry["path"] for entry in self._journal.read().values()}
+        entries = self._journal.read()
+        if foreign := [table for table in tables if table not in entries and self.has(table)]:
+            raise ForeignTableError(f"{self.name} has tables that it did not write: {', '.join(foreign)}")
+        live = {entry["path"] for entry in entries.values()}
 
         def write(table: str) -> dict[str, str]:
             path = f"{table}/b" if f"{_identifier(table)}/a" in live else f"{table}/a"

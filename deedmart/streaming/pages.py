@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from deedmart.feeds import FEEDS
 from deedmart.functions.text import endpoint_name
 from deedmart.operators.dedupe import first_per_key
 from deedmart.session import run_together
@@ -19,18 +20,22 @@ from deedmart.storage.zones import LANDING
 from deedmart.streaming.runtime import await_all, start, stream_table
 
 _PAGE = ("scan_id", "page_skip")
+_KNOWN_FEEDS = [feed.endpoint for feed in FEEDS]
 
 
 class LandedPages:
-    """The earliest good response of each page, body unchanged, in the landing zone by process date and feed."""
+    """The earliest good response of each page, body unchanged, in the landing zone by process date and feed.
+
+    A URL can end in anything, so only the known feeds get folders of their own; the rest share ``other``.
+    """
 
     NAME = "pages"
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
-        schema = f"{RESPONSE_SCHEMA}, record_count bigint, process_date date, feed_name string"
+        schema = f"{RESPONSE_SCHEMA}, record_count bigint, process_date date, feed_name string, feed string"
         self._table = CommittedTable(
-            lake.spark, lake.path(LANDING, self.NAME), schema, _PAGE, partition_by=["process_date", "feed_name"]
+            lake.spark, lake.path(LANDING, self.NAME), schema, _PAGE, partition_by=["process_date", "feed"]
         )
 
     def follow(self, responses: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -38,8 +43,8 @@ class LandedPages:
         return [start(self.lake, self.NAME, responses.writeStream.foreachBatch(self._land), every)]
 
     def read(self) -> DataFrame:
-        """The landed pages. A folder name can't tell an empty feed name from null, so it is restored here."""
-        return self._table.read().fillna("", ["feed_name"])
+        """The landed pages."""
+        return self._table.read()
 
     def _land(self, batch: DataFrame, number: int) -> None:
         batch = describe_responses(batch)
@@ -50,6 +55,7 @@ class LandedPages:
             .join(touched, list(_PAGE), "left")
             .where(F.col("landed_id").isNull() | (F.col("response_id") < F.col("landed_id")))
             .withColumns({"process_date": F.to_date("fetched_at"), "feed_name": endpoint_name(F.col("request_url"))})
+            .withColumn("feed", F.when(F.col("feed_name").isin(_KNOWN_FEEDS), F.col("feed_name")).otherwise("other"))
         )
         set_aside = partial(self.lake.quarantine, self.NAME, number, failed_responses(batch))
         run_together(self.lake.spark, [partial(self._table.commit, improved, number), set_aside])

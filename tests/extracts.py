@@ -220,6 +220,8 @@ def _responses(draw: random.Random) -> list[dict]:
     for scan_id in range(30):
         feed = SALES if scan_id % 2 == 0 else draw.choice(FEEDS)
         url = draw.choice([f"https://register.example/{feed.endpoint}?$select=a/b?"] * 5 + [feed.endpoint, "a/?b"])
+        if scan_id == 1:
+            url = "no folder name: \N{HOUSE BUILDING}" * 30
         for page in draw.choices(range(6 if scan_id else 40), k=draw.randint(1, 9) if scan_id else 80):
             responses.append(
                 {

@@ -16,7 +16,7 @@ from deedmart.session import local_frame
 from deedmart.sources.csv_files import read_csv, write_csv
 from deedmart.storage import commits, files
 from deedmart.storage.commits import CommittedTable
-from deedmart.storage.database import MissingTableError
+from deedmart.storage.database import ForeignTableError, MissingTableError
 from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize, shared_folder
 from deedmart.storage.zones import COMPLETE, IncompletePullError
@@ -76,6 +76,13 @@ def test_opening_a_database_shows_what_was_written_through_another_catalog(spark
     assert Lake(spark, lake.root).staging.read("t").count() == 3
 
 
+def test_a_table_that_someone_else_made_is_left_alone(spark, lake):
+    spark.range(2).write.saveAsTable(f"{lake.staging.name}.theirs")
+    with pytest.raises(ForeignTableError, match="theirs"):
+        lake.staging.truncate_all()
+    assert lake.staging.read("theirs").count() == 2
+
+
 def test_missing_tables_and_path_like_names_are_refused(spark, lake):
     with pytest.raises(MissingTableError, match="absent"):
         lake.staging.require(["absent"])
@@ -147,8 +154,9 @@ def test_a_pull_that_was_cut_off_is_not_taken_for_an_empty_feed(spark, lake):
 
 def test_an_export_refuses_a_folder_with_other_files(spark, tmp_path):
     (tmp_path / "prices.csv").write_text("kept")
-    with pytest.raises(FileExistsError, match="prices.csv"):
-        write_csv(spark.range(1), str(tmp_path))
+    for target in (tmp_path, tmp_path / "prices.csv"):
+        with pytest.raises(FileExistsError, match="prices.csv"):
+            write_csv(spark.range(1), str(target))
     assert (tmp_path / "prices.csv").read_text() == "kept"
 
 
