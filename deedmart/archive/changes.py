@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedmart.feeds import SALES
 from deedmart.functions.amounts import add_up
-from deedmart.functions.json_records import field_kinds, tagged_records
+from deedmart.functions.json_records import field_kind, last_entries, tagged_records
 from deedmart.operators.dedupe import first_per_key
 from deedmart.operators.skew import over_all_cores
 from deedmart.sources.extract import Extract
@@ -30,7 +30,8 @@ def schema_drift(objects: DataFrame) -> DataFrame:
         zone_objects(over_all_cores(objects, "object_key"), LANDING)
         .select(*pull, F.explode_outer(tagged_records(readable_body())).alias("record"))
         .where(F.col("record").isNotNull())
-        .select(*pull, F.posexplode_outer(field_kinds(F.col("record"))).alias("place", "field"))
+        .select(*pull, F.posexplode_outer(last_entries(F.col("record"))).alias("place", "entry"))
+        .withColumn("field", field_kind(F.col("entry")))
     )
     # A record is counted with its first field, or under the null name if it has no fields.
     seen = materialize(

@@ -67,7 +67,7 @@ def tagged_records(body: Column) -> Column:
     """The records of a sound body as maps from field name to JSON text, for bodies without a known schema.
 
     Every JSON string, names included, gets a leading ``s``, which is what tells ``"12"`` from ``12``
-    afterwards. Read the maps with :func:`field_kinds`.
+    afterwards. Read the maps with :func:`last_entries` and :func:`field_kind`.
     """
     plain = body
     for escaped in ("\\", '"'):
@@ -75,26 +75,25 @@ def tagged_records(body: Column) -> Column:
     return F.from_json(F.regexp_replace(plain, '"([^"]*)"', '"s$1"'), "array<map<string,string>>", STRICT_JSON)
 
 
-def field_kinds(record: Column) -> Column:
-    """``(field_name, kind)`` for each field of a tagged record: null, number, text or other.
-
-    A name that the record repeats takes its last value.
-    """
+def last_entries(record: Column) -> Column:
+    """The entries of a tagged record. Of a name that it repeats, only the last one stays."""
     names = F.map_keys(record)
     entries = F.map_entries(record)
 
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-    def describe(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
-        kind = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "text")
-            .when(first.between("0", "9") | (first == "-"), "number")
-            .otherwise("other")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field_name"), kind.alias("kind"))
-
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), describe)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
+def field_kind(entry: Column) -> Column:
+    """The ``field_name`` of a tagged record's entry and its ``kind``: null, number, text or other."""
+    first = F.substring(entry["value"], 1, 1)
+    kind = (
+        F.when(first.isNull(), "null")
+        .when(first == "s", "text")
+        .when(first.between("0", "9") | (first == "-"), "number")
+        .otherwise("other")
+    )
+    return F.struct(F.substr(entry["key"], F.lit(2)).alias("field_name"), kind.alias("kind"))

@@ -23,13 +23,15 @@ def stamp(struct: str | None = None) -> Column:
     return F.struct(*[F.col(f"{struct}.{name}" if struct else name).alias(name) for name in STAMP_FIELDS])
 
 
-def superseding(deliveries: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Each key's latest delivery if it is newer than the stored row, which is added as the struct ``stored``.
+def superseding(deliveries: DataFrame, table: CommittedTable, before: int | None = None) -> DataFrame:
+    """Each key's latest delivery if it is newer than the table's row, which is added as the struct ``stored``.
 
-    The stored table is narrowed to the delivered keys first. When they are few, it is scanned but not shuffled.
+    The table has a single key column, and is taken as it was ``before`` a commit if one is given.
     """
-    winners = latest_per_key(deliveries, [key])
-    touched = stored.join(deliveries.select(key).distinct(), key, "semi")
+    (key,) = table.keys
+    # Stored, so that Spark knows how few they are.
+    winners = materialize(latest_per_key(deliveries, [key]))
+    touched = table.read(before, among=winners.select(key))
     return winners.join(touched.select(key, F.struct("*").alias("stored")), key, "left").where(
         F.col("stored").isNull() | (stamp() > stamp("stored"))
     )

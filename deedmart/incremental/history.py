@@ -82,9 +82,10 @@ class DimensionHistory:
         """
         key = self.feed.key
         day_key = [key, "effective_date"]
-        touched = self._table.read().join(deliveries.select(key).distinct(), key, "semi")
+        winners = materialize(latest_per_key(deliveries, day_key))
+        touched = self._table.read(among=winners.select(key))
         days = touched.select(*day_key, F.struct("*").alias("stored")).join(
-            latest_per_key(deliveries, day_key).select(*day_key, F.struct("*").alias("delivered")), day_key, "full"
+            winners.select(*day_key, F.struct("*").alias("delivered")), day_key, "full"
         )
         is_newer = stamp("delivered") > stamp("stored")
         latest = [

@@ -52,7 +52,7 @@ class MergedSales:
 
         Known sales keep their surrogate key and new ones take the following numbers.
         """
-        newer = superseding(valid_updates(updates, SALES), self._table.read(), SALES.key)
+        newer = superseding(valid_updates(updates, SALES), self._table)
         is_same = F.struct(*_VALUES) == F.struct(*[f"stored.{name}" for name in _VALUES])
         action = F.when(F.col("stored").isNull(), "inserted").when(~is_same, "updated")
         changes = newer.select(

@@ -47,9 +47,8 @@ class RunningTotals:
     def apply(self, deliveries: DataFrame, step: int | None = None) -> None:
         """Count valid deliveries in. Repeated and outdated ones change nothing, and neither does a repeated step."""
         step = self._ledger.next_commit() if step is None else step
-        stored = self._ledger.read(before=step).drop("replaced", "step")
         replaced = F.when(F.col("stored").isNotNull(), F.struct(*[f"stored.{name}" for name in self._contribution]))
-        self._commit(superseding(deliveries, stored, SALES.key).withColumn("replaced", replaced), step)
+        self._commit(superseding(deliveries, self._ledger, before=step).withColumn("replaced", replaced), step)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The cells that have sales, now or before a given step."""

@@ -14,8 +14,10 @@ MIN_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 SLICES_PER_PARTITION = 4
 
-# A table this small, such as the class list, is broadcast even if the session's threshold is lower or off.
-TINY_TABLE_BYTES = 2**20
+# A lookup follows the session's broadcast threshold within these bounds. So a tiny table such as the class list is
+# always broadcast, and one that could swell beyond a few hundred MB once decompressed is never forced to be.
+MIN_BROADCAST_BYTES = 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Spark cuts files into splits of at least 4 MB, so with less than this per core most cores stay idle.
 MIN_BYTES_PER_CORE = 2 * 2**20
@@ -52,7 +54,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
-    The table is broadcast if its size is within the session's broadcast threshold. Otherwise the rows of each
+    The table is broadcast if its size on disk is within the broadcast threshold. Otherwise the rows of each
     hot key are dealt out to many slices, and only that key's table rows are repeated for each slice. Spark's
     own skew handling isn't enough here: it skips joins whose one side is aggregated by the join key.
 
@@ -96,7 +98,8 @@ def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _is_broadcastable(table: DataFrame) -> bool:
-    return _estimated_bytes(table) <= max(TINY_TABLE_BYTES, table.sparkSession._jconf.autoBroadcastJoinThreshold())
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= min(max(threshold, MIN_BROADCAST_BYTES), MAX_BROADCAST_BYTES)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -23,7 +23,7 @@ from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize
 from deedmart.storage.zones import WORKING
 from deedmart.warehouse.calendar import covering_calendar, date_dimension, is_calendar_day
-from deedmart.warehouse.cleaning import accepted, first_records, has_bad_code
+from deedmart.warehouse.cleaning import first_records, has_bad_code, in_cleaned_form
 from deedmart.warehouse.declared import STAR, STAR_TABLES
 from deedmart.warehouse.star import build_star
 
@@ -34,11 +34,16 @@ STORED_PULL_DATE = date(2024, 12, 1)
 
 
 def screen_feed(lake: Lake, feed: Feed, raw: DataFrame, run_date: date) -> DataFrame:
-    """De-duplicate a feed once, quarantine the records with invalid parcel codes, and return the cleaned rest."""
-    records = materialize(first_records(raw, feed))
-    refused = records.where(has_bad_code()).select(*feed.record_fields, F.lit("bad_code").alias("reason"))
+    """De-duplicate a feed once, quarantine the records with invalid parcel codes, and return the cleaned rest.
+
+    The raw form of the refused records is stored in a column of its own, so the quarantine reads nothing else.
+    """
+    raw_if_refused = F.when(has_bad_code(), F.struct(*feed.record_fields))
+    records = materialize(in_cleaned_form(first_records(raw, feed).withColumn("refused", raw_if_refused), feed))
+    is_refused = F.col("refused")[POSITION].isNotNull()
+    refused = records.where(is_refused).select("refused.*", F.lit("bad_code").alias("reason"))
     lake.quarantine(feed.dataset, run_date, refused)
-    return accepted(records, feed)
+    return records.where(~is_refused).drop("refused")
 
 
 def screen_calendar(lake: Lake, calendar_rows: DataFrame, run_date: date) -> DataFrame:

@@ -67,7 +67,7 @@ def spelling_variants(properties: DataFrame) -> DataFrame:
 def parcel_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a parcel code for each sale that the load quarantines, so that it can be corrected and loaded."""
     market = Market(spark, data_dir)
-    refused = first_records(market.raw_sales, SALES).where(has_bad_code())
+    refused = first_records(market.extract.feed(SALES), SALES).where(has_bad_code())
     stored = materialize(refused.select(POSITION, SALES.key, "property_key", PARCEL))
     return propose_parcel_codes(stored, market.properties)
 

@@ -76,18 +76,26 @@ class CommittedTable:
         else:
             self.commit(batch, number)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a given commit."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a given commit.
+
+        ``among`` has some or all of the key columns and limits the result to its keys. That happens before the
+        commits are combined, so for few keys the table is scanned but not shuffled.
+        """
         markers = {number: marker for number, marker in self._markers().items() if before is None or number < before}
         numbers = _open_commits(markers)
+
+        def scan(part: Sequence[int]) -> DataFrame:
+            return self._scan(part) if among is None else self._scan(part).join(among, among.columns, "semi")
+
         if not numbers:
             return local_frame(self.spark, [], self.schema)
         if not self.keys or len(numbers) == 1:
-            return self._scan(numbers).drop("commit")
-        changes = self._scan(numbers[1:])
+            return scan(numbers).select(*self.schema.names)
+        changes = scan(numbers[1:])
         if len(numbers) > 2:
             changes = first_per_key(changes, self.keys, [F.desc("commit")])
-        return self._overlay(self._scan(numbers[:1]), changes).drop("commit")
+        return self._overlay(scan(numbers[:1]), changes).select(*self.schema.names)
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows that one commit wrote: its changes, and every other row too if it was written in full."""

@@ -48,8 +48,8 @@ class LandedPages:
 
     def _land(self, batch: DataFrame, number: int) -> None:
         batch = describe_responses(batch)
-        landed = self._table.read(before=number).select(*_PAGE, F.col("response_id").alias("landed_id"))
-        touched = landed.join(batch.select(*_PAGE).distinct(), list(_PAGE), "semi")
+        landed = self._table.read(before=number, among=batch.select(*_PAGE).distinct())
+        touched = landed.select(*_PAGE, F.col("response_id").alias("landed_id"))
         improved = (
             first_per_key(readable(batch), _PAGE, ["response_id"])
             .join(touched, list(_PAGE), "left")

@@ -50,12 +50,17 @@ def has_bad_code() -> Column:
     return parcel_number(F.col(PARCEL)).isNull()
 
 
-def accepted(records: DataFrame, feed: Feed) -> DataFrame:
-    """The records that pass the code rule, in their cleaned form."""
+def in_cleaned_form(records: DataFrame, feed: Feed) -> DataFrame:
+    """Records with the code as an integer and no null text. The integer only means something for a valid code."""
     text = [name for name, kind in feed.fields.items() if kind == "string"]
     cleaned = {name: F.coalesce(name, F.lit(NOT_APPLICABLE)) for name in text}
     cleaned[PARCEL] = F.col(PARCEL).try_cast("bigint")
-    return records.where(~has_bad_code()).withColumns(cleaned).drop("sale_date")
+    return records.withColumns(cleaned).drop("sale_date")
+
+
+def accepted(records: DataFrame, feed: Feed) -> DataFrame:
+    """The records that pass the code rule, in their cleaned form."""
+    return in_cleaned_form(records.where(~has_bad_code()), feed)
 
 
 def clean(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 _SMALL_LIMITS = {
     "deedmart.operators.skew.MIN_HOT_ROWS": 2,
-    "deedmart.operators.skew.TINY_TABLE_BYTES": -1,
+    "deedmart.operators.skew.MIN_BROADCAST_BYTES": -1,
     "deedmart.operators.numbering.MAX_BROADCAST_BLOCKS": 4,
     "deedmart.operators.quantiles.VALUES_PER_TASK": 20,
     "deedmart.operators.components.FINISH_EDGES": 5,

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedmart.functions.dates import epoch_micros, exact_day, leading_day
-from deedmart.functions.json_records import field_kinds, record_count, tagged_records
+from deedmart.functions.json_records import field_kind, last_entries, record_count, tagged_records
 from deedmart.functions.text import (
     endpoint_name,
     five_digit_zip,
@@ -136,6 +136,6 @@ def test_text_that_looks_like_a_nested_field_stays_as_it_is(spark):
 
 def test_field_kinds_tell_text_from_numbers_and_take_the_last_of_a_name(spark):
     body = r'[{"a": "12", "b": -1.5, "c": null, "d": {"x": "y", "x": 2}, "e": 1, "e": true, "q\"\\": "\\", "": "s"}]'
-    (kinds,) = results(spark, lambda value: field_kinds(tagged_records(value)[0]), [body]).values()
+    kinds = results(spark, lambda value: F.transform(last_entries(tagged_records(value)[0]), field_kind), [body])[body]
     expected = {"a": "text", "b": "number", "c": "null", "d": "other", "e": "other", 'q"\\': "text", "": "text"}
     assert sorted(map(tuple, kinds)) == sorted(expected.items())

@@ -22,7 +22,7 @@ def comparisons(request, spark) -> dict[str, Future]:
     The awkward extract also takes the paths for large data, in a time zone with daylight saving.
     """
     data_dir = request.getfixturevalue(f"{request.param}_dir")
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name: str) -> None:

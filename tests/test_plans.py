@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from deedmart.operators.skew import lookup, over_all_cores
 from deedmart.plans.ingest import sales_feed_scan
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.sources.objects import zone_objects
+from deedmart.storage.commits import CommittedTable
 from deedmart.storage.scratch import materialize
 from deedmart.storage.zones import WORKING
 from deedmart.warehouse.calendar import date_dimension
@@ -64,6 +66,16 @@ def test_the_fact_shuffles_the_cleaned_sales_once_and_never_into_one_task(spark,
     assert "SinglePartition" not in plan
 
 
+def test_reading_a_few_keys_of_a_merged_table_narrows_each_scan_before_any_shuffle(spark, lake, plan_of):
+    table = CommittedTable(spark, lake.path("t"), "id bigint, text string", ["id"])
+    for number in range(3):
+        table.commit(spark.range(5_000).selectExpr("id", "md5(string(id)) as text"), number)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        tree = plan_of(table.read(among=spark.range(3))).partition("\n\n")[0]
+    steps = re.findall(r"\b(Exchange|LeftSemi|Scan parquet)", tree)
+    assert {above for above, step in pairwise(steps) if step == "Scan parquet"} == {"LeftSemi"}
+
+
 def test_a_hot_key_is_not_gathered_when_a_small_table_turns_out_larger_than_estimated(spark):
     rows = spark.range(240_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 7, id % 30000) as k")
     stored = materialize(spark.range(30_000).selectExpr("id as k", "repeat('compresses well ', 30) as text"))

@@ -100,6 +100,8 @@ def test_commits_replace_keys_and_survive_being_written_in_full(spark, lake, mon
         states.append(states[-1] | changes)
     for number, state in enumerate(states):
         assert_same_rows(rows_of(table.read(before=number)), state.items())
+        narrowed = table.read(before=number, among=local_frame(spark, [(2,), (2,), (3,)], "k int"))
+        assert_same_rows(rows_of(narrowed), [(key, value) for key, value in state.items() if key in (2, 3)])
     assert not any("commit=0" in path for path in table.read().inputFiles())
 
 
