@@ -36,7 +36,8 @@ def nearest_by_area(subjects: DataFrame, count: int = 3) -> DataFrame:
     is drawn up once per distinct area and then handed to all subjects that have the area.
     """
     subjects = materialize(subjects)
-    listed = lookup(subjects, _short_lists(subjects, count), _SIZE, spread_by="property_key")
+    # The lists are stored because Spark can't estimate the size of arrays.
+    listed = lookup(subjects, materialize(_short_lists(subjects, count)), _SIZE, spread_by="property_key")
     # A subject may be on its own list; those behind it then move up one place.
     own_place = F.array_position("short_list.comp_property_key", F.col("property_key"))
     is_behind = F.col("own_place").between(1, F.col("index"))
