@@ -13,7 +13,13 @@ from pyspark.sql.types import NumericType
 
 from deedmart.jobs import all_jobs
 from deedmart.plans.ingest import pull_feeds, zone_report
-from deedmart.plans.load import load_from_objects, load_from_working_zone, load_report, read_calendar_file
+from deedmart.plans.load import (
+    load_from_objects,
+    load_from_working_zone,
+    load_report,
+    read_calendar_file,
+    require_all_feeds,
+)
 from deedmart.plans.publish import Publication, copy_to_analytics, refresh_models
 from deedmart.plans.tables import export_table
 from deedmart.quality.gate import gate_report
@@ -49,9 +55,13 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one job on an extract and show or save its result."""
     job = all_jobs()[options.job]
-    given = {name: value for name, value in (("root", options.lake), ("run_date", options.run_date)) if value}
-    if unused := sorted(given.keys() - inspect.signature(job).parameters.keys()):
-        raise SystemExit(f"the job {options.job} takes no {' and no '.join(unused)}")
+    given = {}
+    for flag, parameter, value in (("--lake", "root", options.lake), ("--run-date", "run_date", options.run_date)):
+        if value is None:
+            continue
+        if parameter not in inspect.signature(job).parameters:
+            raise SystemExit(f"the job {options.job} has no use for {flag}")
+        given[parameter] = value
     _deliver(job(build_session(), options.extract, **given), options.output)
 
 
@@ -145,6 +155,7 @@ def _load_staging(lake: Lake, options: argparse.Namespace) -> None:
     calendar_rows = read_calendar_file(lake.spark, options.calendar) if options.calendar else None
     if options.objects:
         objects = read_objects(lake.spark, options.objects, f"{WORKING}/{options.run_date}")
+        require_all_feeds(objects, options.run_date)
         load_from_objects(lake, objects, calendar_rows, options.run_date)
     else:
         load_from_working_zone(lake, calendar_rows, options.run_date)

@@ -16,12 +16,12 @@ from deedmart.quality.measures import summarise_tables
 from deedmart.session import run_together
 from deedmart.sources.csv_files import read_csv, write_csv
 from deedmart.sources.extract import CALENDAR_SCHEMA, PULL_DATE, Extract
-from deedmart.sources.objects import describe_objects, object_records, unreadable, zone_objects
+from deedmart.sources.objects import describe_objects, object_records, readable, unreadable, zone_objects
 from deedmart.sources.paged import requested_records
 from deedmart.storage.database import Database
 from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize
-from deedmart.storage.zones import WORKING
+from deedmart.storage.zones import WORKING, IncompletePullError
 from deedmart.warehouse.calendar import covering_calendar, date_dimension, is_calendar_day
 from deedmart.warehouse.cleaning import first_records, has_bad_code, in_cleaned_form
 from deedmart.warehouse.declared import STAR, STAR_TABLES
@@ -107,6 +107,13 @@ def load_from_working_zone(lake: Lake, calendar_rows: DataFrame | None, run_date
     load_star(lake, lambda feed: lake.working.read(feed, run_date), calendar_rows, run_date)
 
 
+def require_all_feeds(objects: DataFrame, run_date: date) -> None:
+    """Raise :class:`IncompletePullError` if a feed has no readable object, which would load as an empty table."""
+    for feed in FEEDS:
+        if readable(zone_objects(objects, WORKING, feed, run_date)).isEmpty():
+            raise IncompletePullError(f"the pull of {run_date} has no readable object of {feed.dataset}")
+
+
 def load_from_objects(lake: Lake, objects: DataFrame, calendar_rows: DataFrame | None, run_date: date) -> None:
     """Load the staging tables from the run date's JSON array objects. Unreadable objects are quarantined."""
 

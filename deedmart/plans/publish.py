@@ -77,6 +77,8 @@ class Publication:
 
     def set_failing_sales_aside(self) -> None:
         """Move the fact rows that fail a row-level test from the warehouse to the quarantine."""
+        if "tests" not in self.results():
+            raise RuntimeError(f"the publication of {self.run_date} has not got as far as its tests")
         fact = self.lake.warehouse.read("fact_sales")
         fails = fails_row_test(FACT_TESTS)
         if not fact.where(fails).isEmpty():

@@ -39,10 +39,9 @@ class Database:
         self.name = name
         self.folder = folder
         self._journal = Journal(spark, f"{folder}/_journal")
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_literal(folder)}")
         for table, entry in self._journal.read().items():
-            if not self.has(table) or spark.catalog.getTable(self._qualified(table)).description != entry["note"]:
+            if self._note_of(table) != entry["note"]:
                 self._register(table, **entry)
 
     def tables(self) -> list[str]:
@@ -88,7 +87,11 @@ class Database:
         written = dict(zip(tables, run_together(self.spark, [partial(write, table) for table in tables]), strict=True))
         self._journal.update(written)
         for table, entry in written.items():
-            self._register(table, **entry)
+            earlier = entries.get(table)
+            if earlier and earlier["schema"] == entry["schema"] and earlier["note"] == self._note_of(table):
+                self._repoint(table, entry["path"], entry["note"])
+            else:
+                self._register(table, **entry)
 
     def create_if_missing(self, table: str, fields: Mapping[str, str]) -> None:
         """Create an empty table with the given columns, unless the table exists."""
@@ -107,8 +110,18 @@ class Database:
     def _qualified(self, table: str) -> str:
         return f"{self.name}.{_identifier(table)}"
 
+    def _note_of(self, table: str) -> str | None:
+        """The catalog's comment on a table, which tells which write it points at."""
+        return self.spark.catalog.getTable(self._qualified(table)).description if self.has(table) else None
+
+    def _repoint(self, table: str, path: str, note: str) -> None:
+        """Switch a table to another folder in one step, keeping its entry and the grants on it."""
+        location = f"{self.folder}/{path}"
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {_literal(location)}")
+        self.spark.sql(f"COMMENT ON TABLE {self._qualified(table)} IS {_literal(note)}")
+
     def _register(self, table: str, path: str, schema: str, note: str) -> None:
-        """Point the catalog at a folder. The table is external, so dropping its entry touches no files."""
+        """Give a table a new entry. It is external, so dropping the old one touches no files."""
         name = self._qualified(table)
         if self.has(table):
             self.spark.sql(f"DROP TABLE {name}")
@@ -119,3 +132,7 @@ def _identifier(name: str) -> str:
     if not (name.isascii() and name.isidentifier()):
         raise ValueError(f"{name!r} is not a plain database or table name")
     return name
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -21,6 +21,7 @@ from deedmart.quality.profiles import drop_empty_columns
 from deedmart.session import local_frame
 from deedmart.sources.extract import OBJECT_SCHEMA, PULL_DATE
 from deedmart.storage.database import Database, MissingTableError
+from deedmart.storage.zones import IncompletePullError
 from deedmart.warehouse.declared import DIM_PROPERTY, STAR_TABLES
 from tests.comparing import assert_matches_sql, rows_of
 from tests.extracts import sale, write_extract
@@ -139,6 +140,8 @@ def test_an_error_in_a_task_is_recorded_and_stops_the_rest(lake):
     assert not Publication(lake, PULL_DATE, load).run()
     states = [row.state for row in Publication(lake, PULL_DATE, load).report().collect()]
     assert states == ["failed", "upstream_failed", "upstream_failed", "upstream_failed"]
+    with pytest.raises(RuntimeError, match="as far as its tests"):
+        Publication(lake, PULL_DATE, load).set_failing_sales_aside()
 
 
 def test_a_backfill_serves_the_latest_passing_date_and_skips_finished_ones(spark, lake, monkeypatch):
@@ -183,8 +186,14 @@ def test_a_store_of_json_array_files_is_loaded_in_key_order(spark, lake, tmp_pat
     # Made up for the test: a chunk that is cut short.
     (pull / "sales" / "3").write_text(array(6)[:-1])
     (pull / "property_class").write_text('[{"propertyClassTypeKey": 4}]')
-
-    assert main(["load", lake.root, "--run-date", "2024-12-01", "--objects", str(tmp_path / "object store")]) == 0
+    (pull / "dwellings_interior").write_text("[]")
+    load = ["load", lake.root, "--run-date", "2024-12-01", "--objects", str(tmp_path / "object store")]
+
+    (pull / "property").write_text("[")
+    with pytest.raises(IncompletePullError, match="of property$"):
+        main(load)
+    (pull / "property").write_text("[]")
+    assert main(load) == 0
     keys = lake.staging.read("fact_sales").select("sales_history_sur_key", "sales_history_key")
     assert rows_of(keys) == [(0, 9), (1, 8), (2, 7)]
     assert rows_of(lake.staging.read("dim_property_class")) == [(4, None, None)]
