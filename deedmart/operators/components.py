@@ -7,19 +7,12 @@ constant factor per pass, so long chains need only logarithmically many.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.operators.skew import lookup
 from deedmart.storage.scratch import materialize, materialize_counted
 
-# Once contraction has left this many edges or fewer (4 MB), one task finishes them.
-FINISH_EDGES = 250_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two bigint columns ``a`` and ``b``.
@@ -29,17 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, size = materialize_counted(_simple(edges))
     merges = []
-    while size > FINISH_EDGES:
+    while size:
         merged = materialize(_merge_into_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         edges, size = materialize_counted(_simple(_contract(edges, merged)))
 
-    labels = _finish(edges)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        later = materialize(labels).select(F.col("node").alias("component"), F.col("component").alias("_final"))
-        labels = lookup(merged, later, ["component"], spread_by="node").select(
-            "node", F.coalesce("_final", "component").alias("component")
-        )
+        relabelled = lookup(merged, labels.toDF("component", "_final"), ["component"], spread_by="node")
+        labels = materialize(relabelled.select("node", F.coalesce("_final", "component").alias("component")))
     return labels
 
 
@@ -63,23 +54,3 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
         names = merged.select(F.col("node").alias(end), F.col("component").alias(f"_{end}"))
         contracted = lookup(contracted, names, [end], "inner", spread_by=other, key_source=edges)
     return contracted.select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a remainder of checked size by hooking roots and jumping pointers."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

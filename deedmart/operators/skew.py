@@ -11,7 +11,7 @@ from deedmart.session import shuffle_partitions
 
 # A key with fewer rows than this is cheaper to leave in one task than to split.
 MIN_HOT_ROWS = 50_000
-MAX_HOT_KEYS = 2_000
+SIGHTINGS_PER_HOT_KEY = 250
 SLICES_PER_PARTITION = 4
 
 # A lookup follows the session's broadcast threshold within these bounds. So a tiny table such as the class list is
@@ -26,19 +26,17 @@ MIN_BYTES_PER_CORE = 2 * 2**20
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the hot keys of ``rows``, or None if it has none.
 
-    A key is hot if it alone would fill a quarter of an average shuffle partition. One pass with a
-    fixed-size sketch finds them. The answer only steers how work is divided, never what comes out.
+    A key is hot if it alone would fill a quarter of an average shuffle partition, so there are at most four
+    per partition. Their sizes are estimated from a random share of the rows, in which even the smallest hot key
+    shows up hundreds of times. The answer only steers how work is divided, never what comes out.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    slots = min(partitions * SLICES_PER_PARTITION, MAX_HOT_KEYS)
+    slots = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
+    share = min(1.0, SIGHTINGS_PER_HOT_KEY / MIN_HOT_ROWS)
     fingerprint = F.xxhash64(*keys)
-    count, frequent = (
-        rows.select(fingerprint.alias("key"))
-        .coalesce(partitions)
-        .selectExpr("count(*)", f"approx_top_k(key, {slots}, {8 * slots})")
-        .first()
-    )
-    hot = [key for key, size in frequent or () if size >= max(MIN_HOT_ROWS, count / slots)]
+    seen = rows.select(fingerprint.alias("key")).sample(share, seed=0).rollup("key").count()
+    sizes = dict(seen.where(F.col("count") >= MIN_HOT_ROWS * share).orderBy(F.desc("count")).take(slots + 1))
+    total = sizes.pop(None, 0)
+    hot = [key for key, size in sizes.items() if size >= total / slots]
     return fingerprint.isin(hot) if hot else None
 
 

@@ -13,7 +13,6 @@ _SMALL_LIMITS = {
     "deedmart.operators.skew.MIN_BROADCAST_BYTES": -1,
     "deedmart.operators.numbering.MAX_BROADCAST_BLOCKS": 4,
     "deedmart.operators.quantiles.VALUES_PER_TASK": 20,
-    "deedmart.operators.components.FINISH_EDGES": 5,
     "deedmart.analytics.ownership.RUN_BITS": 7,
     "deedmart.analytics.comparables.RUN_BITS": 9,
 }
