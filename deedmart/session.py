@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -42,7 +43,7 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     """
     targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(target) for target in targets]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 

@@ -61,6 +61,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+class OwnFolder:
+    """A folder under a name that is made up here. No other kind of path is ever removed by the library."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._spark = spark
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
 @dataclass(frozen=True)
 class Journal:
     """A small JSON document, kept as numbered files of which the last one counts.

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedmart.storage.files import OwnFolder
 from deedmart.storage.parquet import write_parquet
 
+_to_release: ContextVar[list[OwnFolder] | None] = ContextVar("to_release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -27,7 +32,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the application's own part of the shared folder."""
-    return f"{shared_folder(spark)}/deedmart-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/deedmart-{spark.sparkContext.applicationId}", label)
+    if (made := _to_release.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block of work makes once it ends. Its frames can't be read after that."""
+    made: list[OwnFolder] = []
+    token = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and release the scratch folders that it needed on the way."""
+    folder = new_folder(spark, "step")
+    with releasing_scratch():
+        rows = compute()
+        write_parquet(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
