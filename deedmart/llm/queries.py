@@ -6,12 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.llm.mixing import plan_mix, weights_in_turn
+from deedmart.llm.near_duplicates import Similarity, near_duplicate_classes
+from deedmart.llm.neighbours import nearest_neighbours
+from deedmart.llm.packing import cut_into_pieces, pack_pieces, with_checksums
+from deedmart.llm.passages import remove_shared_passages
 from deedmart.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from deedmart.llm.quality_rules import BASE_RULES, judge_quality
+from deedmart.llm.repeated_bytes import remove_repeated_bytes
+from deedmart.llm.toxicity import fit_toxicity, is_held_out, score_toxicity, training_labels
 from deedmart.llm.url_filter import filter_urls, rule_table
 from deedmart.sources.extract import Extract
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by 80 percent of their two-word shingles, and keep the first of each."""
+    return near_duplicate_classes(_documents(spark, data_dir), Similarity(shingle_words=2))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document the passages of 50 words or more that an earlier one has too, even with a few edits."""
+    return remove_shared_passages(_documents(spark, data_dir))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's emails, IP addresses, cards and phones, and list all its spans of personal data."""
 
@@ -42,6 +58,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, score every document and point to its offending sentences."""
+    docs = _documents(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(Extract(spark, data_dir).table("labels")))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+        "toxicity.offending",
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every piece of every tokenized document its place in a sequence of 1,024 tokens."""
+    return pack_pieces(with_checksums(cut_into_pieces(_documents(spark, data_dir))).drop("ids"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the longest rule for its site, or else by the generic path patterns."""
     return filter_urls(Extract(spark, data_dir).table("pages"), rule_table(spark)).select(
@@ -61,5 +95,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs twice, and sum up what is left of each document."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, find the 20 others with the largest inner product."""
+    vectors = Extract(spark, data_dir).table("embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Extract(spark, data_dir).table("documents")
