@@ -23,9 +23,11 @@ from deedmart.storage.scratch import materialize, releasing_scratch
 
 # A word's features are the whole word and its beginnings of these many bytes.
 PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
-# The penalty on each unit of a feature's weight, in nats. It keeps the model from learning documents by heart.
-SPARSITY = 0.5
-TRAINING_STEPS = 600
+# The prior standard deviation of a feature's weight, per nat of significance. Coincidences thus stay near zero.
+PRIOR_SPREAD = 0.45
+# Each training step hides this share of the sentences, so that words which come together each learn to count alone.
+DROPOUT = 0.5
+TRAINING_STEPS = 400
 
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _VERDICT = "struct<score: double, offending: array<struct<start: int, end: int, score: double>>>"
@@ -137,10 +139,10 @@ def fit_toxicity(
     """
     with releasing_scratch():
         sample = materialize(_training_sample(docs, labels, max_documents))
-        vocabulary = _vocabulary(sample, max_features)
+        vocabulary, significance = _vocabulary(sample, max_features)
         schema = "doc_id bigint, toxic int, sentences bigint, hits array<struct<sentence: bigint, feature: bigint>>"
         bags = sample.mapInArrow(partial(_bags, vocabulary), schema).toArrow().sort_by("doc_id")
-    return _train(vocabulary, bags)
+    return _train(vocabulary, significance, bags)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -183,17 +185,18 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
     return sample.select(F.col("doc_id").cast("bigint"), "toxic", "text")
 
 
-def _vocabulary(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The sorted features whose documents are toxic most significantly more often than the sample is."""
+def _vocabulary(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features whose documents are toxic most significantly often, and each one's log-likelihood ratio."""
     (usual,) = sample.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("*") + 1)).first()
     counts = sample.mapInArrow(_count_features, "feature bigint, toxic bigint, total bigint")
     totals = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     share = F.col("toxic") / F.col("total")
     clean_part = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
-    surprise = F.col("total") * (share * F.log(share / usual) + clean_part)
+    significance = (F.col("total") * (share * F.log(share / usual) + clean_part)).alias("significance")
     telling = totals.where((F.col("toxic") >= 2) & (share >= min(2 * usual, (1 + usual) / 2)))
-    best = telling.orderBy(surprise.desc(), "feature").limit(max_features).select("feature").collect()
-    return np.sort(np.array([feature for (feature,) in best], np.int64).view(np.uint64))
+    best = telling.select("feature", significance).orderBy(F.desc("significance"), "feature").take(max_features)
+    features = np.array([row.feature for row in best], np.int64).view(np.uint64)
+    return np.sort(features), np.array([row.significance for row in best])[np.argsort(features)]
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +225,7 @@ def _bags(vocabulary: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({**labelled, "sentences": sentences.counts, "hits": hits}).filter(sentences.counts > 0)
 
 
-def _train(vocabulary: np.ndarray, bags: pa.Table) -> ToxicityModel:
+def _train(vocabulary: np.ndarray, significance: np.ndarray, bags: pa.Table) -> ToxicityModel:
     """Maximise the penalised noisy-or likelihood with Adam. Sentences without a known feature are merely counted."""
     toxic, sentences = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
     offsets, hits = list_fields(bags["hits"].combine_chunks())
@@ -236,14 +239,16 @@ def _train(vocabulary: np.ndarray, bags: pa.Table) -> ToxicityModel:
 
     parameters = np.append(np.zeros(len(vocabulary)), [-3.0, -1.0])
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
+    penalty, draw = (PRIOR_SPREAD * significance) ** -2.0, np.random.default_rng(0)
     for step in range(TRAINING_STEPS):
-        evidence = np.bincount(instance_of_hit, parameters[hits["feature"]], len(bag))
-        log_odds = evidence + parameters[-2] + parameters[-1] * log_length
+        weights, (bias, length_weight) = parameters[:-2], parameters[-2:]
+        seen = draw.random(len(bag)) >= DROPOUT
+        evidence = seen * np.bincount(instance_of_hit, weights[hits["feature"]], len(bag))
+        log_odds = bias + evidence + length_weight * log_length
         hazard = np.bincount(bag, copies * np.logaddexp(0, log_odds), len(bags)).clip(1e-12, 50)
         pull = np.where(toxic, -1 / np.expm1(hazard), 1.0)[bag] * copies * sigmoid(log_odds)
-        by_feature = np.bincount(hits["feature"], pull[instance_of_hit], len(vocabulary)) + SPARSITY
+        by_feature = np.bincount(hits["feature"], (seen * pull)[instance_of_hit], len(weights)) + penalty * weights
         slope = np.append(by_feature, [pull.sum(), pull @ log_length])
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         parameters -= 0.2 * (1 - step / TRAINING_STEPS) * momentum / (np.sqrt(scale) + 1e-8)
-        parameters[:-2] = parameters[:-2].clip(min=0)
-    return ToxicityModel(vocabulary[parameters[:-2] > 0], parameters[:-2][parameters[:-2] > 0], *parameters[-2:])
+    return ToxicityModel(vocabulary, parameters[:-2], *parameters[-2:])
