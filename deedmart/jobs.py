@@ -32,7 +32,7 @@ def all_jobs() -> dict[str, Job]:
 
 def defining_sql(job: Job) -> str | None:
     """One SQL statement over the tables of an extract that gives the job's result, if there is one."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return with_shared_steps(statement.read_text()) if statement.is_file() else None
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -11,15 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deedmart.jobs import Job, defining_sql, with_shared_steps
-from tests.extracts import TABLES
 
 
-def connect(data_dir: str, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that sees an extract's tables as views."""
     connection = duckdb.connect(config={"memory_limit": "4GB"})
-    for table in tables:
-        path = Path(data_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
