@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from hashlib import blake2b
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -75,8 +75,9 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         # Documents with equal sets, however many, are represented by one of them from here on.
         shared = [F.first(name).alias(name) for name in ("n_shingles", "registers")]
         sets = materialize(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), *shared))
-        labelled = _relabel(sets.selectExpr("digest", "key as component"), _components(sets, rows, similarity))
-        members = lookup(sketches.drop("registers"), materialize(labelled), ["digest"], spread_by="key")
+        labelled = reduce(_relabel, _components(sets, rows, similarity), sets.withColumn("component", F.col("key")))
+        labelled = materialize(labelled.select("digest", "component"))
+        members = lookup(sketches.drop("registers"), labelled, ["digest"], spread_by="key")
         members = materialize(members.withColumn("component", F.coalesce("component", "key")))
 
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest", "key")).alias("first")
@@ -87,49 +88,62 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return in_steps(rows.sparkSession, compute)
 
 
-def _components(sets: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``component`` for every set that shares a band with another one."""
+def _components(sets: DataFrame, rows: DataFrame, similarity: Similarity) -> list[DataFrame]:
+    """Two labellings by ``node`` and ``component``: one of the sets, and one that merges its components further."""
     width = 2 * similarity.band_registers
     bands = [F.xxhash64(F.lit(n), F.substring("registers", n * width + 1, width)) for n in range(similarity.bands)]
-    banded = sets.select("key", F.explode(F.array(*bands)).alias("bucket"))
+    banded = sets.select("key", "n_shingles", F.explode(F.array(*bands)).alias("bucket"))
     pivots = banded.groupBy("bucket").agg(F.min("key").alias("group"), F.count("*").alias("size")).where("size > 1")
     members = materialize(lookup(banded, materialize(pivots.drop("size")), ["bucket"], "inner", spread_by="key"))
-    involved = sets.drop("digest").join(members.select("key").distinct(), "key")
+    members = members.withColumn("component", F.col("key"))
+    involved = sets.select("key", "registers").join(members.select("key").distinct(), "key")
     candidates = materialize(involved.join(rows.select("key", "text"), "key"))
 
-    stars = members.selectExpr("group", "key", "key as component", "key = group as probe", "key != group as target")
-    labels = connected_components(_links(stars.distinct(), candidates, similarity))
-    labels = materialize(_relabel(candidates.selectExpr("key", "key as component"), labels))
-    rest = _unsettled(members.drop("group").join(labels, "key"))
-    return _relabel(labels, connected_components(_links(rest, candidates, similarity))).toDF("node", "component")
+    labels = connected_components(_links(_stars(members), candidates, similarity))
+    rest = _unsettled(_relabel(members.drop("group"), labels))
+    return [labels, connected_components(_links(rest, candidates, similarity))]
 
 
 def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace each ``component`` that is a node in ``labels`` by that node's own component."""
-    joined = lookup(rows, materialize(labels).toDF("component", "label"), ["component"], spread_by=rows.columns[0])
-    return joined.withColumn("component", F.coalesce("label", "component")).select(rows.columns)
+    joined = lookup(rows, labels.toDF("component", "label"), ["component"], spread_by="key")
+    return joined.withColumn("component", F.coalesce("label", "component")).drop("label")
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """Seat each first member of a bucket as the probe of a group, with the other members of its buckets as targets."""
+    seats = materialize(members.drop("bucket").distinct())
+    shapes = seats.groupBy("group").agg(F.lit(1).alias("probe_slices"), F.ceil(_load()).alias("target_slices"))
+    seats = lookup(seats, materialize(shapes), ["group"], spread_by="key")
+    return seats.selectExpr("*", "key = group as probe", "key != group as target")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """Seat the members of buckets that span several components, in one group per component of a first member."""
-    members = materialize(members)
+    """Seat the members of buckets that span several components, in one group per component of a first member.
+
+    All of them are targets, and those outside the group's largest component are probes as well.
+    """
     spans_several = (F.min("component") != F.max("component")).alias("open")
     buckets = members.groupBy("bucket").agg(F.min_by("component", "key").alias("group"), spans_several)
     seats = lookup(members, materialize(buckets.where("open")), ["bucket"], "inner", spread_by="key")
-    seats = materialize(seats.select("group", "key", "component").distinct())
-    sizes = seats.groupBy("group", "component").count()
-    cores = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("core"))
-    seats = lookup(seats, materialize(cores), ["group"], spread_by="key")
-    return seats.selectExpr("group", "key", "component", "component != core as probe", "true as target")
+    seats = materialize(seats.drop("bucket", "open").distinct())
+    shapes = seats.groupBy("group", "component").agg(_load().alias("load")).groupBy("group").agg(
+        F.max(F.struct("load", "component"))["component"].alias("core"),
+        F.ceil(F.sum("load") - F.max("load")).alias("probe_slices"),
+        F.ceil(F.sum("load")).alias("target_slices"),
+    )
+    seats = lookup(seats, materialize(shapes), ["group"], spread_by="key")
+    return seats.selectExpr("*", "component != core as probe", "true as target")
+
+
+def _load() -> Column:
+    """How many sides of a tile a group of seats fills."""
+    return F.sum(F.greatest(F.least(F.col("n_shingles") / TILE_SHINGLES, F.lit(1.0)), F.lit(1 / TILE_DOCUMENTS)))
 
 
 def _links(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the probes of each group with its targets, and return edges that join the linked components."""
 
-    def slices(side: str) -> Column:
-        load = F.greatest(F.least(F.col("n_shingles") / TILE_SHINGLES, F.lit(1.0)), F.lit(1 / TILE_DOCUMENTS))
-        return F.ceil(F.sum(F.when(F.col(side), load))).alias(f"{side}_slices")
-
     def tiles(side: str, other: str) -> Column:
         own = F.pmod(F.xxhash64("key"), F.col(f"{side}_slices"))
 
@@ -140,12 +154,9 @@ def _links(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
 
         return F.when(F.col(side), F.transform(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1), tile))
 
-    seats = materialize(seats.join(candidates.select("key", "n_shingles"), "key"))
-    shapes = materialize(seats.groupBy("group").agg(slices("probe"), slices("target")))
     places = F.flatten(F.array_compact(F.array(tiles("probe", "target"), tiles("target", "probe"))))
     tiled = (
-        lookup(seats, shapes, ["group"], spread_by="key")
-        .join(candidates.drop("n_shingles"), "key")
+        seats.join(candidates, "key")
         .select("group", F.inline(places), "component", "registers", "text")
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile")
