@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.analytics.ownership import resales
+from deedmart.learning.backfit import backfit
 from deedmart.operators.frames import union_all
-from deedmart.operators.skew import lookup
 from deedmart.session import local_frame
-from deedmart.storage.scratch import materialize, materialize_counted
+from deedmart.storage.scratch import result_only
 from deedmart.warehouse.market import Market
 
 # The factors of a price and their columns, in the order in which each sweep updates them.
 FACTORS = {"year": "sale_year", "zip": "property_zip_code", "class": "property_class_type_dsc"}
 SWEEPS = 10
 
-# Up to this many factor combinations (about 10 MB of sums) are fitted in memory, more with joins.
-MAX_LOCAL_CELLS = 200_000
-
-_EFFECT_SCHEMA = "factor string, factor_value string, sale_count bigint, effect double"
+_FACTOR_COLUMNS = ("factor", "factor_value", "sale_count", "multiplier")
 
 
 def fit_repeat_sales(pairs: DataFrame) -> DataFrame:
@@ -67,51 +62,18 @@ def _solve_levels(
 def fit_price_factors(sales: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """Split log prices into additive effects of year, zip code and class by backfitting.
 
-    In each sweep, one factor after another, a value's effect becomes the mean of what the other factors
-    leave unexplained. The sales are read once; sweeps work on a count and a sum per combination of values.
+    Returns each ``factor`` and ``factor_value`` with its ``sale_count`` and the ``multiplier`` of its prices.
     """
-    cells, size = materialize_counted(
-        sales.groupBy(*[F.col(column).cast("string").alias(factor) for factor, column in FACTORS.items()]).agg(
-            F.count("*").alias("sales"), F.sum(F.log("sale_amt")).alias("log_sum")
-        )
-    )
-    backfit = _backfit_in_memory if size <= MAX_LOCAL_CELLS else _backfit_with_joins
-    return backfit(cells, list(FACTORS), sweeps).withColumn("multiplier", F.exp("effect")).drop("effect")
-
-
-def _backfit_in_memory(cells: DataFrame, factors: Sequence[str], sweeps: int) -> DataFrame:
-    table = cells.toArrow()
-    sales, unexplained = table["sales"].to_numpy(), table["log_sum"].to_numpy().copy()
-    levels = {factor: table[factor].combine_chunks().dictionary_encode() for factor in factors}
-    codes = {factor: level.indices.to_numpy() for factor, level in levels.items()}
-    counts = {factor: np.bincount(code, sales) for factor, code in codes.items()}
-    effects = {factor: np.zeros(len(count)) for factor, count in counts.items()}
-    for factor in list(factors) * sweeps:
-        change = np.bincount(codes[factor], unexplained) / counts[factor]
-        effects[factor] += change
-        unexplained -= sales * change[codes[factor]]
-    rows = [
-        (factor, value, int(count), float(effect))
-        for factor, level in levels.items()
-        for value, count, effect in zip(level.dictionary.to_pylist(), counts[factor], effects[factor], strict=True)
-    ]
-    return local_frame(cells.sparkSession, rows, _EFFECT_SCHEMA)
-
-
-def _backfit_with_joins(cells: DataFrame, factors: Sequence[str], sweeps: int) -> DataFrame:
-    effects: dict[str, DataFrame] = {}
-    for factor in list(factors) * sweeps:
-        rest = cells.withColumn("unexplained", F.col("log_sum"))
-        for other in (name for name in effects if name != factor):
-            known = effects[other].select(F.col("factor_value").alias(other), "effect")
-            rest = lookup(rest, known, [other], spread_by="log_sum", key_source=cells)
-            rest = rest.withColumn("unexplained", F.expr("unexplained - sales * effect")).drop("effect")
-        effects[factor] = materialize(
-            rest.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("factor_value")).agg(
-                F.sum("sales").alias("sale_count"), (F.sum("unexplained") / F.sum("sales")).alias("effect")
-            )
+    values = sales.withColumns({factor: F.col(column).cast("string") for factor, column in FACTORS.items()})
+
+    def multipliers() -> DataFrame:
+        effects = backfit(values, list(FACTORS), {"effect": F.log("sale_amt")}, F.lit(1), sweeps)
+        return union_all(
+            rows.select(F.lit(factor), factor, "weight", F.exp("effect")).toDF(*_FACTOR_COLUMNS)
+            for factor, rows in effects.items()
         )
-    return union_all(effects.values())
+
+    return result_only(sales.sparkSession, multipliers)
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:

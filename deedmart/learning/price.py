@@ -6,21 +6,21 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmart.learning.backfit import backfit
 from deedmart.learning.features import SIZE_COLUMNS, described_sales, is_held_out
-from deedmart.session import local_frame
+from deedmart.operators.skew import lookup
 from deedmart.storage.scratch import materialize
 from deedmart.warehouse.market import Market
 
 CATEGORIES = ("sale_year", "sales_type_code", "property_zip_code", "property_class_type_dsc")
 MEASURES = ("lot_size_qty", *SIZE_COLUMNS)
 
-# The most category values that get an effect of their own, which bounds the size of the model.
-MAX_EFFECTS = 2**16
+# The categories hardly depend on each other, so their effects settle within a few sweeps.
+SWEEPS = 3
 
 # Each effect is pulled towards zero as if by this many extra sales.
 PRIOR_SALES = 0.3
@@ -41,19 +41,19 @@ class PriceModel:
     """A ridge regression of log price on year, sale type, zip code, class and log sizes.
 
     Attributes:
-        effects: What each trait, such as ``sale_year=2020``, adds to the log price.
+        effects: Per category, a frame of what each of its values adds to the log price, as ``effect``.
         slopes: The same for knowing a measure, and per unit of its log.
     """
 
     intercept: float
-    effects: Mapping[str, float]
+    effects: Mapping[str, DataFrame]
     slopes: Mapping[str, float]
 
     @classmethod
     def fit(cls, sales: DataFrame) -> PriceModel:
-        """Fit the model in two passes over priced sales. Without any, all its terms are zero.
+        """Fit the model twice on priced sales. Without any, all its terms are zero.
 
-        The second pass discounts the nominal and mistyped prices that the first shows up.
+        The second fit discounts the nominal and mistyped prices that the first shows up.
         """
         inputs = _model_inputs(sales).withColumn("label", F.log("sale_amt"))
         miss = (F.col("label") - F.col("estimate")) / OUTLIER_SCALE
@@ -75,41 +75,48 @@ def _model_inputs(sales: DataFrame) -> DataFrame:
 
 
 def _regress(inputs: DataFrame, weight: Column) -> PriceModel:
-    """One weighted fit. Sales that agree in their traits and roughly in area enter it as a single mean.
+    """One weighted fit, in which every sale and every value of a category counts.
 
-    So the regression's cost depends on the number of such combinations, not on the number of sales.
+    The categories are first taken out of the price and of each size alike. The slopes then follow from the exact
+    sums of products of what remains (Frisch and Waugh, 1933).
     """
-    cells = materialize(
-        inputs.withColumn("weight", weight)
-        .groupBy(*_TRAITS, *_FLAGS, F.floor("log_finished_area").alias("area_band"))
-        .agg(
-            F.sum("weight").alias("sales"),
-            *[(F.sum(F.col("weight") * F.col(name)) / F.sum("weight")).alias(name) for name in [*_LOGS, "label"]],
-        )
-    ).withColumn("traits", F.array(*_TRAITS))
-    support = cells.select(F.explode("traits").alias("trait"), "sales").groupBy("trait").sum("sales")
-    commonest = dict(support.orderBy(F.desc("sum(sales)"), "trait").take(MAX_EFFECTS))
-    if not commonest:
+    numbers = [*_FLAGS, *_LOGS]
+    names, weighted, weight = [*numbers, "label"], inputs.withColumn("weight", weight), F.col("weight")
+    means = weighted.agg(*[(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in names]).first()
+    if means.label is None:
         return PriceModel(0.0, {}, {})
 
-    traits, numbers = sorted(commonest), _FLAGS + _LOGS
-    encoded = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="indicators").transform(cells)
-    examples = VectorAssembler(inputCols=["indicators", *numbers], outputCol="features").transform(encoded)
-    penalty = PRIOR_SALES * len(CATEGORIES) / sum(commonest.values())
-    fit = LinearRegression(weightCol="sales", regParam=penalty, standardization=False).fit(examples)
-    terms = dict(zip(traits + numbers, fit.coefficients.toArray().tolist(), strict=True))
-    return PriceModel(fit.intercept, {name: terms[name] for name in traits}, {name: terms[name] for name in numbers})
+    centred = weighted.withColumns({name: F.col(name) - means[name] for name in names})
+    parts = backfit(centred, _TRAITS, {name: F.col(name) for name in names}, weight, SWEEPS, PRIOR_SALES)
+    rests = _add_effects(centred, parts, {name: -F.col(name) for name in names})
+    products = rests.agg(*[F.sum(weight * F.col(row) * F.col(column)) for row in numbers for column in names]).first()
+    normal = np.reshape(products, (len(numbers), len(names)))
+    solution = np.linalg.solve(normal[:, :-1] + PRIOR_SALES * np.eye(len(numbers)), normal[:, -1])
+    slopes = dict(zip(numbers, solution.tolist(), strict=True))
+
+    effect = (F.col("label") - _sloped(slopes)).alias("effect")
+    intercept = means.label - sum(slope * means[name] for name, slope in slopes.items())
+    return PriceModel(intercept, {trait: rows.select(trait, effect) for trait, rows in parts.items()}, slopes)
+
+
+def _sloped(slopes: Mapping[str, float]) -> Column:
+    return sum((slope * F.col(name) for name, slope in slopes.items()), F.lit(0.0))
+
+
+def _add_effects(inputs: DataFrame, effects: Mapping[str, DataFrame], terms: Mapping[str, Column]) -> DataFrame:
+    """Add to each column in ``terms`` that term of every category's value. A new value adds nothing."""
+    rows = inputs
+    for trait, table in effects.items():
+        added = table.select(trait, F.struct(*[term.alias(name) for name, term in terms.items()]).alias("added"))
+        rows = lookup(rows, added, [trait], spread_by="sales_history_key", key_source=inputs)
+        rows = rows.withColumns({name: F.expr(f"{name} + coalesce(added.{name}, 0)") for name in terms}).drop("added")
+    return rows
 
 
 def _with_estimate(inputs: DataFrame, model: PriceModel) -> DataFrame:
-    """Add the estimated log price. The effects number :data:`MAX_EFFECTS` at most, so they are broadcast."""
-    effects = local_frame(inputs.sparkSession, model.effects.items(), "trait string, effect double")
-    sized = sum((slope * F.col(name) for name, slope in model.slopes.items()), F.lit(model.intercept))
-    estimated = inputs.withColumn("estimate", sized)
-    for trait in _TRAITS:
-        matched = estimated.join(F.broadcast(effects.toDF(trait, "effect")), trait, "left")
-        estimated = matched.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
-    return estimated
+    """Add the estimated log price."""
+    sized = inputs.withColumn("estimate", model.intercept + _sloped(model.slopes))
+    return _add_effects(sized, model.effects, {"estimate": F.col("effect")})
 
 
 def price_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from statistics import fmean, median
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from deedmart.analytics.estimates import approx_price_quantiles, approx_properties_sold
 from deedmart.feeds import INTERIORS, PROPERTIES, SALES
-from deedmart.learning import indexes
 from deedmart.learning.forecast import sales_volume_forecast
-from deedmart.learning.indexes import fit_price_factors, mix_adjusted_price_factors, repeat_sales_index
-from deedmart.learning.price import price_model
+from deedmart.learning.indexes import mix_adjusted_price_factors, repeat_sales_index
+from deedmart.learning.price import CATEGORIES, MEASURES, PriceModel, price_model
 from deedmart.learning.sale_types import sales_type_model
 from deedmart.learning.segments import dwelling_segments
 from deedmart.quality.profiles import frequent_values
@@ -133,11 +133,16 @@ def test_price_factors_equal_backfitting_sale_by_sale(spark, data_dir):
     assert_same_rows(rows_of(mix_adjusted_price_factors(spark, data_dir)), expected)
 
 
-def test_price_factors_of_too_many_cells_are_fitted_with_joins(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(indexes, "MAX_LOCAL_CELLS", 3)
-    sales = select(FACTOR_ROWS, awkward_dir)
-    schema = "sale_year string, property_zip_code string, property_class_type_dsc string, sale_amt double"
-    assert_same_rows(rows_of(fit_price_factors(local_frame(spark, sales, schema), 2)), backfit_sale_by_sale(sales, 2))
+def test_the_price_model_learns_a_rare_category_and_sizes_that_differ_only_slightly(spark):
+    def price(zip_code: str, area: int) -> float:
+        return (2 if zip_code == "rare" else 1) * 100.0 * area
+
+    cases = [(key, "rare" if key < 12 else "common", 1_100 + key % 1_800) for key in range(3_600)]
+    rows = [(*case, price(*case[1:])) for case in cases]
+    sales = local_frame(spark, rows, "sales_history_key int, property_zip_code string, finished_area int, sale_amt double")
+    sales = sales.withColumns({name: F.lit(1) for name in (*CATEGORIES, *MEASURES) if name not in sales.columns})
+    for row in PriceModel.fit(sales).predict(sales).collect():
+        assert row.predicted_amt == pytest.approx(row.sale_amt, rel=0.03)
 
 
 def test_the_price_model_halves_the_error_of_the_yearly_median_without_peeking(spark, small_dir, tmp_path):
