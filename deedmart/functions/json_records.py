@@ -43,9 +43,9 @@ def raw_records(body: Column, fields: Mapping[str, str]) -> Column:
     Spark could fail to read it as a variant, which would leave an earlier value of the field standing.
     """
     names = [source_name(name) for name in fields]
-    before_nested = rf':(?=\s*[\[{{])(?<="(?:{"|".join(names)})"\s{{0,99}}:)'
+    before_nested = rf'("(?:{"|".join(names)})"\s*+:)(?=\s*+[\[{{])'
     members = ", ".join(f"{name}: variant" for name in names)
-    return F.from_json(F.regexp_replace(body, before_nested, ':null,"":'), f"array<struct<{members}>>", STRICT_JSON)
+    return F.from_json(F.regexp_replace(body, before_nested, '$1null,"":'), f"array<struct<{members}>>", STRICT_JSON)
 
 
 def typed_field(record: Column, name: str, kind: str) -> Column:
