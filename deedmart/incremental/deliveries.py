@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.feeds import Feed, ddl
+from deedmart.feeds import POSITION, Feed, ddl
 from deedmart.operators.dedupe import latest_per_key
-from deedmart.operators.numbering import number_rows
-from deedmart.session import run_together
+from deedmart.operators.frames import conform
+from deedmart.operators.numbering import Numbering, number_rows
 from deedmart.storage.commits import CommittedTable
 from deedmart.storage.lake import Lake
-from deedmart.storage.scratch import materialize
+from deedmart.storage.scratch import materialize, releasing_scratch
 from deedmart.warehouse.cleaning import invalid_updates
 
 # A stored row remembers which delivery it came from. Rows of the full pull have nulls, which sort first.
@@ -23,35 +25,78 @@ def stamp(struct: str | None = None) -> Column:
     return F.struct(*[F.col(f"{struct}.{name}" if struct else name).alias(name) for name in STAMP_FIELDS])
 
 
-def superseding(deliveries: DataFrame, table: CommittedTable, before: int | None = None) -> DataFrame:
+def superseding(deliveries: DataFrame, table: CommittedTable) -> DataFrame:
     """Each key's latest delivery if it is newer than the table's row, which is added as the struct ``stored``.
 
-    The table has a single key column, and is taken as it was ``before`` a commit if one is given.
+    The table has a single key column.
     """
     (key,) = table.keys
     # Stored, so that Spark knows how few they are.
     winners = materialize(latest_per_key(deliveries, [key]))
-    touched = table.read(before, among=winners.select(key))
+    touched = table.read(among=winners.select(key))
     return winners.join(touched.select(key, F.struct("*").alias("stored")), key, "left").where(
         F.col("stored").isNull() | (stamp() > stamp("stored"))
     )
 
 
+def load_with_keys(table: CommittedTable, records: DataFrame, sur_key: str, constants: Mapping[str, Column]) -> None:
+    """Start a table from the cleaned records of a full pull, numbered from 0 in feed order, unless it is started."""
+    if table.next_commit():
+        return
+    with releasing_scratch():
+        stored = materialize(records)
+        numbering = Numbering(stored, POSITION)
+        fields = {field.name: field.dataType.simpleString() for field in table.schema}
+        loaded = conform(numbering.number(stored, sur_key).withColumns(constants), fields)
+        table.commit(loaded, 0, keys_given=numbering.count)
+
+
 def commit_with_new_keys(table: CommittedTable, changes: DataFrame, sur_key: str, needs_key: Column) -> None:
-    """Commit changed rows. Those that need a surrogate key get the next unused numbers, in order of arrival."""
-    changes, highest = run_together(table.spark, [lambda: materialize(changes), lambda: table.highest(sur_key, -1)])
-    numbered = number_rows(changes.where(needs_key), "update_id", sur_key, start=highest + 1)
-    table.commit(changes.where(~needs_key).unionByName(numbered), table.next_commit())
+    """Commit stored changes. Those that need a surrogate key get the next unused numbers, in order of arrival."""
+    given, takers = table.notes().get("keys_given", 0), changes.where(needs_key)
+    numbering = Numbering(takers, "update_id")
+    rows = changes.where(~needs_key).unionByName(numbering.number(takers, sur_key, start=given))
+    table.commit(rows, table.next_commit(), keys_given=given + numbering.count)
+
+
+def commit_with_gapless_keys(table: CommittedTable, changes: DataFrame, sur_key: str, holds_key: Column) -> None:
+    """Commit stored changes so that the rows that ``holds_key`` selects have exactly the keys from 0 on.
+
+    Numbers that rows give up go to those that need one, and then to the holders of the highest numbers.
+    """
+    key = F.col(sur_key)
+    freed, needs_key = ~holds_key & key.isNotNull(), holds_key & key.isNull()
+    freed_count, needed_count = changes.agg(F.count_if(freed), F.count_if(needs_key)).first()
+    given = table.notes().get("keys_given", 0)
+    end = given + needed_count - freed_count
+    vacancies = changes.where(freed & (key < end)).select(sur_key).union(table.spark.range(given, end))
+    if end < given:
+        changes = changes.unionByName(materialize(table.read().where(key >= end).join(changes, table.keys, "anti")))
+
+    moves = holds_key & (key.isNull() | (key >= end))
+    takers = number_rows(changes.where(moves).drop(sur_key), "update_id", "turn")
+    moved = takers.join(number_rows(vacancies, sur_key, "turn"), "turn").drop("turn")
+    staying = changes.where(~moves).withColumn(sur_key, F.when(holds_key, key))
+    table.commit(staying.unionByName(moved), table.next_commit(), keys_given=end)
+
+
+def commit_unseen(table: CommittedTable, deliveries: DataFrame, number: int) -> DataFrame:
+    """Commit to a table keyed by ``update_id`` the deliveries that it lacks, once each, and return those.
+
+    Copies are thinned out before the shuffle, so that a flood of them never reaches one task.
+    """
+    seen = table.read(among=deliveries.select("update_id"))
+    table.commit(deliveries.select(*table.schema.names).distinct().join(seen, "update_id", "anti"), number)
+    return table.read_commit(number)
 
 
 def refused_deliveries(lake: Lake, feed: Feed) -> CommittedTable:
     """The quarantine of a feed's invalid deliveries."""
     schema = ddl({**feed.update_fields, "reason": "string"})
-    return CommittedTable(lake.spark, lake.path("quarantine", feed.updates_table), schema)
+    return CommittedTable(lake.spark, lake.path("quarantine", feed.updates_table), schema, ["update_id"])
 
 
 def quarantine_invalid(lake: Lake, feed: Feed, updates: DataFrame) -> None:
     """Set each invalid delivery aside once, however often it is merged."""
     refused = refused_deliveries(lake, feed)
-    unseen = invalid_updates(updates, feed).distinct().join(refused.read(), "update_id", "anti")
-    refused.commit(unseen, refused.next_commit())
+    commit_unseen(refused, invalid_updates(updates, feed), refused.next_commit())

@@ -8,19 +8,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedmart.feeds import INTERIORS, PARCEL, POSITION, PROPERTIES, SALES, Feed, ddl
+from deedmart.feeds import INTERIORS, PARCEL, PROPERTIES, SALES, Feed, ddl
 from deedmart.functions.dates import literal_day
-from deedmart.incremental.deliveries import STAMP_FIELDS, commit_with_new_keys, quarantine_invalid, stamp
+from deedmart.incremental.deliveries import (
+    STAMP_FIELDS,
+    commit_with_gapless_keys,
+    commit_with_new_keys,
+    load_with_keys,
+    quarantine_invalid,
+    stamp,
+)
 from deedmart.operators.dedupe import latest_per_key
-from deedmart.operators.frames import conform
-from deedmart.operators.numbering import number_rows
 from deedmart.operators.sequences import as_of_day
 from deedmart.operators.skew import lookup
 from deedmart.session import run_together
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.storage.commits import CommittedTable
 from deedmart.storage.lake import Lake
-from deedmart.storage.scratch import materialize
+from deedmart.storage.scratch import materialize, releasing_scratch
 from deedmart.warehouse.cleaning import clean, valid_updates
 from deedmart.warehouse.dimensions import OPEN_ENDED, PROPERTY_COLUMNS
 
@@ -30,14 +35,20 @@ class DimensionHistory:
 
     The table holds the last record fetched for each key on each day, and marks those that differ from the
     one before as versions. Unchanged re-sends are kept too: if a late delivery slips in before one, the
-    re-send turns out to be a change back. A surrogate key, once given, stays with its key and day.
+    re-send turns out to be a change back. Likewise, a version can turn out to be a mere re-send.
+
+    So surrogate keys can be either stable or ``gapless``. A stable key stays with its natural key and day for good.
+    With gapless keys, the number of a lapsed version is handed on; those of the full pull still never change.
     """
 
-    def __init__(self, lake: Lake, feed: Feed, columns: Iterable[str], sur_key: str, loaded_on: date) -> None:
+    def __init__(
+        self, lake: Lake, feed: Feed, columns: Iterable[str], sur_key: str, loaded_on: date, gapless: bool = False
+    ) -> None:
         self.lake = lake
         self.feed = feed
         self.sur_key = sur_key
         self.loaded_on = loaded_on
+        self.gapless = gapless
         source = {name: "bigint" if name == PARCEL else feed.fields[name] for name in columns}
         self._values = [name for name in source if name != feed.key]
         self._shown = {**source, "expiration_date": "date", "effective_date": "date", sur_key: "bigint"}
@@ -47,29 +58,27 @@ class DimensionHistory:
 
     def load(self, records: DataFrame) -> None:
         """Store the cleaned records of the full pull as first versions, unless the table has been loaded."""
-        if self._table.commits():
-            return
-        versions = number_rows(materialize(records), POSITION, self.sur_key).withColumns(
-            {
-                "effective_date": literal_day(self.loaded_on),
-                "expiration_date": literal_day(OPEN_ENDED),
-                "is_version": F.lit(True),
-            }
-        )
-        self._table.commit(conform(versions, self._fields), 0)
+        first_version = {
+            "effective_date": literal_day(self.loaded_on),
+            "expiration_date": literal_day(OPEN_ENDED),
+            "is_version": F.lit(True),
+        }
+        load_with_keys(self._table, records, self.sur_key, first_version)
 
     def merge(self, updates: DataFrame) -> None:
         """Work the raw deliveries fetched after the day of the full pull into the history of their keys."""
         fetched = valid_updates(updates, self.feed).withColumn("effective_date", F.to_date("fetched_at"))
-        changes = self._changed_rows(fetched.where(F.col("effective_date") > literal_day(self.loaded_on)))
-        needs_key = F.col("is_version") & F.col(self.sur_key).isNull()
-        run_together(
-            self.lake.spark,
-            [
-                lambda: commit_with_new_keys(self._table, changes, self.sur_key, needs_key),
-                lambda: quarantine_invalid(self.lake, self.feed, updates),
-            ],
-        )
+        later = fetched.where(F.col("effective_date") > literal_day(self.loaded_on))
+
+        @releasing_scratch()
+        def commit() -> None:
+            changes, is_version = materialize(self._changed_rows(later)), F.col("is_version")
+            if self.gapless:
+                commit_with_gapless_keys(self._table, changes, self.sur_key, is_version)
+            else:
+                commit_with_new_keys(self._table, changes, self.sur_key, is_version & F.col(self.sur_key).isNull())
+
+        run_together(self.lake.spark, [commit, lambda: quarantine_invalid(self.lake, self.feed, updates)])
 
     def read(self) -> DataFrame:
         """One row per version."""
@@ -105,12 +114,12 @@ class DimensionHistory:
 
 
 def interior_history(lake: Lake, loaded_on: date = PULL_DATE) -> DimensionHistory:
-    """The lake's history of dwelling interiors."""
-    return DimensionHistory(lake, INTERIORS, INTERIORS.fields, "dwellings_interior_sur_key", loaded_on)
+    """The lake's history of dwelling interiors, with gapless surrogate keys."""
+    return DimensionHistory(lake, INTERIORS, INTERIORS.fields, "dwellings_interior_sur_key", loaded_on, gapless=True)
 
 
 def property_history(lake: Lake, loaded_on: date = PULL_DATE) -> DimensionHistory:
-    """The lake's history of properties."""
+    """The lake's history of properties, with stable surrogate keys that a fact can refer to."""
     return DimensionHistory(lake, PROPERTIES, PROPERTY_COLUMNS, "property_sur_key", loaded_on)
 
 

@@ -7,16 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmart.feeds import POSITION, SALES, ddl
+from deedmart.feeds import SALES, ddl
 from deedmart.functions.dates import literal_day
-from deedmart.incremental.deliveries import STAMP_FIELDS, commit_with_new_keys, quarantine_invalid, superseding
-from deedmart.operators.frames import conform
-from deedmart.operators.numbering import number_rows
+from deedmart.incremental.deliveries import (
+    STAMP_FIELDS,
+    commit_with_new_keys,
+    load_with_keys,
+    quarantine_invalid,
+    superseding,
+)
 from deedmart.session import run_together
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.storage.commits import CommittedTable
 from deedmart.storage.lake import Lake
-from deedmart.storage.scratch import materialize
+from deedmart.storage.scratch import materialize, releasing_scratch
 from deedmart.warehouse.cleaning import clean, valid_updates
 from deedmart.warehouse.dimensions import TYPE_COLUMNS, sales_type_dimension
 from deedmart.warehouse.fact import SUR_KEY
@@ -33,43 +37,45 @@ _FIELDS = {SALES.key: "bigint", SUR_KEY: "bigint", **_VALUES, "merge_action": "s
 
 
 class MergedSales:
-    """The stored sales, one row per key, with what the last change to each was and when it came."""
+    """The stored sales, one row per key, with how each differs from the full pull and since when.
+
+    A delivered sale keeps what was ``loaded`` beside its current values, so it doesn't matter how deliveries are
+    batched: a sale that is changed and changed back counts as unchanged.
+    """
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
-        self._table = CommittedTable(lake.spark, lake.path("merged", "sales"), ddl(_FIELDS | STAMP_FIELDS), [SALES.key])
+        fields = {**_FIELDS, **STAMP_FIELDS, "loaded": f"struct<content: struct<{ddl(_VALUES)}>, etl_date: date>"}
+        self._table = CommittedTable(lake.spark, lake.path("merged", "sales"), ddl(fields), [SALES.key])
 
     def load(self, sales: DataFrame, run_date: date) -> None:
         """Store the cleaned sales of the full pull, unless the table has been loaded."""
-        if self._table.commits():
-            return
-        numbered = number_rows(materialize(sales), POSITION, SUR_KEY)
-        loaded = numbered.withColumns({"merge_action": F.lit("unchanged"), "etl_date": literal_day(run_date)})
-        self._table.commit(conform(loaded, _FIELDS | STAMP_FIELDS), 0)
+        unchanged = {"merge_action": F.lit("unchanged"), "etl_date": literal_day(run_date)}
+        load_with_keys(self._table, sales, SUR_KEY, unchanged)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply raw deliveries. The latest per sale replaces all its values; older and repeated ones do nothing.
 
         Known sales keep their surrogate key and new ones take the following numbers.
         """
-        newer = superseding(valid_updates(updates, SALES), self._table)
-        is_same = F.struct(*_VALUES) == F.struct(*[f"stored.{name}" for name in _VALUES])
-        action = F.when(F.col("stored").isNull(), "inserted").when(~is_same, "updated")
-        changes = newer.select(
-            SALES.key,
-            f"stored.{SUR_KEY}",
-            *_VALUES,
-            F.coalesce(action, "stored.merge_action").alias("merge_action"),
-            F.when(action.isNull(), F.col("stored.etl_date")).otherwise(F.to_date("fetched_at")).alias("etl_date"),
-            *STAMP_FIELDS,
-        )
-        run_together(
-            self.lake.spark,
-            [
-                lambda: commit_with_new_keys(self._table, changes, SUR_KEY, F.col(SUR_KEY).isNull()),
-                lambda: quarantine_invalid(self.lake, SALES, updates),
-            ],
-        )
+        as_stored = F.struct(F.struct(*[f"stored.{name}" for name in _VALUES]).alias("content"), "stored.etl_date")
+        is_as_loaded = F.col("stored").isNotNull() & F.col("stored.update_id").isNull()
+        loaded = F.when(is_as_loaded, as_stored).otherwise(F.col("stored.loaded"))
+        is_same = F.struct(*_VALUES) == loaded["content"]
+        derived = {
+            SUR_KEY: F.col("stored")[SUR_KEY],
+            "merge_action": F.when(loaded.isNull(), "inserted").when(is_same, "unchanged").otherwise("updated"),
+            "etl_date": F.when(is_same, loaded["etl_date"]).otherwise(F.to_date("fetched_at")),
+            "loaded": loaded,
+        }
+
+        @releasing_scratch()
+        def commit() -> None:
+            newer = superseding(valid_updates(updates, SALES), self._table)
+            changes = materialize(newer.withColumns(derived).select(*self._table.schema.names))
+            commit_with_new_keys(self._table, changes, SUR_KEY, F.col(SUR_KEY).isNull())
+
+        run_together(self.lake.spark, [commit, lambda: quarantine_invalid(self.lake, SALES, updates)])
 
     def read(self) -> DataFrame:
         """The current sales."""
@@ -83,16 +89,18 @@ class GrowingSalesTypes:
         schema = "sales_type_code string, sales_type_dsc string, sales_type_key int, is_new boolean"
         self._table = CommittedTable(lake.spark, lake.path("merged", "sales_types"), schema)
 
+    @releasing_scratch()
     def load(self, sales: DataFrame) -> None:
         """Store the types of the full pull's cleaned sales, unless the table has been loaded."""
-        if not self._table.commits():
+        if not self._table.next_commit():
             self._table.commit(sales_type_dimension(sales).withColumn("is_new", F.lit(False)), 0)
 
+    @releasing_scratch()
     def merge(self, updates: DataFrame) -> None:
         """Add the unknown types of the valid deliveries, numbered on in order of arrival."""
         delivered = valid_updates(updates, SALES).groupBy(*TYPE_COLUMNS).agg(F.min("update_id").alias("update_id"))
         unknown = delivered.join(self.read(), list(TYPE_COLUMNS), "anti")
-        added = sales_type_dimension(unknown, "update_id", self._table.highest("sales_type_key", 0) + 1)
+        added = sales_type_dimension(unknown, "update_id", self.read().count() + 1)
         self._table.commit(added.withColumn("is_new", F.lit(True)), self._table.next_commit())
 
     def read(self) -> DataFrame:

@@ -15,6 +15,7 @@ from deedmart.operators.skew import join_matching_nulls
 from deedmart.sources.extract import Extract
 from deedmart.storage.commits import CommittedTable
 from deedmart.storage.lake import Lake
+from deedmart.storage.scratch import releasing_scratch
 from deedmart.warehouse.cleaning import clean, valid_updates
 
 
@@ -34,33 +35,44 @@ class RunningTotals:
             **STAMP_FIELDS,
             **self._contribution,
             "replaced": f"struct<{ddl(self._contribution)}>",
-            "step": "bigint",
         }
         totals_fields = {**cell, "sale_count": "bigint", "amount_sum": TOTAL_TYPE}
         self._ledger = CommittedTable(lake.spark, lake.path(name, "ledger"), ddl(self._ledger_fields), [SALES.key])
         self._totals = CommittedTable(lake.spark, lake.path(name, "totals"), ddl(totals_fields), self._cell)
+        self._opening = CommittedTable(lake.spark, lake.path(name, "opening"), ddl(totals_fields))
 
     def load(self, sales: DataFrame) -> None:
         """Start from the sales of a full pull, one row per sale, unless the totals have been started."""
         self._commit(sales, 0)
+        if self._totals.next_commit() == 1:
+            self._opening.commit(self.read(), 0)
 
+    @releasing_scratch()
     def apply(self, deliveries: DataFrame, step: int | None = None) -> None:
         """Count valid deliveries in. Repeated and outdated ones change nothing, and neither does a repeated step."""
         step = self._ledger.next_commit() if step is None else step
         replaced = F.when(F.col("stored").isNotNull(), F.struct(*[f"stored.{name}" for name in self._contribution]))
-        self._commit(superseding(deliveries, self._ledger, before=step).withColumn("replaced", replaced), step)
+        self._commit(superseding(deliveries, self._ledger).withColumn("replaced", replaced), step)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The cells that have sales, now or before a given step."""
-        return self._totals.read(before).where(F.col("sale_count") > 0)
+    def read(self) -> DataFrame:
+        """The cells that have sales."""
+        return self._totals.read().where(F.col("sale_count") > 0)
+
+    def as_loaded(self) -> DataFrame:
+        """The totals of the full pull alone."""
+        return self._opening.read()
 
     def _commit(self, contributions: DataFrame, step: int) -> None:
-        self._ledger.commit(conform(contributions.withColumn("step", F.lit(step)), self._ledger_fields), step)
-        for pending in sorted(set(self._ledger.commits()) - set(self._totals.commits())):
-            self._move_totals(pending)
+        self._catch_up()
+        self._ledger.commit(conform(contributions, self._ledger_fields), step)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        if (steps := self._ledger.next_commit()) > self._totals.next_commit():
+            self._move_totals(steps - 1)
 
     def _move_totals(self, step: int) -> None:
-        changes = self._ledger.read_commit(step).where(F.col("step") == step)
+        changes = self._ledger.read_commit(step)
         added = changes.select(*self._contribution, F.lit(1).alias("sign"))
         removed = changes.where(F.col("replaced").isNotNull()).select("replaced.*", F.lit(-1).alias("sign"))
         signed_amount = F.when(F.col("sign") > 0, F.col("sale_amt")).otherwise(-F.col("sale_amt"))
@@ -69,7 +81,7 @@ class RunningTotals:
             .groupBy(*self._cell)
             .agg(F.sum("sign").alias("count_move"), F.sum(signed_amount).alias("amount_move"))
         )
-        moved = join_matching_nulls(moves, self._totals.read(before=step), self._cell, "left").select(
+        moved = join_matching_nulls(moves, self._totals.read(), self._cell, "left").select(
             *self._cell,
             (F.coalesce("sale_count", F.lit(0)) + F.col("count_move")).alias("sale_count"),
             (or_zero("amount_sum") + or_zero("amount_move")).alias("amount_sum"),
@@ -89,7 +101,7 @@ def monthly_totals_restate(spark: SparkSession, data_dir: str, root: str | None
     totals.load(with_sale_month(clean(extract.feed(SALES), SALES)))
     totals.apply(with_sale_month(valid_updates(extract.updates(SALES), SALES)))
 
-    old = totals.read(before=1).toDF("sale_month", "old_count", "old_amount")
+    old = totals.as_loaded().toDF("sale_month", "old_count", "old_amount")
     new = totals.read().toDF("sale_month", "new_count", "new_amount")
     both = old.join(new, "sale_month", "full").fillna(0)
     return both.withColumn("restated", F.expr("old_count != new_count or old_amount != new_amount"))

@@ -1,18 +1,20 @@
-"""Evening out work: finding hot keys, a lookup join that spreads them, and dealing out costly rows."""
+"""Evening out work: finding hot keys, joins that spread them, and dealing out costly rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.session import shuffle_partitions
+from deedmart.session import local_frame, shuffle_partitions
 
 # A key with fewer rows than this is cheaper to leave in one task than to split.
 MIN_HOT_ROWS = 50_000
 SIGHTINGS_PER_HOT_KEY = 250
 SLICES_PER_PARTITION = 4
+CELLS_PER_PARTITION = 32
 
 # A lookup follows the session's broadcast threshold within these bounds. So a tiny table such as the class list is
 # always broadcast, and one that could swell beyond a few hundred MB once decompressed is never forced to be.
@@ -79,6 +81,39 @@ def lookup(
     return joined.drop("_slice")
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join on ``keys`` that may repeat on either side or on both. Each side is read twice.
+
+    A key's load is its rows plus the product of its two counts. A key that would fill a quarter of an average
+    partition gets a grid of cells in proportion to its load: a left row visits one row of the grid and a right row
+    one column, so each pair meets once. ``spread_by`` names a column of each side with many values within a key.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    slots, fingerprint = partitions * SLICES_PER_PARTITION, F.xxhash64(*keys).alias("_key")
+    sides = left.select(fingerprint, F.lit(True).alias("is_left")).union(right.select(fingerprint, F.lit(False)))
+    counts = sides.groupBy("_key").agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
+    loads = counts.rollup("_key").agg(F.expr("sum(double(m) * n + m + n)").alias("load"), F.sum("m"), F.sum("n"))
+    heaviest = {key: sizes for key, *sizes in loads.orderBy(F.desc("load")).take(slots + 1)}
+    total, *_ = heaviest.pop(None, [0])
+
+    grids = []
+    for key, (load, m, n) in heaviest.items():
+        if load * slots >= total:
+            cells = CELLS_PER_PARTITION * partitions * load / total
+            height = max(1, round(min(math.sqrt(cells * m / max(n, 1)), cells, m)))
+            grids.append((key, height, max(1, round(min(cells / height, n)))))
+    shapes = F.broadcast(local_frame(left.sparkSession, grids, "_key bigint, _rows int, _columns int"))
+
+    def dealt(rows: DataFrame, spread: str, own: str, other: str) -> DataFrame:
+        shaped = rows.select("*", fingerprint).join(shapes, "_key", "left").fillna(1, [own, other]).drop("_key")
+        every_other = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        cell = {own: F.pmod(F.xxhash64(spread), own).cast("int"), other: every_other}
+        return shaped.withColumns(cell).repartition(partitions, *keys, "_rows", "_columns")
+
+    left, right = dealt(left, spread_by[0], "_rows", "_columns"), dealt(right, spread_by[1], "_columns", "_rows")
+    return left.join(right, [*keys, "_rows", "_columns"]).drop("_rows", "_columns")
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null equals null."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -1,12 +1,15 @@
-"""A Parquet table that changes in numbered, all-or-nothing steps."""
+"""A Parquet table that changes in numbered, all-or-nothing steps, each of which costs what it changes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from deedmart.operators.dedupe import first_per_key
 from deedmart.operators.skew import join_matching_nulls
@@ -14,116 +17,221 @@ from deedmart.session import local_frame
 from deedmart.storage import files
 from deedmart.storage.parquet import write_parquet
 
-# A keyed table is written out in full once readers would have to combine this many commits.
-MAX_OPEN_COMMITS = 32
+# A key range is split into ranges of about this size once it has grown to twice that.
+RANGE_BYTES = 256 * 2**20
+# The latest parts of a range are folded into one when it has more than this many.
+MAX_PARTS = 8
+# How many states of a table stay readable, the current one included.
+KEPT_STATES = 2
 
-_CHANGES = "_CHANGES"
-_SNAPSHOT = "_SNAPSHOT"
+_MANIFEST = "_MANIFEST"
+_LOWEST = -(2**63)
+
+
+class _Range(NamedTuple):
+    """The keys from ``low`` up to the next range, as folders with their sizes, oldest first."""
+
+    low: int
+    parts: dict[str, int]
+    size_when_split: int = 0
+
+
+@dataclass(frozen=True)
+class _State:
+    """What a table consists of after commit ``number``, whose own rows lie in the folders ``changes``."""
+
+    number: int = -1
+    ranges: Sequence[_Range] = (_Range(_LOWEST, {}),)
+    changes: Sequence[str] = ()
+    notes: Mapping = field(default_factory=dict)
+
+    def folders(self) -> set[str]:
+        return {*self.changes, *(part for key_range in self.ranges for part in key_range.parts)}
 
 
 class CommittedTable:
-    """A folder of ``commit=<n>`` sub-folders, each of which counts only once its marker file is there.
+    """A folder with one sub-folder per commit, which counts only once its manifest is there.
 
     A writer that stops halfway leaves the table as it was, and repeating a finished commit number does
     nothing, which makes the table an exactly-once sink for micro-batches. It takes one writer at a time.
 
-    Without ``keys`` a commit appends rows. With ``keys`` it holds only the rows that changed, one per key,
-    and these replace the earlier rows of their keys, so a small merge never rewrites a large table.
+    Without ``keys`` a commit appends rows. With ``keys`` it holds only the rows that changed, one per key, and
+    these replace the earlier rows of their keys. Rows lie in ranges of the first key, and neither a commit nor a
+    read of a few keys touches the other ranges.
+
+    A writer removes the superseded files that it wrote itself. :meth:`unused_folders` lists those of earlier runs.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str | StructType,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType, keys: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.keys = list(keys)
-        self.partition_by = list(partition_by)
-
-    def commits(self) -> list[int]:
-        """The numbers of the finished commits, in order."""
-        return sorted(self._markers())
+        self._own: dict[files.OwnFolder, set[str]] = {}
 
     def next_commit(self) -> int:
         """The number after the last finished commit; 0 for a new table."""
-        return max(self._markers(), default=-1) + 1
+        return max(self._manifests(), default=-1) + 1
+
+    def notes(self) -> Mapping:
+        """The latest value of everything that commits have noted."""
+        return self._state().notes
 
-    def commit(self, rows: DataFrame, number: int) -> None:
-        """Add ``rows`` as commit ``number``, unless that commit is already finished."""
-        markers = self._markers()
-        if number in markers:
+    def commit(self, rows: DataFrame, number: int, **notes: object) -> None:
+        """Add ``rows`` as commit ``number``, with a few ``notes``, unless the table has already got that far."""
+        state = self._state()
+        if number <= state.number:
             return
-        if number < max(markers, default=0):
-            raise ValueError(f"commit {number} would come before the last commit of {self.folder}")
-        rows, marker = rows.to(self.schema.toNullable()), _CHANGES
-        if self.keys and len(_open_commits(markers)) >= MAX_OPEN_COMMITS:
-            rows, marker = self._overlay(self.read(), rows), _SNAPSHOT
-        write_parquet(rows, self._path(number), self.partition_by)
-        files.create_text(self.spark, f"{self._path(number)}/{marker}")
+        own = files.OwnFolder(self.spark, self.folder, f"{number:012d}")
+        self._own[own] = set()
+        stamped = rows.to(self.schema).withColumn("_commit", F.lit(number).cast("bigint"))
+        written = self._write(stamped, own, "changes", [key_range.low for key_range in state.ranges])
+        ranges = [old._replace(parts=old.parts | written.get(old.low, {})) for old in state.ranges]
+        changes = [part for parts in written.values() for part in parts]
+        state = _State(number, self._compact(ranges, own), changes, {**state.notes, **notes})
+        files.create_text(self.spark, f"{own.path}/{_MANIFEST}", json.dumps(asdict(state)))
+        self._remove_own_superseded()
 
     def commit_batch(self, batch: DataFrame, number: int) -> None:
         """Commit the output of a stateful micro-batch.
 
         A batch that is replayed after its commit is still run through, since only that saves its state.
         """
-        if number in self._markers():
+        if number < self.next_commit():
             batch.write.format("noop").mode("overwrite").save()
         else:
             self.commit(batch, number)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a given commit.
+        """The table as it is now, or as it was before one of its latest commits.
 
-        ``among`` has some or all of the key columns and limits the result to its keys. That happens before the
-        commits are combined, so for few keys the table is scanned but not shuffled.
+        ``among`` has the first key column and perhaps more, and limits the result to its keys. Only their ranges
+        are read, and these are narrowed before their parts are combined.
         """
-        markers = {number: marker for number, marker in self._markers().items() if before is None or number < before}
-        numbers = _open_commits(markers)
-
-        def scan(part: Sequence[int]) -> DataFrame:
-            return self._scan(part) if among is None else self._scan(part).join(among, among.columns, "semi")
-
-        if not numbers:
-            return local_frame(self.spark, [], self.schema)
-        if not self.keys or len(numbers) == 1:
-            return scan(numbers).select(*self.schema.names)
-        changes = scan(numbers[1:])
-        if len(numbers) > 2:
-            changes = first_per_key(changes, self.keys, [F.desc("commit")])
-        return self._overlay(scan(numbers[:1]), changes).select(*self.schema.names)
+        ranges = self._state(before).ranges
+        if among is not None and len(ranges) > 1:
+            lows = among.select(self._range_of([key_range.low for key_range in ranges])).distinct()
+            touched = {low for (low,) in lows.collect()}
+            ranges = [key_range for key_range in ranges if key_range.low in touched]
+        return self._combine([list(key_range.parts) for key_range in ranges], among).select(*self.schema.names)
 
     def read_commit(self, number: int) -> DataFrame:
-        """The rows that one commit wrote: its changes, and every other row too if it was written in full."""
-        return self._scan([number]).drop("commit")
-
-    def highest(self, column: str, default: int) -> int:
-        """The highest value of an integer column, found without working out which rows have been replaced."""
-        numbers = _open_commits(self._markers())
-        value = self._scan(numbers).agg(F.max(column)).first()[0] if numbers else None
-        return default if value is None else value
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/commit={number}"
-
-    def _markers(self) -> dict[int, str]:
-        found = files.find(self.spark, self.folder, f"commit=*/{{{_CHANGES},{_SNAPSHOT}}}")
-        return {int(number): marker for number, marker in (path.removeprefix("commit=").split("/") for path in found)}
-
-    def _scan(self, numbers: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("commit", LongType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, numbers)).select(*schema.names)
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return join_matching_nulls(base, changes.select(*self.keys), self.keys, "anti").unionByName(changes)
-
-
-def _open_commits(markers: dict[int, str]) -> list[int]:
-    """The commits that a reader needs: the last one written in full and all after it."""
-    start = max((number for number, marker in markers.items() if marker == _SNAPSHOT), default=0)
-    return sorted(number for number in markers if number >= start)
+        """The rows that one of the latest commits added or changed."""
+        return self._scan(self._state(number + 1).changes).select(*self.schema.names)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no readable state needs. They may be deleted while nobody writes to the table."""
+        stored = set(files.find(self.spark, self.folder, "*/*/_range=*"))
+        return [f"{self.folder}/{part}" for part in sorted(stored - self._needed())]
+
+    def _manifests(self) -> dict[int, str]:
+        return {int(path.partition("-")[0]): path for path in files.find(self.spark, self.folder, f"*/{_MANIFEST}")}
+
+    def _state(self, before: int | None = None) -> _State:
+        manifests = self._manifests()
+        earlier = [path for number, path in manifests.items() if before is None or number < before]
+        if len(manifests) - len(earlier) >= KEPT_STATES:
+            raise LookupError(f"{self.folder} no longer has its state before commit {before}")
+        return self._load(earlier[-1]) if earlier else _State()
+
+    def _load(self, manifest: str) -> _State:
+        stored = json.loads(files.read_text(self.spark, f"{self.folder}/{manifest}"))
+        return _State(**stored | {"ranges": [_Range(*key_range) for key_range in stored["ranges"]]})
+
+    def _needed(self) -> set[str]:
+        manifests = list(self._manifests().values())[-KEPT_STATES:]
+        return set(manifests).union(*(self._load(manifest).folders() for manifest in manifests))
+
+    def _remove_own_superseded(self) -> None:
+        needed = self._needed()
+        for own, parts in list(self._own.items()):
+            if parts & needed or f"{own.name}/{_MANIFEST}" in needed:
+                for part in parts - needed:
+                    own.remove(part.removeprefix(own.name))
+                parts &= needed
+            else:
+                own.remove()
+                del self._own[own]
+
+    def _position(self) -> Column:
+        """Where a row lies among the ranges: at its first key if that is an integer, else at the key's hash."""
+        key = self.keys[0]
+        if isinstance(self.schema[key].dataType, IntegralType):
+            return F.coalesce(F.col(key).cast("bigint"), F.lit(_LOWEST))
+        return F.xxhash64(key)
+
+    def _range_of(self, lows: Sequence[int]) -> Column:
+        """The last of the sorted ``lows`` that is not beyond a row's position, by binary search."""
+        if len(lows) == 1:
+            return F.lit(lows[0])
+        table = F.from_json(F.lit(json.dumps(lows)), "array<bigint>")
+
+        def advance(place: Column, step: Column) -> Column:
+            return F.when(F.get(table, place + step) <= self._position(), place + step).otherwise(place)
+
+        steps = F.lit([2**bit for bit in reversed(range(len(lows).bit_length()))])
+        return table[F.aggregate(steps, F.lit(0), advance)]
+
+    def _write(self, rows: DataFrame, own: files.OwnFolder, name: str, lows: list[int]) -> dict[int, dict[str, int]]:
+        """Write one part for each range that has rows, and return it with its size under the range's ``low``."""
+        placed = rows.withColumn("_range", self._range_of(lows))
+        write_parquet(placed.hint("rebalance", "_range") if len(lows) > 1 else placed, f"{own.path}/{name}", ["_range"])
+        sizes = files.folder_sizes(self.spark, self.folder, f"{own.name}/{name}/_range=*")
+        self._own[own] |= sizes.keys()
+        return {int(part.rpartition("=")[2]): {part: size} for part, size in sizes.items()}
+
+    def _compact(self, ranges: list[_Range], own: files.OwnFolder) -> list[_Range]:
+        """Split the ranges that have grown too large, and fold the latest parts of those that have too many."""
+        sizes = {low: sum(parts.values()) for low, parts, _ in ranges}
+        large = {low for low, _, before in ranges if self.keys and sizes[low] > 2 * max(RANGE_BYTES, before)}
+        folded = {low: list(parts) if low in large else self._parts_to_fold(parts) for low, parts, _ in ranges}
+        if not any(folded.values()):
+            return ranges
+        lows = list(sizes)
+        if large:
+            pieces = {low: sizes[low] // RANGE_BYTES for low in large}
+            lows = sorted({*lows, *self._borders(self._scan(p for low in large for p in folded[low]), lows, pieces)})
+        written = self._write(self._combine(list(folded.values())), own, "folded", lows)
+
+        result = {low: _Range(low, written.get(low, {}), sum(written.get(low, {}).values())) for low in lows}
+        for old in (key_range for key_range in ranges if key_range.low not in large):
+            rest = {part: size for part, size in old.parts.items() if part not in folded[old.low]}
+            result[old.low] = old._replace(parts=rest | written.get(old.low, {}))
+        return list(result.values())
+
+    def _parts_to_fold(self, parts: Mapping[str, int]) -> list[str]:
+        """A part is rewritten only once the later ones add up to a quarter of it, so each row moves but a few times."""
+        sizes = {part: size for part, size in parts.items() if self.keys or size < RANGE_BYTES}
+        if len(sizes) <= MAX_PARTS:
+            return []
+        names, amounts = list(sizes), list(sizes.values())
+        return names[next((n for n, size in enumerate(amounts) if size <= 4 * sum(amounts[n + 1 :])), -2) :]
+
+    def _borders(self, rows: DataFrame, lows: list[int], pieces: Mapping[int, int]) -> Iterable[int]:
+        """The positions that cut each of the given ranges into its number of ``pieces``."""
+        finest = max(pieces.values())
+        shares = F.from_json(F.lit(json.dumps([n / finest for n in range(finest)])), "array<double>")
+        quantiles = F.percentile_approx(self._position(), shares, max(10_000, 4 * finest))
+        for low, positions in rows.groupBy(self._range_of(lows)).agg(quantiles).collect():
+            yield from (positions[n * finest // pieces[low]] for n in range(1, pieces[low]))
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("_commit", LongType())])
+        if paths := [f"{self.folder}/{part}" for part in parts]:
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return local_frame(self.spark, [], schema)
+
+    def _combine(self, stacks: Sequence[list[str]], among: DataFrame | None = None) -> DataFrame:
+        """The rows in force in several ranges, each given as its parts from the oldest to the latest."""
+
+        def scan(layers: slice) -> DataFrame:
+            rows = self._scan(part for stack in stacks for part in stack[layers])
+            return rows if among is None else rows.join(among.distinct(), among.columns, "semi")
+
+        depth = max(map(len, stacks), default=0)
+        if not self.keys or depth < 2:
+            return scan(slice(None))
+        changes = scan(slice(1, None))
+        if depth > 2:
+            changes = first_per_key(changes, self.keys, [F.desc("_commit")])
+        return join_matching_nulls(scan(slice(1)), changes.select(*self.keys), self.keys, "anti").unionByName(changes)

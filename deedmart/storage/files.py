@@ -38,6 +38,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def folder_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes in each of the folders that :func:`find` gives."""
+    system, _ = _locate(spark, folder)
+    paths = {path: _hadoop_path(spark, f"{folder}/{path}") for path in find(spark, folder, pattern)}
+    return {path: system.getContentSummary(location).getLength() for path, location in paths.items()}
+
+
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a new file that readers see either whole or not at all."""
     system, location = _locate(spark, path)
@@ -69,9 +76,9 @@ class OwnFolder:
         self.name = f"{label}-{uuid4().hex}"
         self.path = f"{parent}/{self.name}"
 
-    def remove(self) -> None:
-        """Remove the folder with all that was written to it."""
-        system, location = _locate(self._spark, self.path)
+    def remove(self, below: str = "") -> None:
+        """Remove the folder with all that was written to it, or just the sub-folder ``below``."""
+        system, location = _locate(self._spark, f"{self.path}/{below}")
         system.delete(location, True)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -60,14 +60,14 @@ def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFr
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet.
 
     This cuts the lineage like a checkpoint, and later readers also get column pruning and a true size.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    write_parquet(rows, folder)
+    write_parquet(rows, folder, partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

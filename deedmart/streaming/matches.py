@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deedmart.feeds import INTERIORS, PARCEL, SALES, Feed
 from deedmart.functions.dates import epoch_micros
 from deedmart.functions.text import parcel_number
-from deedmart.operators.skew import lookup
+from deedmart.operators.skew import join_many_to_many
 from deedmart.sources.extract import Extract
 from deedmart.storage.commits import CommittedTable
 from deedmart.storage.lake import Lake
@@ -92,7 +92,7 @@ def _pairs(with_sales: DataFrame, with_interiors: DataFrame) -> DataFrame:
         F.explode(F.array(week, week + MAX_LEAD_MICROS)).alias("week"),
     )
     return (
-        lookup(sales, interiors, [PARCEL, "week"], "inner", spread_by="sale_update_id")
+        join_many_to_many(sales, interiors, [PARCEL, "week"], ("sale_update_id", "interior_update_id"))
         .where((F.col("sale_micros") - F.col("micros")).between(0, MAX_LEAD_MICROS))
         .withColumn("lead_seconds", F.expr("(sale_micros - micros) div 1000000"))
     )

@@ -4,27 +4,34 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.feeds import FEEDS
 from deedmart.functions.text import endpoint_name
 from deedmart.operators.dedupe import first_per_key
-from deedmart.session import run_together
+from deedmart.session import local_frame, run_together
 from deedmart.sources.extract import RESPONSE_SCHEMA, Extract
 from deedmart.sources.objects import describe_responses, failed_responses, readable
 from deedmart.storage.commits import CommittedTable
+from deedmart.storage.files import Journal
 from deedmart.storage.lake import Lake
+from deedmart.storage.parquet import write_parquet
 from deedmart.storage.zones import LANDING
 from deedmart.streaming.runtime import await_all, start, stream_table
 
-_PAGE = ("scan_id", "page_skip")
+_PAGE = ["scan_id", "page_skip"]
+_PARTITION = ["batch", "process_date", "feed"]
 _KNOWN_FEEDS = [feed.endpoint for feed in FEEDS]
+_SCHEMA = f"{RESPONSE_SCHEMA}, record_count bigint, feed_name string, batch bigint, process_date date, feed string"
 
 
 class LandedPages:
-    """The earliest good response of each page, body unchanged, in the landing zone by process date and feed.
+    """The earliest good response of each page, body unchanged, in the landing zone by batch, process date and feed.
+
+    The files hold each page once, so any Parquet reader can use them. An index without the bodies tells where each
+    page lies; if an earlier response to it turns up late, only that partition is written anew.
 
     A URL can end in anything, so only the known feeds get folders of their own; the rest share ``other``.
     """
@@ -33,10 +40,9 @@ class LandedPages:
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
-        schema = f"{RESPONSE_SCHEMA}, record_count bigint, process_date date, feed_name string, feed string"
-        self._table = CommittedTable(
-            lake.spark, lake.path(LANDING, self.NAME), schema, _PAGE, partition_by=["process_date", "feed"]
-        )
+        self.folder = lake.path(LANDING, self.NAME)
+        schema = "scan_id bigint, page_skip bigint, landed_id bigint, partition string"
+        self._index = CommittedTable(lake.spark, lake.path(self.NAME, "index"), schema, _PAGE)
 
     def follow(self, responses: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start landing the stream ``responses`` and quarantining those that aren't good."""
@@ -44,21 +50,56 @@ class LandedPages:
 
     def read(self) -> DataFrame:
         """The landed pages."""
-        return self._table.read()
+        return self._scan("") if self._index.next_commit() else local_frame(self.lake.spark, [], _SCHEMA)
 
     def _land(self, batch: DataFrame, number: int) -> None:
+        """The index is committed last, so a batch that stops halfway is done again from the same state."""
+        if number < self._index.next_commit():
+            return
         batch = describe_responses(batch)
-        landed = self._table.read(before=number, among=batch.select(*_PAGE).distinct())
-        touched = landed.select(*_PAGE, F.col("response_id").alias("landed_id"))
+        landed = self._index.read(among=batch.select(*_PAGE))
         improved = (
             first_per_key(readable(batch), _PAGE, ["response_id"])
-            .join(touched, list(_PAGE), "left")
+            .join(landed, _PAGE, "left")
             .where(F.col("landed_id").isNull() | (F.col("response_id") < F.col("landed_id")))
             .withColumns({"process_date": F.to_date("fetched_at"), "feed_name": endpoint_name(F.col("request_url"))})
             .withColumn("feed", F.when(F.col("feed_name").isin(_KNOWN_FEEDS), F.col("feed_name")).otherwise("other"))
+            .drop("landed_id", "partition")
         )
-        set_aside = partial(self.lake.quarantine, self.NAME, number, failed_responses(batch))
-        run_together(self.lake.spark, [partial(self._table.commit, improved, number), set_aside])
+        land = partial(write_parquet, improved, f"{self.folder}/batch={number}", _PARTITION[1:])
+        run_together(self.lake.spark, [land, partial(self.lake.quarantine, self.NAME, number, failed_responses(batch))])
+
+        entries = self._scan(f"batch={number}").select(*_PAGE, F.col("response_id").alias("landed_id"), _partition())
+        self._rewrite_without(landed.join(entries, _PAGE, "semi"), number)
+        self._index.commit(entries, number)
+
+    def _rewrite_without(self, superseded: DataFrame, number: int) -> None:
+        """Write the partitions of superseded pages anew. Their other pages are saved first, so a stop loses none."""
+        partitions = superseded.select("partition").distinct().collect()
+        if not partitions:
+            return
+        spark, saved = self.lake.spark, self.lake.path(self.NAME, "saved")
+        saved_for = Journal(spark, self.lake.path(self.NAME, "saved_for"))
+        if saved_for.read().get("batch") != number:
+            rest = self._scan(*(row.partition for row in partitions)).join(superseded, _PAGE, "anti")
+            write_parquet(rest.select("*", _partition()).drop(*_PARTITION), saved)
+            saved_for.write({"batch": number})
+
+        def rewrite(row: Row) -> None:
+            rows = spark.read.parquet(saved).where(F.col("partition") == row.partition)
+            write_parquet(rows.drop("partition"), f"{self.folder}/{row.partition}")
+
+        run_together(spark, [partial(rewrite, row) for row in partitions])
+
+    def _scan(self, *folders: str) -> DataFrame:
+        reader = self.lake.spark.read.schema(_SCHEMA).option("basePath", self.folder)
+        return reader.parquet(*[f"{self.folder}/{folder}" for folder in folders])
+
+
+def _partition() -> Column:
+    """The folder of a landed page, relative to that of all pages."""
+    levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in _PARTITION]
+    return F.concat_ws("/", *levels).alias("partition")
 
 
 def stream_pages_to_zone(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.feeds import PROPERTIES, SALES, ddl
+from deedmart.incremental.deliveries import commit_unseen
 from deedmart.incremental.totals import RunningTotals, with_sale_month
-from deedmart.operators.dedupe import drop_stream_copies, latest_per_key
+from deedmart.operators.dedupe import latest_per_key
 from deedmart.operators.skew import lookup
 from deedmart.sources.extract import Extract
 from deedmart.storage.commits import CommittedTable
@@ -39,19 +40,22 @@ class SalesChangeLog:
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
+        self._table = CommittedTable(lake.spark, lake.path(self.NAME), ddl(_LOG_FIELDS), ["update_id"])
 
     def follow(self, updates: DataFrame, dates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start appending the stream ``updates`` and quarantining its invalid rows."""
-        entries = with_date_key(drop_stream_copies(valid_updates(updates, SALES), "update_id"), dates)
-        writer = entries.select(*_LOG_FIELDS).writeStream.format("parquet").option("path", self.lake.path(self.NAME))
+
+        def append(batch: DataFrame, number: int) -> None:
+            commit_unseen(self._table, with_date_key(batch, dates), number)
+
         return [
-            start(self.lake, self.NAME, writer, every),
+            start(self.lake, self.NAME, valid_updates(updates, SALES).writeStream.foreachBatch(append), every),
             start_quarantine(self.lake, self.NAME, updates, SALES, every),
         ]
 
     def read(self) -> DataFrame:
         """The log so far."""
-        return self.lake.spark.read.schema(ddl(_LOG_FIELDS)).parquet(self.lake.path(self.NAME))
+        return self._table.read()
 
 
 class CurrentSales:
@@ -63,22 +67,13 @@ class CurrentSales:
         self.lake = lake
         fields = {SALES.key: "bigint", **_LATEST_FIELDS, "update_count": "bigint", "first_fetched_at": "timestamp_ntz"}
         self._table = CommittedTable(lake.spark, lake.path(self.NAME), ddl(fields), [SALES.key])
+        seen = ddl({SALES.key: "bigint", **_LATEST_FIELDS})
+        self._seen = CommittedTable(lake.spark, lake.path(f"{self.NAME}_seen"), seen, ["update_id"])
 
     def follow(self, updates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start upserting the stream ``updates`` and quarantining its invalid rows."""
-        changed = (
-            drop_stream_copies(valid_updates(updates, SALES), "update_id")
-            .groupBy(SALES.key)
-            .agg(
-                F.max_by(F.struct(*_LATEST_FIELDS), F.struct("fetched_at", "update_id")).alias("latest"),
-                F.count("*").alias("update_count"),
-                F.min("fetched_at").alias("first_fetched_at"),
-            )
-            .select(SALES.key, "latest.*", "update_count", "first_fetched_at")
-        )
-        writer = changed.writeStream.outputMode("update").foreachBatch(self._table.commit_batch)
         return [
-            start(self.lake, self.NAME, writer, every),
+            start(self.lake, self.NAME, valid_updates(updates, SALES).writeStream.foreachBatch(self._upsert), every),
             start_quarantine(self.lake, self.NAME, updates, SALES, every),
         ]
 
@@ -86,6 +81,20 @@ class CurrentSales:
         """The sales as they stand."""
         return self._table.read()
 
+    def _upsert(self, batch: DataFrame, number: int) -> None:
+        unseen = commit_unseen(self._seen, batch, number)
+        changed = (
+            unseen.withColumns({"update_count": F.lit(1), "first_fetched_at": F.col("fetched_at")})
+            .unionByName(self._table.read(among=unseen.select(SALES.key)))
+            .groupBy(SALES.key)
+            .agg(
+                F.max_by(F.struct(*_LATEST_FIELDS), F.struct("fetched_at", "update_id")).alias("latest"),
+                F.sum("update_count").alias("update_count"),
+                F.min("first_fetched_at").alias("first_fetched_at"),
+            )
+        )
+        self._table.commit(changed.select(SALES.key, "latest.*", "update_count", "first_fetched_at"), number)
+
 
 class IntakeQuality:
     """Per clock hour of fetching, how many delivered rows have each kind of fault."""

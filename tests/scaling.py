@@ -13,6 +13,7 @@ _SMALL_LIMITS = {
     "deedmart.operators.skew.MIN_BROADCAST_BYTES": -1,
     "deedmart.operators.numbering.MAX_BROADCAST_BLOCKS": 4,
     "deedmart.operators.quantiles.VALUES_PER_TASK": 20,
+    "deedmart.storage.commits.RANGE_BYTES": 4_000,
     "deedmart.analytics.ownership.RUN_BITS": 7,
     "deedmart.analytics.comparables.RUN_BITS": 9,
 }

@@ -12,13 +12,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from deedmart.feeds import CLASSES, ddl
-from deedmart.session import local_frame
+from deedmart.session import local_frame, run_together
 from deedmart.sources.csv_files import read_csv, write_csv
 from deedmart.storage import commits, files
 from deedmart.storage.commits import CommittedTable
 from deedmart.storage.database import ForeignTableError, MissingTableError
 from deedmart.storage.lake import Lake
-from deedmart.storage.scratch import materialize, shared_folder
+from deedmart.storage.scratch import materialize, releasing_scratch, shared_folder
 from deedmart.storage.zones import COMPLETE, IncompletePullError
 from tests.comparing import assert_same_rows, rows_of
 from tests.extracts import AWKWARD_TEXT
@@ -90,8 +90,9 @@ def test_missing_tables_and_path_like_names_are_refused(spark, lake):
         lake.staging.replace("../elsewhere", spark.range(1))
 
 
-def test_commits_replace_keys_and_survive_being_written_in_full(spark, lake, monkeypatch):
-    monkeypatch.setattr(commits, "MAX_OPEN_COMMITS", 3)
+def test_commits_replace_keys_and_survive_being_folded(spark, lake, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_PARTS", 3)
+    monkeypatch.setattr(commits, "KEPT_STATES", 7)
     table = CommittedTable(spark, lake.path("t"), PAIRS, ["k"])
     steps = [{1: "a", 2: "a", None: "a"}, {2: "b"}, {None: "c", 2: None}, {3: "d"}, {}, {1: "e"}]
     states = [{}]
@@ -102,7 +103,36 @@ def test_commits_replace_keys_and_survive_being_written_in_full(spark, lake, mon
         assert_same_rows(rows_of(table.read(before=number)), state.items())
         narrowed = table.read(before=number, among=local_frame(spark, [(2,), (2,), (3,)], "k int"))
         assert_same_rows(rows_of(narrowed), [(key, value) for key, value in state.items() if key in (2, 3)])
-    assert not any("commit=0" in path for path in table.read().inputFiles())
+    assert not any("/000000000000-" in path for path in table.read().inputFiles())
+
+
+def test_small_commits_touch_only_their_key_range_and_leave_no_pile_of_files(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "RANGE_BYTES", 60_000)
+    table = CommittedTable(spark, lake.path("t"), PAIRS, ["k"])
+    table.commit(spark.range(20_000).selectExpr("int(id) as k", "md5(string(id)) as v"), 0)
+    loaded, few = set(table.read().inputFiles()), local_frame(spark, [(1,), (2,)], "k int")
+    assert len(loaded) >= 8
+
+    for number in range(1, 41):
+        table.commit(local_frame(spark, [(number % 3, str(number))], PAIRS), number, last=number)
+    assert loaded <= set(table.read().inputFiles())
+    assert len(loaded & set(table.read(among=few).inputFiles())) == 1
+    assert rows_of(table.read(among=few)) == [(1, "40"), (2, "38")]
+    assert rows_of(table.read(before=40, among=few)) == [(1, "37"), (2, "38")]
+    assert (table.read().count(), table.notes(), table.unused_folders()) == (20_000, {"last": 40}, [])
+    assert len(list((tmp_path / "lake" / "t").iterdir())) <= commits.MAX_PARTS + commits.KEPT_STATES
+    with pytest.raises(LookupError):
+        table.read(before=39)
+
+
+def test_superseded_files_of_an_earlier_writer_are_listed_but_never_removed(spark, lake, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_PARTS", 1)
+    for number in range(3):
+        table = CommittedTable(spark, lake.path("t"), PAIRS)
+        table.commit(local_frame(spark, [(1, "a")], PAIRS), number)
+    assert rows_of(table.read()) == [(1, "a")] * 3
+    (unused,) = table.unused_folders()
+    assert "/000000000000-" in unused and files.exists(spark, unused)
 
 
 def test_a_stopped_commit_is_invisible_and_a_repeated_one_does_nothing(spark, lake, monkeypatch):
@@ -184,6 +214,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_block_releases_its_own_scratch_folders_and_no_others(spark):
+    kept = materialize(spark.range(1))
+    with releasing_scratch():
+        made = run_together(spark, [lambda: materialize(spark.range(1)).inputFiles()[0]])
+    assert not files.exists(spark, made[0]) and kept.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
