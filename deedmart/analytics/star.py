@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedmart.feeds import CLASSES, PARCEL, POSITION
+from deedmart.feeds import PARCEL, POSITION
 from deedmart.functions.amounts import or_zero, positive, ratio, total
-from deedmart.operators.skew import lookup
+from deedmart.operators.quantiles import Distribution
+from deedmart.operators.skew import join_matching_nulls, lookup
 from deedmart.storage.lake import Lake
 from deedmart.storage.scratch import materialize
-from deedmart.warehouse.calendar import date_dimension, with_date_key
+from deedmart.warehouse.calendar import with_date_key
 from deedmart.warehouse.dimensions import TYPE_COLUMNS, property_dimension, room_totals, sales_type_dimension
-from deedmart.warehouse.fact import with_type_key
+from deedmart.warehouse.fact import SUR_KEY, with_type_key
 from deedmart.warehouse.market import Market
 
 MART_PROPERTY_COLUMNS = (
@@ -50,6 +53,32 @@ def sales_by_year_and_class(
     )
 
 
+def sales_by_year_zip_and_type(read_table: Callable[[str], DataFrame]) -> DataFrame:
+    """Sales, distinct properties, total and exact median amount and mean bedrooms, from the tables of a star."""
+    sales = fact = read_table("fact_sales")
+    zip_code = F.min("property_zip_code").alias("property_zip_code")
+    for dimension in (
+        _per_date_key(read_table("dim_sale_date"), "cal_year"),
+        read_table("dim_sales_type").select("sales_type_key", "sales_type_code"),
+        read_table("dim_property").groupBy("property_key").agg(zip_code),
+        room_totals(read_table("dim_dwellings_interior")),
+    ):
+        sales = lookup(sales, dimension, dimension.columns[:1], spread_by=SUR_KEY, key_source=fact)
+
+    group = ["cal_year", "property_zip_code", "sales_type_code"]
+    sales = materialize(sales.select(*group, "property_key", "sale_amt", "bedroom_cnt"))
+    totals = sales.groupBy(*group).agg(
+        F.count("*").alias("sale_count"),
+        F.count_distinct("property_key").alias("property_count"),
+        total("sale_amt").alias("amount_sum"),
+        F.avg("bedroom_cnt").alias("mean_bedrooms"),
+    )
+    medians = Distribution(sales, group, "sale_amt").quantiles({"median_amt": 0.5})
+    return join_matching_nulls(totals, medians, group, "left").select(
+        *totals.columns[:-1], F.col("median_amt").cast("double"), "mean_bedrooms"
+    )
+
+
 def price_measures() -> list[Column]:
     """The aggregates of sales or fact rows that :func:`type_mix_by_quarter` adds up."""
     return [
@@ -145,7 +174,7 @@ def _per_date_key(dates: DataFrame, *columns: str) -> DataFrame:
 def star_sales_by_year_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the fact to its dimensions and report sales by year and property class."""
     market = Market(spark, data_dir)
-    dates, classes = date_dimension(market.extract.calendar()), market.extract.feed(CLASSES)
+    dates, classes = market.dates, market.classes
     properties = property_dimension(market.properties, classes)
     return sales_by_year_and_class(with_date_key(market.sales, dates), dates, properties, classes, market.sale_keys)
 
@@ -156,7 +185,7 @@ def star_sales_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both keys of the fact follow from a sale's day and type, so they are looked up for the daily totals alone.
     by_day = market.sales.groupBy("sale_day", *TYPE_COLUMNS)
     daily = materialize(by_day.agg(F.min(POSITION).alias(POSITION), *price_measures()))
-    dates, types = date_dimension(market.extract.calendar()), sales_type_dimension(daily)
+    dates, types = market.dates, sales_type_dimension(daily)
     return type_mix_by_quarter(with_date_key(with_type_key(daily, types), dates), dates, types)
 
 

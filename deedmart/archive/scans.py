@@ -85,10 +85,15 @@ def responses_of(responses: DataFrame, feed: Feed) -> DataFrame:
 
 
 def decode_scans(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The typed records of one feed's counted pages, up to the end of each scan."""
+    """The typed records of one feed's counted pages, up to the end of each scan.
+
+    The bodies are screened against the few responses that don't count, so they needn't be shuffled.
+    """
     within_scan = F.col("end_skip").isNull() | (F.col("page_skip") <= F.col("end_skip"))
-    counted = page_ledger(responses).where(within_scan & (F.col("record_count") > 0))
-    bodies = over_all_cores(responses, "response_id").join(counted, "response_id", "semi")
+    uncounted = responses.join(page_ledger(responses).where(within_scan), "response_id", "anti")
+    left_out = materialize(uncounted.select("response_id", F.lit(True).alias("left_out")))
+    marked = lookup(over_all_cores(responses, "response_id"), left_out, ["response_id"], spread_by="response_id")
+    bodies = marked.where(F.col("left_out").isNull())
     return decode_bodies(bodies, feed.fields, keep=["scan_id", "page_skip"])
 
 

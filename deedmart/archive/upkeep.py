@@ -16,6 +16,7 @@ from deedmart.session import run_together
 from deedmart.sources.extract import Extract
 from deedmart.sources.objects import describe_objects, object_records, unreadable, zone_objects
 from deedmart.storage.lake import Lake
+from deedmart.storage.scratch import materialize, releasing_scratch
 from deedmart.storage.zones import LANDING, WORKING
 
 WORKING_OBJECTS = "working_objects"
@@ -88,18 +89,24 @@ def recover_working_zone(lake: Lake, objects: DataFrame) -> DataFrame:
     return lake.recovered.replace(WORKING_OBJECTS, repair_working_zone(objects))
 
 
+@releasing_scratch()
 def convert_archive(lake: Lake, objects: DataFrame) -> dict[Feed, DataFrame]:
     """Rewrite the landing zone's objects as one typed table per feed, partitioned by process date.
 
-    Each record keeps its object key and array position. Unreadable objects are quarantined.
+    Each record keeps its object key and array position. Unreadable objects are quarantined. The zone is scanned and
+    validated once, and each later step reads only its own part of that.
     """
+    archived = zone_objects(over_all_cores(objects, "object_key"), LANDING)
+    of_feeds = archived.where(F.col("dataset").isin([feed.dataset for feed in FEEDS]))
+    part = F.when(F.col("record_count").isNull(), "unreadable").otherwise(F.col("dataset"))
+    parts = materialize(of_feeds.withColumn("part", part), partition_by=["part"])
 
     def convert(feed: Feed) -> DataFrame:
-        records = object_records(zone_objects(over_all_cores(objects, "object_key"), LANDING, feed), feed)
+        records = object_records(parts.where(F.col("part") == feed.dataset), feed)
         return lake.store(f"archive/{feed.dataset}", records, partition_by=["process_date"])
 
-    of_feeds = zone_objects(objects, LANDING).where(F.col("dataset").isin([feed.dataset for feed in FEEDS]))
-    set_aside = partial(lake.quarantine, "unreadable_objects", "archive", unreadable(of_feeds))
+    damaged = unreadable(parts.where(F.col("part") == "unreadable"))
+    set_aside = partial(lake.quarantine, "unreadable_objects", "archive", damaged)
     *tables, _ = run_together(lake.spark, [*[partial(convert, feed) for feed in FEEDS], set_aside])
     return dict(zip(FEEDS, tables, strict=True))
 

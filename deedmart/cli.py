@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from deedmart.feeds import FEEDS
 from deedmart.jobs import all_jobs
 from deedmart.plans.ingest import pull_feeds, zone_report
 from deedmart.plans.load import (
@@ -21,6 +23,7 @@ from deedmart.plans.load import (
     require_all_feeds,
 )
 from deedmart.plans.publish import Publication, copy_to_analytics, refresh_models
+from deedmart.plans.records import profile_changes
 from deedmart.plans.tables import export_table
 from deedmart.quality.gate import gate_report
 from deedmart.quality.profiles import describe_completeness, describe_numbers
@@ -74,13 +77,26 @@ def _ingest(options: argparse.Namespace) -> None:
     """Pull the four feeds into the landing and working zones."""
     lake = _lake(options)
     if options.url:
-        pull_feeds(lake, lambda feed: HttpEndpoint(lake.spark, options.url, feed), options.run_date)
+        pull_feeds(lake, lambda feed: HttpEndpoint(lake.spark, options.url, feed), options.run_date, options.resume)
     else:
         extract = Extract(lake.spark, options.extract)
-        pull_feeds(lake, lambda feed: StoredEndpoint(extract.feed(feed), feed), options.run_date)
+        pull_feeds(lake, lambda feed: StoredEndpoint(extract.feed(feed), feed), options.run_date, options.resume)
     _show(zone_report(lake, options.run_date).orderBy("zone", "dataset"))
 
 
+def _recover(options: argparse.Namespace) -> None:
+    """Restore from the landing zone whichever feeds of a pull are missing or damaged in the working zone."""
+    lake = _lake(options)
+    for feed in FEEDS:
+        restored = lake.working.restore_from(lake.landing, feed, options.run_date)
+        print(f"{feed.dataset:28} {'restored' if restored else 'ok'}")
+
+
+def _history(options: argparse.Namespace) -> None:
+    """Show or save the profiles that loads have recorded, with each column's change since the load before."""
+    _deliver(profile_changes(_lake(options)).orderBy(F.desc("run_date"), "table_name", "column_name"), options.output)
+
+
 def _load(options: argparse.Namespace) -> None:
     """Reload the staging tables from the working zone."""
     lake = _lake(options)
@@ -156,9 +172,9 @@ def _load_staging(lake: Lake, options: argparse.Namespace) -> None:
     if options.objects:
         objects = read_objects(lake.spark, options.objects, f"{WORKING}/{options.run_date}")
         require_all_feeds(objects, options.run_date)
-        load_from_objects(lake, objects, calendar_rows, options.run_date)
+        load_from_objects(lake, objects, calendar_rows, options.run_date, options.full_profile)
     else:
-        load_from_working_zone(lake, calendar_rows, options.run_date)
+        load_from_working_zone(lake, calendar_rows, options.run_date, options.full_profile)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -184,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False, parents=[dated])
     loading.add_argument("--calendar", help="calendar CSV file; without it, a calendar is generated")
     loading.add_argument("--objects", help="folder or bucket of JSON array files to load instead of the working zone")
+    loading.add_argument("--full-profile", action="store_true", help="also record duplicates and exact quartiles")
     with_result = argparse.ArgumentParser(add_help=False)
     with_result.add_argument("--output", help="new folder to save the result in, as Parquet")
 
@@ -196,17 +213,21 @@ def _parser() -> argparse.ArgumentParser:
     command(_list)
     run = command(_run, with_result)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="one of the names that the list command prints")
-    run.add_argument("extract", help="folder with the Parquet tables")
+    run.add_argument("extract", help="folder with the Parquet tables; for reports and models also a published lake")
     run.add_argument("--lake", help="where a job that stores tables puts them; default: a new scratch folder")
     run.add_argument("--run-date", type=date.fromisoformat, help="date of the extract's full pull")
     clean = command(_clean)
     clean.add_argument("extract", help="folder with the Parquet tables")
     clean.add_argument("folder", help="new folder for the copy")
 
-    source = command(_ingest, dated).add_mutually_exclusive_group(required=True)
+    ingest = command(_ingest, dated)
+    ingest.add_argument("--resume", action="store_true", help="ask only for the pages that a stopped pull lacks")
+    source = ingest.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="base URL of the live feeds")
     source.add_argument("--extract", help="folder with the Parquet tables to replay as feeds")
+    command(_recover, dated)
     command(_load, loading)
+    command(_history, on_lake, with_result)
     for function in (_models, _test, _copy):
         command(function, on_lake)
     publish = command(_publish, loading)

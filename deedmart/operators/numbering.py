@@ -30,18 +30,34 @@ def number_rows(rows: DataFrame, position: str, name: str, start: int = 0, ties:
     return Numbering(rows, position).number(rows, name, start, ties)
 
 
+def group_starts(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Each value of ``key``, which may be of any sortable type, and as ``name`` how many rows have a smaller one."""
+    sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("_size")))
+    # These ids rise with the key, but depend on where the sort cut its partitions, so they are stored before use.
+    placed = materialize(sizes.orderBy(key).withColumn("_block", F.monotonically_increasing_id()))
+    offsets, _ = _with_offsets(placed.select("_block", "_size"))
+    return materialize(placed.join(offsets, "_block").select(key, F.col("_offset").alias(name)))
+
+
+def block_of(rows: DataFrame, position: str) -> Column:
+    """The block of a position in a :class:`Numbering`."""
+    bits = max(MIN_BLOCK_BITS, (POSITIONS_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length())
+    return F.shiftright(F.col(position).cast("bigint"), bits)
+
+
 class Numbering:
     """Where each block of a frame's positions begins.
 
     A row's number is the size of all blocks before its own plus its rank within the block. Blocks follow
     from the values alone, not from how rows are partitioned, so a recomputed task gives the same numbers.
+
+    The rows may also be totals within blocks, each with one of its positions and its number of rows as ``size``.
     """
 
-    def __init__(self, rows: DataFrame, position: str) -> None:
+    def __init__(self, rows: DataFrame, position: str, size: str | None = None) -> None:
         self._position = position
-        bits = max(MIN_BLOCK_BITS, (POSITIONS_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length())
-        self._block = F.shiftright(F.col(position).cast("bigint"), bits)
-        sizes = rows.groupBy(self._block.alias("_block")).agg(F.count("*").alias("_size"))
+        self._block = block_of(rows, position)
+        sizes = rows.groupBy(self._block.alias("_block")).agg(F.sum(size or F.lit(1)).alias("_size"))
         self._blocks, self.count = _with_offsets(sizes)
 
     def number(self, rows: DataFrame, name: str, start: int = 0, ties: Sequence[str] = ()) -> DataFrame:

@@ -3,33 +3,102 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmart.feeds import FEEDS, SALES, Feed
+from deedmart.feeds import FEEDS, POSITION, SALES, Feed, ddl
 from deedmart.functions.dates import literal_day
-from deedmart.quality.measures import summarise_tables
+from deedmart.operators.frames import union_all
+from deedmart.operators.numbering import number_rows
+from deedmart.quality.measures import row_measures, summarise_tables
 from deedmart.session import run_together
 from deedmart.sources.extract import PULL_DATE, Extract
-from deedmart.sources.paged import PAGE_SIZE, Endpoint, StoredEndpoint, scan
+from deedmart.sources.paged import PAGE_SIZE, Endpoint, Progress, StoredEndpoint, scan
+from deedmart.storage.files import Journal, OwnFolder
 from deedmart.storage.lake import Lake
+from deedmart.storage.parquet import write_parquet
+from deedmart.storage.scratch import releasing_scratch
 from deedmart.storage.zones import LANDING, WORKING
 
 
-def pull_feeds(lake: Lake, connect: Callable[[Feed], Endpoint], process_date: date) -> None:
+class Pull:
+    """The pull of one feed on one date. Each wave of pages is stored as it arrives, so a stop loses none of them.
+
+    The zones get the records only once the feed is whole, so no load ever sees a part of it.
+    """
+
+    def __init__(self, lake: Lake, feed: Feed, process_date: date) -> None:
+        self.lake, self.feed, self.process_date = lake, feed, process_date
+        self._folder = lake.path("pulls", feed.dataset, process_date.isoformat())
+        self._journal = Journal(lake.spark, f"{self._folder}/_journal")
+
+    def run(self, connect: Callable[[Feed], Endpoint], resume: bool = False) -> None:
+        """Read the feed to its end. With ``resume``, the pages that earlier attempts stored aren't asked for again."""
+        state = self._journal.read() if resume else {}
+        if state.get("in_zones"):
+            return
+        spark, endpoint, own_waves = self.lake.spark, connect(self.feed), []
+        if state.get("page_size", endpoint.page_size) != endpoint.page_size:
+            raise ValueError(f"this pull was begun with pages of {state['page_size']} records")
+        progress, waves = Progress(**state.get("progress", {})), state.get("waves", [])
+        state |= {"attempt": state.get("attempt", 0) + 1, "page_size": endpoint.page_size, "waves": waves}
+        self._journal.write(state)
+        while not progress.finished:
+            own_waves.append(wave := OwnFolder(spark, self._folder, "wave"))
+            with releasing_scratch():
+                pages, records = progress.fetch_wave(endpoint)
+                write_parquet(records, wave.path)
+            spans = [[pages[0], pages[-1]]] if isinstance(pages, range) else [[page, page] for page in pages]
+            waves.append({"folder": wave.name, "attempt": state["attempt"], "pages": spans})
+            self._journal.write(state := state | {"progress": asdict(progress)})
+            progress.require_whole(endpoint)
+
+        folders = [f"{self._folder}/{wave['folder']}" for wave in waves]
+        stored = spark.read.schema(ddl(self.feed.record_fields)).parquet(*folders)
+        self.lake.landing.write(self.feed, self.process_date, stored)
+        self.lake.landing.copy_to(self.lake.working, self.feed, self.process_date)
+        self._journal.write(state | {"in_zones": True})
+        for wave in own_waves:
+            wave.remove()
+
+    def paged_records(self) -> DataFrame:
+        """The records in the working zone, each with its ``page_skip`` and the ``attempt`` that fetched it."""
+        state = self._journal.read()
+        numbered = number_rows(self.lake.working.read(self.feed, self.process_date), POSITION, "row_offset")
+        page = F.expr(f"row_offset div {state['page_size']}")
+        asked = [F.when(page.between(*span), wave["attempt"]) for wave in state["waves"] for span in wave["pages"]]
+        return numbered.withColumns({"page_skip": page * state["page_size"], "attempt": F.coalesce(*reversed(asked))})
+
+
+def pull_feeds(lake: Lake, connect: Callable[[Feed], Endpoint], process_date: date, resume: bool = False) -> None:
     """Read all four feeds to their end and store them, uncleaned, in both zones.
 
     Each source is read once; the working zone is copied from the landing zone. Other dates stay untouched.
     """
+    run_together(lake.spark, [partial(Pull(lake, feed, process_date).run, connect, resume) for feed in FEEDS])
 
-    def pull(feed: Feed) -> None:
-        lake.landing.write(feed, process_date, scan(connect(feed)))
-        lake.landing.copy_to(lake.working, feed, process_date)
 
-    run_together(lake.spark, [partial(pull, feed) for feed in FEEDS])
+def page_report(lake: Lake, process_date: date) -> DataFrame:
+    """Each page of a finished pull: the attempt that fetched it, its first and last key, and its control totals."""
+    measured = union_all(
+        Pull(lake, feed, process_date)
+        .paged_records()
+        .select("page_skip", "attempt", POSITION, *row_measures(feed.fields, feed.key))
+        .withColumn("dataset", F.lit(feed.dataset))
+        for feed in FEEDS
+    )
+    return measured.groupBy("dataset", "page_skip", "attempt").agg(
+        F.min_by("key", POSITION).alias("first_key"),
+        F.max_by("key", POSITION).alias("last_key"),
+        F.count("*").alias("record_count"),
+        F.count_distinct("key").alias("key_count"),
+        F.sum("nulls").alias("null_values"),
+        F.sum("chars").alias("text_chars"),
+    )
 
 
 def zone_report(lake: Lake, process_date: date) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.feeds import CLASSES, FEEDS, PARCEL_FEEDS, POSITION, Feed
+from deedmart.operators.numbering import group_starts
 from deedmart.operators.skew import lookup
+from deedmart.quality.load_records import record_load
 from deedmart.quality.measures import summarise_tables
 from deedmart.session import run_together
 from deedmart.sources.csv_files import read_csv, write_csv
@@ -20,7 +22,7 @@ from deedmart.sources.objects import describe_objects, object_records, readable,
 from deedmart.sources.paged import requested_records
 from deedmart.storage.database import Database
 from deedmart.storage.lake import Lake
-from deedmart.storage.scratch import materialize
+from deedmart.storage.scratch import materialize, releasing_scratch
 from deedmart.storage.zones import WORKING, IncompletePullError
 from deedmart.warehouse.calendar import covering_calendar, date_dimension, is_calendar_day
 from deedmart.warehouse.cleaning import first_records, has_bad_code, in_cleaned_form
@@ -64,18 +66,21 @@ def read_calendar_file(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, CALENDAR_SCHEMA, line_end=None)
 
 
+@releasing_scratch()
 def load_star(
     lake: Lake,
     read_feed: Callable[[Feed], DataFrame],
     calendar_rows: DataFrame | None,
     run_date: date,
     database: Database | None = None,
+    full_profile: bool = False,
 ) -> None:
-    """Replace the six tables of ``database``, by default the staging database.
+    """Replace the six tables of ``database``, by default the staging database, and record their profile and lineage.
 
-    All inputs are read and screened first, so unreadable input leaves the earlier load in place. Then every
-    table is emptied, the five dimensions are loaded, and the fact comes last. A stopped load thus never
-    leaves an old fact beside new dimensions, and running it again gives the same tables.
+    All inputs are read and screened first, so unreadable input leaves the earlier load in place. Then every staging
+    table is emptied, the five dimensions are loaded, and the fact comes last. A stopped load thus never leaves an
+    old fact beside new dimensions, and running it again gives the same tables. In any other database the six are
+    switched together, and no other table is touched.
 
     Without ``calendar_rows``, a calendar that covers all sales is generated.
     """
@@ -93,18 +98,21 @@ def load_star(
         ],
     )
     dates = covering_calendar(sales) if dates is None else dates
-    dimensions = build_star(sales, interiors, properties, classes, dates, run_date)
-    fact = dimensions.pop("fact_sales")
+    tables = build_star(sales, interiors, properties, classes, dates, run_date)
 
-    database.truncate_all()
-    database.replace_all(dimensions)
-    database.replace("fact_sales", fact)
+    if database is lake.staging:
+        database.truncate_all()
+        database.replace_all({table: tables.pop(table) for table in STAR_TABLES[:-1]})
+    database.replace_all(tables)
+    record_load(lake, database, run_date, full_profile)
     log.info("loaded %s for %s", database.name, run_date)
 
 
-def load_from_working_zone(lake: Lake, calendar_rows: DataFrame | None, run_date: date) -> None:
+def load_from_working_zone(
+    lake: Lake, calendar_rows: DataFrame | None, run_date: date, full_profile: bool = False
+) -> None:
     """Load the staging tables from the run date's pull in the lake's working zone."""
-    load_star(lake, lambda feed: lake.working.read(feed, run_date), calendar_rows, run_date)
+    load_star(lake, lambda feed: lake.working.read(feed, run_date), calendar_rows, run_date, full_profile=full_profile)
 
 
 def require_all_feeds(objects: DataFrame, run_date: date) -> None:
@@ -114,15 +122,17 @@ def require_all_feeds(objects: DataFrame, run_date: date) -> None:
             raise IncompletePullError(f"the pull of {run_date} has no readable object of {feed.dataset}")
 
 
-def load_from_objects(lake: Lake, objects: DataFrame, calendar_rows: DataFrame | None, run_date: date) -> None:
+@releasing_scratch()
+def load_from_objects(
+    lake: Lake, objects: DataFrame, calendar_rows: DataFrame | None, run_date: date, full_profile: bool = False
+) -> None:
     """Load the staging tables from the run date's JSON array objects. Unreadable objects are quarantined."""
 
     def decode(feed: Feed) -> DataFrame:
-        chunks = zone_objects(objects, WORKING, feed, run_date)
-        # Decoding keeps the sorted order, so these ids rise with object key and array position. They also
-        # depend on where the sort cut its partitions, which is why they are stored before anything uses them.
-        records = object_records(describe_objects(chunks.select(*objects.columns).orderBy("object_key")), feed)
-        return materialize(records.select(F.monotonically_increasing_id().alias(POSITION), *feed.fields))
+        records = materialize(object_records(zone_objects(objects, WORKING, feed, run_date), feed))
+        starts = group_starts(records, "object_key", "first_position")
+        placed = lookup(records, starts, ["object_key"], "inner", spread_by="record_index")
+        return placed.select((F.col("first_position") + F.col("record_index")).alias(POSITION), *feed.fields)
 
     def set_damaged_aside() -> None:
         pulled = zone_objects(objects, WORKING, process_date=run_date)
@@ -131,7 +141,7 @@ def load_from_objects(lake: Lake, objects: DataFrame, calendar_rows: DataFrame |
             log.warning("skipped %d unreadable objects of %s; they are in the quarantine", count, run_date)
 
     *records, _ = run_together(lake.spark, [*[partial(decode, feed) for feed in FEEDS], set_damaged_aside])
-    load_star(lake, dict(zip(FEEDS, records, strict=True)).get, calendar_rows, run_date)
+    load_star(lake, dict(zip(FEEDS, records, strict=True)).get, calendar_rows, run_date, full_profile=full_profile)
 
 
 def load_report(database: Database) -> DataFrame:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import asdict, astuple, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.operators.frames import union_all
 from deedmart.plans.load import load_star
-from deedmart.quality.gate import FACT_TESTS, GateClosedError, enforce_gate, fails_row_test, gate_report
+from deedmart.quality.gate import FACT_TESTS, ColumnTest, GateClosedError, enforce_gate, fails_row_test, gate_report
 from deedmart.quality.measures import summarise_columns, summarise_tables
 from deedmart.session import local_frame
 from deedmart.sources.extract import PULL_DATE, Extract
@@ -20,6 +20,7 @@ from deedmart.storage.database import Database
 from deedmart.storage.files import Journal
 from deedmart.storage.lake import Lake
 from deedmart.warehouse.declared import STAR_TABLES
+from deedmart.warehouse.models import Model, build_models, in_build_order
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +28,16 @@ TASKS = ("load", "models", "tests", "copy")
 SUCCESS, FAILED, NOT_RUN = "success", "failed", "upstream_failed"
 
 
-def refresh_models(lake: Lake) -> None:
-    """Rebuild the six warehouse models in full. If a staging source is missing, none is touched."""
+def refresh_models(
+    lake: Lake, models: Sequence[Model] = (), screen_fact: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Rebuild the six warehouse tables in full, then further ``models``. If a source is missing, none is touched."""
     lake.staging.require(STAR_TABLES)
-    lake.staging.copy_to(lake.warehouse, STAR_TABLES)
+    star = {table: lake.staging.read(table) for table in STAR_TABLES}
+    if screen_fact:
+        star["fact_sales"] = screen_fact(star["fact_sales"])
+    lake.warehouse.replace_all(star)
+    build_models(lake.warehouse, models)
 
 
 def copy_to_analytics(lake: Lake) -> list[str]:
@@ -43,47 +50,91 @@ def copy_to_analytics(lake: Lake) -> list[str]:
     return tables
 
 
+class OvertakenError(RuntimeError):
+    """Another run has replaced the tables that a publication wrote."""
+
+
 @dataclass(frozen=True)
 class TaskResult:
-    """How a task ended, with the rows that it wrote or the test failures that it found."""
+    """How a task ended, with the rows that it wrote or the test failures that it found, and the writes it made."""
 
     state: str
     rows_written: int | None = None
     failures: int | None = None
+    writes: Mapping[str, str] = field(default_factory=dict)
 
 
 class Publication:
     """The four tasks of one run date. Each runs only if the one before succeeded, and none is retried.
 
     The states are stored in the lake after every task, so that another session can resume the run.
+
+    Args:
+        load: Fills the staging tables.
+        models: Further warehouse tables, built after the six of the star.
+        tests: Further tests that have to pass, beside those of the fact.
+        set_aside: Whether the sales that fail a row-level test go to the quarantine instead of the warehouse.
     """
 
-    def __init__(self, lake: Lake, run_date: date, load: Callable[[], None]) -> None:
+    def __init__(
+        self,
+        lake: Lake,
+        run_date: date,
+        load: Callable[[], None],
+        models: Sequence[Model] = (),
+        tests: Sequence[ColumnTest] = (),
+        set_aside: bool = False,
+    ) -> None:
         self.lake = lake
         self.run_date = run_date
+        self.models = [model for layer in in_build_order(models) for model in layer]
+        self.tests = (*FACT_TESTS, *tests)
+        self._tables = (*STAR_TABLES, *(model.name for model in models))
+        if unknown := {test.model for test in tests} - set(self._tables):
+            raise ValueError(f"tests name unknown models: {', '.join(sorted(unknown))}")
         self._load_staging = load
+        self._set_aside = set_aside
+        self._errors: list[Exception] = []
         self._journal = Journal(lake.spark, lake.path("runs", run_date.isoformat()))
 
     def run(self, until: str = "copy") -> bool:
         """Start from the load and go as far as the task ``until``. Returns whether all of them succeeded."""
         return self._run_tasks({}, until)
 
-    def resume(self) -> bool:
-        """Finish a stopped run. A finished load and models are kept; the tests always come before a copy."""
+    def resume(self, until: str = "copy") -> bool:
+        """Finish a stopped run. The tests always come before a copy.
+
+        A finished load and models are kept, unless another run has replaced their tables; then they are done again.
+
+        Raises:
+            OvertakenError: If this run was published in full, and another one has been published since.
+        """
         finished = {task: result for task, result in self.results().items() if result.state == SUCCESS}
-        if "copy" not in finished:
-            finished.pop("tests", None)
-        return self._run_tasks(finished, "copy")
+        if "copy" in finished:
+            self._require_own("copy")
+            return True
+        kept = ("load", "models") if self._still_holds("models") else ("load",) if self._still_holds("load") else ()
+        return self._run_tasks({task: finished[task] for task in kept}, until)
 
     def set_failing_sales_aside(self) -> None:
-        """Move the fact rows that fail a row-level test from the warehouse to the quarantine."""
+        """Move the fact rows that fail a row-level test from the warehouse to the quarantine.
+
+        Raises:
+            OvertakenError: If the warehouse now holds another run's rows.
+        """
         if "tests" not in self.results():
             raise RuntimeError(f"the publication of {self.run_date} has not got as far as its tests")
+        self._require_own("models")
         fact = self.lake.warehouse.read("fact_sales")
-        fails = fails_row_test(FACT_TESTS)
-        if not fact.where(fails).isEmpty():
-            self.lake.quarantine("fact_sales", self.run_date, fact.where(fails))
-            self.lake.warehouse.replace("fact_sales", fact.where(~fails))
+        if not fact.where(self._sale_fails()).isEmpty():
+            self.lake.warehouse.replace("fact_sales", self._without_failing_sales(fact))
+            build_models(self.lake.warehouse, self.models)
+            self._journal.update({"models": asdict(_written(self.lake.warehouse, self._tables))})
+
+    def raise_errors(self) -> None:
+        """Raise what made a task of this object fail, unless that was a failed test."""
+        if self._errors:
+            raise self._errors[-1]
 
     def results(self) -> dict[str, TaskResult]:
         """The stored results of the tasks that have run."""
@@ -92,10 +143,20 @@ class Publication:
     def report(self) -> DataFrame:
         """One row per task with its stored state."""
         results = self.results()
-        rows = [(order, task, *astuple(results.get(task, TaskResult(NOT_RUN)))) for order, task in enumerate(TASKS, 1)]
+        rows = [(n, task, *astuple(results.get(task, TaskResult(NOT_RUN)))[:3]) for n, task in enumerate(TASKS, 1)]
         schema = "task_order int, task string, state string, rows_written bigint, failures bigint"
         return local_frame(self.lake.spark, rows, schema)
 
+    def _still_holds(self, task: str) -> bool:
+        """Whether a task has finished, and its tables are still the ones that it wrote."""
+        database = {"load": self.lake.staging, "models": self.lake.warehouse, "copy": self.lake.analytics}[task]
+        writes = self.results().get(task, TaskResult(NOT_RUN)).writes
+        return bool(writes) and database.writes(writes) == writes
+
+    def _require_own(self, task: str) -> None:
+        if not self._still_holds(task):
+            raise OvertakenError(f"another run has replaced the tables of the task {task} of {self.run_date}")
+
     def _run_tasks(self, results: dict[str, TaskResult], until: str) -> bool:
         pending = [task for task in TASKS[: TASKS.index(until) + 1] if task not in results]
         if pending:
@@ -115,32 +176,42 @@ class Publication:
         except GateClosedError as error:
             log.warning("publication of %s stopped: %s", self.run_date, error)
             return TaskResult(FAILED, failures=error.failures)
-        except Exception:
+        except Exception as error:
             log.exception("task %s of %s failed", task, self.run_date)
+            self._errors.append(error)
             return TaskResult(FAILED)
 
     def _load(self) -> TaskResult:
         self._load_staging()
-        return TaskResult(SUCCESS, _star_rows(self.lake.staging))
+        return _written(self.lake.staging, STAR_TABLES)
 
     def _models(self) -> TaskResult:
-        refresh_models(self.lake)
-        return TaskResult(SUCCESS, _star_rows(self.lake.warehouse))
+        refresh_models(self.lake, self.models, self._without_failing_sales if self._set_aside else None)
+        return _written(self.lake.warehouse, self._tables)
 
     def _tests(self) -> TaskResult:
-        enforce_gate(gate_report(self.lake.warehouse.read))
+        enforce_gate(gate_report(self.lake.warehouse.read, self.tests))
         return TaskResult(SUCCESS, failures=0)
 
     def _copy(self) -> TaskResult:
         copy_to_analytics(self.lake)
-        return TaskResult(SUCCESS, _star_rows(self.lake.analytics))
+        return _written(self.lake.analytics, self._tables)
+
+    def _sale_fails(self) -> Column:
+        return fails_row_test([test for test in self.tests if test.model == "fact_sales"])
+
+    def _without_failing_sales(self, fact: DataFrame) -> DataFrame:
+        self.lake.quarantine("fact_sales", self.run_date, fact.where(self._sale_fails()))
+        return fact.where(~self._sale_fails())
 
     def _record(self, results: dict[str, TaskResult]) -> None:
         self._journal.write({task: asdict(result) for task, result in results.items()})
 
 
-def _star_rows(database: Database) -> int:
-    return union_all(database.read(table).select() for table in STAR_TABLES).count()
+def _written(database: Database, tables: Sequence[str]) -> TaskResult:
+    """The result of a task that has written these tables. Counting their rows takes only the file footers."""
+    rows = union_all(database.read(table).select() for table in tables).count()
+    return TaskResult(SUCCESS, rows, writes=database.writes(tables))
 
 
 def _publication(spark: SparkSession, data_dir: str, root: str | None, run_date: date) -> Publication:
@@ -160,11 +231,11 @@ def publish_flow_resume(
 ) -> DataFrame:
     """Finish a publication that stopped at its tests by setting the failing sales aside; return the published fact.
 
-    If the run date hasn't got as far as its tests yet, a first attempt takes it there.
+    If the run date hasn't got as far as its tests yet, or another run has replaced its tables, it is taken there first.
     """
     publication = _publication(spark, data_dir, root, run_date)
-    if "tests" not in publication.results():
-        publication.run(until="tests")
+    publication.resume(until="tests")
+    publication.raise_errors()
     publication.set_failing_sales_aside()
     if not publication.resume():
         raise RuntimeError(f"publication of {run_date} still fails: {publication.results()}")

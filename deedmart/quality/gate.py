@@ -22,27 +22,35 @@ UNIQUE = "unique"
 # For each row-level test, the condition under which a value fails it.
 ROW_TESTS: dict[str, Callable[[Column], Column]] = {
     "not_null": lambda value: value.isNull(),
-    "sale_amount": lambda value: value.isNotNull() & (value < 0),
+    "sale_amount": lambda value: value < 0,
 }
 
 
 @dataclass(frozen=True)
 class ColumnTest:
-    """A test of one column of one model: ``unique`` or one of :data:`ROW_TESTS`."""
+    """A test of one column of one model.
+
+    It is ``unique``, one of :data:`ROW_TESTS`, or a kind of the caller's own that a value fails if ``fails_if`` holds.
+    """
 
     model: str
     column: str
     name: str
+    fails_if: Callable[[Column], Column] | None = None
 
     def __post_init__(self) -> None:
-        if self.name != UNIQUE and self.name not in ROW_TESTS:
-            raise ValueError(f"there is no test named {self.name!r}")
+        if (self.name in (UNIQUE, *ROW_TESTS)) == (self.fails_if is not None):
+            raise ValueError(f"the test {self.name!r} must be either built in or given with a condition")
+
+    def fails_row(self) -> Column:
+        """Whether a row fails this row-level test; never null."""
+        return F.coalesce((self.fails_if or ROW_TESTS[self.name])(F.col(self.column)), F.lit(False))
 
     def failures_in_group(self) -> Column:
         """The failures within a group of rows. For ``unique`` the rows must be grouped by the tested column."""
         if self.name == UNIQUE:
             return (F.count(self.column) > 1).cast("bigint")
-        return F.count_if(ROW_TESTS[self.name](F.col(self.column)))
+        return F.count_if(self.fails_row())
 
 
 FACT_TESTS = (
@@ -62,8 +70,7 @@ class GateClosedError(RuntimeError):
 
 def fails_row_test(tests: Sequence[ColumnTest]) -> Column:
     """Whether a row fails any of the row-level tests among ``tests``; never null."""
-    conditions = (ROW_TESTS[test.name](F.col(test.column)) for test in tests if test.name != UNIQUE)
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, (test.fails_row() for test in tests if test.name != UNIQUE), F.lit(False))
 
 
 def gate_report(read_model: Callable[[str], DataFrame], tests: Sequence[ColumnTest] = FACT_TESTS) -> DataFrame:

@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from datetime import date
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from deedmart.feeds import CLASSES, FEEDS, INTERIORS, PARCEL, POSITION, PROPERTIES, SALES, Feed
-from deedmart.functions.dates import literal_day
-from deedmart.plans.load import load_star
-from deedmart.quality.measures import summarise_columns
-from deedmart.session import local_frame
-from deedmart.sources.extract import CALENDAR, PULL_DATE, Extract
-from deedmart.storage.lake import Lake
-from deedmart.warehouse.declared import DIM_SALE_DATE, STAR_TABLES
+from deedmart.feeds import CLASSES, INTERIORS, PARCEL, POSITION, PROPERTIES, SALES, Feed
+from deedmart.sources.extract import CALENDAR
+from deedmart.warehouse.declared import DIM_SALE_DATE
 from deedmart.warehouse.dimensions import PROPERTY_COLUMNS, TYPE_COLUMNS
 
 
@@ -47,22 +38,6 @@ def dependencies() -> Iterator[Dependency]:
             yield from (Dependency(table, column, "rows", *source) for source in row_sources)
 
 
-def record_lineage(lake: Lake, sources: Mapping[str, DataFrame], run_date: date) -> DataFrame:
-    """Store the lineage of the staging tables under the run date, with the rows and values at both ends."""
-    edges = local_frame(lake.spark, dependencies(), ", ".join(f"{name} string" for name in Dependency._fields))
-    at_source = ("source_type", "source_rows", "source_values")
-    as_loaded = ("data_type", "loaded_rows", "loaded_values")
-    read = summarise_columns(sources).toDF("source_table", "source_field", *at_source)
-    tables = {table: lake.staging.read(table) for table in STAR_TABLES}
-    loaded = summarise_columns(tables).toDF("table_name", "column_name", *as_loaded)
-    # Both summaries have one row per column, whatever the size of the data.
-    measured = edges.join(F.broadcast(read), ["source_table", "source_field"], "left").join(
-        F.broadcast(loaded), ["table_name", "column_name"]
-    )
-    stored = lake.store(f"lineage/run_date={run_date}", measured.coalesce(1))
-    return stored.select(literal_day(run_date).alias("run_date"), *edges.columns, *at_source, *as_loaded)
-
-
 def _declarations() -> dict[str, tuple[list[Source], dict[str, list[Source]]]]:
     """Per table, the sources that decide its rows and those of each column's value."""
     calendar_days = _uses(CALENDAR, ("sale_date_key", "sale_date"), "reject unusable days")
@@ -135,13 +110,3 @@ def _cleaned(feed: Feed, columns: Iterable[str]) -> dict[str, list[Source]]:
         return "fill null text" if feed.fields[name] == "string" else "copy"
 
     return {name: [Source(feed.table, name, step(name))] for name in columns}
-
-
-def column_lineage(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date = PULL_DATE
-) -> DataFrame:
-    """Load the staging tables and record which feeds, fields and steps each of their columns depends on."""
-    extract, lake = Extract(spark, data_dir), Lake(spark, root)
-    load_star(lake, extract.feed, extract.calendar(), run_date)
-    sources = {feed.table: extract.feed(feed) for feed in FEEDS}
-    return record_lineage(lake, {**sources, CALENDAR: extract.calendar()}, run_date)

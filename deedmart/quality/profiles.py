@@ -13,6 +13,7 @@ from deedmart.operators.quantiles import Distribution
 from deedmart.session import local_frame
 from deedmart.sources.extract import Extract
 from deedmart.storage.lake import Lake
+from deedmart.storage.parquet import write_parquet
 from deedmart.warehouse.cleaning import clean
 
 MEASURES = {
@@ -82,6 +83,26 @@ def describe_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def count_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` and ``null_count`` of every column. All tables share one aggregation, with a row for each."""
+    width = max(len(rows.columns) for rows in tables.values())
+
+    def flags(table: str, rows: DataFrame) -> DataFrame:
+        tests = [named(name).isNull() for name in rows.columns] + [F.lit(False)] * (width - len(rows.columns))
+        return rows.select(F.lit(table).alias("table_name"), *[test.alias(f"_{n}") for n, test in enumerate(tests)])
+
+    by_table = union_all(flags(table, rows) for table, rows in tables.items()).groupBy("table_name")
+    totals = by_table.agg(F.count("*"), *[F.count_if(f"_{n}") for n in range(width)])
+    counts = dict.fromkeys(tables, [0] * (width + 1)) | {table: numbers for table, *numbers in totals.collect()}
+    listing = [
+        (table, *column, counts[table][0], counts[table][place])
+        for table, rows in tables.items()
+        for place, column in enumerate(rows.dtypes, 1)
+    ]
+    schema = "table_name string, column_name string, data_type string, row_count bigint, null_count bigint"
+    return local_frame(totals.sparkSession, listing, schema).coalesce(1)
+
+
 def dominant_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that fill about 1% of a column or more, with estimated counts, from one pass and no shuffle."""
     most = int(1 / FREQUENT_SHARE) + 1
@@ -104,10 +125,15 @@ def dominant_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def store_without_empty_columns(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    """Store ``rows`` without the columns that are null throughout, and list which columns were kept."""
+    """Store ``rows`` without the columns that are null throughout, and list which columns were kept.
+
+    The result always replaces the earlier one. Without any column, it is a folder without data files.
+    """
     counts = non_null_counts(rows)
     if kept := [named(column) for column, count in counts.items() if count]:
         lake.store(name, rows.select(*kept))
+    else:
+        write_parquet(lake.spark.range(0).withColumn("part", F.lit(0)), lake.path(name), ["part"])
     report = [(column, count, count > 0) for column, count in counts.items()]
     return local_frame(lake.spark, report, "column_name string, non_null_count bigint, kept boolean")
 

@@ -1,15 +1,15 @@
 """Reading a feed that answers offset-and-limit requests with pages of records.
 
-An endpoint turns a range of page numbers into those pages. :func:`scan` asks for pages in growing waves
-until one comes back short. Executors fetch and decode them; only three numbers per wave are collected.
+An endpoint turns page numbers into those pages. :func:`scan` asks for pages in growing waves until one comes back
+short. Executors fetch and decode them; only the numbers of the pages that aren't full are collected.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 from http.client import HTTPException
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 PAGE_SIZE = 10_000
 CONNECTIONS = 5
+# Waves double up to this many pages, which is also the most that a stop can cost.
+MAX_WAVE = 10_000
 
 
 class PageError(RuntimeError):
@@ -59,35 +61,82 @@ class Endpoint(Protocol):
     def first_wave(self) -> int:
         """How many pages to ask for before looking for the end."""
 
-    def fetch(self, pages: range) -> Pages:
-        """The pages with the given zero-based numbers."""
+    def fetch(self, pages: Sequence[int]) -> Pages:
+        """The pages with the given zero-based numbers, which rise."""
 
 
-def scan(endpoint: Endpoint) -> DataFrame:
-    """Every record of the feed once: ``feed_pos``, ``page_skip`` and the feed's fields.
+@dataclass
+class Progress:
+    """How far a pull has come.
 
-    The feed ends at its first short or empty page.
-
-    Raises:
-        PageError: If a page before the end failed, isn't an array of records, or holds more than was asked for.
+    Attributes:
+        next_page: The first page that has never been asked for.
+        missing: The earlier pages that have to be asked for again.
+        last_filled: The last page that held records.
+        end: The short or empty page that ends the feed, once it is known.
     """
-    name, size = endpoint.feed.endpoint, F.col("record_count")
-    waves, pages, end = [], range(endpoint.first_wave), None
-    while end is None:
-        wave = endpoint.fetch(pages)
-        answered, failed, end = wave.sizes.agg(
+
+    next_page: int = 0
+    missing: list[int] = field(default_factory=list)
+    last_filled: int = -1
+    end: int | None = None
+
+    @property
+    def finished(self) -> bool:
+        """Whether every page up to the end has arrived."""
+        return self.end is not None and not self.missing
+
+    def fetch_wave(self, endpoint: Endpoint) -> tuple[Sequence[int], DataFrame]:
+        """Ask for the missing pages, or else for the next ones. Returns their numbers and the sound pages' records.
+
+        A page is missing if it failed, isn't an array of records, holds more than was asked for, or is short although
+        a later page holds records.
+        """
+        count = max(endpoint.first_wave - self.next_page, min(self.next_page, MAX_WAVE))
+        pages, size = self.missing or range(self.next_page, self.next_page + count), endpoint.page_size
+        wave, page, records = endpoint.fetch(pages), F.expr(f"page_skip div {size}"), F.col("record_count")
+        answered, filled, failed, short = wave.sizes.agg(
             F.count("*"),
-            F.min(F.when(size.isNull() | (size > endpoint.page_size), F.col("page_skip"))),
-            F.min(F.when(size < endpoint.page_size, F.col("page_skip"))),
+            F.max(F.when(records > 0, page).otherwise(-1)),
+            F.collect_list(F.when(records.isNull() | (records > size), page)),
+            F.collect_list(F.when(records < size, page)),
         ).first()
         if answered != len(pages):
-            raise PageError(f"{name} gave {answered} answers to {len(pages)} requests")
-        if failed is not None and (end is None or failed < end):
-            raise PageError(f"the page of {name} at offset {failed} could not be read")
-        log.info("%s has answered %d pages", name, pages.stop)
-        waves.append(wave.records)
-        pages = range(pages.stop, 2 * pages.stop)
-    return union_all(waves).where(F.col("page_skip") <= end).select(POSITION, "page_skip", *endpoint.feed.fields)
+            raise PageError(f"{endpoint.feed.endpoint} gave {answered} answers to {len(pages)} requests")
+
+        self.next_page, self.last_filled = max(self.next_page, pages[-1] + 1), max(self.last_filled, filled)
+        self.end = min((number for number in short if number >= self.last_filled), default=self.end)
+        self.missing = sorted(number for number in failed + short if self.end is None or number < self.end)
+        log.info("%s has answered %d pages", endpoint.feed.endpoint, self.next_page)
+        sound = wave.records.where(~page.isin(self.missing))
+        return pages, sound.select(POSITION, "page_skip", *endpoint.feed.fields)
+
+    def require_whole(self, endpoint: Endpoint) -> None:
+        """Raise :class:`PageError` if a page is missing."""
+        if self.missing:
+            offset = self.missing[0] * endpoint.page_size
+            raise PageError(f"the page of {endpoint.feed.endpoint} at offset {offset} failed or came back incomplete")
+
+
+def scan(endpoint: Endpoint, first_page: int = 0) -> DataFrame:
+    """Every record of the feed from ``first_page`` on, once: ``feed_pos``, ``page_skip`` and the feed's fields.
+
+    The feed ends at its first short or empty page.
+
+    Raises:
+        PageError: If a page before the end is missing, or records turn up after a short page.
+    """
+    progress, waves = Progress(first_page), []
+    while not progress.finished:
+        waves.append(progress.fetch_wave(endpoint)[1])
+        progress.require_whole(endpoint)
+    return union_all(waves)
+
+
+def _offsets(spark: SparkSession, pages: Sequence[int], size: int, tasks: int) -> DataFrame:
+    """The ``page_skip`` of each page, rising within each of that many tasks."""
+    page = F.col("id") + pages.start if isinstance(pages, range) else F.lit(list(pages))[F.col("id").cast("int")]
+    return spark.range(0, len(pages), 1, tasks).select((page.cast("bigint") * size).alias("page_skip"))
 
 
 def requested_records(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -115,15 +164,16 @@ class StoredEndpoint:
         page = self._numbering.slice(self._records, "row_offset", skip, top)
         return page.select("row_offset", *self.feed.record_fields)
 
-    def fetch(self, pages: range) -> Pages:
+    def fetch(self, pages: Sequence[int]) -> Pages:
         """Cut the pages out of the table. Records keep their own ``feed_pos``."""
-        size = self.page_size
-        requests = self._records.sparkSession.range(pages.start * size, pages.stop * size, size).toDF("page_skip")
+        size, span = self.page_size, pages[-1] - pages[0] + 1
+        requests = _offsets(self._records.sparkSession, pages, size, tasks=1)
         remaining = F.greatest(self._numbering.count - F.col("page_skip"), F.lit(0))
-        records = self.records(pages.start * size, len(pages) * size)
+        records = self.records(pages[0] * size, span * size)
+        records = records.withColumn("page_skip", F.col("row_offset") - F.col("row_offset") % size)
         return Pages(
             requests.withColumn("record_count", F.least(remaining, F.lit(size))),
-            records.withColumn("page_skip", F.col("row_offset") - F.col("row_offset") % size),
+            records if span == len(pages) else records.join(requests, "page_skip", "semi"),
         )
 
 
@@ -171,7 +221,7 @@ class HttpEndpoint:
             options.append("$filter=" + quote(f"saleDate gt {SALES_AFTER.isoformat()}"))
         return f"{self.base_url.rstrip('/')}/{self.feed.endpoint}?{'&'.join(options)}&$top={self.page_size}"
 
-    def fetch(self, pages: range) -> Pages:
+    def fetch(self, pages: Sequence[int]) -> Pages:
         """Request the pages and checkpoint the responses, so that later work never asks the source again.
 
         A record's ``feed_pos`` is its offset in the feed.
@@ -183,7 +233,7 @@ class HttpEndpoint:
             records.withColumn(POSITION, F.col("page_skip") + F.col("record_index")),
         )
 
-    def _responses(self, pages: range) -> DataFrame:
+    def _responses(self, pages: Sequence[int]) -> DataFrame:
         query, get, attempts, pause = self.query, self.get, self.attempts, self.pause
         schema = pa.schema({"page_skip": pa.int64(), "http_status": pa.int32(), "body": pa.string()})
 
@@ -197,12 +247,11 @@ class HttpEndpoint:
 
         def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             status = body = None
-            for skip in (skip for batch in batches for skip in batch["id"].to_pylist()):
+            for skip in (skip for batch in batches for skip in batch["page_skip"].to_pylist()):
                 # A task's offsets rise, so all pages after an empty one lie past the end as well.
                 if (status, body) != (200, "[]"):
                     status, body = ask(skip)
                 yield pa.record_batch([[skip], [status], [body]], schema=schema)
 
-        size = self.page_size
-        offsets = self.spark.range(pages.start * size, pages.stop * size, size, self.connections)
+        offsets = _offsets(self.spark, pages, self.page_size, self.connections)
         return offsets.mapInArrow(request, "page_skip bigint, http_status int, body string")

@@ -66,6 +66,11 @@ class Database:
         """The folder that holds each table's Parquet files now, for tools that read them without the catalog."""
         return {table: f"{self.folder}/{entry['path']}" for table, entry in self._journal.read().items()}
 
+    def writes(self, tables: Iterable[str]) -> dict[str, str | None]:
+        """For each table, a text that changes whenever it is replaced."""
+        entries = self._journal.read()
+        return {table: entries.get(table, {}).get("note") for table in tables}
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and schema, and return the stored table."""
         self.replace_all({table: rows})

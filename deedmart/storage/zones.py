@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.feeds import Feed, ddl, source_name
@@ -53,6 +53,20 @@ class Zone:
         self.spark.read.text(self._complete_path(feed, process_date)).write.mode("overwrite").text(folder)
         files.create_text(self.spark, f"{folder}/{COMPLETE}")
 
+    def restore_from(self, archive: Zone, feed: Feed, process_date: date) -> bool:
+        """Copy a pull from ``archive`` unless this zone has just the same lines of it. Returns whether it did."""
+
+        def digest(zone: Zone) -> Row:
+            reader = self.spark.read.option("ignoreCorruptFiles", zone is self)
+            lines = reader.text(zone._complete_path(feed, process_date))
+            return lines.agg(F.count("*"), F.sum(F.xxhash64("value").cast("decimal(38,0)"))).first()
+
+        archived = digest(archive)
+        if files.exists(self.spark, f"{self.path(feed, process_date)}/{COMPLETE}") and digest(self) == archived:
+            return False
+        archive.copy_to(self, feed, process_date)
+        return True
+
     def _complete_path(self, feed: Feed, process_date: date) -> str:
         """The folder of a pull that was stored in full. One that was cut off would read as an empty feed."""
         folder = self.path(feed, process_date)

@@ -27,8 +27,17 @@ PROPERTY_COLUMNS = tuple(name for name in PROPERTIES.fields if name != "property
 
 def sales_type_dimension(sales: DataFrame, order: str = POSITION, first_key: int = 1) -> DataFrame:
     """The distinct pairs of type code and description, with keys in order of first appearance."""
-    types = materialize(sales.groupBy(*TYPE_COLUMNS).agg(F.min(order).alias("first_seen")))
-    numbered = number_rows(types, "first_seen", "sales_type_key", start=first_key)
+    return number_types(materialize(first_sightings(sales, order)), order, first_key)
+
+
+def first_sightings(sales: DataFrame, order: str = POSITION) -> DataFrame:
+    """Each pair of type code and description with its lowest ``order``."""
+    return sales.groupBy(*TYPE_COLUMNS).agg(F.min(order).alias(order))
+
+
+def number_types(types: DataFrame, order: str = POSITION, first_key: int = 1) -> DataFrame:
+    """Turn :func:`first_sightings`, which are read twice, into the dimension."""
+    numbered = number_rows(types, order, "sales_type_key", start=first_key)
     return numbered.select(*TYPE_COLUMNS, F.col("sales_type_key").cast("int"))
 
 

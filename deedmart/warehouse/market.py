@@ -1,4 +1,4 @@
-"""The cleaned records of an extract and the joins between them, for reports and models."""
+"""The cleaned records of an extract or a lake and the joins between them, for reports and models."""
 
 from __future__ import annotations
 
@@ -8,27 +8,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.feeds import CLASSES, INTERIORS, PARCEL, PARCEL_FEEDS, POSITION, PROPERTIES, SALES, Feed
+from deedmart.functions.dates import literal_day
+from deedmart.operators.dedupe import first_per_key
 from deedmart.operators.skew import lookup
 from deedmart.session import run_together
 from deedmart.sources.extract import CALENDAR, Extract
 from deedmart.storage import files
+from deedmart.storage.database import Database
+from deedmart.storage.lake import Lake
 from deedmart.storage.parquet import write_parquet
-from deedmart.warehouse.cleaning import clean
+from deedmart.warehouse.calendar import date_dimension
+from deedmart.warehouse.cleaning import NOT_APPLICABLE, clean
+from deedmart.warehouse.dimensions import OPEN_ENDED, PROPERTY_COLUMNS
+from deedmart.warehouse.fact import SUR_KEY
 
 # The file that marks a folder as a complete cleaned copy of an extract.
 CLEANED = "_CLEANED"
 
 
 class Market:
-    """Lazy frames over an extract. A report reads only the columns it uses.
+    """Lazy frames over one pull. A report reads only the columns it uses.
 
-    ``data_dir`` is the extract itself or a copy that :meth:`save` has written. Cleaning shuffles every record
-    and is most of a report's work, so the copy pays off as soon as several reports run on one pull.
+    ``data_dir`` is an extract, a copy that :meth:`save` has written, or the root of a lake. Cleaning shuffles every
+    record and is most of a report's work, so the copy pays off as soon as several reports run on one pull.
+
+    Of a lake, only the published tables are read, so reports see nothing that hasn't passed the tests. The fact knows
+    a sale's day only by its date key; sales on days that the calendar lacks are therefore left out.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.extract = Extract(spark, data_dir)
-        self._is_cleaned = files.exists(spark, f"{data_dir}/{CLEANED}")
+        is_lake = files.exists(spark, f"{data_dir}/analytics/fact_sales")
+        self._published = Lake(spark, data_dir).analytics if is_lake else None
+        self._is_cleaned = is_lake or files.exists(spark, f"{data_dir}/{CLEANED}")
+
+    @cached_property
+    def dates(self) -> DataFrame:
+        """The date dimension."""
+        return self._published.read("dim_sale_date") if self._published else date_dimension(self.extract.calendar())
+
+    @cached_property
+    def classes(self) -> DataFrame:
+        """The class list."""
+        return self._published.read("dim_property_class") if self._published else self.extract.feed(CLASSES)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -77,7 +99,28 @@ class Market:
         files.create_text(spark, f"{folder}/{CLEANED}")
 
     def _cleaned(self, feed: Feed) -> DataFrame:
+        if self._published:
+            return _published_records(self._published, feed)
         if self._is_cleaned:
             return self.extract.table(f"cleaned_{feed.table}")
         raw = self.extract.feed(feed)
         return clean(raw.withColumn("given_type_code", F.col("sales_type_code")) if feed is SALES else raw, feed)
+
+
+def _published_records(published: Database, feed: Feed) -> DataFrame:
+    """A feed's cleaned records, taken back out of the star. Of a dimension with history, the current versions count."""
+    if feed is SALES:
+        fact = published.read("fact_sales").withColumnRenamed(SUR_KEY, POSITION)
+        days = published.read("dim_sale_date").groupBy("sale_date_key").agg(F.min("sale_date").alias("sale_day"))
+        typed = lookup(fact, published.read("dim_sales_type"), ["sales_type_key"], spread_by=POSITION)
+        given_code = F.nullif("sales_type_code", F.lit(NOT_APPLICABLE)).alias("given_type_code")
+        dated = lookup(typed, days, ["sale_date_key"], "inner", spread_by=POSITION, key_source=fact)
+        return dated.select(*[name for name in SALES.record_fields if name != "sale_date"], given_code, "sale_day")
+
+    rows = published.read(f"dim_{feed.dataset}")
+    if "expiration_date" in rows.columns:
+        rows = rows.where(F.col("expiration_date") == literal_day(OPEN_ENDED))
+    if feed is INTERIORS:
+        return rows.select(F.col("dwellings_interior_sur_key").alias(POSITION), *feed.fields)
+    # A property stands once for each class that has its description.
+    return first_per_key(rows.select(F.col(feed.key).alias(POSITION), *PROPERTY_COLUMNS), [feed.key], [POSITION])

@@ -83,6 +83,9 @@ def test_only_columns_without_any_value_are_dropped(spark, lake, tmp_path):
     assert stored.columns == ["feed_pos", "sales_type_code", "sale_amt"]
     assert rows_of(stored) == [(0, "", None), (1, None, 0)]
 
+    drop_empty_columns(spark, write_extract(tmp_path / "empty"), lake.root)
+    assert not list(tmp_path.glob("lake/trimmed/**/*.parquet"))
+
 
 def test_models_are_not_touched_when_a_source_is_missing(spark, lake):
     lake.staging.replace("fact_sales", spark.range(1))

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
-from deedmart.feeds import CLASSES, FEEDS, POSITION
-from deedmart.jobs import defining_sql, with_shared_steps
+from deedmart.feeds import CLASSES, FEEDS, PARCEL_FEEDS, POSITION
+from deedmart.jobs import defining_sql
 from deedmart.plans.publish import warehouse_models_refresh
-from deedmart.quality.lineage import column_lineage
-from deedmart.sources.extract import CALENDAR
+from deedmart.plans.records import column_lineage
+from deedmart.session import run_together
+from deedmart.sources.extract import CALENDAR, PULL_DATE, Extract
+from deedmart.warehouse.calendar import date_dimension
+from deedmart.warehouse.cleaning import clean
 from deedmart.warehouse.declared import STAR_TABLES
-from tests.comparing import connect, rows_of, run_sql
+from deedmart.warehouse.star import build_star
+from tests.comparing import rows_of, run_sql
 from tests.extracts import awkward_tables, write_extract
 
 SOURCE_TABLES = (*(feed.table for feed in FEEDS), CALENDAR)
@@ -23,9 +28,12 @@ def edges(spark, awkward_dir) -> list:
     return column_lineage(spark, awkward_dir).collect()
 
 
-def star(data_dir: str) -> dict:
-    with connect(data_dir) as connection:
-        return {table: connection.sql(with_shared_steps(f"FROM {table}")).to_arrow_table() for table in STAR_TABLES}
+def star(spark, data_dir: str) -> dict:
+    """The six tables as the load builds them."""
+    extract = Extract(spark, data_dir)
+    cleaned = [clean(extract.feed(feed), feed) for feed in PARCEL_FEEDS]
+    tables = build_star(*cleaned, extract.feed(CLASSES), date_dimension(extract.calendar()), PULL_DATE)
+    return {name: rows.toArrow() for name, rows in tables.items()}
 
 
 def disturbed(rows: list[dict], field: str) -> list[dict]:
@@ -34,16 +42,17 @@ def disturbed(rows: list[dict], field: str) -> list[dict]:
 
 
 @pytest.mark.parametrize("source", SOURCE_TABLES)
-def test_a_field_changes_exactly_the_recorded_tables_and_only_recorded_columns(edges, awkward_dir, tmp_path, source):
+def test_a_field_changes_just_the_recorded_tables_and_columns(spark, edges, awkward_dir, tmp_path, source):
     tables = {name: rows for name, rows in awkward_tables().items() if name in SOURCE_TABLES}
-    before = star(awkward_dir)
-    for field in tables[source][0]:
+    fields = list(tables[source][0])
+    folders = [write_extract(tmp_path / name, **tables | {source: disturbed(tables[source], name)}) for name in fields]
+    before, *results = run_together(spark, [partial(star, spark, folder) for folder in [awkward_dir, *folders]])
+    for field, after in zip(fields, results, strict=True):
         recorded = defaultdict(set)
         for edge in edges:
             if (edge.source_table, edge.source_field) == (source, field):
                 recorded[edge.table_name].add(edge.column_name)
 
-        after = star(write_extract(tmp_path / field, **tables | {source: disturbed(tables[source], field)}))
         assert {name for name in STAR_TABLES if rows_of(after[name]) != rows_of(before[name])} == set(recorded), field
         for name, columns in recorded.items():
             for column in set(before[name].column_names) - columns:

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from deedmart.feeds import INTERIORS, PROPERTIES, SALES
+from deedmart.feeds import INTERIORS, PARCEL, PROPERTIES, SALES
 from deedmart.incremental.deliveries import refused_deliveries
-from deedmart.incremental.history import dwellings_history_merge, property_history_merge
+from deedmart.incremental.history import dwellings_history_merge, interior_history, property_history_merge
 from deedmart.incremental.sales import dim_sales_type_extend, fact_sales_upsert
+from deedmart.incremental.star import star_incremental_publish
 from deedmart.incremental.totals import RunningTotals, monthly_totals_restate
 from deedmart.jobs import defining_sql
+from deedmart.operators.frames import conform
 from deedmart.session import local_frame
-from deedmart.sources.extract import Extract
+from deedmart.sources.extract import RESPONSE_SCHEMA, Extract
+from deedmart.storage import files
+from deedmart.storage.parquet import write_parquet
+from deedmart.storage.scratch import shared_folder
 from deedmart.streaming.matches import stream_sale_interior_match
 from deedmart.streaming.pages import stream_pages_to_zone
 from deedmart.streaming.runtime import stream_updates
@@ -44,23 +50,27 @@ def in_instalments(folder: Path, count: int = 3):
 
 
 @pytest.mark.parametrize(
-    ("job", "feed", "order_dependent"),
+    ("job", "feed", "sur_key"),
     [
-        (dwellings_history_merge, INTERIORS, ["dwellings_interior_sur_key"]),
-        (property_history_merge, PROPERTIES, ["property_sur_key"]),
-        (fact_sales_upsert, SALES, ["sales_history_sur_key", "merge_action", "etl_date"]),
+        (dwellings_history_merge, INTERIORS, "dwellings_interior_sur_key"),
+        (property_history_merge, PROPERTIES, "property_sur_key"),
+        (fact_sales_upsert, SALES, "sales_history_sur_key"),
     ],
 )
-def test_merging_in_parts_equals_merging_at_once_and_keeps_keys(spark, lake, tmp_path, job, feed, order_dependent):
+def test_merging_in_parts_equals_merging_at_once_and_keeps_keys(spark, lake, tmp_path, job, feed, sur_key):
     identity = [feed.key] if feed is SALES else [feed.key, "effective_date"]
+    # Later versions of interiors may trade numbers to close a gap.
+    stable = "effective_date = '2025-01-01'" if feed is INTERIORS else "true"
     given = set()
     for data_dir in in_instalments(tmp_path / "extract"):
         merged = job(spark, data_dir, lake.root)
-        given |= set(rows_of(merged.select(order_dependent[0], *identity)))
+        given |= set(rows_of(merged.where(stable).select(sur_key, *identity)))
+        keys = [key for (key,) in rows_of(merged.select(sur_key))]
+        assert feed is PROPERTIES or keys == list(range(len(keys)))
     assert len({row[0] for row in given}) == len({row[1:] for row in given}) == len(given)
 
-    at_once = run_sql(defining_sql(job), data_dir).drop_columns(order_dependent)
-    assert rows_of(merged.drop(*order_dependent)) == rows_of(at_once)
+    at_once = run_sql(defining_sql(job), data_dir).drop_columns(sur_key)
+    assert rows_of(merged.drop(sur_key)) == rows_of(at_once)
 
     refused = rows_of(refused_deliveries(lake, feed).read().select("update_id"))
     assert refused and len(set(refused)) == len(refused)
@@ -68,6 +78,56 @@ def test_merging_in_parts_equals_merging_at_once_and_keeps_keys(spark, lake, tmp
     assert rows_of(refused_deliveries(lake, feed).read().select("update_id")) == refused
 
 
+def test_a_sale_changed_back_is_unchanged_and_a_corrected_new_one_stays_inserted(spark, lake, tmp_path):
+    data_dir = write_extract(tmp_path / "extract", sales_history=[sale(0, 1)])
+    scratch = files.find(spark, shared_folder(spark), "*/*")
+    for day, amount in ((3, 200), (5, 100)):
+        stamp = {"fetched_at": datetime(2025, 1, day), "sale_amt": Decimal(amount)}
+        add_rows(Path(data_dir), SALES.updates_table, [sale(0, key, update_id=10 * day + key, **stamp) for key in (1, 2)])
+        merged = fact_sales_upsert(spark, data_dir, lake.root).select(SALES.key, "merge_action", "etl_date")
+    assert rows_of(merged) == [(1, "unchanged", date(2025, 1, 1)), (2, "inserted", date(2025, 1, 5))]
+    assert files.find(spark, shared_folder(spark), "*/*") == scratch
+
+
+def test_the_highest_interior_key_closes_the_gap_of_a_lapsed_version(spark, lake):
+    def deliver(*records: tuple[int, int, int, int]) -> None:
+        rows = [(update_id, datetime(2025, 1, day), key, "7", rooms) for update_id, day, key, rooms in records]
+        schema = f"update_id bigint, fetched_at timestamp_ntz, {INTERIORS.key} bigint, {PARCEL} string, bedroom_cnt int"
+        history.merge(conform(local_frame(spark, rows, schema), INTERIORS.update_fields))
+
+    history = interior_history(lake)
+    deliver((1, 2, 10, 1), (2, 3, 10, 2), (3, 4, 20, 5))
+    deliver((4, 3, 10, 1))
+    versions = history.read().select(INTERIORS.key, "bedroom_cnt", "dwellings_interior_sur_key")
+    assert rows_of(versions) == [(10, 1, 0), (20, 5, 1)]
+
+
+def test_a_property_that_arrives_after_its_sale_is_linked_in_the_published_star(spark, lake, tmp_path):
+    def stamp(update_id: int, day: int) -> dict:
+        return {"update_id": update_id, "fetched_at": datetime(2025, 1, day)}
+
+    floor = {INTERIORS.key: 1, PARCEL: "7"}
+    data_dir = write_extract(
+        tmp_path / "extract",
+        sales_history=[sale(0, 1), sale(1, 2), sale(2, None)],
+        dwelling_interiors=[floor | {"feed_pos": 0, "bedroom_cnt": 1}],
+        interior_updates=[floor | stamp(1, 2) | {"bedroom_cnt": 3}],
+        sales_updates=[
+            sale(0, 2, sale_amt=Decimal(-1), **stamp(1, 4)),
+            sale(0, 3, sale_date="2025-01-08", sales_type_code="N", **stamp(2, 9)),
+        ],
+    )
+    assert [row.property_sur_key for row in star_incremental_publish(spark, data_dir, lake.root).collect()] == [None] * 2
+
+    versions = [{"property_key": 1, PARCEL: "7", "property_zip_code": f"z{day}", **stamp(day, day)} for day in (5, 8, 9)]
+    add_rows(Path(data_dir), PROPERTIES.updates_table, versions)
+    assert rows_of(star_incremental_publish(spark, data_dir, lake.root)) == [
+        (1, 1, 7, 100, date(2025, 1, 1), 1, None, 0, date(2025, 1, 5), "z5", 3),
+        (3, 1, 7, 100, date(2025, 1, 9), 2, None, 1, date(2025, 1, 8), "z8", 3),
+    ]
+    assert rows_of(lake.quarantined("withheld_sales").select(SALES.key)) == [(None,), (2,)]
+
+
 def test_extending_the_types_again_adds_nothing(spark, lake, small_dir):
     dim_sales_type_extend(spark, small_dir, lake.root)
     assert_matches_sql(dim_sales_type_extend, dim_sales_type_extend(spark, small_dir, lake.root), small_dir)
@@ -122,11 +182,31 @@ def test_streams_resume_without_losing_or_doubling_rows(spark, lake, tmp_path, j
     if quarantine == "pages":
         failed = select("SELECT response_id FROM responses WHERE record_count IS NULL", data_dir)
         assert rows_of(lake.quarantined(quarantine).select("response_id")) == failed
+        in_files = spark.read.parquet(lake.path("Landing_Zone", "pages")).select("response_id", "body")
+        assert rows_of(in_files) == select("SELECT response_id, body FROM counted_pages", data_dir)
     elif quarantine:
         invalid = select("SELECT update_id FROM sales_updates ANTI JOIN sale_deliveries USING (update_id)", data_dir)
         assert rows_of(lake.quarantined(quarantine).select("update_id")) == invalid
 
 
+def test_a_stop_while_a_superseded_page_is_taken_out_loses_no_other_page(spark, lake, monkeypatch):
+    def responses(*pages: tuple[int, int]):
+        rows = [(number, 1, datetime(2025, 1, 1), "/Property", skip, 10, 200, "[]") for number, skip in pages]
+        return local_frame(spark, rows, RESPONSE_SCHEMA)
+
+    def stop_halfway(rows, folder, *partition_by):
+        write_parquet(rows.limit(0) if "feed=" in folder else rows, folder, *partition_by)
+        if "feed=" in folder:
+            raise InterruptedError
+
+    LandedPages(lake)._land(responses((9, 0), (10, 10)), 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("deedmart.streaming.pages.write_parquet", stop_halfway)
+        LandedPages(lake)._land(responses((1, 0)), 1)
+    LandedPages(lake)._land(responses((1, 0)), 1)
+    assert rows_of(spark.read.parquet(LandedPages(lake).folder).select("response_id")) == [(1,), (10,)]
+
+
 def test_a_running_stream_takes_new_files_and_keeps_the_newer_delivery(spark, lake, tmp_path):
     def deliver(update_id: int, day: int) -> None:
         draft = tmp_path / f"draft-{update_id}"

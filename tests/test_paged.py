@@ -10,8 +10,10 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from deedmart.feeds import CLASSES, SALES
-from deedmart.sources.extract import Extract
+from deedmart.plans.ingest import Pull
+from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.sources.paged import HttpEndpoint, PageError, StoredEndpoint, http_get, scan
+from deedmart.storage.zones import IncompletePullError
 from tests.comparing import rows_of
 from tests.extracts import sale, write_extract
 
@@ -53,6 +55,35 @@ def test_a_failure_past_the_end_does_no_harm(spark):
     assert scan(live_feed(spark, 3, {4: [(500, None)] * 4})).count() == 3
 
 
+def test_records_after_a_short_page_fail_the_pull(spark):
+    with pytest.raises(PageError, match="offset 8"):
+        scan(live_feed(spark, 17, {8: [(200, "[{}]")]}))
+
+
+def test_a_scan_starts_at_any_page(spark):
+    assert rows_of(scan(live_feed(spark, 14), first_page=3).select("feed_pos")) == [(12,), (13,)]
+
+
+@pytest.mark.parametrize("answers", [[(500, None)] * 4, [(200, "[{}]")]])
+def test_a_resumed_pull_asks_only_for_its_missing_pages_and_equals_an_unbroken_one(spark, lake, answers):
+    def records():
+        return rows_of(lake.working.read(CLASSES, PULL_DATE).select("feed_pos", CLASSES.key))
+
+    with pytest.raises(PageError):
+        Pull(lake, CLASSES, PULL_DATE).run(lambda feed: live_feed(spark, 22, {8: answers}))
+    with pytest.raises(IncompletePullError):
+        records()
+
+    # The pages that have been stored now fail, so asking for any of them again would end the pull.
+    gone = dict.fromkeys((0, 4, 12), [(410, None)] * 4)
+    pull = Pull(lake, CLASSES, PULL_DATE)
+    pull.run(lambda feed: live_feed(spark, 22, gone), resume=True)
+    pull.run(pytest.fail, resume=True)
+    assert records() == [(offset, 100 + offset) for offset in range(22)]
+    attempts = pull.paged_records().select("page_skip", "attempt").distinct()
+    assert rows_of(attempts) == [(0, 1), (4, 1), (8, 2), (12, 1), (16, 2), (20, 2)]
+
+
 def test_the_source_is_asked_for_the_field_list_and_date_filter(spark):
     url = urlsplit(HttpEndpoint(spark, BASE_URL, SALES).query)
     assert url.path == "/api/SalesHistory"

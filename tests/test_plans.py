@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from deedmart.analytics.activity import sales_seasonality
 from deedmart.analytics.ownership import resales
+from deedmart.archive.scans import feed_pages_decode
 from deedmart.feeds import SALES
-from deedmart.operators.skew import lookup, over_all_cores
+from deedmart.operators.skew import join_many_to_many, lookup, over_all_cores
 from deedmart.plans.ingest import sales_feed_scan
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.sources.objects import zone_objects
@@ -99,6 +100,24 @@ def test_the_resales_of_a_property_with_a_third_of_the_sales_are_spread_over_tas
     assert max(sizes) < 1.5 * 240_000 / 8
 
 
+@pytest.mark.parametrize("hot_rows", [(1_000, 1_000), (3, 100_000)])
+def test_the_pairs_of_a_key_that_is_hot_on_either_side_are_spread_over_tasks(spark, hot_rows):
+    left, right = (
+        spark.range(-count, 500).selectExpr("greatest(id, -1) as k", f"id as {name}")
+        for count, name in zip(hot_rows, "ab", strict=True)
+    )
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = rows_per_task(join_many_to_many(left, right, ["k"], ("a", "b")))
+    assert sum(sizes) == hot_rows[0] * hot_rows[1] + 500
+    assert max(sizes) < 2 * sum(sizes) / 8
+
+
+def test_decoding_captured_pages_shuffles_no_body(spark, small_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("deedmart.operators.skew.MIN_BYTES_PER_CORE", 0)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning" not in plan_of(feed_pages_decode(spark, small_dir))
+
+
 def test_only_a_small_input_is_dealt_out(spark):
     small, large = spark.range(10_000, numPartitions=1), spark.range(10**10)
     assert len(rows_per_task(over_all_cores(small, "id"))) == spark.sparkContext.defaultParallelism
