@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from deedmart.llm.expressions import WORD, text_or_empty
 from deedmart.operators.skew import lookup
-from deedmart.storage.scratch import materialize
+from deedmart.storage.scratch import materialize, result_only
+
+# Each source tries this many seeds for its draws, and keeps the one that comes closest to its target.
+TRIALS = 32
 
 # Gives the weight of a source from its name, in a frame that has one row per source.
 Weights = Callable[[Column], Column]
@@ -36,17 +39,28 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_rate: fl
 
     Returns the input as the struct ``row``, its ``size`` in words, its source's ``source_size``, ``target`` and
     ``rate``, and its ``copies``: the whole part of the rate, plus one with the probability of its fraction. That
-    draw is a hash of ``seed``, ``doc_id`` and ``text``, so reruns agree and repeated rows are treated alike.
+    draw is a hash of a seed, ``doc_id`` and ``text``, so reruns agree and repeated rows are treated alike. A few long
+    documents could throw a small source far off its target, which is why it may choose among several seeds.
 
     A null text has size 0, a null source is a source of its own, and a null id is as good as any. A source without
     words has target 0 and is left out of the mix.
     """
-    sized = docs.select(F.struct("*").alias("row"), "source", _size().alias("size"), _draw(seed).alias("draw"))
-    rates = source_rates(docs, weights, share, max_rate)
-    whole = F.floor("rate")
-    copies = whole + (F.col("draw") < F.col("rate") - whole).cast("int")
-    rated = lookup(sized, rates, ["source"], "inner", spread_by="draw", nulls_match=True)
-    return rated.select("row", "size", "source_size", "target", "rate", copies.cast("int").alias("copies"))
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
+    sized = docs.select(F.struct("*").alias("row"), "source", size, lot)
+
+    def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+        return lookup(rows, sources, ["source"], "inner", spread_by="lot", nulls_match=True)
+
+    def seeded_rates() -> DataFrame:
+        sizes = materialize(sized.drop("row"))
+        rates = source_rates(sizes, weights, share, max_rate)
+        misses = F.array(*[F.abs(F.sum(F.col("size") * _copies(F.lit(n))) - F.col("target")) for n in range(TRIALS)])
+        closest = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
+        return with_source(sizes, rates).groupBy(*rates.columns).agg(closest.alias("trial"))
+
+    rated = with_source(sized, result_only(docs.sparkSession, seeded_rates))
+    return rated.select("row", "size", "source_size", "target", "rate", _copies(F.col("trial")).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
@@ -55,13 +69,14 @@ def mix_sources(docs: DataFrame, weights: Weights, **options: float) -> DataFram
     return plan.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
-def source_rates(docs: DataFrame, weights: Weights, share: float = 1.0, max_rate: float = 3.0) -> DataFrame:
-    """Divide ``share`` of all words among the sources by weight: ``source``, ``source_size``, ``target``, ``rate``.
+def source_rates(sizes: DataFrame, weights: Weights, share: float = 1.0, max_rate: float = 3.0) -> DataFrame:
+    """Divide ``share`` of the total ``size`` among the sources by weight.
 
-    No target exceeds ``max_rate`` times its source's size; the excess goes to the other sources, again by weight.
+    Returns ``source``, ``source_size``, ``target`` and ``rate``. No target exceeds ``max_rate`` times its source's
+    size; the excess goes to the other sources, again by weight.
     """
-    sizes = docs.groupBy("source").agg(F.sum(_size()).alias("source_size"))
-    sources = materialize(sizes.withColumn("weight", weights(F.col("source")).cast("double")))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = materialize(totals.withColumn("weight", weights(F.col("source")).cast("double")))
     ceiling = F.col("source_size") * float(max_rate)
     target = F.least(ceiling, F.col("weight") * _words_per_weight(sources, ceiling, share))
     rate = F.when(target > 0, F.least(target / F.col("source_size"), F.lit(float(max_rate)))).otherwise(0.0)
@@ -80,10 +95,7 @@ def _words_per_weight(sources: DataFrame, ceiling: Column, share: float) -> floa
         level = raised
 
 
-def _size() -> Column:
-    return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
-
-
-def _draw(seed: int) -> Column:
-    """A number in [0, 1) from the upper 53 bits of a hash."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(2**53)
+def _copies(trial: Column) -> Column:
+    """The whole part of the rate, plus one if the upper 53 bits of a hash fall below its fraction."""
+    draw, whole = F.shiftrightunsigned(F.xxhash64("lot", trial), 11) / float(2**53), F.floor("rate")
+    return (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")

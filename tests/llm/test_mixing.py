@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from deedmart.llm.mixing import mix_sources, plan_mix, source_rates, weights_by_name, weights_in_turn
+from deedmart.llm.mixing import mix_sources, plan_mix, weights_by_name, weights_in_turn
 from deedmart.llm.queries import source_mix
 from deedmart.session import local_frame
 from tests.comparing import assert_same_rows
@@ -22,7 +22,7 @@ def test_the_excess_of_small_sources_is_shared_until_none_is_above_its_ceiling(s
     sizes = {"Z": 700, "a": 90, "b": 10, "é": 0, None: 200}
     rows = [(None, source, "word " * size or None) for source, size in sizes.items()]
     targets = {"Z": 700 / 3, "a": 270.0, "b": 30.0, "é": 0.0, None: 1_400 / 3}
-    rates = source_rates(corpus(spark, rows), weights_in_turn())
+    rates = plan_mix(corpus(spark, rows), weights_in_turn()).select("row.source", "source_size", "target", "rate")
     assert_same_rows(rates.collect(), [(s, size, targets[s], targets[s] / (size or 1)) for s, size in sizes.items()])
 
 
@@ -34,7 +34,7 @@ def test_documents_are_repeated_by_the_rate_and_reruns_agree(spark, large, capsy
     copies = defaultdict(list)
     for _, source, count in plan:
         copies[source].append(count)
-    assert {name: set(counts) for name, counts in copies.items()} == {"hot": {0, 1}, "rare": {2, 3}, None: {0}, "unwanted": {0}}
+    assert [set(copies[name]) for name in ("hot", "rare", None, "unwanted")] == [{0, 1}, {2, 3}, {0}, {0}]
     assert [sum(copies["hot"]), sum(copies["rare"])] == pytest.approx([2_500, 2_500], rel=0.04)
 
     mixed = mix_sources(docs.repartition(5), weights)
@@ -53,7 +53,10 @@ def test_the_job_shares_out_all_words(spark, medium_dir):
     assert {row.doc_id: row.size for row in result} == {doc: len(words_of(row["text"])) for doc, row in docs.items()}
     total = sum(row.size for row in result)
     assert sum({docs[row.doc_id]["source"]: row.target for row in result}.values()) == pytest.approx(total)
-    assert sum(row.taken for row in result) == pytest.approx(total, rel=0.1)
+    taken = Counter()
+    for row in result:
+        taken[docs[row.doc_id]["source"], row.target] += row.taken
+    assert all(words == pytest.approx(target, rel=0.05) for (_, target), words in taken.items())
     assert all(row.taken <= 3 * row.size for row in result)
 
 
