@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2**19
+# What a row counts beyond its text, which keeps a block of very short texts from having too many.
+ROW_BYTES = 256
 
 # Entry n keeps the first n bytes of a little-endian 64-bit integer.
 FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], dtype=np.uint64)
@@ -67,7 +69,7 @@ class Texts:
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches into runs of whole rows with about ``size`` bytes in the column ``text``."""
     for batch in filter(len, batches):
-        block = Texts.of(batch["text"]).offsets[:-1] // size
+        block = (Texts.of(batch["text"]).offsets[:-1] + ROW_BYTES * np.arange(len(batch))) // size
         for first, last in pairwise([*np.flatnonzero(run_starts(block)), len(batch)]):
             rows = batch.slice(first, last - first)
             yield rows, Texts.of(rows["text"])

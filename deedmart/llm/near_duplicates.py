@@ -170,8 +170,10 @@ def shingle_sets(texts: Texts, shingle_words: int) -> list[np.ndarray]:
     shingles = gram_hashes(words, shingle_words)
     sets = []
     for first, end in pairwise(offsets.tolist()):
-        short = end - first < shingle_words
-        own = np.sort(gram_hashes(words[first:end], end - first) if short else shingles[first : end - shingle_words + 1])
+        if end - first < shingle_words:
+            own = gram_hashes(words[first:end], end - first)
+        else:
+            own = np.sort(shingles[first : end - shingle_words + 1])
         sets.append(own[run_starts(own)])
     return sets
 

@@ -17,7 +17,7 @@ from deedmart.llm.blocks import enumerate_counts
 from deedmart.storage.scratch import materialize_counted
 
 SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 2_048
+BLOCK_QUERIES = 8_192
 LEAF_VECTORS = 256
 
 # Margins for rounding errors in cosines and in the distances derived from them.
@@ -144,7 +144,7 @@ class Search:
         self._visit(node.inside, asking[(beyond >= 0) & within_reach(beyond)])
 
     def _compare(self, members: np.ndarray, asking: np.ndarray) -> None:
-        """Screen a leaf by a matrix product, then score what is left pair by pair, so that equal vectors tie exactly."""
+        """Screen a leaf by a matrix product, then score the rest pair by pair, so that equal vectors tie exactly."""
         self.compared += len(members) * len(asking)
         cosines = self._points[asking] @ self._tree.points[members].T
         floor, count = self._worst_cosines(asking), self._scores.shape[1]

@@ -50,7 +50,8 @@ def cut_into_pieces(
     32-bit integers. A null or empty text gives just ``end_id``. Every row is a document, even if its id is null or
     shared, so a mix's copies are all packed. Other columns are ignored. Executors don't need the tokenizer's file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file or default_tokenizer()).read_text("utf-8"))
+    file = Path(tokenizer_file or default_tokenizer())
+    definition = docs.sparkSession.sparkContext.broadcast(file.read_text("utf-8"))
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return texts.mapInArrow(partial(_cut_texts, definition, capacity, end_id), schema)
@@ -64,11 +65,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     nothing but the data; which of several pieces of one length lies there also depends on the input's partitions.
     """
     spark = pieces.sparkSession
-    # The number of a row within its task spreads even the copies of one piece.
-    copy = F.monotonically_increasing_id()
-    stripe = F.pmod(F.xxhash64("doc_id", "piece", copy), shuffle_partitions(spark))
-    rest = pieces.drop("sequence_id", "offset")
-    stored = materialize(rest.select(F.struct("*").alias("row"), F.col("length").cast("bigint"), stripe.alias("stripe")))
+    # The pieces of a length are ranked in random stripes, so that neither a common length nor copies fill one task.
+    stripe = F.pmod(F.xxhash64(F.monotonically_increasing_id()), shuffle_partitions(spark)).alias("stripe")
+    unplaced = pieces.drop("sequence_id", "offset")
+    stored = materialize(unplaced.select(F.struct("*").alias("row"), F.col("length").cast("bigint"), stripe))
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
     stripes = materialize(stored.groupBy("length", "stripe").count().withColumn("earlier", earlier))

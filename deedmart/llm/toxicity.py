@@ -19,7 +19,7 @@ from deedmart.llm.blocks import FIRST_BYTES, Texts, list_fields, run_starts, tex
 from deedmart.llm.expressions import let, text_or_empty, words
 from deedmart.llm.label_model import sigmoid
 from deedmart.operators.skew import lookup
-from deedmart.storage.scratch import materialize, releasing_scratch
+from deedmart.storage.scratch import materialize, materialize_counted, releasing_scratch
 
 # A word's features are the whole word and its beginnings of these many bytes.
 PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
@@ -170,8 +170,10 @@ def _verdict(model: ToxicityModel) -> Column:
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """The chosen texts with their labels, less most near copies, whose shared words would pass for evidence."""
     usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    present = usable.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+    present, count = materialize_counted(usable.join(docs.select("doc_id").distinct(), "doc_id"))
+    # Only the labels whose hash is low enough to stand a chance reach the task that picks the lowest.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    chosen = materialize(present.where(draw * count <= 2 * max_documents).orderBy(draw, "doc_id").limit(max_documents))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
 
     def phrases(tokens: Column) -> Column:

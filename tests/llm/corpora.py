@@ -19,7 +19,8 @@ ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "One\N{NO-BREAK SPACE}word \N{H
 # Names that the operators use for their own columns.
 CLASHING = (
     *("bucket", "component", "copies", "count", "draw", "host", "kept", "key", "length", "measures", "offset", "path"),
-    *("place", "rate", "row", "rule", "score", "shard", "size", "spans", "start", "target", "token", "toxic", "verdict"),
+    *("place", "rate", "row", "rule", "score", "shard", "size", "spans", "start", "target", "token", "toxic"),
+    *("trial", "verdict"),
 )
 
 

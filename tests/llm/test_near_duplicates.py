@@ -16,8 +16,10 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, lower, prose, words_
 
 
 def classes_by_all_pairs(texts: dict[int, str | None], length: int) -> list[tuple]:
-    words = {doc: words_of(lower(text)) for doc, text in texts.items()}
-    sets = {doc: {tuple(w[n : n + length]) for n in range(max(len(w) - length + 1, bool(w)))} for doc, w in words.items()}
+    def shingles(words: list[str]) -> set[tuple]:
+        return {tuple(words[n : n + length]) for n in range(max(len(words) - length + 1, bool(words)))}
+
+    sets = {doc: shingles(words_of(lower(text))) for doc, text in texts.items()}
     label = {doc: doc for doc in texts}
     for a, b in combinations(texts, 2):
         shared = len(sets[a] & sets[b])

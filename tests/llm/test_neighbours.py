@@ -51,7 +51,8 @@ def test_a_larger_factor_compares_less_and_keeps_most_neighbours(monkeypatch):
 
 def test_the_job_recalls_nearly_all_true_neighbours(spark, medium_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in table_rows(medium_dir, "embeddings")}
-    truth = {(q, other): score for q, _, other, score in by_every_pair(vectors, [n for n in vectors if n % 20 == 0], 20)}
+    queries = [n for n in vectors if n % 20 == 0]
+    truth = {(query, other): score for query, _, other, score in by_every_pair(vectors, queries, 20)}
     found = {(query, other): score for query, _, other, score in embedding_neighbours(spark, medium_dir).collect()}
     shared = truth.keys() & found.keys()
     assert len(found) == len(truth) and len(shared) >= 0.95 * len(truth)

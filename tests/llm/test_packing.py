@@ -32,8 +32,8 @@ def plain_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
     tokenizer, pieces = Tokenizer.from_file(default_tokenizer()), []
     for doc, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-        borders = sorted({0, *range(len(ids), 0, -capacity)})
-        pieces += [(doc, n, a, b - a, np.array(ids[a:b], "<u4").tobytes()) for n, (a, b) in enumerate(pairwise(borders))]
+        spans = pairwise(sorted({0, *range(len(ids), 0, -capacity)}))
+        pieces += [(doc, n, a, b - a, np.array(ids[a:b], "<u4").tobytes()) for n, (a, b) in enumerate(spans)]
     return pieces
 
 
@@ -73,7 +73,8 @@ def test_sequences_give_back_the_tokenizers_ids(spark):
     draw = random.Random(4)
     parts = [*"  \n\t'sa1.é\x1c\x85\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}\N{HOUSE BUILDING}", "<|endoftext|>", "the"]
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, " ".join(prose(draw, 20_000)), " " * 5_000]
-    rows = [*enumerate(texts + ["".join(draw.choices(parts, k=n)) for n in range(150)]), (None, "x"), *[(3, "one")] * 99]
+    texts += ["".join(draw.choices(parts, k=n)) for n in range(150)]
+    rows = [*enumerate(texts), (None, "x"), *[(3, "one")] * 99]
     expected = plain_pieces(rows, 64)
     packed = pack_pieces(cut_into_pieces(documents(spark, rows), capacity=64), 64)
     assert_same_rows(packed.drop("sequence_id", "offset").collect(), expected)

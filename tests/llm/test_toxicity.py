@@ -40,7 +40,7 @@ def model(spark):
 def test_the_offending_sentence_is_located_from_document_labels_alone(spark, model):
     draw = random.Random(2)
     insults = ["éé GROBNIK éé", "a snarfling"]
-    texts = ["\N{HOUSE BUILDING} " + "! ".join([*sentences(draw, 4), insult, *sentences(draw, 3)]) for insult in insults]
+    texts = ["\N{HOUSE BUILDING} " + "! ".join([*sentences(draw, 4), rude, *sentences(draw, 3)]) for rude in insults]
     for row in score_toxicity(documents(spark, enumerate(texts)), model).collect():
         assert row.toxicity.score > 0.5
         assert [row.text[start:end] for start, end, _ in row.toxicity.offending] == [insults[row.doc_id]]
