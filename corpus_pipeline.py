@@ -6,15 +6,17 @@ that the stage before it kept. All but the last return the columns of the docume
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmart.llm.mixing import mix_sources, weights_in_turn
 from deedmart.llm.near_duplicates import drop_near_duplicates
-from deedmart.llm.packing import cut_into_pieces, pack_pieces, with_checksums
+from deedmart.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, with_checksums
 from deedmart.llm.personal_data import redact_personal_data
 from deedmart.llm.toxicity import drop_toxic, fit_toxicity, training_labels
+from deedmart.session import build_session
 from deedmart.sources.extract import Extract
 from deedmart.storage.scratch import result_only
 
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return result_only(spark, compute)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
