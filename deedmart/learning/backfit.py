@@ -16,7 +16,12 @@ from deedmart.storage.scratch import materialize
 
 
 def backfit(
-    rows: DataFrame, factors: Sequence[str], targets: Mapping[str, Column], weight: Column, sweeps: int, prior: float = 0
+    rows: DataFrame,
+    factors: Sequence[str],
+    targets: Mapping[str, Column],
+    weight: Column,
+    sweeps: int,
+    prior: float = 0.0,
 ) -> dict[str, DataFrame]:
     """For each factor, a frame of its values with their total ``weight`` and their effect on each of the ``targets``.
 

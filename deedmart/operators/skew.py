@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.session import local_frame, shuffle_partitions
+from deedmart.storage.scratch import materialize, releasing_scratch
 
 # A key with fewer rows than this is cheaper to leave in one task than to split.
 MIN_HOT_ROWS = 50_000
@@ -92,16 +93,16 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], sp
     slots, fingerprint = partitions * SLICES_PER_PARTITION, F.xxhash64(*keys).alias("_key")
     sides = left.select(fingerprint, F.lit(True).alias("is_left")).union(right.select(fingerprint, F.lit(False)))
     counts = sides.groupBy("_key").agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
-    loads = counts.rollup("_key").agg(F.expr("sum(double(m) * n + m + n)").alias("load"), F.sum("m"), F.sum("n"))
-    heaviest = {key: sizes for key, *sizes in loads.orderBy(F.desc("load")).take(slots + 1)}
-    total, *_ = heaviest.pop(None, [0])
+    with releasing_scratch():
+        loads = materialize(counts.withColumn("load", F.expr("double(m) * n + m + n")))
+        total = loads.agg(F.sum("load")).first()[0] or 0.0
+        hot = loads.where(F.col("load") * slots >= total).collect()
 
     grids = []
-    for key, (load, m, n) in heaviest.items():
-        if load * slots >= total:
-            cells = CELLS_PER_PARTITION * partitions * load / total
-            height = max(1, round(min(math.sqrt(cells * m / max(n, 1)), cells, m)))
-            grids.append((key, height, max(1, round(min(cells / height, n)))))
+    for key, m, n, load in hot:
+        cells = CELLS_PER_PARTITION * partitions * load / total
+        height = max(1, round(min(math.sqrt(cells * m / max(n, 1)), cells, m)))
+        grids.append((key, height, max(1, round(min(cells / height, n)))))
     shapes = F.broadcast(local_frame(left.sparkSession, grids, "_key bigint, _rows int, _columns int"))
 
     def dealt(rows: DataFrame, spread: str, own: str, other: str) -> DataFrame:

@@ -64,7 +64,8 @@ def custom_models_flow(
     publication = Publication(lake, run_date, load, PARCEL_MODELS, PARCEL_TESTS, set_aside=True)
     published = publication.run()
     publication.raise_errors()
-    sizes = summarise_tables({test.model: (lake.warehouse.read(test.model).select(), None) for test in publication.tests})
+    tested = {test.model for test in publication.tests}
+    sizes = summarise_tables({model: (lake.warehouse.read(model).select(), None) for model in tested})
     report = gate_report(lake.warehouse.read, publication.tests)
     return report.join(sizes.selectExpr("table_name as model", "row_count as model_rows"), "model").select(
         "model", "column_name", "test_name", "model_rows", "failures", "passed", F.lit(published).alias("published")

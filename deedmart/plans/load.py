@@ -18,7 +18,7 @@ from deedmart.quality.measures import summarise_tables
 from deedmart.session import run_together
 from deedmart.sources.csv_files import read_csv, write_csv
 from deedmart.sources.extract import CALENDAR_SCHEMA, PULL_DATE, Extract
-from deedmart.sources.objects import describe_objects, object_records, readable, unreadable, zone_objects
+from deedmart.sources.objects import object_records, readable, unreadable, zone_objects
 from deedmart.sources.paged import requested_records
 from deedmart.storage.database import Database
 from deedmart.storage.lake import Lake

@@ -61,7 +61,12 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(job: Job, result: DataFrame, data_dir: str) -> None:
     """``result`` has the columns, types and rows of the job's SQL statement."""
-    actual, expected = result.toArrow(), run_sql(defining_sql(job), data_dir)
+    assert_matches_statement(defining_sql(job), result, data_dir)
+
+
+def assert_matches_statement(statement: str, result: DataFrame, data_dir: str) -> None:
+    """``result`` has the columns, types and rows that a statement gives."""
+    actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names} != {expected.schema.names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert_same_rows(rows_of(actual), rows_of(expected))

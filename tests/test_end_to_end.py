@@ -122,7 +122,8 @@ def test_restored_objects_reach_the_published_tables(spark, lake, tmp_path):
         stored_sales("Landing_Zone/2024-11-01/sales/1", 1, first=6),
     ]
     report = rows_of(zone_restore_publish(spark, write_extract(tmp_path / "extract", zone_objects=objects), lake.root))
-    assert report[-2:] == [("dim_sales_type", 2, 1, 1, 1, 1, 0, None, True), ("fact_sales", 2, 1, 4, 4, 10, 9, 35, True)]
+    assert report[-2] == ("dim_sales_type", 2, 1, 1, 1, 1, 0, None, True)
+    assert report[-1] == ("fact_sales", 2, 1, 4, 4, 10, 9, 35, True)
     assert {row[1:] for row in report[:-2]} == {(0, 0, 0, 0, 0, 0, None, True)}
     assert lake.analytics.read("fact_sales").count() == 4
 

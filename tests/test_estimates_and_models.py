@@ -139,7 +139,8 @@ def test_the_price_model_learns_a_rare_category_and_sizes_that_differ_only_sligh
 
     cases = [(key, "rare" if key < 12 else "common", 1_100 + key % 1_800) for key in range(3_600)]
     rows = [(*case, price(*case[1:])) for case in cases]
-    sales = local_frame(spark, rows, "sales_history_key int, property_zip_code string, finished_area int, sale_amt double")
+    schema = "sales_history_key int, property_zip_code string, finished_area int, sale_amt double"
+    sales = local_frame(spark, rows, schema)
     sales = sales.withColumns({name: F.lit(1) for name in (*CATEGORIES, *MEASURES) if name not in sales.columns})
     for row in PriceModel.fit(sales).predict(sales).collect():
         assert row.predicted_amt == pytest.approx(row.sale_amt, rel=0.03)

@@ -83,7 +83,8 @@ def test_a_sale_changed_back_is_unchanged_and_a_corrected_new_one_stays_inserted
     scratch = files.find(spark, shared_folder(spark), "*/*")
     for day, amount in ((3, 200), (5, 100)):
         stamp = {"fetched_at": datetime(2025, 1, day), "sale_amt": Decimal(amount)}
-        add_rows(Path(data_dir), SALES.updates_table, [sale(0, key, update_id=10 * day + key, **stamp) for key in (1, 2)])
+        updates = [sale(0, key, update_id=10 * day + key, **stamp) for key in (1, 2)]
+        add_rows(Path(data_dir), SALES.updates_table, updates)
         merged = fact_sales_upsert(spark, data_dir, lake.root).select(SALES.key, "merge_action", "etl_date")
     assert rows_of(merged) == [(1, "unchanged", date(2025, 1, 1)), (2, "inserted", date(2025, 1, 5))]
     assert files.find(spark, shared_folder(spark), "*/*") == scratch
@@ -117,9 +118,9 @@ def test_a_property_that_arrives_after_its_sale_is_linked_in_the_published_star(
             sale(0, 3, sale_date="2025-01-08", sales_type_code="N", **stamp(2, 9)),
         ],
     )
-    assert [row.property_sur_key for row in star_incremental_publish(spark, data_dir, lake.root).collect()] == [None] * 2
+    assert rows_of(star_incremental_publish(spark, data_dir, lake.root).select("property_sur_key")) == [(None,)] * 2
 
-    versions = [{"property_key": 1, PARCEL: "7", "property_zip_code": f"z{day}", **stamp(day, day)} for day in (5, 8, 9)]
+    versions = [{"property_key": 1, PARCEL: "7", "property_zip_code": f"z{n}", **stamp(n, n)} for n in (5, 8, 9)]
     add_rows(Path(data_dir), PROPERTIES.updates_table, versions)
     assert rows_of(star_incremental_publish(spark, data_dir, lake.root)) == [
         (1, 1, 7, 100, date(2025, 1, 1), 1, None, 0, date(2025, 1, 5), "z5", 3),

@@ -91,8 +91,8 @@ SCANS = responses(
 )
 ARCHIVE = objects(
     {
-        "Landing_Zone/2024-10-01/sales/1": '[{"salesHistoryKey": 1, "saleAmt": 5}, {"salesHistoryKey": 2, "saleAmt": 6}]',
-        "Landing_Zone/2024-10-01/sales/2": '[{"salesHistoryKey": 1, "saleAmt": 9}, {"salesHistoryKey": 3, "saleAmt": 7}]',
+        "Landing_Zone/2024-10-01/sales/1": '[{"salesHistoryKey":1,"saleAmt":5},{"salesHistoryKey":2,"saleAmt":6}]',
+        "Landing_Zone/2024-10-01/sales/2": '[{"salesHistoryKey":1,"saleAmt":9},{"salesHistoryKey":3,"saleAmt":7}]',
         "Landing_Zone/2024-11-01/sales/1": '[{"salesHistoryKey": 1, "saleAmt": 5.0}, {"salesHistoryKey": 4}]',
         "Landing_Zone/2024-11-01/sales/2": '[{"salesHistoryKey": 2, "saleAmt": "6", "saleDate": "\\u00e9"}]',
         "Landing_Zone/2024-11-01/sales/3": '[{"salesHistoryKey": 3',
@@ -100,7 +100,8 @@ ARCHIVE = objects(
     }
 )
 REFUSED = sales(
-    "key day code", (1, "1980-01-01", "7"), (1, "2020-05-04", "x"), (1, "2020-05-04", "7"), (2, None, "7"), (3, "1980-01-02", " 7")
+    "key day code",
+    *((1, "1980-01-01", "7"), (1, "2020-05-04", "x"), (1, "2020-05-04", "7"), (2, None, "7"), (3, "1980-01-02", " 7")),
 )
 CLASSED = properties(
     "class_code class", ("1", "Flat"), ("9", "Flat"), ("2", "House"), (None, None), ("1", "FLAT"), ("1", "Flat")
@@ -184,10 +185,16 @@ EXAMPLES = {
     ),
     "zip_median_price_growth": (
         RESOLD,
-        [("z", 2019, 1, 100.0, None), ("z", 2020, 2, 225.0, 2.25), ("z", 2021, 1, 150.0, 2 / 3), (None, 2021, 1, 10.0, None)],
+        [
+            *(("z", 2019, 1, 100.0, None), ("z", 2020, 2, 225.0, 2.25), ("z", 2021, 1, 150.0, 2 / 3)),
+            (None, 2021, 1, 10.0, None),
+        ],
     ),
     "turnover_by_zip_year": (RESOLD, [("z", 2019, 2, 1, 1, 0.5), ("z", 2020, 2, 3, 1, 0.5), ("z", 2021, 2, 1, 1, 0.5)]),
-    "holding_period_survival": (RESOLD, [(2010, 1, 1, 1, 0, 0.0), (2020, 0, 3, 2, 0, 1 / 3), (2020, 3, 1, 0, 1, 1 / 3)]),
+    "holding_period_survival": (
+        RESOLD,
+        [(2010, 1, 1, 1, 0, 0.0), (2020, 0, 3, 2, 0, 1 / 3), (2020, 3, 1, 0, 1, 1 / 3)],
+    ),
     "latest_sale_per_property": (
         sales("day amount", ("2020-05-04", 1), ("2020-05-04", None), ("2019-01-01", 3)) | properties("zip", "z", None),
         [(1, "z", 3, date(2019, 1, 1), 2, MAY_4, None, "Open market"), (2, "Not Applicable", 0, *[None] * 5)],
