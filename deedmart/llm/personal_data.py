@@ -169,14 +169,10 @@ KINDS = (
 )
 CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.certain)
 
-_PROPOSALS = "array<struct<start: int, end: int, votes: array<int>, traits: array<int>>>"
-
 
 def fit_span_classifier(docs: DataFrame) -> Classifier:
     """Learn, from the votes on every span proposed in ``docs`` and without labels, which spans are personal."""
-    proposed = docs.select(F.posexplode(_proposals(text_or_empty())).alias("kind", "spans"))
-    counts = proposed.select("kind", F.inline("spans")).groupBy("kind", "votes", "traits").count()
-    return fit_classifier(sorted(Tally(*row) for row in counts.collect()), len(KINDS), len(LABELERS), len(TRAITS))
+    return _fit(docs, _proposals())
 
 
 def find_personal_data(docs: DataFrame, classifier: Classifier | None = None) -> DataFrame:
@@ -188,7 +184,7 @@ def find_personal_data(docs: DataFrame, classifier: Classifier | None = None) ->
     Rows are searched one by one and whole, so repeated rows stay repeated and other columns may be null. A null or
     empty text has no spans. A column that is already named ``spans`` is replaced.
     """
-    return docs.withColumn("spans", _accepted(text_or_empty(), classifier or fit_span_classifier(docs)))
+    return docs.withColumn("spans", _findings(docs, classifier))
 
 
 def redact_personal_data(docs: DataFrame, classifier: Classifier | None = None) -> DataFrame:
@@ -196,75 +192,85 @@ def redact_personal_data(docs: DataFrame, classifier: Classifier | None = None)
 
     Overlapping spans become one mark. A null text stays null, and no row or other column changes.
     """
-    spans = _accepted(text_or_empty(), classifier or fit_span_classifier(docs))
-    text = F.col("text")
+    text, spans = F.col("text"), _findings(docs, classifier)
     masked = let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found)).otherwise(text))
     return docs.withColumn("text", masked)
 
 
-def _proposals(text: Column) -> Column:
-    """For each kind, the spans that its pattern proposes."""
-
-    def by_kind(hints: Column) -> Column:
-        def of(kind: Kind) -> Column:
-            matches = F.when(hints[kind.hint], F.regexp_extract_all(text, F.lit(kind.proposal), 0))
-            described = let(matches, lambda spans: F.when(F.size(spans) > 0, _describe(text, spans, kind)))
-            return F.coalesce(described, F.array().cast(_PROPOSALS))
-
-        return F.array(*map(of, KINDS))
-
-    hints = {"digit": text.rlike("[0-9]"), "at_sign": text.contains("@"), "anything": F.lit(True)}
-    return let(F.struct(*[test.alias(name) for name, test in hints.items()]), by_kind)
-
+def _fit(docs: DataFrame, proposals: Column) -> Classifier:
+    counts = docs.select(F.inline_outer(proposals)).groupBy("kind", "votes", "traits").count().collect()
+    tallies = sorted(Tally(*row) for row in counts if row.kind is not None)
+    return fit_classifier(tallies, len(KINDS), len(LABELERS), len(TRAITS))
 
-def _describe(text: Column, spans: Column, kind: Kind) -> Column:
-    """Place and judge the matches of a kind. Their places follow from the lengths of the gaps between them."""
 
-    def describe(span: Column, before: Column, end: Column) -> Column:
-        def after(cues: str) -> Column:
-            return before.rlike(rf"(?i)(?<!\p{{L}})(?:{cues})(?:\W++\w++){{0,2}}\W*+$")
+def _findings(docs: DataFrame, classifier: Classifier | None) -> Column:
+    proposals = _proposals()
+    classifier = classifier or _fit(docs, proposals)
 
-        votes = (
-            kind.well_formed(span),
-            F.when(span.rlike(kind.unlisted), False).when(span.rlike(kind.listed), True),
-            F.when(after(kind.cues), True).when(after(HARMLESS_CUES), False),
-        )
-        traits = (before.rlike(r"""[:=][\s"']*+$"""), F.length(span) >= 20)
-        return F.struct(
-            (end - F.length(span)).alias("start"),
-            end.alias("end"),
-            F.array(*[F.coalesce(vote.cast("int") * 2 - 1, F.lit(0)) for vote in votes]).alias("votes"),
-            F.array(*[trait.cast("int") for trait in traits]).alias("traits"),
-        )
+    def certain(span: Column) -> Column:
+        return F.lit([kind.certain for kind in KINDS])[span["kind"]] & (span["votes"][LABELERS.index("form")] > 0)
 
-    def place(gaps: Column) -> Column:
-        def with_context(end: Column, n: Column) -> Column:
-            return let(F.right(gaps[n], F.lit(CONTEXT_CHARS)), lambda before: describe(spans[n], before, end))
+    def log_odds(span: Column) -> Column:
+        features, bias = F.concat(span["votes"], span["traits"]), F.lit(classifier.biases)[span["kind"]]
+        return sum((features[n] * weight for n, weight in enumerate(classifier.weights)), bias)
 
-        steps = F.transform(spans, lambda span, n: F.length(gaps[n]) + F.length(span))
-        return F.transform(running_sums(steps), with_context)
+    def finding(span: Column) -> Column:
+        name = F.lit([kind.name for kind in KINDS])[span["kind"]].alias("kind")
+        return F.struct(name, span["start"].alias("start"), span["end"].alias("end"), certain(span).alias("certain"))
 
-    return let(F.split(text, kind.proposal), place)
+    return F.transform(F.filter(proposals, lambda span: certain(span) | (log_odds(span) > 0)), finding)
 
 
-def _accepted(text: Column, classifier: Classifier) -> Column:
-    def of(number: int, proposed: Column) -> Column:
-        kind = KINDS[number]
+def _proposals() -> Column:
+    """The spans proposed in ``text``, each with the number of its ``kind``, its place, ``votes`` and ``traits``.
 
-        def certain(span: Column) -> Column:
-            return F.lit(kind.certain) & (span["votes"][LABELERS.index("form")] > 0)
-
-        def log_odds(span: Column) -> Column:
-            features = F.concat(span["votes"], span["traits"])
-            return sum((features[n] * weight for n, weight in enumerate(classifier.weights)), classifier.biases[number])
-
-        def finding(span: Column) -> Column:
-            ends = [span[name].alias(name) for name in ("start", "end")]
-            return F.struct(F.lit(kind.name).alias("kind"), *ends, certain(span).alias("certain"))
-
-        return F.transform(F.filter(proposed, lambda span: certain(span) | (log_odds(span) > 0)), finding)
-
-    return let(_proposals(text), lambda proposed: F.concat(*[of(n, proposed[n]) for n in range(len(KINDS))]))
+    A pattern's matches are placed by the lengths of the gaps between them.
+    """
+    text = text_or_empty()
+
+    def search(kind: Kind, hints: Column) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(kind.proposal), 0).alias("matches")
+        found = F.struct(matches, F.split(text, kind.proposal).alias("gaps"))
+        return F.when(hints[kind.hint] & text.rlike(kind.proposal), found)
+
+    def place(found: Column, kind: Column) -> Column:
+        matches, gaps = found["matches"], found["gaps"]
+
+        def describe(end: Column, n: Column) -> Column:
+            return let(F.right(gaps[n], F.lit(CONTEXT_CHARS)), lambda before: _ballot(kind, matches[n], before, end))
+
+        steps = F.transform(matches, lambda match, n: F.length(gaps[n]) + F.length(match))
+        return F.transform(running_sums(steps), describe)
+
+    tests = {"digit": text.rlike("[0-9]"), "at_sign": text.contains("@"), "anything": F.lit(True)}
+    hints = F.struct(*[test.alias(name) for name, test in tests.items()])
+    searched = let(hints, lambda known: F.array(*[search(kind, known) for kind in KINDS]))
+    placed = F.transform(searched, lambda found, kind: F.when(found.isNotNull(), place(found, kind)))
+    return F.flatten(F.array_compact(placed))
+
+
+def _ballot(kind: Column, span: Column, before: Column, end: Column) -> Column:
+    """What the labelers make of a span, given the number of its kind and the text just before it."""
+
+    def by_kind(labeler: Callable[[Kind], Column]) -> Column:
+        return F.coalesce(*[F.when(kind == number, labeler(candidate)) for number, candidate in enumerate(KINDS)])
+
+    def after(cues: str) -> Column:
+        return before.rlike(rf"(?i)(?<!\p{{L}})(?:{cues})(?:\W++\w++){{0,2}}\W*+$")
+
+    votes = F.array(
+        by_kind(lambda own: own.well_formed(span)),
+        by_kind(lambda own: F.when(span.rlike(own.unlisted), False).when(span.rlike(own.listed), True)),
+        F.when(by_kind(lambda own: after(own.cues)), True).when(after(HARMLESS_CUES), False),
+    )
+    traits = F.array(before.rlike(r"""[:=][\s"']*+$"""), F.length(span) >= 20)
+    return F.struct(
+        kind.alias("kind"),
+        (end - F.length(span)).alias("start"),
+        end.alias("end"),
+        F.transform(votes, lambda vote: F.coalesce(vote.cast("int") * 2 - 1, F.lit(0))).alias("votes"),
+        traits.cast("array<int>").alias("traits"),
+    )
 
 
 def _masked(text: Column, spans: Column) -> Column:
