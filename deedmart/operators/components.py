@@ -7,12 +7,15 @@ constant factor per pass, so long chains need only logarithmically many.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.operators.skew import lookup
 from deedmart.storage.scratch import materialize, materialize_counted
 
+# The first passes go by the nodes' own order, which settles the usual stars around a lowest node at once.
+ORDERED_PASSES = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two bigint columns ``a`` and ``b``.
@@ -40,8 +43,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
+    def priority(node: str) -> Column:
+        return F.col(node) if seed < ORDERED_PASSES else F.xxhash64(F.lit(seed), node)
 
     preferred = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("candidate"))
