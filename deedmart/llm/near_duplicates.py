@@ -155,11 +155,12 @@ def _links(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
         return F.when(F.col(side), F.transform(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1), tile))
 
     places = F.flatten(F.array_compact(F.array(tiles("probe", "target"), tiles("target", "probe"))))
+    # The order is total, so a task that is run again after the loss of an executor picks the same edges.
     tiled = (
         seats.join(candidates, "key")
-        .select("group", F.inline(places), "component", "registers", "text")
+        .select("group", F.inline(places), "key", "component", "registers", "text")
         .repartition("group", "tile")
-        .sortWithinPartitions("group", "tile")
+        .sortWithinPartitions("group", "tile", "is_probe", "key")
     )
     return tiled.mapInArrow(partial(_link_tiles, similarity), "a bigint, b bigint")
 

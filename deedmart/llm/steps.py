@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.llm.expressions import text_or_empty
@@ -35,12 +35,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     return result.withColumn("text", F.col("row.text")).withColumn("text", text_or_empty())
 
 
-def in_slices(rows: DataFrame, group: str, size: int, spread_by: str) -> DataFrame:
-    """Cut each group into parts of about ``size`` rows by a hash of ``spread_by``.
+def in_slices(rows: DataFrame, group: str, size: int, spread_by: str, weight: Column | int = 1) -> DataFrame:
+    """Cut each group by a hash of ``spread_by`` into parts whose rows have a ``weight`` of about ``size`` in all.
 
     Adds the number of a row's ``slice``, and whether its group is so ``crowded`` that it has several.
     """
-    counts = rows.groupBy(group).agg(F.ceil(F.count("*") / size).alias("slices"))
+    counts = rows.groupBy(group).agg(F.ceil(F.sum(F.lit(weight)) / size).alias("slices"))
     sliced = lookup(rows, materialize(counts.where("slices > 1")), [group], spread_by=spread_by)
     number = F.pmod(F.xxhash64(spread_by), F.coalesce("slices", F.lit(1)))
     return sliced.withColumns({"slice": number, "crowded": F.col("slices").isNotNull()}).drop("slices")
