@@ -34,9 +34,21 @@ def group_starts(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Each value of ``key``, which may be of any sortable type, and as ``name`` how many rows have a smaller one."""
     sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("_size")))
     # These ids rise with the key, but depend on where the sort cut its partitions, so they are stored before use.
-    placed = materialize(sizes.orderBy(key).withColumn("_block", F.monotonically_increasing_id()))
-    offsets, _ = _with_offsets(placed.select("_block", "_size"))
-    return materialize(placed.join(offsets, "_block").select(key, F.col("_offset").alias(name)))
+    placed = materialize(sizes.orderBy(key).select(F.monotonically_increasing_id().alias("_block"), "_size", key))
+    return _with_offsets(placed)[0].select(key, F.col("_offset").alias(name))
+
+
+def rank_totals(totals: DataFrame, position: str, name: str, start: int = 0) -> DataFrame:
+    """Like :func:`number_rows` for an aggregate with unique positions. It is computed just once if it is small."""
+    sizes = totals.select(F.col(position).cast("bigint").alias("_block"), F.lit(1).alias("_size"), "*")
+    return _with_offsets(sizes)[0].select(*totals.columns, (F.col("_offset") + start).alias(name))
+
+
+def settled(totals: DataFrame) -> DataFrame:
+    """An aggregate that is cheap to read again: held in memory if it is small, and stored otherwise."""
+    few = totals.take(MAX_BROADCAST_BLOCKS + 1)
+    is_small = len(few) <= MAX_BROADCAST_BLOCKS
+    return local_frame(totals.sparkSession, few, totals.schema) if is_small else materialize(totals)
 
 
 def block_of(rows: DataFrame, position: str) -> Column:
@@ -51,14 +63,15 @@ class Numbering:
     A row's number is the size of all blocks before its own plus its rank within the block. Blocks follow
     from the values alone, not from how rows are partitioned, so a recomputed task gives the same numbers.
 
-    The rows may also be totals within blocks, each with one of its positions and its number of rows as ``size``.
+    A caller who has already counted the rows of each :func:`block_of` can pass these ``sizes``.
     """
 
-    def __init__(self, rows: DataFrame, position: str, size: str | None = None) -> None:
+    def __init__(self, rows: DataFrame, position: str, sizes: DataFrame | None = None) -> None:
         self._position = position
         self._block = block_of(rows, position)
-        sizes = rows.groupBy(self._block.alias("_block")).agg(F.sum(size or F.lit(1)).alias("_size"))
-        self._blocks, self.count = _with_offsets(sizes)
+        sizes = rows.groupBy(self._block).count() if sizes is None else sizes
+        blocks, self.count = _with_offsets(sizes.toDF("_block", "_size"))
+        self._blocks = F.broadcast(blocks) if blocks.isLocal() else blocks
 
     def number(self, rows: DataFrame, name: str, start: int = 0, ties: Sequence[str] = ()) -> DataFrame:
         """All ``rows``, numbered from ``start``."""
@@ -82,13 +95,14 @@ def _with_offsets(sizes: DataFrame) -> tuple[DataFrame, int]:
     """
     few = sorted(sizes.take(MAX_BROADCAST_BLOCKS + 1))
     if len(few) <= MAX_BROADCAST_BLOCKS:
-        *offsets, count = accumulate((size for _, size in few), initial=0)
+        *offsets, count = accumulate((size for _, size, *_ in few), initial=0)
         table = [(*block, offset) for block, offset in zip(few, offsets, strict=True)]
-        return F.broadcast(local_frame(sizes.sparkSession, table, "_block bigint, _size bigint, _offset bigint")), count
+        return local_frame(sizes.sparkSession, table, f"{sizes.schema.toDDL()}, _offset bigint"), count
 
     outer_block = F.shiftright("_block", MIN_BLOCK_BITS)
     members = materialize(sizes).withColumns({"_member": F.col("_block"), "_block": outer_block})
     outer, count = _with_offsets(members.groupBy("_block").agg(F.sum("_size").alias("_size")))
     earlier = F.sum("_size").over(Window.partitionBy("_block").orderBy("_member")) - F.col("_size")
+    outer = F.broadcast(outer) if outer.isLocal() else outer
     placed = members.join(outer.drop("_size"), "_block").withColumn("_offset", F.col("_offset") + earlier)
-    return placed.select(F.col("_member").alias("_block"), "_size", "_offset"), count
+    return placed.select(F.col("_member").alias("_block"), *sizes.columns[1:], "_offset"), count

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedmart.feeds import BATHROOM_COLUMNS, CLASSES, INTERIORS, PARCEL, POSITION, PROPERTIES
 from deedmart.functions.amounts import add_up, positive
 from deedmart.functions.dates import literal_day
-from deedmart.operators.numbering import number_rows
+from deedmart.operators.numbering import number_rows, rank_totals
 from deedmart.operators.skew import lookup
 from deedmart.sources.extract import Extract
 from deedmart.storage.scratch import materialize
@@ -27,17 +27,12 @@ PROPERTY_COLUMNS = tuple(name for name in PROPERTIES.fields if name != "property
 
 def sales_type_dimension(sales: DataFrame, order: str = POSITION, first_key: int = 1) -> DataFrame:
     """The distinct pairs of type code and description, with keys in order of first appearance."""
-    return number_types(materialize(first_sightings(sales, order)), order, first_key)
-
-
-def first_sightings(sales: DataFrame, order: str = POSITION) -> DataFrame:
-    """Each pair of type code and description with its lowest ``order``."""
-    return sales.groupBy(*TYPE_COLUMNS).agg(F.min(order).alias(order))
+    return number_types(sales.groupBy(*TYPE_COLUMNS).agg(F.min(order).alias(order)), order, first_key)
 
 
 def number_types(types: DataFrame, order: str = POSITION, first_key: int = 1) -> DataFrame:
-    """Turn :func:`first_sightings`, which are read twice, into the dimension."""
-    numbered = number_rows(types, order, "sales_type_key", start=first_key)
+    """The dimension from one row per type, which has the lowest ``order`` of that type."""
+    numbered = rank_totals(types, order, "sales_type_key", start=first_key)
     return numbered.select(*TYPE_COLUMNS, F.col("sales_type_key").cast("int"))
 
 

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from deedmart.feeds import PARCEL, POSITION
 from deedmart.functions.dates import literal_day
-from deedmart.operators.numbering import Numbering, block_of, number_rows
+from deedmart.operators.numbering import Numbering, block_of, number_rows, settled
 from deedmart.operators.skew import lookup
-from deedmart.session import run_together
-from deedmart.storage.scratch import materialize
 from deedmart.warehouse.calendar import with_date_key
-from deedmart.warehouse.dimensions import TYPE_COLUMNS, first_sightings, number_types, sales_type_dimension
+from deedmart.warehouse.dimensions import TYPE_COLUMNS, number_types, sales_type_dimension
 
 SUR_KEY = "sales_history_sur_key"
 
@@ -31,12 +29,12 @@ def sales_tables(sales: DataFrame, dates: DataFrame, run_date: date) -> dict[str
     A sale on a day that the calendar lacks keeps its row and gets a null date key.
     """
     # One pass over the sales settles both the types and where each block of surrogate keys begins.
-    by_block = sales.groupBy(block_of(sales, POSITION).alias("block"), *TYPE_COLUMNS)
-    cells = materialize(by_block.agg(F.min(POSITION).alias(POSITION), F.count("*").alias("sales")))
-    types, numbering = run_together(
-        sales.sparkSession,
-        [lambda: materialize(number_types(first_sightings(cells))), lambda: Numbering(cells, POSITION, "sales")],
-    )
+    by_both = sales.groupBy(block_of(sales, POSITION).alias("block"), *TYPE_COLUMNS)
+    cells = by_both.agg(F.min(POSITION).alias(POSITION), F.count("*").alias("sales"))
+    by_either = cells.groupingSets([["block"], TYPE_COLUMNS], "block", *TYPE_COLUMNS)
+    totals = settled(by_either.agg(F.min(POSITION).alias(POSITION), F.sum("sales").alias("sales")))
+    types = number_types(totals.where("block is null"))
+    numbering = Numbering(sales, POSITION, totals.where("block is not null").select("block", "sales"))
     keyed = numbering.number(with_type_key(sales, types), SUR_KEY)
     return {"dim_sales_type": types, "fact_sales": _fact_rows(keyed, dates, run_date)}
 

@@ -16,9 +16,11 @@ from deedmart.archive.scans import feed_pages_decode
 from deedmart.feeds import SALES
 from deedmart.operators.skew import join_many_to_many, lookup, over_all_cores
 from deedmart.plans.ingest import sales_feed_scan
+from deedmart.plans.load import elt_from_working_zone
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.sources.objects import zone_objects
 from deedmart.storage.commits import CommittedTable
+from deedmart.storage.parquet import write_parquet
 from deedmart.storage.scratch import materialize
 from deedmart.storage.zones import WORKING
 from deedmart.warehouse.calendar import date_dimension
@@ -118,6 +120,19 @@ def test_decoding_captured_pages_shuffles_no_body(spark, small_dir, plan_of, mon
         assert "hashpartitioning" not in plan_of(feed_pages_decode(spark, small_dir))
 
 
+def test_loading_stored_objects_shuffles_no_body(spark, small_dir, monkeypatch):
+    plans = []
+
+    def write_and_note_plan(rows: DataFrame, *arguments) -> None:
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        write_parquet(rows, *arguments)
+
+    monkeypatch.setattr("deedmart.storage.scratch.write_parquet", write_and_note_plan)
+    elt_from_working_zone(spark, small_dir)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and "body#" in "".join(plans) and "body#" not in "".join(shuffled)
+
+
 def test_only_a_small_input_is_dealt_out(spark):
     small, large = spark.range(10_000, numPartitions=1), spark.range(10**10)
     assert len(rows_per_task(over_all_cores(small, "id"))) == spark.sparkContext.defaultParallelism
