@@ -7,11 +7,10 @@ up its place by its length and its rank among the pieces of that length.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import chain, groupby, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from deedmart.llm.bin_plan import Pattern, plan_bins
-from deedmart.llm.blocks import enumerate_counts, text_blocks
+from deedmart.llm.blocks import Texts, enumerate_counts, text_blocks
 from deedmart.llm.expressions import text_or_empty
 from deedmart.operators.skew import lookup
 from deedmart.session import local_frame, shuffle_partitions
@@ -30,10 +29,12 @@ from deedmart.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
-# The most words whose ids a task remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 600_000
+# Distinct words are tokenized once for about this much text.
+VOCABULARY_BYTES = 40 * 2**20
 
 _ID = np.dtype("<u4")
+# The bytes that can't begin a white-space character in UTF-8.
+_BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
 
 
 def default_tokenizer() -> str:
@@ -125,8 +126,6 @@ class WordEncoder:
     Such a tokenizer always starts a new token at a space that is followed by something other than white space.
     """
 
-    _BORDER = re.compile(r" (?=\S)")
-
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         splitter = self._tokenizer.pre_tokenizer
@@ -138,28 +137,38 @@ class WordEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian 32-bit integers."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        texts_words = list(map(self._BORDER.split, texts))
-        heads = [self._ids(words.pop(0)).tobytes() for words in texts_words]
-        for words in batched(set().union(*texts_words).difference(self._known), 256):
-            self._learn(words)
-        return [head + b"".join(map(self._known.get, words)) for head, words in zip(heads, texts_words, strict=True)]
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        """Encode words together, each after a space, and divide the ids among them by the bytes that they stand for."""
-        ids = self._ids(" " + " ".join(words))
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        ends = _ID.itemsize * np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-        packed = ids.tobytes()
-        self._known.update(zip(words, [packed[a:b] for a, b in pairwise([0, *ends.tolist()])], strict=True))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
+
+    def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn."""
+        texts, cuts, done = Texts.of(column), [], 0
+        for _, block in text_blocks([pa.record_batch({"text": column})]):
+            cuts.append((done + _word_starts(block)).astype(np.int32))
+            done += len(block.data)
+        cuts = np.concatenate([*cuts, [done]], dtype=np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, texts.data))).dictionary_encode()
+        ids, indices = self._encode_words(Texts.of(words.dictionary)), words.indices
+        for first, end in pairwise(np.searchsorted(cuts, texts.offsets.astype(np.int32))):
+            yield ids.take(indices[first:end]).values.to_numpy()
+
+    def _encode_words(self, words: Texts) -> pa.ListArray:
+        """Encode runs of words together, and divide the ids among them by the bytes that they stand for."""
+        starts, data = words.offsets[:-1], words.data
+        follows_on = (data[starts] == ord(" ")) & _BEGINS_WORD[data[np.minimum(starts + 1, words.offsets[1:] - 1)]]
+        follows_on[::256] = False
+        runs = (data[first:end].tobytes().decode() for first, end in pairwise([*starts[~follows_on], len(data)]))
+        encoded = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoded), _ID)
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), words.offsets, "right")
+        return pa.ListArray.from_arrays(ends, ids)
+
+
+def _word_starts(texts: Texts) -> np.ndarray:
+    """Where each text begins, and each space before something other than white space."""
+    begins = np.zeros(len(texts.data) + 1, bool)
+    begins[:-2] = (texts.data[:-1] == ord(" ")) & _BEGINS_WORD[texts.data[1:]]
+    begins[texts.offsets - 1] = False
+    begins[texts.offsets] = True
+    return np.flatnonzero(begins[:-1])
 
 
 def _cut_texts(
@@ -168,13 +177,15 @@ def _cut_texts(
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder, end = None, np.array(end_id, _ID).tobytes()
-    for rows, _ in text_blocks(batches):
+    for many_rows, _ in text_blocks(batches, VOCABULARY_BYTES):
         encoder = encoder or WordEncoder(definition.value)
-        encoded = [ids + end for ids in encoder.encode(rows["text"].to_pylist())]
-        tokens = np.array(list(map(len, encoded))) // _ID.itemsize
-        row, piece = enumerate_counts(-(-tokens // capacity))
-        stop = (tokens[row] - 1) % capacity + 1 + piece * capacity
-        start = np.maximum(stop - capacity, 0)
-        ids = [encoded[n][a:b] for n, a, b in zip(row, start * _ID.itemsize, stop * _ID.itemsize, strict=True)]
-        place = {"piece": piece.astype(np.int32), "start": start, "length": stop - start}
-        yield pa.record_batch({"doc_id": rows["doc_id"].take(row), **place, "ids": ids})
+        documents = encoder.encode(many_rows["text"])
+        for rows, _ in text_blocks([many_rows]):
+            encoded = [ids.tobytes() + end for ids in islice(documents, len(rows))]
+            tokens = np.array(list(map(len, encoded))) // _ID.itemsize
+            row, piece = enumerate_counts(-(-tokens // capacity))
+            stop = (tokens[row] - 1) % capacity + 1 + piece * capacity
+            start = np.maximum(stop - capacity, 0)
+            ids = [encoded[n][a:b] for n, a, b in zip(row, start * _ID.itemsize, stop * _ID.itemsize, strict=True)]
+            place = {"piece": piece.astype(np.int32), "start": start, "length": stop - start}
+            yield pa.record_batch({"doc_id": rows["doc_id"].take(row), **place, "ids": ids})
