@@ -28,6 +28,8 @@ PRIOR_SPREAD = 0.45
 # Each training step hides this share of the sentences, so that words which come together each learn to count alone.
 DROPOUT = 0.5
 TRAINING_STEPS = 400
+# With these ceilings, a text without any telling word scores low whatever its length.
+MAX_BIAS, MAX_LENGTH_WEIGHT = -2.5, -1.0
 
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _VERDICT = "struct<score: double, offending: array<struct<start: int, end: int, score: double>>>"
@@ -239,7 +241,7 @@ def _train(vocabulary: np.ndarray, significance: np.ndarray, bags: pa.Table) ->
     copies = np.append(np.ones(opens.sum()), sentences - np.bincount(bag_of_hit[opens], minlength=len(bags)))
     log_length = np.log(sentences[bag])
 
-    parameters = np.append(np.zeros(len(vocabulary)), [-3.0, -1.0])
+    parameters = np.append(np.zeros(len(vocabulary)), [MAX_BIAS, MAX_LENGTH_WEIGHT])
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     penalty, draw = (PRIOR_SPREAD * significance) ** -2.0, np.random.default_rng(0)
     for step in range(TRAINING_STEPS):
@@ -253,4 +255,5 @@ def _train(vocabulary: np.ndarray, significance: np.ndarray, bags: pa.Table) ->
         slope = np.append(by_feature, [pull.sum(), pull @ log_length])
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         parameters -= 0.2 * (1 - step / TRAINING_STEPS) * momentum / (np.sqrt(scale) + 1e-8)
+        parameters[-2:] = np.minimum(parameters[-2:], [MAX_BIAS, MAX_LENGTH_WEIGHT])
     return ToxicityModel(vocabulary, parameters[:-2], *parameters[-2:])

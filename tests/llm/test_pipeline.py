@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from deedmart.llm.packing import default_tokenizer
+from deedmart.session import local_frame
+from tests.comparing import rows_of
 from tests.llm.corpora import CLASHING, ODD_TEXTS, prose
 
 
@@ -48,6 +50,11 @@ def test_every_stage_takes_effect_in_the_packed_tokens(spark, tmp_path):
     assert Tokenizer.from_file(default_tokenizer()).decode(ids[:-1]) == "write to [EMAIL] or [PHONE]"
 
 
+def test_masking_keeps_the_count_of_characters_true(spark):
+    docs = local_frame(spark, [("made.up@example.org", 19), ("x", None), (None, 0)], "text string, n_chars bigint")
+    assert rows_of(corpus_pipeline.mask_personal_data(spark, docs, "")) == [(None, 0), ("[EMAIL]", 7), ("x", None)]
+
+
 def test_an_empty_corpus_passes_every_stage_with_its_columns(spark, tmp_path):
     data_dir = write_corpus(tmp_path, [], set())
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
