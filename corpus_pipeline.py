@@ -10,7 +10,9 @@ import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deedmart.llm.expressions import text_or_empty
 from deedmart.llm.mixing import mix_sources, weights_in_turn
 from deedmart.llm.near_duplicates import drop_near_duplicates
 from deedmart.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, with_checksums
@@ -32,8 +34,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by marks such as ``[EMAIL]``."""
-    return redact_personal_data(docs)
+    """Replace personal data and secrets by marks such as ``[EMAIL]``. A column ``n_chars`` follows the change."""
+    if "n_chars" not in docs.columns:
+        return redact_personal_data(docs)
+    counted, length = F.col("n_chars"), F.length(text_or_empty())
+    return redact_personal_data(docs.withColumn("n_chars", counted - length)).withColumn("n_chars", counted + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
