@@ -22,7 +22,7 @@ from deedmart.storage import files
 from deedmart.storage.parquet import write_parquet
 from deedmart.storage.scratch import shared_folder
 from deedmart.streaming.matches import stream_sale_interior_match
-from deedmart.streaming.pages import stream_pages_to_zone
+from deedmart.streaming.pages import LandedPages, stream_pages_to_zone
 from deedmart.streaming.runtime import stream_updates
 from deedmart.streaming.sales import (
     CurrentSales,
