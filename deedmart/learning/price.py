@@ -19,8 +19,8 @@ from deedmart.warehouse.market import Market
 CATEGORIES = ("sale_year", "sales_type_code", "property_zip_code", "property_class_type_dsc")
 MEASURES = ("lot_size_qty", *SIZE_COLUMNS)
 
-# The categories hardly depend on each other, so their effects settle within a few sweeps.
-SWEEPS = 3
+# The categories hardly depend on each other, so their effects settle quickly. The first fit only has to be rough.
+FIRST_SWEEPS, FINAL_SWEEPS = 1, 3
 
 # Each effect is pulled towards zero as if by this many extra sales.
 PRIOR_SALES = 0.3
@@ -57,7 +57,8 @@ class PriceModel:
         """
         inputs = _model_inputs(sales).withColumn("label", F.log("sale_amt"))
         miss = (F.col("label") - F.col("estimate")) / OUTLIER_SCALE
-        return _regress(_with_estimate(inputs, _regress(inputs, F.lit(1.0))), 1 / (1 + miss * miss))
+        rough = _regress(inputs, F.lit(1.0), FIRST_SWEEPS)
+        return _regress(materialize(_with_estimate(inputs, rough)), 1 / (1 + miss * miss), FINAL_SWEEPS)
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add a finite, positive ``predicted_amt``, also where inputs are missing or new."""
@@ -74,7 +75,7 @@ def _model_inputs(sales: DataFrame) -> DataFrame:
     return sales.withColumns(dict(zip(_TRAITS + _FLAGS + _LOGS, traits + flags + logs, strict=True)))
 
 
-def _regress(inputs: DataFrame, weight: Column) -> PriceModel:
+def _regress(inputs: DataFrame, weight: Column, sweeps: int) -> PriceModel:
     """One weighted fit, in which every sale and every value of a category counts.
 
     The categories are first taken out of the price and of each size alike. The slopes then follow from the exact
@@ -87,7 +88,7 @@ def _regress(inputs: DataFrame, weight: Column) -> PriceModel:
         return PriceModel(0.0, {}, {})
 
     centred = weighted.withColumns({name: F.col(name) - means[name] for name in names})
-    parts = backfit(centred, _TRAITS, {name: F.col(name) for name in names}, weight, SWEEPS, PRIOR_SALES)
+    parts = backfit(centred, _TRAITS, {name: F.col(name) for name in names}, weight, sweeps, PRIOR_SALES)
     rests = _add_effects(centred, parts, {name: -F.col(name) for name in names})
     products = rests.agg(*[F.sum(weight * F.col(row) * F.col(column)) for row in numbers for column in names]).first()
     normal = np.reshape(products, (len(numbers), len(names)))
