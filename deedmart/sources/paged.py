@@ -133,7 +133,7 @@ def scan(endpoint: Endpoint, first_page: int = 0) -> DataFrame:
     return union_all(waves)
 
 
-def _offsets(spark: SparkSession, pages: Sequence[int], size: int, tasks: int) -> DataFrame:
+def _offsets(spark: SparkSession, pages: Sequence[int], size: int, tasks: int | None = None) -> DataFrame:
     """The ``page_skip`` of each page, rising within each of that many tasks."""
     page = F.col("id") + pages.start if isinstance(pages, range) else F.lit(list(pages))[F.col("id").cast("int")]
     return spark.range(0, len(pages), 1, tasks).select((page.cast("bigint") * size).alias("page_skip"))
@@ -167,7 +167,7 @@ class StoredEndpoint:
     def fetch(self, pages: Sequence[int]) -> Pages:
         """Cut the pages out of the table. Records keep their own ``feed_pos``."""
         size, span = self.page_size, pages[-1] - pages[0] + 1
-        requests = _offsets(self._records.sparkSession, pages, size, tasks=1)
+        requests = _offsets(self._records.sparkSession, pages, size)
         remaining = F.greatest(self._numbering.count - F.col("page_skip"), F.lit(0))
         records = self.records(pages[0] * size, span * size)
         records = records.withColumn("page_skip", F.col("row_offset") - F.col("row_offset") % size)
