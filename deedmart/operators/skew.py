@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +27,42 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 MIN_BYTES_PER_CORE = 2 * 2**20
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that holds for the hot keys of ``rows``, or None if it has none.
+class HotKeys:
+    """The hot values of several keys of ``rows``, each a list of columns. One pass finds all, when first needed.
 
-    A key is hot if it alone would fill a quarter of an average shuffle partition, so there are at most four
-    per partition. Their sizes are estimated from a random share of the rows, in which even the smallest hot key
+    A value is hot if it alone would fill a quarter of an average shuffle partition, so there are at most four
+    per partition. Their sizes are estimated from a random share of the rows, in which even the smallest hot value
     shows up hundreds of times. The answer only steers how work is divided, never what comes out.
     """
-    slots = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
-    share = min(1.0, SIGHTINGS_PER_HOT_KEY / MIN_HOT_ROWS)
-    fingerprint = F.xxhash64(*keys)
-    seen = rows.select(fingerprint.alias("key")).sample(share, seed=0).rollup("key").count()
-    sizes = dict(seen.where(F.col("count") >= MIN_HOT_ROWS * share).orderBy(F.desc("count")).take(slots + 1))
-    total = sizes.pop(None, 0)
-    hot = [key for key, size in sizes.items() if size >= total / slots]
-    return fingerprint.isin(hot) if hot else None
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self._rows = rows
+        self._keys = [tuple(key) for key in keys]
+
+    def test(self, key: Sequence[str]) -> Column | None:
+        """A condition on the columns of ``key`` that holds for its hot values, or None if it has none."""
+        hot = self._fingerprints[tuple(key)]
+        return F.xxhash64(*key).isin(hot) if hot else None
+
+    @cached_property
+    def _fingerprints(self) -> dict[tuple[str, ...], list[int]]:
+        slots = shuffle_partitions(self._rows.sparkSession) * SLICES_PER_PARTITION
+        share = min(1.0, SIGHTINGS_PER_HOT_KEY / MIN_HOT_ROWS)
+        hashed = self._rows.select(F.array(*[F.xxhash64(*key) for key in self._keys]).alias("values"))
+        seen = hashed.sample(share, seed=0).select(F.posexplode("values").alias("key", "value"))
+        common = seen.rollup("key", "value").count().where(F.col("count") >= MIN_HOT_ROWS * share)
+        sizes = common.where("key is not null").orderBy(F.desc("count")).take(len(self._keys) * (slots + 1))
+        total = sizes[0]["count"] if sizes else 0
+        hot = {key: [] for key in self._keys}
+        for number, value, size in sizes:
+            if value is not None and size >= total / slots:
+                hot[self._keys[number]].append(value)
+        return hot
+
+
+def hot_key_test(source: DataFrame | HotKeys, keys: Sequence[str]) -> Column | None:
+    """A condition on ``keys`` that holds for the hot keys of ``source``, or None if it has none."""
+    return (source if isinstance(source, HotKeys) else HotKeys(source, keys)).test(keys)
 
 
 def lookup(
@@ -50,7 +72,7 @@ def lookup(
     how: str = "left",
     *,
     spread_by: str,
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | HotKeys | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
@@ -63,7 +85,8 @@ def lookup(
         how: ``left`` or ``inner``.
         spread_by: A column of ``rows`` with many values within a key. It picks the slice, so a retried
             task deals its rows out in the same way.
-        key_source: A cheaper frame with about the same keys as ``rows``, to find the hot ones in.
+        key_source: A cheaper frame with about the same keys as ``rows``, to find the hot ones in, or the
+            :class:`HotKeys` of one that several lookups share.
         nulls_match: Whether a null key matches a null key.
     """
     if how not in ("left", "inner"):

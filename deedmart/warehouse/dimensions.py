@@ -13,7 +13,6 @@ from deedmart.functions.dates import literal_day
 from deedmart.operators.numbering import number_rows, rank_totals
 from deedmart.operators.skew import lookup
 from deedmart.sources.extract import Extract
-from deedmart.storage.scratch import materialize
 from deedmart.warehouse.cleaning import clean
 
 # The expiration date of a version that is still in force.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedmart.feeds import CLASSES, INTERIORS, PARCEL, PARCEL_FEEDS, POSITION, PROPERTIES, SALES, Feed
 from deedmart.functions.dates import literal_day
 from deedmart.operators.dedupe import first_per_key
-from deedmart.operators.skew import lookup
+from deedmart.operators.skew import HotKeys, lookup
 from deedmart.session import run_together
 from deedmart.sources.extract import CALENDAR, Extract
 from deedmart.storage import files
@@ -68,6 +68,11 @@ class Market:
         stored = self.sales if self._is_cleaned else self.extract.feed(SALES)
         return stored.select("property_key", F.col(PARCEL).try_cast("bigint").alias(PARCEL))
 
+    @cached_property
+    def hot_keys(self) -> HotKeys:
+        """The properties and parcels with very many sales. All lookups of this market share one search for them."""
+        return HotKeys(self.sale_keys, ["property_key"], [PARCEL])
+
     @cached_property
     def properties(self) -> DataFrame:
         """One row per property that has a key."""
@@ -81,11 +86,11 @@ class Market:
     def with_property(self, sales: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Add ``columns`` of each sale's property."""
         table = self.properties.select("property_key", *columns)
-        return lookup(sales, table, ["property_key"], how, spread_by=POSITION, key_source=self.sale_keys)
+        return lookup(sales, table, ["property_key"], how, spread_by=POSITION, key_source=self.hot_keys)
 
     def with_parcel(self, sales: DataFrame, parcels: DataFrame, how: str = "left") -> DataFrame:
         """Add the columns of ``parcels``, which has one row per parcel number, by each sale's own number."""
-        return lookup(sales, parcels, [PARCEL], how, spread_by=POSITION, key_source=self.sale_keys)
+        return lookup(sales, parcels, [PARCEL], how, spread_by=POSITION, key_source=self.hot_keys)
 
     def save(self, folder: str) -> None:
         """Write the cleaned feeds, the class list and the calendar to a new folder."""

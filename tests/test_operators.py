@@ -18,8 +18,9 @@ from deedmart.operators.frames import conform
 from deedmart.operators.numbering import Numbering, number_rows
 from deedmart.operators.quantiles import Distribution
 from deedmart.operators.sequences import as_of_day, with_neighbours
-from deedmart.operators.skew import hot_key_test, lookup
+from deedmart.operators.skew import HotKeys, hot_key_test, lookup
 from deedmart.session import local_frame
+from deedmart.storage.scratch import materialize, releasing_scratch
 from tests.comparing import assert_same_rows, rows_of
 from tests.scaling import with_settings
 
@@ -94,6 +95,16 @@ def test_even_keys_are_not_hot(spark):
     assert hot_key_test(spark.range(200_000), ["id"]) is None
 
 
+def test_one_pass_finds_the_hot_values_of_several_keys(spark):
+    rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, 7, -id) as a", "if(id % 2 = 0, null, id) as b")
+    with releasing_scratch():
+        hot = HotKeys(materialize(rows), ["id"], ["a"], ["b"])
+        assert hot.test(["id"]) is None
+    # The stored rows are gone, so a second pass would fail.
+    assert rows_of(rows.where(hot.test(["a"])).groupBy("a").count()) == [(7, 100_000)]
+    assert rows_of(rows.where(hot.test(["b"])).groupBy("b").count()) == [(None, 150_000)]
+
+
 @pytest.mark.parametrize("levels", [0, 1, 2])
 def test_neighbours_are_found_across_runs(spark, levels):
     draw = random.Random(2)
