@@ -35,38 +35,33 @@ def weights_in_turn(cycle: Sequence[float] = (1, 2, 3)) -> Weights:
 
 
 def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_rate: float = 3.0, seed: int = 0) -> DataFrame:
-    """Decide how often the mix takes each document.
+    """Decide how often the mix takes each document. The texts are read once.
 
-    Returns the input as the struct ``row``, its ``size`` in words, its source's ``source_size``, ``target`` and
+    Returns each row's ``doc_id``, ``source`` and ``size`` in words, its source's ``source_size``, ``target`` and
     ``rate``, and its ``copies``: the whole part of the rate, plus one with the probability of its fraction. That
     draw is a hash of a seed, ``doc_id`` and ``text``, so reruns agree and repeated rows are treated alike. A few long
     documents could throw a small source far off its target, which is why it may choose among several seeds.
 
     A null text has size 0, a null source is a source of its own, and a null id is as good as any. A source without
-    words has target 0 and is left out of the mix.
+    words has target 0 and is left out of the mix. Other columns are ignored.
     """
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
-    sized = docs.select(F.struct("*").alias("row"), "source", size, lot)
+    sizes = materialize(_sizes(docs, seed))
+    rates = result_only(docs.sparkSession, lambda: _seeded_rates(sizes, weights, share, max_rate))
+    copies = _copies(F.col("trial")).alias("copies")
+    return _with_source(sizes, rates).select("doc_id", "source", "size", "source_size", "target", "rate", copies)
 
-    def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-        return lookup(rows, sources, ["source"], "inner", spread_by="lot", nulls_match=True)
 
-    def seeded_rates() -> DataFrame:
-        sizes = materialize(sized.drop("row"))
-        rates = source_rates(sizes, weights, share, max_rate)
-        misses = F.array(*[F.abs(F.sum(F.col("size") * _copies(F.lit(n))) - F.col("target")) for n in range(TRIALS)])
-        closest = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
-        return with_source(sizes, rates).groupBy(*rates.columns).agg(closest.alias("trial"))
+def mix_sources(
+    docs: DataFrame, weights: Weights, share: float = 1.0, max_rate: float = 3.0, seed: int = 0
+) -> DataFrame:
+    """The mix itself: each row, with all its columns unchanged, as often as :func:`plan_mix` says."""
 
-    rated = with_source(sized, result_only(docs.sparkSession, seeded_rates))
-    return rated.select("row", "size", "source_size", "target", "rate", _copies(F.col("trial")).alias("copies"))
+    def rates() -> DataFrame:
+        return _seeded_rates(materialize(_sizes(docs, seed)), weights, share, max_rate)
 
-
-def mix_sources(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
-    """The mix itself: each row, unchanged, as often as :func:`plan_mix` decides with these ``options``."""
-    plan = plan_mix(docs, weights, **options)
-    return plan.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "source", _lot(seed))
+    rated = _with_source(rows, result_only(docs.sparkSession, rates))
+    return rated.select("row", F.explode(F.array_repeat(F.lit(0), _copies(F.col("trial"))))).select("row.*")
 
 
 def source_rates(sizes: DataFrame, weights: Weights, share: float = 1.0, max_rate: float = 3.0) -> DataFrame:
@@ -83,6 +78,28 @@ def source_rates(sizes: DataFrame, weights: Weights, share: float = 1.0, max_rat
     return materialize(sources.select("source", "source_size", target.alias("target"), rate.alias("rate")))
 
 
+def _sizes(docs: DataFrame, seed: int) -> DataFrame:
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
+    return docs.select("doc_id", "source", size.alias("size"), _lot(seed))
+
+
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return lookup(rows, sources, ["source"], "inner", spread_by="lot", nulls_match=True)
+
+
+def _seeded_rates(sizes: DataFrame, weights: Weights, share: float, max_rate: float) -> DataFrame:
+    """The :func:`source_rates`, each with the ``trial`` whose draws come closest to the target."""
+    rates = source_rates(sizes, weights, share, max_rate)
+    misses = F.array(*[F.abs(F.sum(F.col("size") * _copies(F.lit(n))) - F.col("target")) for n in range(TRIALS)])
+    missed = _with_source(sizes, rates).groupBy(*rates.columns).agg(misses.alias("misses"))
+    closest = F.array_position("misses", F.array_min("misses")) - 1
+    return missed.select(*rates.columns, closest.cast("int").alias("trial"))
+
+
 def _words_per_weight(sources: DataFrame, ceiling: Column, share: float) -> float:
     """Raise the words per unit of weight until the sources below their ceiling take up all that the others leave."""
     level = 0.0

@@ -91,7 +91,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words a mix with source weights of 1, 2 and 3 in turn takes from each document."""
     return plan_mix(_documents(spark, data_dir), weights_in_turn()).select(
-        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
 
 

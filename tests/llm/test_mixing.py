@@ -22,7 +22,7 @@ def test_the_excess_of_small_sources_is_shared_until_none_is_above_its_ceiling(s
     sizes = {"Z": 700, "a": 90, "b": 10, "é": 0, None: 200}
     rows = [(None, source, "word " * size or None) for source, size in sizes.items()]
     targets = {"Z": 700 / 3, "a": 270.0, "b": 30.0, "é": 0.0, None: 1_400 / 3}
-    rates = plan_mix(corpus(spark, rows), weights_in_turn()).select("row.source", "source_size", "target", "rate")
+    rates = plan_mix(corpus(spark, rows), weights_in_turn()).select("source", "source_size", "target", "rate")
     assert_same_rows(rates.collect(), [(s, size, targets[s], targets[s] / (size or 1)) for s, size in sizes.items()])
 
 
@@ -30,7 +30,7 @@ def test_documents_are_repeated_by_the_rate_and_reruns_agree(spark, large, capsy
     rows = [(n, "rare" if n % 5 == 0 else "hot", "two words") for n in range(5_000)]
     docs = corpus(spark, [*rows, (None, None, ""), (1, "unwanted", None)])
     weights = weights_by_name({"hot": 1, "rare": 1})
-    plan = plan_mix(docs, weights).select("row.doc_id", "row.source", "copies").collect()
+    plan = plan_mix(docs, weights).select("doc_id", "source", "copies").collect()
     copies = defaultdict(list)
     for _, source, count in plan:
         copies[source].append(count)
