@@ -14,22 +14,33 @@ from deedmart.storage.scratch import materialize, result_only
 # Each source tries this many seeds for its draws, and keeps the one that comes closest to its target.
 TRIALS = 32
 
-# Gives the weight of a source from its name, in a frame that has one row per source.
-Weights = Callable[[Column], Column]
+# Adds the column ``weight`` to a frame that has one row per ``source``.
+Weights = Callable[[DataFrame], DataFrame]
 
 
 def weights_by_name(weights: Mapping[str, float], others: float = 0.0) -> Weights:
     """The named sources get their weights. All others, the null source among them, get ``others``."""
     table = F.create_map(*[F.lit(part) for name, weight in weights.items() for part in (name, float(weight))])
-    return lambda source: F.coalesce(F.try_element_at(table.cast("map<string, double>"), source), F.lit(others))
+    named = F.try_element_at(table.cast("map<string, double>"), F.col("source"))
+    return lambda sources: sources.withColumn("weight", F.coalesce(named, F.lit(float(others))))
 
 
 def weights_in_turn(cycle: Sequence[float] = (1, 2, 3)) -> Weights:
-    """Sources take the weights of ``cycle`` in turn, in the order of their names and with the null source last."""
+    """Sources take the weights of ``cycle`` in turn, in the order of their names and with the null source last.
 
-    def weigh(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.get(F.array(*map(F.lit, cycle)), place % len(cycle))
+    There may be as many sources as web sites: each range of names is counted off by a task of its own.
+    """
+    weights = F.lit([float(weight) for weight in cycle])
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        by_name = F.asc_nulls_last("source")
+        # Where a sort cuts its ranges depends on a sample, so they are stored before use.
+        ranged = materialize(sources.orderBy(by_name).withColumn("range", F.spark_partition_id()))
+        earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+        starts = ranged.groupBy("range").count().select("range", earlier.alias("start"))
+        place = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
+        weight = F.get(weights, (place % len(cycle)).cast("int"))
+        return ranged.join(starts, "range").select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -71,7 +82,7 @@ def source_rates(sizes: DataFrame, weights: Weights, share: float = 1.0, max_rat
     size; the excess goes to the other sources, again by weight.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = materialize(totals.withColumn("weight", weights(F.col("source")).cast("double")))
+    sources = materialize(weights(totals))
     ceiling = F.col("source_size") * float(max_rate)
     target = F.least(ceiling, F.col("weight") * _words_per_weight(sources, ceiling, share))
     rate = F.when(target > 0, F.least(target / F.col("source_size"), F.lit(float(max_rate)))).otherwise(0.0)

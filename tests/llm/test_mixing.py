@@ -11,6 +11,7 @@ from deedmart.llm.queries import source_mix
 from deedmart.session import local_frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import runs_python, table_rows, with_clashes, words_of
+from tests.scaling import with_settings
 
 
 def corpus(spark, rows):
@@ -26,6 +27,16 @@ def test_the_excess_of_small_sources_is_shared_until_none_is_above_its_ceiling(s
     assert_same_rows(rates.collect(), [(s, size, targets[s], targets[s] / (size or 1)) for s, size in sizes.items()])
 
 
+def test_weights_go_in_turn_across_many_ranges_of_names(spark):
+    names = [*sorted(["", "é", "\uffff", "\U0001f600", *(f"site {n}" for n in range(500))]), None]
+    sources = local_frame(spark, [(name,) for name in reversed(names)], "source string")
+    many_ranges = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with with_settings(spark, many_ranges):
+        weighted = weights_in_turn()(sources)
+        assert len(weighted.inputFiles()) == 7
+        assert dict(weighted.collect()) == {name: n % 3 + 1 for n, name in enumerate(names)}
+
+
 def test_documents_are_repeated_by_the_rate_and_reruns_agree(spark, large, capsys):
     rows = [(n, "rare" if n % 5 == 0 else "hot", "two words") for n in range(5_000)]
     docs = corpus(spark, [*rows, (None, None, ""), (1, "unwanted", None)])
