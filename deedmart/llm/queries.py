@@ -15,17 +15,18 @@ from deedmart.llm.quality_rules import BASE_RULES, judge_quality
 from deedmart.llm.repeated_bytes import remove_repeated_bytes
 from deedmart.llm.toxicity import fit_toxicity, is_held_out, score_toxicity, training_labels
 from deedmart.llm.url_filter import filter_urls, rule_table
+from deedmart.operators.skew import over_all_cores
 from deedmart.sources.extract import Extract
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by 80 percent of their two-word shingles, and keep the first of each."""
-    return near_duplicate_classes(_documents(spark, data_dir), Similarity(shingle_words=2))
+    return near_duplicate_classes(read_documents(spark, data_dir), Similarity(shingle_words=2))
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages of 50 words or more that an earlier one has too, even with a few edits."""
-    return remove_shared_passages(_documents(spark, data_dir))
+    return remove_shared_passages(read_documents(spark, data_dir))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     certain = F.filter("spans", lambda span: span["certain"])
-    return find_personal_data(_documents(spark, data_dir)).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *map(count, CERTAIN_KINDS),
         F.sha2(listed(certain), 256).alias("base_sha256"),
@@ -49,7 +50,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and say whether it passes the quality rules and which ones it fails."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(_documents(spark, data_dir)).select(
+    return judge_quality(read_documents(spark, data_dir)).select(
         "doc_id",
         *[f"measures.{name}" for name in measures],
         F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed"),
@@ -60,7 +61,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from four fifths of the labels, score every document and point to its offending sentences."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     model = fit_toxicity(docs, training_labels(Extract(spark, data_dir).table("labels")))
     return score_toxicity(docs, model).select(
         "doc_id",
@@ -73,7 +74,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every piece of every tokenized document its place in a sequence of 1,024 tokens."""
-    return pack_pieces(with_checksums(cut_into_pieces(_documents(spark, data_dir))).drop("ids"))
+    return pack_pieces(with_checksums(cut_into_pieces(read_documents(spark, data_dir))).drop("ids"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +91,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words a mix with source weights of 1, 2 and 3 in turn takes from each document."""
-    return plan_mix(_documents(spark, data_dir), weights_in_turn()).select(
+    return plan_mix(read_documents(spark, data_dir), weights_in_turn()).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
 
 
 def repeated_bytes_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 200 bytes that occurs twice, and sum up what is left of each document."""
-    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -112,5 +113,6 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Extract(spark, data_dir).table("documents")
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. One too small to be split is dealt out, since work on texts is costly per row."""
+    return over_all_cores(Extract(spark, data_dir).table("documents"), "doc_id")
