@@ -17,6 +17,7 @@ from deedmart.llm.mixing import mix_sources, weights_in_turn
 from deedmart.llm.near_duplicates import drop_near_duplicates
 from deedmart.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, with_checksums
 from deedmart.llm.personal_data import redact_personal_data
+from deedmart.llm.queries import read_documents
 from deedmart.llm.toxicity import drop_toxic, fit_toxicity, training_labels
 from deedmart.session import build_session
 from deedmart.sources.extract import Extract
@@ -64,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is stored as Parquet and read back for the next."""
 
     def compute() -> DataFrame:
-        docs = Extract(spark, sf_dir).table("documents")
+        docs = read_documents(spark, sf_dir)
         for _, stage in STAGES[:-1]:
             docs = result_only(spark, partial(stage, spark, docs, sf_dir))
         return STAGES[-1][1](spark, docs, sf_dir)
