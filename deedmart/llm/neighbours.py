@@ -25,14 +25,15 @@ _COSINE_SLACK = 1e-12
 _DISTANCE_SLACK = 1e-6
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, relaxation: float = 1.5) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, relaxation: float = 1.0) -> DataFrame:
     """For each query, the ``count`` vectors with the largest inner product, other than the one with its own id.
 
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and the inner product in double precision as ``score``. Ties go to the smaller id.
 
     A branch of a tree is skipped if the triangle inequality, with its bound multiplied by ``relaxation``, puts it
-    beyond the worst neighbour so far. So 1 is an exact search, and larger factors trade recall for time.
+    beyond the worst neighbour so far. So the default of 1 is an exact search. Larger factors trade recall for time,
+    and suit only vectors of about equal length: a single long one can make them skip most true neighbours.
 
     Rows take no part if their id is null or their vector is null, zero, or has a null or non-finite component. Of
     rows that share an id, the greatest vector counts. Vectors of different dimensions are never compared.

@@ -49,6 +49,19 @@ def test_a_larger_factor_compares_less_and_keeps_most_neighbours(monkeypatch):
     assert len(truth & found) >= 0.95 * len(truth)
 
 
+def test_one_long_vector_hides_no_neighbours_by_default(spark):
+    points = np.random.default_rng(3).normal(size=(2_000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[7] *= 3
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    rows = embeddings(spark, vectors.items())
+    found = {row[:3] for row in nearest_neighbours(rows, rows.where("vec_id % 100 = 0")).collect()}
+    truth = {row[:3] for row in by_every_pair(vectors, list(range(0, 2_000, 100)), 20)}
+    recall = len({row[::2] for row in found} & {row[::2] for row in truth}) / len(truth)
+    assert recall == 1
+    assert found == truth
+
+
 def test_the_job_recalls_nearly_all_true_neighbours(spark, medium_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in table_rows(medium_dir, "embeddings")}
     queries = [n for n in vectors if n % 20 == 0]
