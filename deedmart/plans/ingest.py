@@ -7,7 +7,7 @@ from dataclasses import asdict
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.feeds import FEEDS, POSITION, SALES, Feed, ddl
@@ -65,10 +65,13 @@ class Pull:
         for wave in own_waves:
             wave.remove()
 
-    def paged_records(self) -> DataFrame:
-        """The records in the working zone, each with its ``page_skip`` and the ``attempt`` that fetched it."""
-        state = self._journal.read()
-        numbered = number_rows(self.lake.working.read(self.feed, self.process_date), POSITION, "row_offset")
+    def paged_records(self, *columns: Column) -> DataFrame:
+        """The records in the working zone, each with its ``page_skip`` and the ``attempt`` that fetched it.
+
+        Given ``columns`` take the place of the feed's fields, which then needn't be shuffled.
+        """
+        state, records = self._journal.read(), self.lake.working.read(self.feed, self.process_date)
+        numbered = number_rows(records.select(POSITION, *columns) if columns else records, POSITION, "row_offset")
         page = F.expr(f"row_offset div {state['page_size']}")
         asked = [F.when(page.between(*span), wave["attempt"]) for wave in state["waves"] for span in wave["pages"]]
         return numbered.withColumns({"page_skip": page * state["page_size"], "attempt": F.coalesce(*reversed(asked))})
@@ -86,8 +89,7 @@ def page_report(lake: Lake, process_date: date) -> DataFrame:
     """Each page of a finished pull: the attempt that fetched it, its first and last key, and its control totals."""
     measured = union_all(
         Pull(lake, feed, process_date)
-        .paged_records()
-        .select("page_skip", "attempt", POSITION, *row_measures(feed.fields, feed.key))
+        .paged_records(*row_measures(feed.fields, feed.key))
         .withColumn("dataset", F.lit(feed.dataset))
         for feed in FEEDS
     )

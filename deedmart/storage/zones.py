@@ -1,10 +1,12 @@
-"""The raw zones: each pull of each feed as JSON Lines, by process date."""
+"""The raw zones: each pull of each feed as gzipped JSON Lines, by process date."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ WORKING = "Working_Zone"
 # The file that is added to a pull once all its records are stored.
 COMPLETE = "_COMPLETE"
 
+# Every line repeats the field names, so plain files would be ten times as large. A gzip file is read by one task,
+# so none may grow with the feed.
+_FILE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 250_000}
+
 
 class IncompletePullError(LookupError):
     """A pull is missing from the zone, or its writing was cut off."""
@@ -38,7 +44,7 @@ class Zone:
         """Store one pull, replacing only an earlier pull of the same feed and date."""
         folder = self.path(feed, process_date)
         renamed = records.select(*[F.col(name).alias(source_name(name)) for name in feed.record_fields])
-        renamed.write.json(folder, mode="overwrite", ignoreNullFields=False)
+        renamed.write.options(**_FILE_OPTIONS).json(folder, mode="overwrite", ignoreNullFields=False)
         files.create_text(self.spark, f"{folder}/{COMPLETE}")
 
     def read(self, feed: Feed, process_date: date) -> DataFrame:
@@ -50,20 +56,26 @@ class Zone:
     def copy_to(self, target: Zone, feed: Feed, process_date: date) -> None:
         """Copy one pull to another zone line by line, without decoding it."""
         folder = target.path(feed, process_date)
-        self.spark.read.text(self._complete_path(feed, process_date)).write.mode("overwrite").text(folder)
+        lines = self.spark.read.text(self._complete_path(feed, process_date))
+        lines.write.options(**_FILE_OPTIONS).mode("overwrite").text(folder)
         files.create_text(self.spark, f"{folder}/{COMPLETE}")
 
     def restore_from(self, archive: Zone, feed: Feed, process_date: date) -> bool:
         """Copy a pull from ``archive`` unless this zone has just the same lines of it. Returns whether it did."""
 
         def digest(zone: Zone) -> Row:
-            reader = self.spark.read.option("ignoreCorruptFiles", zone is self)
+            reader = self.spark.read.option("ignoreCorruptFiles", False)
             lines = reader.text(zone._complete_path(feed, process_date))
             return lines.agg(F.count("*"), F.sum(F.xxhash64("value").cast("decimal(38,0)"))).first()
 
         archived = digest(archive)
-        if files.exists(self.spark, f"{self.path(feed, process_date)}/{COMPLETE}") and digest(self) == archived:
-            return False
+        try:
+            if files.exists(self.spark, f"{self.path(feed, process_date)}/{COMPLETE}") and digest(self) == archived:
+                return False
+        except (Py4JJavaError, PySparkException) as error:
+            # A file with a damaged end can yield all its lines and still fail every load.
+            if "FAILED_READ_FILE" not in str(error):
+                raise
         archive.copy_to(self, feed, process_date)
         return True
 

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 
 from deedmart.bulk import bulk_work
+from deedmart.feeds import SALES
+from deedmart.sources.extract import PULL_DATE, Extract
+from tests.extracts import sale, write_extract
+
+
+@pytest.fixture(scope="module")
+def many_sales(tmp_path_factory: pytest.TempPathFactory) -> str:
+    sales = [sale(n, n, property_key=n) for n in range(20_000)]
+    return write_extract(tmp_path_factory.mktemp("many"), sales_history=sales)
 
 
 def test_bulk_work_gives_the_session_its_settings_back(spark):
@@ -15,3 +26,24 @@ def test_bulk_work_gives_the_session_its_settings_back(spark):
         assert spark.conf.getAll != before
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_both_zones_take_a_fraction_of_their_json_text(spark, lake, tmp_path, many_sales):
+    lake.landing.write(SALES, PULL_DATE, Extract(spark, many_sales).feed(SALES))
+    lake.landing.copy_to(lake.working, SALES, PULL_DATE)
+    for zone in ("Landing_Zone", "Working_Zone"):
+        stored = b"".join(part.read_bytes() for part in tmp_path.glob(f"lake/{zone}/sales/*/part-*"))
+        text = gzip.decompress(stored)
+        assert text.count(b"\n") == 20_000 and len(stored) < len(text) / 8
+
+
+def test_a_zone_file_that_has_all_its_lines_but_a_damaged_end_is_restored(spark, lake, tmp_path, many_sales):
+    lake.landing.write(SALES, PULL_DATE, Extract(spark, many_sales).feed(SALES))
+    folder = tmp_path / f"lake/Working_Zone/sales/process_date={PULL_DATE}"
+    folder.mkdir(parents=True)
+    (folder / "_COMPLETE").touch()
+    # Made up for the test: copies that lack their last bytes.
+    for part in tmp_path.glob("lake/Landing_Zone/sales/*/part-*"):
+        (folder / part.name).write_bytes(part.read_bytes()[:-4])
+    assert lake.working.restore_from(lake.landing, SALES, PULL_DATE)
+    assert lake.working.read(SALES, PULL_DATE).count() == 20_000
