@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmart.bulk import bulk_work
 from deedmart.feeds import FEEDS, POSITION, SALES, Feed, ddl
 from deedmart.functions.dates import literal_day
 from deedmart.operators.frames import union_all
@@ -82,7 +83,8 @@ def pull_feeds(lake: Lake, connect: Callable[[Feed], Endpoint], process_date: da
 
     Each source is read once; the working zone is copied from the landing zone. Other dates stay untouched.
     """
-    run_together(lake.spark, [partial(Pull(lake, feed, process_date).run, connect, resume) for feed in FEEDS])
+    with bulk_work(lake.spark):
+        run_together(lake.spark, [partial(Pull(lake, feed, process_date).run, connect, resume) for feed in FEEDS])
 
 
 def page_report(lake: Lake, process_date: date) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import gzip
+import os
 
 import pytest
 
 from deedmart.bulk import bulk_work
 from deedmart.feeds import SALES
+from deedmart.plans.ingest import pull_feeds
 from deedmart.sources.extract import PULL_DATE, Extract
+from deedmart.sources.paged import StoredEndpoint
 from tests.extracts import sale, write_extract
 
 
@@ -18,6 +21,11 @@ def many_sales(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extract(tmp_path_factory.mktemp("many"), sales_history=sales)
 
 
+def shuffle_files(spark) -> set[str]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {name for folder in folders for *_, names in os.walk(folder) for name in names if name.endswith(".data")}
+
+
 def test_bulk_work_gives_the_session_its_settings_back(spark):
     before, first, second = spark.conf.getAll, bulk_work(spark), bulk_work(spark)
     first.__enter__()
@@ -47,3 +55,12 @@ def test_a_zone_file_that_has_all_its_lines_but_a_damaged_end_is_restored(spark,
         (folder / part.name).write_bytes(part.read_bytes()[:-4])
     assert lake.working.restore_from(lake.landing, SALES, PULL_DATE)
     assert lake.working.read(SALES, PULL_DATE).count() == 20_000
+
+
+def test_a_pull_drops_its_shuffle_files_before_it_fills_the_zones(spark, lake, many_sales, monkeypatch):
+    before, left = shuffle_files(spark), []
+    monkeypatch.setattr("deedmart.plans.ingest.FEEDS", [SALES])
+    monkeypatch.setattr("deedmart.storage.zones.Zone.write", lambda *_: left.append(shuffle_files(spark) - before))
+    monkeypatch.setattr("deedmart.storage.zones.Zone.copy_to", lambda *_: None)
+    pull_feeds(lake, lambda feed: StoredEndpoint(Extract(spark, many_sales).feed(feed), feed), PULL_DATE)
+    assert left == [set()]
