@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmart.bulk import bulk_work
 from deedmart.operators.frames import union_all
 from deedmart.plans.load import load_star
 from deedmart.quality.gate import FACT_TESTS, ColumnTest, GateClosedError, enforce_gate, fails_row_test, gate_report
@@ -172,7 +173,8 @@ class Publication:
     def _attempt(self, task: str) -> TaskResult:
         step = {"load": self._load, "models": self._models, "tests": self._tests, "copy": self._copy}[task]
         try:
-            return step()
+            with bulk_work(self.lake.spark):
+                return step()
         except GateClosedError as error:
             log.warning("publication of %s stopped: %s", self.run_date, error)
             return TaskResult(FAILED, failures=error.failures)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import gzip
 import os
+from pathlib import Path
 
 import pytest
 
 from deedmart.bulk import bulk_work
 from deedmart.feeds import SALES
+from deedmart.plans.flows import published_sales_report
 from deedmart.plans.ingest import pull_feeds
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.sources.paged import StoredEndpoint
@@ -26,6 +28,10 @@ def shuffle_files(spark) -> set[str]:
     return {name for folder in folders for *_, names in os.walk(folder) for name in names if name.endswith(".data")}
 
 
+def codecs(folder: Path) -> set[str]:
+    return {part.suffixes[-2] for part in folder.rglob("part-*.parquet")}
+
+
 def test_bulk_work_gives_the_session_its_settings_back(spark):
     before, first, second = spark.conf.getAll, bulk_work(spark), bulk_work(spark)
     first.__enter__()
@@ -64,3 +70,10 @@ def test_a_pull_drops_its_shuffle_files_before_it_fills_the_zones(spark, lake, m
     monkeypatch.setattr("deedmart.storage.zones.Zone.copy_to", lambda *_: None)
     pull_feeds(lake, lambda feed: StoredEndpoint(Extract(spark, many_sales).feed(feed), feed), PULL_DATE)
     assert left == [set()]
+
+
+def test_every_layer_of_a_publication_and_its_report_are_stored_tightly(spark, tmp_path, many_sales):
+    report = published_sales_report(spark, many_sales, str(tmp_path))
+    assert sum(row.sale_count for row in report.collect()) == 20_000
+    for layer in ("staging", "warehouse", "analytics", "reports"):
+        assert codecs(tmp_path / layer) == {".zstd"}
