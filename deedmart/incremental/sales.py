@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmart.feeds import SALES, ddl
+from deedmart.feeds import POSITION, SALES, ddl
 from deedmart.functions.dates import literal_day
 from deedmart.incremental.deliveries import (
     STAMP_FIELDS,
@@ -81,6 +81,10 @@ class MergedSales:
         """The current sales."""
         return self._table.read().select(*_FIELDS)
 
+    def as_loaded(self) -> DataFrame | None:
+        """The stored sales of the full pull, with their rank in the feed as ``feed_pos``; None after any merge."""
+        return self.read().withColumnRenamed(SUR_KEY, POSITION) if self._table.next_commit() == 1 else None
+
 
 class GrowingSalesTypes:
     """The stored sales-type dimension. Types are only ever added, so no key changes."""

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmart.bulk import bulk_work
 from deedmart.feeds import CLASSES, PARCEL, SALES, Feed
 from deedmart.functions.dates import literal_day
 from deedmart.incremental.history import interior_history, property_history
@@ -39,23 +40,36 @@ class MergedStar:
 
     def load(self, read_feed: Callable[[Feed], DataFrame]) -> None:
         """Store the raw records of the full pull in whichever tables aren't loaded yet."""
-        sales = clean(read_feed(SALES), SALES)
+
+        def load_sales() -> None:
+            sales = clean(read_feed(SALES), SALES)
+            self.sales.load(sales, self.loaded_on)
+            stored = self.sales.as_loaded()
+            self.types.load(sales if stored is None else stored)
+
         histories = [partial(h.load, clean(read_feed(h.feed), h.feed)) for h in (self.properties, self.interiors)]
-        of_sales = [partial(self.types.load, sales), partial(self.sales.load, sales, self.loaded_on)]
-        run_together(self.lake.spark, [*histories, *of_sales])
+        with bulk_work(self.lake.spark):
+            run_together(self.lake.spark, [*histories, load_sales])
 
     def merge(self, read_updates: Callable[[Feed], DataFrame]) -> None:
         """Merge raw deliveries, first into the dimensions and then into the sales."""
         histories = [partial(h.merge, read_updates(h.feed)) for h in (self.properties, self.interiors)]
-        run_together(self.lake.spark, [*histories, partial(self.types.merge, read_updates(SALES))])
-        self.sales.merge(read_updates(SALES))
+        with bulk_work(self.lake.spark):
+            run_together(self.lake.spark, [*histories, partial(self.types.merge, read_updates(SALES))])
+            self.sales.merge(read_updates(SALES))
 
-    @releasing_scratch()
     def publish(self, dates: DataFrame, classes: DataFrame) -> None:
         """Write the six warehouse tables without the failing sales, test them, and copy them to analytics.
 
         Sales are linked to property versions anew, because a late delivery can change which version was in force.
         """
+        with bulk_work(self.lake.spark):
+            self._write_warehouse(dates, classes)
+            enforce_gate(gate_report(self.lake.warehouse.read))
+            self.lake.warehouse.copy_to(self.lake.analytics, STAR_TABLES)
+
+    @releasing_scratch()
+    def _write_warehouse(self, dates: DataFrame, classes: DataFrame) -> None:
         versions, types, sales = self.properties.read(), self.types.read(), materialize(self.sales.read())
         fails = fails_row_test(FACT_TESTS)
         self.lake.quarantine("withheld_sales", self.loaded_on, sales.where(fails))
@@ -72,8 +86,6 @@ class MergedStar:
                 "fact_sales": fact.select(*FACT_SALES.fields, "property_sur_key"),
             }
         )
-        enforce_gate(gate_report(self.lake.warehouse.read))
-        self.lake.warehouse.copy_to(self.lake.analytics, STAR_TABLES)
 
 
 def with_property_version(sales: DataFrame, versions: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from deedmart.operators.dedupe import first_per_key
+from deedmart.operators.frames import union_all
+from deedmart.operators.sieve import sift
 from deedmart.operators.skew import join_matching_nulls
 from deedmart.session import local_frame
 from deedmart.storage import files
@@ -23,6 +25,8 @@ RANGE_BYTES = 256 * 2**20
 MAX_PARTS = 8
 # How many states of a table stay readable, the current one included.
 KEPT_STATES = 2
+# From this size on, the oldest parts are sifted before a join, so that the rows that can't match aren't shuffled.
+MIN_SIFTED_BYTES = 8 * 2**20
 
 _MANIFEST = "_MANIFEST"
 _LOWEST = -(2**63)
@@ -113,7 +117,7 @@ class CommittedTable:
             lows = among.select(self._range_of([key_range.low for key_range in ranges])).distinct()
             touched = {low for (low,) in lows.collect()}
             ranges = [key_range for key_range in ranges if key_range.low in touched]
-        return self._combine([list(key_range.parts) for key_range in ranges], among).select(*self.schema.names)
+        return self._combine([key_range.parts for key_range in ranges], among).select(*self.schema.names)
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows that one of the latest commits added or changed."""
@@ -191,7 +195,8 @@ class CommittedTable:
         if large:
             pieces = {low: sizes[low] // RANGE_BYTES for low in large}
             lows = sorted({*lows, *self._borders(self._scan(p for low in large for p in folded[low]), lows, pieces)})
-        written = self._write(self._combine(list(folded.values())), own, "folded", lows)
+        stacks = [{part: parts[part] for part in folded[low]} for low, parts, _ in ranges]
+        written = self._write(self._combine(stacks), own, "folded", lows)
 
         result = {low: _Range(low, written.get(low, {}), sum(written.get(low, {}).values())) for low in lows}
         for old in (key_range for key_range in ranges if key_range.low not in large):
@@ -221,17 +226,25 @@ class CommittedTable:
             return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         return local_frame(self.spark, [], schema)
 
-    def _combine(self, stacks: Sequence[list[str]], among: DataFrame | None = None) -> DataFrame:
-        """The rows in force in several ranges, each given as its parts from the oldest to the latest."""
+    def _combine(self, stacks: Sequence[Mapping[str, int]], among: DataFrame | None = None) -> DataFrame:
+        """The rows in force in several ranges, each given as its parts with their sizes, oldest first."""
 
         def scan(layers: slice) -> DataFrame:
-            rows = self._scan(part for stack in stacks for part in stack[layers])
-            return rows if among is None else rows.join(among.distinct(), among.columns, "semi")
+            return self._scan(part for stack in stacks for part in list(stack)[layers])
 
-        depth = max(map(len, stacks), default=0)
+        def wanted(rows: DataFrame, sifted: bool = False) -> DataFrame:
+            if among is None:
+                return rows
+            rows = sift(rows, among, self.keys[0], size)[0] if sifted else rows
+            return rows.join(among.distinct(), among.columns, "semi")
+
+        # A sieve gets one bit for each stored byte, which makes a dozen or more for each row.
+        size = sum(next(iter(stack.values()), 0) for stack in stacks)
+        depth, is_large = max(map(len, stacks), default=0), bool(self.keys) and size >= MIN_SIFTED_BYTES
         if not self.keys or depth < 2:
-            return scan(slice(None))
-        changes = scan(slice(1, None))
-        if depth > 2:
-            changes = first_per_key(changes, self.keys, [F.desc("_commit")])
-        return join_matching_nulls(scan(slice(1)), changes.select(*self.keys), self.keys, "anti").unionByName(changes)
+            return wanted(scan(slice(None)), is_large)
+        oldest, later = wanted(scan(slice(1)), is_large), wanted(scan(slice(1, None)))
+        changes = first_per_key(later, self.keys, [F.desc("_commit")]) if depth > 2 else later
+        doubtful, *untouched = sift(oldest, later, self.keys[0], size) if is_large and among is None else [oldest]
+        kept = join_matching_nulls(doubtful, changes.select(*self.keys), self.keys, "anti")
+        return union_all([kept, *untouched, changes])

@@ -10,10 +10,13 @@ import pytest
 
 from deedmart.bulk import bulk_work
 from deedmart.feeds import SALES
+from deedmart.operators.sieve import sift
 from deedmart.plans.flows import published_sales_report
 from deedmart.plans.ingest import pull_feeds
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.sources.paged import StoredEndpoint
+from deedmart.storage.commits import CommittedTable
+from tests.comparing import assert_same_rows
 from tests.extracts import sale, write_extract
 
 
@@ -77,3 +80,21 @@ def test_every_layer_of_a_publication_and_its_report_are_stored_tightly(spark, t
     assert sum(row.sale_count for row in report.collect()) == 20_000
     for layer in ("staging", "warehouse", "analytics", "reports"):
         assert codecs(tmp_path / layer) == {".zstd"}
+
+
+def test_a_sieve_passes_every_match_and_few_other_rows(spark):
+    rows, keys = (spark.range(0, 10_000, step).selectExpr("nullif(id, 0) as k") for step in (1, 100))
+    passed, others = ([k for (k,) in side.collect()] for side in sift(rows, keys.selectExpr("int(k) k"), "k", 10_000))
+    assert {None, *range(100, 10_000, 100)} <= set(passed) and len(passed) < 300
+    assert len(passed) + len(others) == len({*passed, *others}) == 10_000
+
+
+def test_a_sifted_table_has_the_latest_row_of_every_key(spark, lake, monkeypatch):
+    monkeypatch.setattr("deedmart.storage.commits.MIN_SIFTED_BYTES", 0)
+    table, expected = CommittedTable(spark, lake.path("t"), "k bigint, v int", ["k"]), {}
+    for number, step in enumerate((2, 7, 30)):
+        table.commit(spark.range(0, 900, step).selectExpr("nullif(id, 0) as k", f"{number} as v"), number)
+        expected |= {key or None: number for key in range(0, 900, step)}
+        assert_same_rows(table.read().collect(), expected.items())
+        few = table.read(among=spark.range(50).selectExpr("int(id) as k"))
+        assert_same_rows(few.collect(), [(key, value) for key, value in expected.items() if key and key < 50])
