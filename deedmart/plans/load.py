@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmart.bulk import bulk_work
 from deedmart.feeds import CLASSES, FEEDS, PARCEL_FEEDS, POSITION, Feed
 from deedmart.operators.numbering import group_starts
 from deedmart.operators.skew import lookup
@@ -112,7 +113,9 @@ def load_from_working_zone(
     lake: Lake, calendar_rows: DataFrame | None, run_date: date, full_profile: bool = False
 ) -> None:
     """Load the staging tables from the run date's pull in the lake's working zone."""
-    load_star(lake, lambda feed: lake.working.read(feed, run_date), calendar_rows, run_date, full_profile=full_profile)
+    read_feed = partial(lake.working.read, process_date=run_date)
+    with bulk_work(lake.spark):
+        load_star(lake, read_feed, calendar_rows, run_date, full_profile=full_profile)
 
 
 def require_all_feeds(objects: DataFrame, run_date: date) -> None:

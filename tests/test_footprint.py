@@ -13,6 +13,7 @@ from deedmart.feeds import SALES
 from deedmart.operators.sieve import sift
 from deedmart.plans.flows import published_sales_report
 from deedmart.plans.ingest import pull_feeds
+from deedmart.plans.load import elt_full_refresh
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.sources.paged import StoredEndpoint
 from deedmart.storage.commits import CommittedTable
@@ -98,3 +99,10 @@ def test_a_sifted_table_has_the_latest_row_of_every_key(spark, lake, monkeypatch
         assert_same_rows(table.read().collect(), expected.items())
         few = table.read(among=spark.range(50).selectExpr("int(id) as k"))
         assert_same_rows(few.collect(), [(key, value) for key, value in expected.items() if key and key < 50])
+
+
+def test_a_full_refresh_stores_its_zone_and_its_tables_tightly(spark, tmp_path, many_sales):
+    report = elt_full_refresh(spark, many_sales, str(tmp_path))
+    assert report.where("table_name = 'fact_sales'").first().row_count == 20_000
+    assert codecs(tmp_path / "staging") == {".zstd"}
+    assert sum(part.stat().st_size for part in tmp_path.rglob("part-*")) < 40 * 20_000
