@@ -7,12 +7,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from deedmart.session import local_frame, shuffle_partitions
 
 # The compressed bytes that a task reads. Its sorts and hash tables take ten to twenty times that.
 TASK_BYTES = 16 * 2**20
+# Shuffles get partitions in proportion to the input up to this many. Only the session can ask for more.
+MAX_PARTITIONS = 20_000
 
 _CODEC = "spark.sql.parquet.compression.codec"
+_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 _lock = Lock()
@@ -21,16 +26,17 @@ _own_settings: dict[SparkSession, dict[str, str | None]] = {}
 
 
 @contextmanager
-def bulk_work(spark: SparkSession) -> Iterator[None]:
+def bulk_work(spark: SparkSession, input_bytes: int = 0) -> Iterator[None]:
     """Run a block's actions in small tasks, store their Parquet tightly, and drop each one's shuffle files as it ends.
 
+    Shuffles get enough partitions for ``input_bytes``, if the session has too few.
     No result depends on this. Blocks may nest or overlap; the session gets its own settings back when the last ends.
     """
     try:
         with _lock:
             _open_blocks[spark] += 1
             own = _own_settings.setdefault(spark, {})
-            for key, value in _settings(spark).items():
+            for key, value in _settings(spark, input_bytes).items():
                 own.setdefault(key, spark.conf.get(key, None))
                 spark.conf.set(key, value)
         yield
@@ -46,10 +52,22 @@ def bulk_work(spark: SparkSession) -> Iterator[None]:
                         spark.conf.set(key, value)
 
 
-def _settings(spark: SparkSession) -> dict[str, str | int]:
+def bulk_summary(summary: DataFrame) -> DataFrame:
+    """Compute a report of a few rows right away, in tasks that don't grow with the tables that it reads."""
+    spark, sources = summary.sparkSession, summary._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size())]
+    unknown = spark._jconf.defaultSizeInBytes()
+    with bulk_work(spark, sum(size for size in sizes if size != unknown)):
+        return local_frame(spark, summary.collect(), summary.schema)
+
+
+def _settings(spark: SparkSession, input_bytes: int) -> dict[str, str | int]:
     """What bulk work changes. A session keeps tasks that are smaller already, and any codec but the default one."""
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     settings = {key: min(as_bytes(spark.conf.get(key, str(TASK_BYTES))), TASK_BYTES) for key in _TASK_SIZES}
+    partitions = min(2 * input_bytes // TASK_BYTES, MAX_PARTITIONS)
+    if partitions > int(spark.conf.get(_PARTITIONS, None) or shuffle_partitions(spark)):
+        settings[_PARTITIONS] = partitions
     if spark.conf.get(_CODEC) == "snappy":
         settings[_CODEC] = "zstd"
     return settings | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

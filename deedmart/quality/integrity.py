@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deedmart.bulk import bulk_summary
 from deedmart.feeds import CLASSES, INTERIORS, PARCEL, PARCEL_FEEDS, PROPERTIES, SALES
 from deedmart.functions.amounts import total
 from deedmart.operators.frames import union_all
@@ -63,7 +64,7 @@ def check_declared(rows: DataFrame, table: DeclaredTable) -> DataFrame:
 def count_orphans(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship] = RELATIONSHIPS) -> DataFrame:
     """Per relationship, the child rows, those with a null link, and the rows and values that no parent has.
 
-    There is no join. Each table is read once, and children and parents are counted per linking value.
+    There is no join. Each table is read once, right away, and children and parents are counted per linking value.
     """
 
     def links(table: str, rows: DataFrame) -> DataFrame:
@@ -88,12 +89,13 @@ def count_orphans(tables: Mapping[str, DataFrame], relationships: Sequence[Relat
     )
     is_orphan = F.col("value").isNotNull() & (F.col("parents") == 0)
     names = F.lit([relationship.name for relationship in relationships])
-    return values.groupBy(names[F.col("link")].alias("relationship")).agg(
+    report = values.groupBy(names[F.col("link")].alias("relationship")).agg(
         F.sum("children").alias("child_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("children")).otherwise(0)).alias("null_refs"),
         F.sum(F.when(is_orphan, F.col("children")).otherwise(0)).alias("orphan_rows"),
         F.count_if(is_orphan).alias("orphan_values"),
     )
+    return bulk_summary(report)
 
 
 def audit_classes(properties: DataFrame, classes: DataFrame) -> DataFrame:

@@ -14,11 +14,13 @@ from deedmart.operators.sieve import sift
 from deedmart.plans.flows import published_sales_report
 from deedmart.plans.ingest import pull_feeds
 from deedmart.plans.load import elt_full_refresh
+from deedmart.quality.integrity import orphan_references
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.sources.paged import StoredEndpoint
 from deedmart.storage.commits import CommittedTable
 from tests.comparing import assert_same_rows
 from tests.extracts import sale, write_extract
+from tests.scaling import with_settings
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +29,23 @@ def many_sales(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extract(tmp_path_factory.mktemp("many"), sales_history=sales)
 
 
+@pytest.fixture
+def widest_stage(spark, monkeypatch, tmp_path):
+    """With tasks of 4 kB, a function that gives the most tasks that have read one of the test's shuffles."""
+    monkeypatch.setattr("deedmart.bulk.TASK_BYTES", 4_000)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def most_tasks() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = [tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup(str(tmp_path))]
+        return max(tracker.getStageInfo(max(stages)).numTasks for stages in jobs if len(stages) > 1)
+
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        yield most_tasks
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def shuffle_files(spark) -> set[str]:
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {name for folder in folders for *_, names in os.walk(folder) for name in names if name.endswith(".data")}
@@ -106,3 +125,9 @@ def test_a_full_refresh_stores_its_zone_and_its_tables_tightly(spark, tmp_path,
     assert report.where("table_name = 'fact_sales'").first().row_count == 20_000
     assert codecs(tmp_path / "staging") == {".zstd"}
     assert sum(part.stat().st_size for part in tmp_path.rglob("part-*")) < 40 * 20_000
+
+
+def test_orphans_are_counted_in_as_many_tasks_as_the_tables_need(spark, many_sales, widest_stage):
+    report = {row.relationship: row.orphan_values for row in orphan_references(spark, many_sales).collect()}
+    assert report["sale_property"] == 20_000
+    assert widest_stage() > 30
