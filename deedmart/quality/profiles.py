@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmart.bulk import bulk_summary
 from deedmart.feeds import BATHROOM_COLUMNS, FEEDS, INTERIORS, PARCEL, POSITION, PROPERTIES, SALES
 from deedmart.operators.frames import named, non_null_counts, union_all
 from deedmart.operators.quantiles import Distribution
@@ -76,7 +77,7 @@ def describe_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
     for_all = ["row_count", "null_count", "distinct_count", "duplicate_count"]
     is_text = F.col("data_type") == "string"
     for_text = [F.when(is_text, F.col(name)).alias(name) for name in ("blank_count", "max_length")]
-    return (
+    return bulk_summary(
         listing.join(counts, "column_id", "left")
         .fillna(0, [*for_all, "blank_count"])
         .select("table_name", "column_name", "data_type", *for_all, *for_text)

@@ -15,6 +15,7 @@ from deedmart.plans.flows import published_sales_report
 from deedmart.plans.ingest import pull_feeds
 from deedmart.plans.load import elt_full_refresh
 from deedmart.quality.integrity import orphan_references
+from deedmart.quality.profiles import column_completeness
 from deedmart.sources.extract import PULL_DATE, Extract
 from deedmart.sources.paged import StoredEndpoint
 from deedmart.storage.commits import CommittedTable
@@ -131,3 +132,9 @@ def test_orphans_are_counted_in_as_many_tasks_as_the_tables_need(spark, many_sal
     report = {row.relationship: row.orphan_values for row in orphan_references(spark, many_sales).collect()}
     assert report["sale_property"] == 20_000
     assert widest_stage() > 30
+
+
+def test_distinct_values_are_counted_in_as_many_tasks_as_the_tables_need(spark, many_sales, widest_stage):
+    report = {row.column_name: row.distinct_count for row in column_completeness(spark, many_sales).collect()}
+    assert report["sales_history_key"] == 20_000
+    assert widest_stage() > 30
