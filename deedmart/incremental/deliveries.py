@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedmart.bulk import bulk_work
 from deedmart.feeds import POSITION, Feed, ddl
 from deedmart.operators.dedupe import latest_per_key
 from deedmart.operators.frames import conform
@@ -43,12 +44,12 @@ def load_with_keys(table: CommittedTable, records: DataFrame, sur_key: str, cons
     """Start a table from the cleaned records of a full pull, numbered from 0 in feed order, unless it is started."""
     if table.next_commit():
         return
-    with releasing_scratch():
+    with bulk_work(table.spark), releasing_scratch():
         stored = materialize(records)
         numbering = Numbering(stored, POSITION)
         fields = {field.name: field.dataType.simpleString() for field in table.schema}
         loaded = conform(numbering.number(stored, sur_key).withColumns(constants), fields)
-        table.commit(loaded, 0, keys_given=numbering.count)
+        table.start(loaded, stored, keys_given=numbering.count)
 
 
 def commit_with_new_keys(table: CommittedTable, changes: DataFrame, sur_key: str, needs_key: Column) -> None:

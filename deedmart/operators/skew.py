@@ -151,14 +151,14 @@ def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     A table whose own splits keep the cores busy is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if _estimated_bytes(rows) < cores * MIN_BYTES_PER_CORE else rows
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * MIN_BYTES_PER_CORE else rows
 
 
 def _is_broadcastable(table: DataFrame) -> bool:
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= min(max(threshold, MIN_BROADCAST_BYTES), MAX_BROADCAST_BYTES)
+    return estimated_bytes(table) <= min(max(threshold, MIN_BROADCAST_BYTES), MAX_BROADCAST_BYTES)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate, the one that ``explain("cost")`` prints. PySpark has no public way to get it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 from deedmart.operators.dedupe import first_per_key
 from deedmart.operators.frames import union_all
 from deedmart.operators.sieve import sift
-from deedmart.operators.skew import join_matching_nulls
+from deedmart.operators.skew import estimated_bytes, join_matching_nulls
 from deedmart.session import local_frame
 from deedmart.storage import files
 from deedmart.storage.parquet import write_parquet
@@ -84,8 +84,23 @@ class CommittedTable:
     def commit(self, rows: DataFrame, number: int, **notes: object) -> None:
         """Add ``rows`` as commit ``number``, with a few ``notes``, unless the table has already got that far."""
         state = self._state()
-        if number <= state.number:
+        if number > state.number:
+            self._commit(state, rows, number, notes)
+
+    def start(self, rows: DataFrame, like: DataFrame, **notes: object) -> None:
+        """Add ``rows`` as commit 0 of a table with keys, unless it has that one.
+
+        ``like`` is a stored frame with the same keys and about the same size. The ranges are cut from it beforehand,
+        so that a large table isn't written a second time to split it.
+        """
+        if self.next_commit():
             return
+        lows, pieces = [_LOWEST], estimated_bytes(like) // RANGE_BYTES
+        if pieces > 1:
+            lows = sorted({_LOWEST, *self._borders(like, lows, {_LOWEST: pieces})})
+        self._commit(_State(ranges=[_Range(low, {}) for low in lows]), rows, 0, notes)
+
+    def _commit(self, state: _State, rows: DataFrame, number: int, notes: Mapping) -> None:
         own = files.OwnFolder(self.spark, self.folder, f"{number:012d}")
         self._own[own] = set()
         stamped = rows.to(self.schema).withColumn("_commit", F.lit(number).cast("bigint"))

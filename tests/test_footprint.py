@@ -10,6 +10,7 @@ import pytest
 
 from deedmart.bulk import bulk_work
 from deedmart.feeds import SALES
+from deedmart.incremental.deliveries import load_with_keys
 from deedmart.operators.sieve import sift
 from deedmart.plans.flows import published_sales_report
 from deedmart.plans.ingest import pull_feeds
@@ -138,3 +139,12 @@ def test_distinct_values_are_counted_in_as_many_tasks_as_the_tables_need(spark,
     report = {row.column_name: row.distinct_count for row in column_completeness(spark, many_sales).collect()}
     assert report["sales_history_key"] == 20_000
     assert widest_stage() > 30
+
+
+def test_a_large_first_load_is_written_once_and_straight_into_its_key_ranges(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("deedmart.storage.commits.RANGE_BYTES", 60_000)
+    table = CommittedTable(spark, lake.path("t"), "k bigint, v string, number bigint", ["k"])
+    load_with_keys(table, spark.range(20_000).selectExpr("id feed_pos", "-id k", "md5(string(id)) v"), "number", {})
+    assert table.read().where("number = -k").count() == 20_000
+    assert len(list(tmp_path.glob("lake/t/*/*/_range=*"))) > 4
+    assert len(list(tmp_path.rglob("part-*"))) == len(table.read().inputFiles())
