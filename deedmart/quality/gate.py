@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmart.bulk import bulk_summary
 from deedmart.feeds import POSITION
 from deedmart.operators.frames import union_all
 from deedmart.operators.skew import lookup
@@ -77,7 +78,7 @@ def gate_report(read_model: Callable[[str], DataFrame], tests: Sequence[ColumnTe
     """One row per test with its ``failures``, whether it ``passed``, and whether all did (``gate_open``).
 
     ``unique`` counts the non-null values that repeat; the other tests count rows. A model's row-level tests
-    share the pass of its first uniqueness test.
+    share the pass of its first uniqueness test. The tests run right away.
     """
     passes = []
     for model in dict.fromkeys(test.model for test in tests):
@@ -88,7 +89,7 @@ def gate_report(read_model: Callable[[str], DataFrame], tests: Sequence[ColumnTe
         passes.extend(_count_failures(rows, [test]) for test in unique[1:])
     results = union_all(passes).withColumn("passed", F.col("failures") == 0)
     verdict = results.agg(F.collect_list(F.struct("*")).alias("results"), F.bool_and("passed").alias("gate_open"))
-    return verdict.select(F.inline("results"), "gate_open")
+    return bulk_summary(verdict.select(F.inline("results"), "gate_open"))
 
 
 def enforce_gate(report: DataFrame) -> None:

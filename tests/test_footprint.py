@@ -15,6 +15,7 @@ from deedmart.operators.sieve import sift
 from deedmart.plans.flows import published_sales_report
 from deedmart.plans.ingest import pull_feeds
 from deedmart.plans.load import elt_full_refresh
+from deedmart.quality.gate import fact_quality_gate
 from deedmart.quality.integrity import orphan_references
 from deedmart.quality.profiles import column_completeness
 from deedmart.sources.extract import PULL_DATE, Extract
@@ -148,3 +149,8 @@ def test_a_large_first_load_is_written_once_and_straight_into_its_key_ranges(spa
     assert table.read().where("number = -k").count() == 20_000
     assert len(list(tmp_path.glob("lake/t/*/*/_range=*"))) > 4
     assert len(list(tmp_path.rglob("part-*"))) == len(table.read().inputFiles())
+
+
+def test_the_gate_tests_keys_in_as_many_tasks_as_the_fact_needs(spark, many_sales, widest_stage):
+    assert [(row.failures, row.gate_open) for row in fact_quality_gate(spark, many_sales).collect()] == [(0, True)] * 3
+    assert widest_stage() > 30
